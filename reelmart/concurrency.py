@@ -13,17 +13,16 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently(job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for every item under the caller's job group, and return the results in order.
 
     If one job fails the others still finish, so nothing is left running when the error is raised.
     """
+    items = list(items)
+    if len(items) < 2:
+        return [job(item) for item in items]
+    spark = SparkSession.active()
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Each job is wrapped on its own, as the wrapper holds properties that Spark changes per query.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
-
-
-def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
-    """Run unlike jobs side by side and return their results in order."""
-    return map_concurrently(spark, lambda job: job(), jobs)

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.concurrency import map_concurrently
+from reelmart.storage.scratch import materialize
 
 MAX_ITERATIONS = 60
 TOLERANCE = 1e-3
@@ -16,15 +17,21 @@ TOLERANCE = 1e-3
 def fit_centres(
     points: DataFrame, coordinates: Sequence[str], clusters: int, attempts: int = 1, iterations: int = MAX_ITERATIONS
 ) -> list[list[float]]:
-    """Up to ``clusters`` centres from the best of several seeded attempts; none if there are no points."""
-    if points.isEmpty():
-        return []
-    vectors = points.select(array_to_vector(F.array(*coordinates)).alias("features"))
+    """The centres from the best of several seeded attempts, or the distinct points if there are no more of those.
 
-    def attempt(seed: int):
-        return KMeans(k=clusters, seed=seed, maxIter=iterations, tol=TOLERANCE).fit(vectors)
+    Equal points are fitted as one with their weight. That spares the work on a crowded point, and makes the
+    starting centres distinct, without which Spark's k-means fails.
+    """
+    distinct = materialize(points.groupBy(*coordinates).count(), "points")
+    if len(few := distinct.drop("count").take(clusters + 1)) <= clusters:
+        return sorted(map(list, few))
+    vectors = distinct.select(array_to_vector(F.array(*coordinates)).alias("features"), "count")
+
+    def attempt(seed: int) -> KMeansModel:
+        learner = KMeans(k=clusters, weightCol="count", initMode="random", seed=seed, maxIter=iterations, tol=TOLERANCE)
+        return learner.fit(vectors)
 
-    models = map_concurrently(points.sparkSession, attempt, range(attempts))
+    models = map_concurrently(attempt, range(attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 

@@ -1,17 +1,19 @@
 """Data contracts: what each column of a table promises, and how often the promise is broken."""
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import verdict
+from reelmart.operators.frames import literal_rows, stack
 from reelmart.storage.tables import Table
 
-NOT_NULL, UNIQUE, VALUE = CHECKS = ("not_null", "unique", "value")
+NOT_NULL, UNIQUE, VALUE = "not_null", "unique", "value"
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,7 @@ class Contract:
 
     def is_broken(self) -> Column:
         """Whether a row fails any row-level check."""
-        conditions = (condition for promise in self.promises for condition in promise.row_checks().values())
-        return reduce(operator.or_, conditions, F.lit(False))
+        return _any(condition for promise in self.promises for condition in promise.row_checks().values())
 
 
 def validate(rows: DataFrame, contract: Contract) -> DataFrame:
@@ -66,52 +67,65 @@ def validate(rows: DataFrame, contract: Contract) -> DataFrame:
     ``row_count``, and its ``bad_rows``, which fail a row-level check. Raises ``SchemaError`` if a promised
     column is missing or wrongly typed.
     """
-    checks = (F.struct(F.lit(check).alias("check_name"), F.col(check).alias("violations")) for check in CHECKS)
-    return (
-        _measure(rows, contract, count_all_repeats=False)
-        .select("table_name", "column_name", F.inline(F.array(*checks)), "row_count", "bad_rows")
-        .where(F.col("violations").isNotNull())
-    )
-
-
-def column_report(rows: DataFrame, contract: Contract) -> DataFrame:
-    """Per promised column: its type, whether it has nulls, whether it is unique, and whether it passes.
-
-    Uniqueness is measured for every column, promised or not, and two nulls count as a repeat.
-    """
-    return _measure(rows, contract, count_all_repeats=True).select(
-        "table_name",
-        "column_name",
-        "data_type",
-        (F.col("nulls") > 0).alias("has_nulls"),
-        ((F.col("repeats") == 0) & (F.col("nulls") <= 1)).alias("is_unique"),
-        F.col(VALUE).isNotNull().cast("int").alias("value_checks"),
-        verdict(F.greatest(*CHECKS, F.lit(0)) == 0).alias("status"),
-    )
-
-
-def _measure(rows: DataFrame, contract: Contract, count_all_repeats: bool) -> DataFrame:
-    """One row per promised column, with a violation count for each check that is null where it doesn't apply."""
     contract.shape.require(rows)
-    absent = F.lit(None).cast("bigint")
 
-    def measures(promise: Promise) -> Column:
-        value = F.col(promise.column)
-        repeats = F.count(value) - F.count_distinct(value) if promise.unique or count_all_repeats else absent
+    def checks(promise: Promise) -> Iterator[Column]:
         violations = {check: F.count_if(condition) for check, condition in promise.row_checks().items()}
         if promise.unique:
-            violations[UNIQUE] = repeats
-        return F.struct(
-            F.lit(promise.column).alias("column_name"),
-            F.lit(contract.table.columns[promise.column]).alias("data_type"),
-            F.count_if(value.isNull()).alias("nulls"),
-            repeats.alias("repeats"),
-            *(violations.get(check, absent).alias(check) for check in CHECKS),
-        )
+            violations[UNIQUE] = F.count(promise.column) - F.count_distinct(promise.column)
+        return (F.struct(F.lit(promise.column), F.lit(check), count) for check, count in violations.items())
 
-    measured = rows.agg(
+    counted = rows.agg(
         F.count("*").alias("row_count"),
         F.count_if(contract.is_broken()).alias("bad_rows"),
-        F.array(*map(measures, contract.promises)).alias("columns"),
+        F.array(*chain.from_iterable(map(checks, contract.promises))).alias("checks"),
     )
-    return measured.select(F.lit(contract.table.name).alias("table_name"), "row_count", "bad_rows", F.inline("columns"))
+    findings = F.inline("checks").alias("column_name", "check_name", "violations")
+    return counted.select(F.lit(contract.table.name).alias("table_name"), findings, "row_count", "bad_rows")
+
+
+def column_report(tables: Sequence[tuple[DataFrame, Contract]]) -> DataFrame:
+    """Per promised column of each table: its type, whether it has nulls, whether it is unique, and its status.
+
+    Uniqueness is measured for every column, promised or not, and two nulls count as a repeat. A distinct count
+    per column would copy each row, at full width, once per column. So the tables are turned into narrow cells
+    and those are counted by value, which collapses most columns before the one shuffle.
+    """
+    columns, cells = [], []
+    for rows, contract in tables:
+        contract.shape.require(rows)
+        own_cells = []
+        for promise in contract.promises:
+            kind = contract.table.columns[promise.column]
+            own_cells.append(_cell(len(columns), promise, kind))
+            columns.append((len(columns), contract.table.name, promise.column, kind, promise.unique, bool(promise.valid)))
+        cells.append(rows.select(F.inline(F.array(*own_cells))))
+
+    values = stack(cells).groupBy("place", "number", "text", "fails").count()
+    measured = values.groupBy("place").agg(
+        F.bool_or(F.col("number").isNull() & F.col("text").isNull()).alias("has_nulls"),
+        F.bool_or(F.col("count") > 1).alias("has_repeats"),
+        F.bool_or("fails").alias("fails"),
+    )
+    names = dict.fromkeys(["table_name", "column_name", "data_type"], "string")
+    promised = literal_rows(values.sparkSession, columns, place="int", **names, unique="boolean", value_checks="int")
+    report = promised.join(measured, "place", "left").fillna(False)
+    has_repeats = F.col("has_repeats")
+    status = verdict(~F.col("fails") & ~(F.col("unique") & has_repeats))
+    return report.select(*names, "has_nulls", (~has_repeats).alias("is_unique"), "value_checks", status.alias("status"))
+
+
+def _cell(place: int, promise: Promise, kind: str) -> Column:
+    """A value in a shape that all columns share: an integer as ``number``, anything else as ``text``."""
+    value, nothing = F.col(promise.column), F.lit(None)
+    number, text = (value, nothing) if kind in ("int", "bigint") else (nothing, value)
+    return F.struct(
+        F.lit(place).alias("place"),
+        number.cast("bigint").alias("number"),
+        text.cast("string").alias("text"),
+        _any(promise.row_checks().values()).alias("fails"),
+    )
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))

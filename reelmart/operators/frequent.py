@@ -3,11 +3,9 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.frames import literal_rows, stack
-
 COUNTERS_PER_VALUE = 20
 MERGE_GROUPS = 256
 
@@ -21,22 +19,20 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     """
     most = math.ceil(2 / share)
     counters = math.ceil(COUNTERS_PER_VALUE / share)
-    counted = rows.select(*columns, F.lit(1).alias("_rows"), (F.spark_partition_id() % MERGE_GROUPS).alias("_group"))
-    # Merging fails without a single sketch, so an empty table gets a row of no weight.
-    seed = literal_rows(rows.sparkSession, [(0, 0)], _rows="int", _group="int")
-    partial = stack([counted, seed]).groupBy("_group").agg(
-        F.sum("_rows").alias("_rows"),
-        *(F.expr(f"approx_top_k_accumulate(`{column}`, {counters})").alias(column) for column in columns),
+
+    def per_column(template: str) -> list[Column]:
+        return [F.expr(template.format(f"`{column}`")).alias(column) for column in columns]
+
+    sketches = rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group").agg(
+        F.count("*").alias("total_rows"), *per_column(f"approx_top_k_accumulate({{}}, {counters})")
     )
-    merged = partial.agg(
-        F.sum("_rows").alias("total_rows"),
-        *(
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine(`{column}`, {counters}), {most})").alias(column)
-            for column in columns
-        ),
+    # Grouped by a constant, because an ungrouped merge fails in any task that has no sketch to merge.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.sum("total_rows").alias("total_rows"),
+        *per_column(f"approx_top_k_estimate(approx_top_k_combine({{}}, {counters}), {most})"),
     )
     return (
         merged.unpivot("total_rows", list(columns), "column_name", "estimates")
         .select("column_name", F.inline("estimates").alias("key_value", "approx_rows"), "total_rows")
-        .where((F.col("total_rows") > 0) & (F.col("approx_rows") >= F.col("total_rows") * share))
+        .where(F.col("approx_rows") >= F.col("total_rows") * share)
     )

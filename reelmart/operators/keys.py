@@ -5,6 +5,7 @@ numbered inside their block, and each block starts where the smaller blocks end.
 of ids however they are spread, and no step samples, so a retried task gives the same keys.
 """
 
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -16,34 +17,39 @@ BLOCK_BITS = 16
 MAX_LITERAL_BLOCKS = 256
 
 
-def with_dense_key(
-    rows: DataFrame, natural_id: str, key: str, *, after: int = 0, ids: DataFrame | None = None
-) -> DataFrame:
-    """Number rows ``after + 1`` onward by their unique integer id, in a new first column.
+class DenseKeys:
+    """The numbering of a set of unique integer ids, from ``after + 1`` in ascending order.
 
-    The blocks are counted right away, from ``ids`` if that is a cheaper frame with the same ids as ``rows``.
+    The blocks are counted at once, from the id column alone. The numbering then fits every frame with those ids.
     """
-    block = F.shiftright(natural_id, BLOCK_BITS)
-    sizes = (rows if ids is None else ids).groupBy(block.alias("_block")).agg(F.count("*").alias("_size"))
-    placed = _with_offset(rows.withColumn("_block", block), sizes)
-    position = F.row_number().over(Window.partitionBy("_block").orderBy(natural_id))
-    return placed.select((F.col("_offset") + position + after).alias(key), *rows.columns)
 
+    def __init__(self, ids: DataFrame, natural_id: str, after: int = 0):
+        self._natural_id = natural_id
+        self._after = after
+        self._block = F.shiftright(natural_id, BLOCK_BITS).alias("_block")
+        self._add_offset = _offsets(ids.groupBy(self._block).agg(F.count("*").alias("_size")))
 
-def _with_offset(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Add ``_offset``, the total ``_size`` of all blocks below the row's ``_block``."""
+    def assign(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows with their number in a new first column."""
+        position = F.row_number().over(Window.partitionBy("_block").orderBy(self._natural_id))
+        placed = self._add_offset(rows.select("*", self._block))
+        return placed.select((F.col("_offset") + position + self._after).alias(key), *rows.columns)
+
+
+def _offsets(sizes: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that gives rows an ``_offset``, the total ``_size`` of all blocks below their ``_block``."""
     few = sizes.dropna().take(MAX_LITERAL_BLOCKS + 1)
     if len(few) <= MAX_LITERAL_BLOCKS:
         few.sort()
-        offsets = accumulate((size for _, size in few), initial=0)
-        pairs = ", ".join(f"{block}L, {offset}L" for (block, _), offset in zip(few, offsets))
-        return rows.withColumn("_offset", F.expr(f"map({pairs or '0L, 0L'})[_block]"))
+        starts = accumulate((size for _, size in few), initial=0)
+        pairs = ", ".join(f"{block}L, {start}L" for (block, _), start in zip(few, starts))
+        return lambda rows: rows.withColumn("_offset", F.expr(f"map({pairs or '0L, 0L'})[_block]"))
 
     # Too many blocks to write into the plan: place them by the same method, in blocks of blocks.
     children = materialize(sizes, "key-blocks").select(
         F.col("_block").alias("_child"), F.shiftright("_block", BLOCK_BITS).alias("_block"), "_size"
     )
-    placed = _with_offset(children, children.groupBy("_block").agg(F.sum("_size").alias("_size")))
+    placed = _offsets(children.groupBy("_block").agg(F.sum("_size").alias("_size")))(children)
     earlier = F.sum("_size").over(Window.partitionBy("_block").orderBy("_child")) - F.col("_size")
-    offsets = placed.select("_child", (F.col("_offset") + earlier).alias("_offset"))
-    return rows.join(offsets.withColumnRenamed("_child", "_block"), "_block", "left")
+    offsets = placed.select("_child", (F.col("_offset") + earlier).alias("_offset")).toDF("_block", "_offset")
+    return lambda rows: rows.join(offsets, "_block", "left")

@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.concurrency import map_concurrently
@@ -44,7 +44,7 @@ def lookup(
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
     if origin is None:
-        rows = origin = materialize(rows, "lookup")
+        rows = origin = rows if is_small(rows) else materialize(rows, "lookup")
     if is_small(origin):
         return rows.join(table.join(F.broadcast(origin.select(key)), key, "left_semi"), key, how)
 
@@ -109,14 +109,14 @@ def follow_links(
     return rows
 
 
-def pin_links(spark: SparkSession, links: Iterable[Link]) -> list[Link]:
+def pin_links(links: Iterable[Link]) -> list[Link]:
     """The same links with their tables computed and written once, for use over several batches."""
 
     def pin(link: Link) -> Link:
         table = materialize(link.table(), "link")
         return replace(link, table=lambda: table)
 
-    return map_concurrently(spark, pin, links)
+    return map_concurrently(pin, links)
 
 
 def presence(table: DataFrame, key: str, marker: str) -> Link:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.keys import with_dense_key
+from reelmart.operators.keys import DenseKeys
 from reelmart.storage.scratch import materialize
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -22,5 +22,5 @@ def overwrite_members(current: DataFrame, snapshot: DataFrame, natural_id: str,
     )
     compared = snapshot.join(known, natural_id, "left").select(key, *snapshot.columns, change.alias("change_type"))
     compared = materialize(compared, "compared-members")
-    new = with_dense_key(compared.where(F.col(key).isNull()).drop(key), natural_id, key, after=last_key)
-    return compared.where(F.col(key).isNotNull()).unionByName(new)
+    new = compared.where(F.col(key).isNull()).drop(key)
+    return compared.dropna(subset=key).unionByName(DenseKeys(new, natural_id, last_key).assign(new, key))

@@ -37,9 +37,10 @@ def full_load(source: Source, warehouse: Warehouse) -> DataFrame:
     audit = warehouse.area("audit")
     audit.replace({"source_profile": table_profiles({name: source.delivered(name) for name in source})})
     with Scratch(warehouse.spark) as scratch:
+        source = source.reduced_once(scratch.keep, "rental")
         tables, findings = _build_and_validate(source, scratch, audit)
         publish_tables(warehouse, tables)
-    audit.replace({"fact_totals": fact_totals(source, Star(warehouse))})
+        audit.replace({"fact_totals": fact_totals(source, Star(warehouse))})
 
     sides = [load_order(warehouse.spark), stored_row_counts(warehouse), findings_by_table(findings), audit["fact_totals"]]
     amount_gap = (F.col("source_amount") - F.col("stored_amount")).cast(MONEY_TOTAL)
@@ -78,7 +79,7 @@ def gated_load(source: Source, warehouse: Warehouse) -> DataFrame:
 
 def _build_and_validate(source: Source, scratch: Scratch, audit: Warehouse) -> tuple[dict[str, DataFrame], DataFrame]:
     """Build the star outside the warehouse, and return it with its stored contract findings."""
-    tables = build_tables(audit.spark, source, DEFAULT, TABLES, scratch.keep)
+    tables = build_tables(source, DEFAULT, TABLES, scratch.keep)
     for name, rows in tables.items():
         TABLES[name].require(rows)
     audit.replace({"contract_findings": contract_findings(Star(tables))})

@@ -1,7 +1,8 @@
 """Bringing stored tables up to date from newer extracts instead of rebuilding them.
 
-``refresh_dimension``, ``upsert_rentals`` and ``append_payments`` each apply one delivery, and can be run again
-after a stop. The entry points below them replay an extract as a first load and one later delivery.
+``refresh_dimension``, ``upsert_rentals`` and ``append_payments`` each apply one delivery to one table, and
+``incremental_load`` to the whole star. All can be run again after a stop. The entry points below them replay an
+extract as a first load and one later delivery.
 """
 
 import logging
@@ -11,17 +12,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.concurrency import map_concurrently
 from reelmart.functions.dates import date_key, month_of_key
 from reelmart.functions.measures import money_total
-from reelmart.operators.frames import stack
+from reelmart.operators.frames import drill_across, stack
 from reelmart.operators.lookup import Link, pin_links
 from reelmart.operators.refresh import INSERTED, UPDATED, overwrite_members
-from reelmart.plans.steps import store_tables
+from reelmart.plans.steps import store_tables, stored_row_counts
 from reelmart.sources.source import Source
 from reelmart.star import dimensions, facts
 from reelmart.star.build import StarBuilder
 from reelmart.star.rules import DEFAULT, Rules
-from reelmart.star.schema import FACT_PAYMENT, FACT_RENTAL, TABLES, natural_id, surrogate_key
+from reelmart.star.schema import (
+    BRIDGES,
+    DIM_DATE,
+    DIMENSIONS,
+    FACT_PAYMENT,
+    FACT_RENTAL,
+    TABLES,
+    natural_id,
+    surrogate_key,
+)
+from reelmart.storage.scratch import Scratch
 from reelmart.storage.warehouse import Warehouse
 
 KEPT = "kept"
@@ -84,6 +96,44 @@ def append_payments(batch: Source, warehouse: Warehouse, links: Sequence[Link],
     return written
 
 
+def incremental_load(source: Source, warehouse: Warehouse, since: date) -> DataFrame:
+    """Bring a default star up to date with a source whose previous extract was taken on ``since``.
+
+    Dimensions are overwritten under their keys, and new dates are added. Besides the rentals that changed since,
+    all rows that the facts lack are tried again, as their customer or copy may have been entered late. Returns
+    each table's ``rows_before`` and ``rows_after``.
+    """
+    before = stored_row_counts(warehouse, "rows_before")
+    members = [name for name in DIMENSIONS if name != DIM_DATE.name]
+    map_concurrently(lambda name: refresh_dimension(source, warehouse, name), members)
+    with Scratch(warehouse.spark) as scratch:
+        source = source.reduced_once(scratch.keep, "rental")
+        star = StarBuilder(source, stored={name: warehouse[name] for name in members})
+        with warehouse.change() as change:
+            change.insert(DIM_DATE.name, star[DIM_DATE.name].join(warehouse[DIM_DATE.name], "date_key", "left_anti"))
+            for name in BRIDGES:
+                change.replace(TABLES[name], star[name])
+
+        stored = warehouse[FACT_RENTAL.name].select("rental_id", F.lit(True).alias("is_stored"))
+        is_due = (F.col("last_update").cast("date") >= since) | F.col("is_stored").isNull()
+        due = scratch.keep(source["rental"].join(stored, "rental_id", "left").where(is_due).drop("is_stored"))
+        upsert_rentals(source.with_delivery("rental", due, due), warehouse, facts.rental_links(source, star))
+        append_payments(source, warehouse, facts.payment_links(source, star, DEFAULT))
+    return drill_across([before, stored_row_counts(warehouse, "rows_after")], "table_name")
+
+
+def warehouse_incremental_load(
+    spark: SparkSession, source_dir: str, location: str | None = None, cutoff: date = REPLAY_CUTOFF
+) -> DataFrame:
+    """Store the star as it was known before ``cutoff``, then bring all of it up to date from the whole extracts."""
+    earlier = source = Source.from_extracts(spark, source_dir)
+    for name in ("rental", "payment", "customer"):
+        earlier = earlier.arrived(name, before=cutoff)
+    warehouse = Warehouse(spark, location)
+    store_tables(earlier, warehouse, TABLES)
+    return incremental_load(source, warehouse, cutoff)
+
+
 def dim_customer_scd1_refresh(
     spark: SparkSession, source_dir: str, location: str | None = None, cutoff: date = REPLAY_CUTOFF
 ) -> DataFrame:
@@ -98,7 +148,7 @@ def fact_rental_upsert(
 ) -> DataFrame:
     """Store the rentals as they were known before ``cutoff``, then merge all later rows as one batch."""
     source, warehouse = Source.from_extracts(spark, source_dir), Warehouse(spark, location)
-    links = pin_links(spark, facts.rental_links(source, StarBuilder(source, stored=warehouse)))
+    links = pin_links(facts.rental_links(source, StarBuilder(source, stored=warehouse)))
     with warehouse.change() as change:
         change.replace(FACT_RENTAL, facts.rental_facts(source.arrived("rental", before=cutoff), links, DEFAULT))
     return upsert_rentals(source.arrived("rental", since=cutoff), warehouse, links)
@@ -116,7 +166,7 @@ def fact_payment_append(
     Returns, per month of payment, the rows that each of the two loads wrote, and their total amount.
     """
     source, warehouse = Source.from_extracts(spark, source_dir), Warehouse(spark, location)
-    links = pin_links(spark, facts.payment_links(source, StarBuilder(source, stored=warehouse), DEFAULT))
+    links = pin_links(facts.payment_links(source, StarBuilder(source, stored=warehouse), DEFAULT))
     with warehouse.change() as change:
         change.create(FACT_PAYMENT)
     first = append_payments(source.arrived("payment", before=cutoff), warehouse, links)

@@ -43,7 +43,7 @@ def quarantine_load(source: Source, warehouse: Warehouse) -> DataFrame:
             set_aside[name] = change.replace(Table.like(name, rejected), rejected)
             return judged
 
-        judged = build_tables(warehouse.spark, source, DEFAULT, TABLES, sort_out)
+        judged = build_tables(source, DEFAULT, TABLES, sort_out)
         remaining = {name: rows.where(F.col("set_aside_as").isNull()) for name, rows in judged.items()}
         enforce_contracts(Star(remaining))
         publish_tables(warehouse, remaining)

@@ -40,7 +40,7 @@ def resumable_load(source_dir: str, warehouse: Warehouse) -> DataFrame:
                 change.mark(name, extracts=extracts, run=run)
 
         for stage in _STAGES:
-            map_concurrently(spark, complete, [name for name in stage if name in missing])
+            map_concurrently(complete, [name for name in stage if name in missing])
     warehouse.register()
 
     runs = [(name, warehouse.marks(name)["run"]) for name in TABLES]

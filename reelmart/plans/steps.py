@@ -31,7 +31,6 @@ def waves(names: Collection[str], rules: Rules = DEFAULT) -> list[list[str]]:
 
 
 def build_tables(
-    spark: SparkSession,
     source: Source,
     rules: Rules,
     names: Collection[str],
@@ -45,14 +44,14 @@ def build_tables(
     kept: dict[str, DataFrame] = {}
     for wave in waves(names, rules):
         star = StarBuilder(source, rules, {**(stored or {}), **kept})
-        kept.update(zip(wave, map_concurrently(spark, lambda name, star=star: keep(star[name], name), wave)))
+        kept.update(zip(wave, map_concurrently(lambda name, star=star: keep(star[name], name), wave)))
     return kept
 
 
 def store_tables(source: Source, warehouse: Warehouse, names: Collection[str], rules: Rules = DEFAULT) -> None:
     """Build the given tables straight into the warehouse, unchecked, and publish them together."""
     with warehouse.change() as change:
-        build_tables(warehouse.spark, source, rules, names, lambda rows, name: change.replace(TABLES[name], rows))
+        build_tables(source, rules, names, lambda rows, name: change.replace(TABLES[name], rows))
 
 
 def loaded_warehouse(
@@ -69,7 +68,7 @@ def publish_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> Non
     """Replace warehouse tables, dimensions first, publish them together, and make them queryable by name."""
     with warehouse.change() as change:
         for wave in waves(tables):
-            map_concurrently(warehouse.spark, lambda name: change.replace(TABLES[name], tables[name]), wave)
+            map_concurrently(lambda name: change.replace(TABLES[name], tables[name]), wave)
     warehouse.register()
 
 

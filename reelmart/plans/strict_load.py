@@ -16,6 +16,7 @@ from reelmart.sources.source import Source
 from reelmart.star.model import Star
 from reelmart.star.rules import STRICT
 from reelmart.star.schema import BRIDGES, DIMENSIONS, FACT_DIMENSIONS, FACTS, TABLES, subject
+from reelmart.storage.scratch import Scratch
 from reelmart.storage.warehouse import Warehouse
 
 
@@ -53,14 +54,18 @@ def strict_load(source: Source, warehouse: Warehouse) -> DataFrame:
     null and size constraints are kept in the warehouse's ``audit`` area. Returns one row per table with its
     rows, its source's rows, and how many were dropped.
     """
-    audit, star = warehouse.area("audit"), Star(warehouse)
-    audit.replace({"source_rules": audit_source(source, audit)})
-    warehouse.recreate(TABLES.values())
-    _insert(source, warehouse, TABLES)
-    audit.replace({"constraints": constraint_violations(star), "warehouse_rules": audit_warehouse(source, star, audit)})
-
-    source_counts = row_counts({name: source[subject(name)] for name in TABLES if name != "dim_date"}, "source_count")
-    summary = drill_across([load_order(warehouse.spark), stored_row_counts(warehouse), source_counts], "table_name")
+    audit = warehouse.area("audit")
+    with Scratch(warehouse.spark) as scratch:
+        source = source.reduced_once(scratch.keep, "rental", "payment", "customer")
+        offered = row_counts({name: source[subject(name)] for name in TABLES if name != "dim_date"}, "source_count")
+        audit.replace({"source_rules": audit_source(source, audit), "source_counts": offered})
+        warehouse.recreate(TABLES.values())
+        _insert(source, warehouse, TABLES)
+        star = Star(dict(warehouse))
+        audit.replace({"constraints": constraint_violations(star), "warehouse_rules": audit_warehouse(source, star, audit)})
+
+    sides = [load_order(warehouse.spark), stored_row_counts(warehouse), audit["source_counts"]]
+    summary = drill_across(sides, "table_name")
     return summary.withColumn("dropped_rows", F.col("source_count") - F.col("row_count")).orderBy("load_order")
 
 
@@ -75,4 +80,4 @@ def _insert(source: Source, warehouse: Warehouse, names: Collection[str]) -> Non
     """Insert into existing tables by column name, parents first, taking keys from the dimensions as stored."""
     dimensions = {name: warehouse[name] for name in DIMENSIONS if name in warehouse and name not in names}
     with warehouse.change() as change:
-        build_tables(warehouse.spark, source, STRICT, names, lambda rows, name: change.insert(name, rows), dimensions)
+        build_tables(source, STRICT, names, lambda rows, name: change.insert(name, rows), dimensions)

@@ -103,7 +103,7 @@ def enforce_contracts(star: Star) -> None:
 
 def column_reports(star: Star) -> DataFrame:
     """The per-column report of all nine tables that have a contract."""
-    return stack(column_report(_promised_columns(star, name), CONTRACTS[name]) for name in CONTRACTS)
+    return column_report([(_promised_columns(star, name), contract) for name, contract in CONTRACTS.items()])
 
 
 def findings_by_table(findings: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def source_quality_audit(spark: SparkSession, source_dir: str, audit: Warehouse
 
 def validate_dimension_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The violations of every contract check of the seven default dimensions."""
-    star = StarBuilder.from_extracts(spark, source_dir)
+    star = StarBuilder.from_extracts(spark, source_dir).number()
     return contracts.contract_findings(star, DIMENSIONS).select(*_VIOLATION_COLUMNS)
 
 
@@ -99,7 +99,7 @@ def validate_fact_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validation_column_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type, nulls, uniqueness and status of every column under contract in the default star."""
-    return contracts.column_reports(StarBuilder.from_extracts(spark, source_dir))
+    return contracts.column_reports(StarBuilder.from_extracts(spark, source_dir).number())
 
 
 def check_column_limits(spark: SparkSession, source_dir: str) -> DataFrame:

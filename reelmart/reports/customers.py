@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.measures import money_total
 from reelmart.operators.frames import top
-from reelmart.reports.totals import rentals_by, revenue_by
+from reelmart.reports.totals import rentals_by, revenue_by, top_members
 from reelmart.star.model import Star
 
 
 def top_customers_by_rentals(star: Star, count: int = 10) -> DataFrame:
     """The customers who rent the most. Namesakes stay apart, and closed accounts take part."""
-    return top(_with_customer(star, rentals_by(star, "customer_key")), count, "total_rentals", "customer_id")
+    return _top_customers(star, rentals_by(star, "customer_key"), "total_rentals", count)
 
 
 def top_customers_by_revenue(star: Star, count: int = 10) -> DataFrame:
     """The customers who pay the most, refunds deducted."""
-    return top(_with_customer(star, revenue_by(star, "customer_key")), count, "total_revenue", "customer_id")
+    return _top_customers(star, revenue_by(star, "customer_key"), "total_revenue", count)
 
 
 def geographic_activity(star: Star, count: int = 15) -> DataFrame:
@@ -34,6 +34,6 @@ def geographic_activity(star: Star, count: int = 15) -> DataFrame:
     return top(cities, count, "total_rentals", "country", "city")
 
 
-def _with_customer(star: Star, totals: DataFrame) -> DataFrame:
-    customers = star.select("dim_customer", "customer_key", "customer_id", "full_name", "city", "country", "active_status")
-    return customers.withColumnRenamed("full_name", "customer_name").join(totals, "customer_key").drop("customer_key")
+def _top_customers(star: Star, totals: DataFrame, measure: str, count: int) -> DataFrame:
+    customers = top_members(star, "dim_customer", ["full_name", "city", "country", "active_status"], totals, measure, count)
+    return customers.withColumnRenamed("full_name", "customer_name")

@@ -4,17 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import percentage, ratio
-from reelmart.operators.frames import ranked, top
+from reelmart.operators.frames import ranked
 from reelmart.operators.lookup import lookup
-from reelmart.reports.totals import add_up_payments, rentals_by, revenue_by, sum_payments
+from reelmart.reports.totals import add_up_payments, rentals_by, revenue_by, sum_payments, top_members
 from reelmart.star.model import Star
 
 
 def top_films_by_rentals(star: Star, count: int = 10) -> DataFrame:
     """The most rented films. Films with equal titles stay apart."""
-    films = star.select("dim_film", "film_key", "film_id", "title", "rating", "language")
-    rented = films.join(rentals_by(star, "film_key"), "film_key")
-    return top(rented.drop("film_key"), count, "total_rentals", "film_id")
+    rentals = rentals_by(star, "film_key")
+    return top_members(star, "dim_film", ["title", "rating", "language"], rentals, "total_rentals", count)
 
 
 def top_films_by_revenue(star: Star, count: int = 10, through_rentals: bool = False) -> DataFrame:
@@ -29,18 +28,19 @@ def top_films_by_revenue(star: Star, count: int = 10, through_rentals: bool = Fa
         revenue = paid.groupBy("film_key").agg(*add_up_payments())
     else:
         revenue = revenue_by(star, "film_key")
-    films = star.select("dim_film", "film_key", "film_id", "title", "rental_rate", "rating")
-    return top(films.join(revenue, "film_key").drop("film_key"), count, "total_revenue", "film_id")
+    return top_members(star, "dim_film", ["title", "rental_rate", "rating"], revenue, "total_revenue", count)
 
 
 def top_actors(star: Star, count: int = 10) -> DataFrame:
     """The actors whose films are rented the most, with the number of their films that were rented at all."""
-    castings = rentals_by(star, "film_key").join(star["bridge_film_actor"], "film_key")
-    totals = castings.groupBy("actor_key").agg(
-        F.count("*").alias("films_count"), F.sum("total_rentals").alias("total_rentals")
+    castings, origin = star["bridge_film_actor"], star.stored.get("bridge_film_actor")
+    totals = (
+        lookup(castings, rentals_by(star, "film_key"), "film_key", "inner", spread_by="actor_key", origin=origin)
+        .groupBy("actor_key")
+        .agg(F.count("*").alias("films_count"), F.sum("total_rentals").alias("total_rentals"))
     )
-    actors = star["dim_actor"].withColumnRenamed("full_name", "actor_name")
-    return top(actors.join(totals, "actor_key").drop("actor_key"), count, "total_rentals", "actor_id")
+    actors = top_members(star, "dim_actor", ["full_name"], totals, "total_rentals", count)
+    return actors.withColumnRenamed("full_name", "actor_name")
 
 
 def category_popularity(star: Star) -> DataFrame:
@@ -76,17 +76,16 @@ def duration_by_film(star: Star) -> DataFrame:
 
 def late_return_films(star: Star, count: int = 10, places: int = 1) -> DataFrame:
     """The films with the highest share of late returns, ranked by that share as rounded to ``places``."""
-    films = star.select("dim_film", "film_key", "film_id", "title", "rental_duration_days")
-    shares = films.join(_returns_by_film(star).where(F.col("late_returns") > 0), "film_key").select(
-        "film_id",
-        "title",
-        F.col("rental_duration_days").alias("allowed_days"),
+    with_late_returns = _returns_by_film(star).where(F.col("late_returns") > 0)
+    shares = with_late_returns.select(
+        "film_key",
         "total_rentals",
         "late_returns",
         percentage(F.col("late_returns"), F.col("total_rentals"), places).alias("late_return_pct"),
         ratio(F.col("days_overdue"), F.col("judged_rentals"), places, precision=12).alias("avg_days_overdue"),
     )
-    return top(shares, count, "late_return_pct", "film_id")
+    films = top_members(star, "dim_film", ["title", "rental_duration_days"], shares, "late_return_pct", count)
+    return films.withColumnRenamed("rental_duration_days", "allowed_days")
 
 
 def rentals_in_categories(star: Star, *columns: str) -> DataFrame:
@@ -114,12 +113,10 @@ def _returns_by_film(star: Star) -> DataFrame:
 
 
 def _returns_by_category_and_film(star: Star, *film_attributes: str) -> DataFrame:
-    return (
-        _returns_by_film(star)
-        .join(star.select("dim_film", "film_key", "rental_duration_days", *film_attributes), "film_key")
-        .join(star["bridge_film_category"], "film_key")
-        .join(star["dim_category"], "category_key")
-    )
+    bridge, origin = star["bridge_film_category"], star.stored.get("bridge_film_category")
+    filings = lookup(bridge, star["dim_category"], "category_key", "inner", spread_by="film_key", origin=origin)
+    films = star.select("dim_film", "film_key", "rental_duration_days", *film_attributes)
+    return _returns_by_film(star).join(films, "film_key").join(filings, "film_key")
 
 
 def _average_days_kept() -> Column:

@@ -1,10 +1,12 @@
-"""The two aggregates that most reports start from."""
+"""The aggregates that most reports start from, and the ranking that many end with."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import money_total, total
+from reelmart.operators.frames import top
 from reelmart.star.model import Star
+from reelmart.star.schema import natural_id, surrogate_key
 
 
 def rentals_by(star: Star, key: str) -> DataFrame:
@@ -27,3 +29,15 @@ def sum_payments(payments: DataFrame, *keys: Column | str) -> DataFrame:
 def add_up_payments() -> list[Column]:
     """The aggregates that take the result of ``sum_payments`` to a coarser grain."""
     return [money_total("total_revenue").alias("total_revenue"), total("total_payments").alias("total_payments")]
+
+
+def top_members(star: Star, dimension: str, attributes: list[str], totals: DataFrame, measure: str, count: int) -> DataFrame:
+    """The members with the highest measure, ties going to the smaller id, each with its attributes and totals.
+
+    The ranking needs only keys. The wide attributes are fetched for the winners, and are never shuffled.
+    """
+    key, member_id = surrogate_key(dimension), natural_id(dimension)
+    winners = top(totals.join(star.select(dimension, key, member_id), key), count, measure, member_id)
+    described = star.select(dimension, key, *attributes).join(F.broadcast(winners), key)
+    measures = [column for column in totals.columns if column != key]
+    return top(described.select(member_id, *attributes, *measures), count, measure, member_id)

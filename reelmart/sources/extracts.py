@@ -107,7 +107,7 @@ def read_extracts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def read_extracts_as_written(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """All extracts by name, with the columns and types that their files have."""
-    frames = map_concurrently(spark, lambda name: spark.read.parquet(extract_path(source_dir, name)), EXTRACTS)
+    frames = map_concurrently(lambda name: spark.read.parquet(extract_path(source_dir, name)), EXTRACTS)
     return dict(zip(EXTRACTS, frames))
 
 

@@ -12,7 +12,12 @@ def store_snapshot(source: Source, snapshot: Warehouse) -> DataFrame:
     """Replace the snapshot with the source's current rows, uncleaned, and return the shapes read back."""
     snapshot.replace(source)
     snapshot.register()
-    return table_shapes({name: snapshot[name] for name in source})
+    return snapshot_shapes(snapshot)
+
+
+def snapshot_shapes(snapshot: Warehouse) -> DataFrame:
+    """The rows and columns of each stored table, and a total."""
+    return table_shapes(open_snapshot(snapshot))
 
 
 def open_snapshot(snapshot: Warehouse) -> Source:

@@ -7,6 +7,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.concurrency import map_concurrently
 from reelmart.operators.versions import latest_versions
 from reelmart.sources.extracts import EXTRACTS, primary_key, read_extract
 from reelmart.storage.tables import Table
@@ -87,6 +88,13 @@ class Source(Mapping[str, DataFrame]):
         """A table with any older versions and repeats still in it. Reading it takes no shuffle."""
         return self._read(name)
 
+    def reduced_once(self, keep: Callable[[DataFrame, str], DataFrame], *names: str) -> "Source":
+        """The same source with the current rows of some tables written by ``keep``, for a job that reads them often."""
+        names = [name for name in names if name in self._piled_up]
+        reduced = Source(self.delivered, self._piled_up)
+        reduced._current.update(zip(names, map_concurrently(lambda name: keep(self[name], name), names)))
+        return reduced
+
     def with_delivery(self, name: str, rows: DataFrame, current: DataFrame | None = None) -> "Source":
         """The same source with a batch of delivered rows in place of one table.
 

@@ -1,16 +1,17 @@
 """A star whose tables are built from the source when they are asked for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.keys import with_dense_key
+from reelmart.concurrency import map_concurrently
+from reelmart.operators.keys import DenseKeys
 from reelmart.sources.source import Source
 from reelmart.star import calendar, dimensions, facts
 from reelmart.star.model import Star
 from reelmart.star.rules import DEFAULT, Rules
-from reelmart.star.schema import BRIDGES, DIMENSIONS, TABLES, natural_id, surrogate_key
+from reelmart.star.schema import BRIDGES, DIMENSIONS, FACT_DIMENSIONS, FACTS, TABLES, natural_id, surrogate_key
 
 
 class StarBuilder(Star):
@@ -31,6 +32,7 @@ class StarBuilder(Star):
         self.source = source
         self.rules = rules
         self._numbered = numbered
+        self._keys: dict[str, DenseKeys] = {}
         self._built: dict[tuple[str, tuple[str, ...]], DataFrame] = {}
 
     @classmethod
@@ -50,8 +52,21 @@ class StarBuilder(Star):
             self._built[name, columns] = self._build(name, columns).select(*columns)
         return self._built[name, columns]
 
+    def number(self, names: Iterable[str] = DIMENSIONS) -> "StarBuilder":
+        """Count the members of some dimensions side by side, where their first use would count them in turn."""
+
+        def count(name: str) -> None:
+            ids = dimensions.members(self.source, name, self.rules, [natural_id(name)])
+            self._keys[name] = DenseKeys(ids, natural_id(name))
+
+        if self._numbered:
+            map_concurrently(count, set(names).difference(["dim_date"], self.stored, self._keys))
+        return self
+
     def _build(self, name: str, columns: tuple[str, ...]) -> DataFrame:
         source, rules = self.source, self.rules
+        if name in FACTS:
+            self.number(FACT_DIMENSIONS)
         if name == "dim_date":
             return calendar.calendar_dates(source) if rules.gap_free_calendar else calendar.observed_dates(source)
         if name in DIMENSIONS:
@@ -70,8 +85,8 @@ class StarBuilder(Star):
         rows = dimensions.members(self.source, name, self.rules, [member_id, *attributes])
         if not self._numbered or key not in columns:
             return rows.withColumn(key, F.col(member_id))
-        ids = dimensions.members(self.source, name, self.rules, [member_id]) if attributes else rows
-        return with_dense_key(rows, member_id, key, ids=ids)
+        self.number([name])
+        return self._keys[name].assign(rows, key)
 
 
 def loaded_rentals(source: Source, *film_attributes: str, rules: Rules = DEFAULT) -> DataFrame:

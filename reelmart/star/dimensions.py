@@ -1,6 +1,10 @@
-"""The members of the six dimensions that come from an operational table, before they get their keys."""
+"""The members of the six dimensions that come from an operational table, before they get their keys.
 
-from collections.abc import Callable, Sequence
+Text is tidied after the joins, and only for the columns that are asked for. A report that shows ten members
+therefore pays for title-casing ten names.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,91 +15,68 @@ from reelmart.sources.source import Source
 from reelmart.star.rules import Rules
 from reelmart.star.schema import ACTIVE, GEOGRAPHY, INACTIVE, TABLES, natural_id, subject, surrogate_key
 
-# A dimension's own attributes, and the links to the tables that hold the rest.
-Recipe = tuple[DataFrame, list[Link]]
-
 
 def members(source: Source, dimension: str, rules: Rules, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per member with its natural id and attributes, or only the given ``columns`` of those."""
     if columns is None:
         columns = [column for column in TABLES[dimension].columns if column != surrogate_key(dimension)]
-    own, links = _RECIPES[dimension](source, rules)
-    origin = source.delivered(subject(dimension))
-    rows = follow_links(own, links, columns, spread_by=natural_id(dimension), origin=origin).select(*columns)
-    placeholders = {column: text for column, text in rules.placeholders.get(dimension, {}).items() if column in columns}
-    return rows.fillna(placeholders) if placeholders else rows
-
-
-def _customers(source: Source, rules: Rules) -> Recipe:
-    own = source["customer"].select(
-        "customer_id", "address_id", *_person(rules), F.col("create_date").cast("date").alias("customer_since")
-    )
-    return own, [_address_link(source, rules)]
-
-
-def _films(source: Source, rules: Rules) -> Recipe:
-    def language_link(role: str, required: bool) -> Link:
-        columns = F.col("language_id").alias(f"{role}_id"), rules.clean_text(F.col("name")).alias(role)
-        return Link(f"{role}_id", lambda: source["language"].select(*columns), [role], required)
-
-    own = (
-        source["film"]
-        .withColumn("title", rules.clean_name(F.col("title")))
-        .withColumnsRenamed({"rental_duration": "rental_duration_days", "length": "length_minutes"})
-    )
-    return own, [language_link("language", rules.parents_required), language_link("original_language", False)]
-
-
-def _categories(source: Source, rules: Rules) -> Recipe:
-    return source["category"].select("category_id", rules.clean_text(F.col("name")).alias("category_name")), []
+    table, placeholders = subject(dimension), rules.placeholders.get(dimension, {})
+
+    def filled(column: str) -> Column:
+        value = _attribute(dimension, column, rules)
+        return (F.coalesce(value, F.lit(placeholders[column])) if column in placeholders else value).alias(column)
+
+    links = _links(source, dimension, rules)
+    rows = follow_links(source[table], links, columns, spread_by=natural_id(dimension), origin=source.delivered(table))
+    return rows.select(*map(filled, columns))
+
+
+def _attribute(dimension: str, column: str, rules: Rules) -> Column:
+    """How a dimension's column follows from the columns of its operational table and that table's parents."""
+    match column:
+        case "full_name" | "manager_full_name":
+            return full_name(rules.clean_actor_name if dimension == "dim_actor" else rules.clean_name)
+        case "title":
+            return rules.clean_name(F.col(column))
+        case "email" | "address" | "address2" | "district" | "city" | "country" | "language" | "original_language":
+            return rules.clean_text(F.col(column))
+        case "category_name":
+            return rules.clean_text(F.col("name"))
+        case "active_status":
+            return decode(F.col("active"), {1: ACTIVE, 0: INACTIVE}, rules.unclear_status)
+        case "customer_since":
+            return F.col("create_date").cast("date")
+        case "rental_duration_days":
+            return F.col("rental_duration")
+        case "length_minutes":
+            return F.col("length")
+    return F.col(column)
+
+
+def _links(source: Source, dimension: str, rules: Rules) -> list[Link]:
+    """The parents that are flattened into a dimension."""
+    required = rules.parents_required
+
+    def language(role: str, is_required: bool) -> Link:
+        def names() -> DataFrame:
+            return source["language"].select("language_id", "name").toDF(f"{role}_id", role)
+
+        return Link(f"{role}_id", names, [role], is_required)
 
-
-def _actors(source: Source, rules: Rules) -> Recipe:
-    return source["actor"].select("actor_id", full_name(rules.clean_actor_name).alias("full_name")), []
-
-
-def _stores(source: Source, rules: Rules) -> Recipe:
     def managers() -> DataFrame:
-        name = full_name(rules.clean_name).alias("manager_full_name")
-        return source["staff"].select(F.col("staff_id").alias("manager_staff_id"), name)
-
-    manager_link = Link("manager_staff_id", managers, ["manager_full_name"], rules.parents_required)
-    return source["store"], [manager_link, _address_link(source, rules)]
-
-
-def _staff(source: Source, rules: Rules) -> Recipe:
-    return source["staff"].select("staff_id", *_person(rules), "store_id"), []
-
-
-def _person(rules: Rules) -> list[Column]:
-    return [
-        full_name(rules.clean_name).alias("full_name"),
-        rules.clean_text(F.col("email")).alias("email"),
-        decode(F.col("active"), {1: ACTIVE, 0: INACTIVE}, rules.unclear_status).alias("active_status"),
-    ]
-
+        return source["staff"].select(F.col("staff_id").alias("manager_staff_id"), "first_name", "last_name")
 
-def _address_link(source: Source, rules: Rules) -> Link:
-    return Link("address_id", lambda: _flat_addresses(source, rules), GEOGRAPHY, rules.parents_required)
+    address = Link("address_id", lambda: _flat_addresses(source, required), GEOGRAPHY, required)
+    return {
+        "dim_customer": [address],
+        "dim_film": [language("language", required), language("original_language", False)],
+        "dim_store": [Link("manager_staff_id", managers, ["manager_full_name"], required), address],
+    }.get(dimension, [])
 
 
-def _flat_addresses(source: Source, rules: Rules) -> DataFrame:
+def _flat_addresses(source: Source, complete_only: bool) -> DataFrame:
     """Each address with its city and country. The two name lists meet first, so addresses are joined once."""
-    how = "inner" if rules.parents_required else "left"
+    how = "inner" if complete_only else "left"
     cities, addresses = source["city"], source["address"]
     places = lookup(cities, source["country"], "country_id", how, spread_by="city_id", origin=cities)
-    flat = lookup(addresses, places, "city_id", how, spread_by="address_id", origin=addresses)
-    tidied = ("address", "address2", "district", "city", "country")
-    return flat.select(
-        "address_id", *(rules.clean_text(F.col(column)).alias(column) for column in tidied), "postal_code", "phone"
-    )
-
-
-_RECIPES: dict[str, Callable[[Source, Rules], Recipe]] = {
-    "dim_customer": _customers,
-    "dim_film": _films,
-    "dim_category": _categories,
-    "dim_actor": _actors,
-    "dim_store": _stores,
-    "dim_staff": _staff,
-}
+    return lookup(addresses, places, "city_id", how, spread_by="address_id", origin=addresses)

@@ -106,7 +106,7 @@ class Warehouse(Mapping[str, DataFrame]):
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Write the given tables side by side, each in the shape of its rows, and publish them together."""
         with self.change() as change:
-            map_concurrently(self.spark, lambda name: change.replace(Table.like(name, tables[name]), tables[name]), tables)
+            map_concurrently(lambda name: change.replace(Table.like(name, tables[name]), tables[name]), tables)
 
     def ensure(self, *tables: Table) -> None:
         """Create, empty, those of the tables that don't exist yet."""
@@ -122,7 +122,7 @@ class Warehouse(Mapping[str, DataFrame]):
         catalog has on record for it.
         """
         if self.database.exists():
-            map_concurrently(self.spark, self.database.drop_table, self.database.table_names())
+            map_concurrently(self.database.drop_table, self.database.table_names())
         with self.change() as change:
             for name in change.before:
                 change.drop(name)
@@ -191,7 +191,7 @@ class Warehouse(Mapping[str, DataFrame]):
             else:
                 self.database.drop_table(name)
 
-        map_concurrently(self.spark, update, entries)
+        map_concurrently(update, entries)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         """The rows in some folders with their partition columns. The last listing of each table is kept."""

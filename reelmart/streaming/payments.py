@@ -49,7 +49,7 @@ OFFENDING_PAYMENTS = Table(
 
 def feed_payment_fact(payments: DataFrame, source: Source, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each arriving payment to the stored fact exactly once, under the warehouse's keys if it has dimensions."""
-    links = pin_links(warehouse.spark, facts.payment_links(source, StarBuilder(source, stored=warehouse), DEFAULT))
+    links = pin_links(facts.payment_links(source, StarBuilder(source, stored=warehouse), DEFAULT))
 
     def apply(batch: DataFrame, change: Change) -> None:
         fresh = unstored_payments(source.with_delivery("payment", batch), warehouse, FACT_PAYMENT.name)
@@ -63,7 +63,7 @@ def track_daily_store_revenue(
 ) -> StreamingQuery:
     """Add each arriving payment, once, to its store's revenue on the day it was made."""
     columns = ("payment_id", "date_key", "store_key", "payment_amount")
-    links = pin_links(warehouse.spark, facts.payment_links(source, StarBuilder(source, numbered=False), DEFAULT, columns))
+    links = pin_links(facts.payment_links(source, StarBuilder(source, numbered=False), DEFAULT, columns))
 
     def apply(batch: DataFrame, change: Change) -> None:
         fresh = unstored_payments(source.with_delivery("payment", batch), warehouse, COUNTED_PAYMENTS.name)
@@ -80,7 +80,7 @@ def monitor_payment_quality(
     payments: DataFrame, source: Source, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Check every delivered row, repeats included; store the offenders, and count them per day of arrival."""
-    links = pin_links(warehouse.spark, payer_links(source))
+    links = pin_links(payer_links(source))
 
     def apply(batch: DataFrame, change: Change) -> None:
         rows = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))

@@ -43,7 +43,7 @@ def feed_rental_fact(rentals: DataFrame, source: Source, warehouse: Warehouse, e
 
     A version that doesn't resolve is remembered too, so that an older one cannot bring the rental back.
     """
-    links = pin_links(warehouse.spark, facts.rental_links(source, StarBuilder(source, stored=warehouse)))
+    links = pin_links(facts.rental_links(source, StarBuilder(source, stored=warehouse)))
 
     def apply(batch: DataFrame, change: Change) -> None:
         with Scratch(warehouse.spark) as scratch:
@@ -59,7 +59,7 @@ def track_unreturned_exposure(
     rentals: DataFrame, source: Source, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each store's totals current: a newer version takes back what the last one added, and adds its own."""
-    links = pin_links(warehouse.spark, facts.rental_links(source, StarBuilder(source, numbered=False), "replacement_cost"))
+    links = pin_links(facts.rental_links(source, StarBuilder(source, numbered=False), "replacement_cost"))
 
     def apply(batch: DataFrame, change: Change) -> None:
         with Scratch(warehouse.spark) as scratch:
