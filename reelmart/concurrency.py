@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,3 +26,8 @@ def map_concurrently(job: Callable[[Item], Result], items: Iterable[Item]) -> li
         # Each job is wrapped on its own, as the wrapper holds properties that Spark changes per query.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_concurrently(*jobs: Callable[[], Any]) -> list:
+    """Run unlike jobs side by side and return their results in order."""
+    return map_concurrently(lambda job: job(), jobs)

@@ -12,7 +12,7 @@ with the history and nothing is cut off.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.clustering import fit_centres, nearest_centre
+from reelmart.operators.clustering import with_cluster
 from reelmart.operators.frames import stack
 from reelmart.operators.lookup import lookup
 from reelmart.operators.ranking import with_position
@@ -23,9 +23,6 @@ TASTE_AXES = tuple(f"axis_{number}" for number in range(24))
 SMOOTHING_PASSES = 2
 TASTE_ITERATIONS = 15
 
-# Averages over few rentals say little, so each is pulled toward zero as if it had this many blank ones.
-BLANK_RENTALS = 5
-
 CHAIN_SHELF = "chain"
 PLACES_PER_STRETCH = 1024
 
@@ -63,7 +60,7 @@ def _tastes(seen: DataFrame) -> DataFrame:
     """
 
     def means(rows: DataFrame, key: str) -> DataFrame:
-        axes = (F.expr(f"sum({axis}) / (count(*) + {BLANK_RENTALS}) AS {axis}") for axis in TASTE_AXES)
+        axes = (F.expr(f"avg({axis}) AS {axis}") for axis in TASTE_AXES)
         return materialize(rows.groupBy(key).agg(F.count("*").alias("films_seen"), *axes), "taste-space")
 
     corner = (f"getbit(xxhash64(film_id), {bit}) - 0.5D AS {axis}" for bit, axis in enumerate(TASTE_AXES))
@@ -72,18 +69,16 @@ def _tastes(seen: DataFrame) -> DataFrame:
         films = means(lookup(seen, customers, "customer_id", "inner", spread_by="film_id", origin=seen), "film_id")
         customers = means(lookup(seen, films, "film_id", "inner", spread_by="customer_id", origin=seen), "customer_id")
 
-    directions = materialize(_directions(customers), "taste-directions")
-    centres = fit_centres(directions, TASTE_AXES, TASTES, iterations=TASTE_ITERATIONS)
-    return directions.select("customer_id", "films_seen", nearest_centre(TASTE_AXES, centres)["cluster"].alias("taste"))
+    clustered = with_cluster(_directions(customers), TASTE_AXES, TASTES, iterations=TASTE_ITERATIONS)
+    return clustered.select("customer_id", "films_seen", F.col("cluster").alias("taste"))
 
 
 def _directions(customers: DataFrame) -> DataFrame:
     """Unit vectors from the average customer, who stands for what everybody rents, to each customer."""
-    undamped = customers.withColumns({axis: F.col(axis) * (1 + BLANK_RENTALS / F.col("films_seen")) for axis in TASTE_AXES})
-    average = undamped.agg(*(F.avg(axis).alias(axis) for axis in TASTE_AXES)).first()
-    centred = undamped.withColumns({axis: F.col(axis) - (average[axis] or 0.0) for axis in TASTE_AXES})
-    measured = centred.withColumn("length", F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in TASTE_AXES)})"))
-    return measured.withColumns({axis: F.expr(f"coalesce(try_divide({axis}, length), 0D)") for axis in TASTE_AXES})
+    average = customers.selectExpr(*(f"coalesce(avg({axis}), 0) AS {axis}" for axis in TASTE_AXES)).first()
+    centred = customers.withColumns({axis: F.col(axis) - average[axis] for axis in TASTE_AXES})
+    measured = centred.withColumn("length", F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in TASTE_AXES))))
+    return measured.withColumns({axis: F.expr(f"coalesce(try_divide({axis}, length), 0)") for axis in TASTE_AXES})
 
 
 def _shelves(visits: DataFrame, seen: DataFrame, customers: DataFrame) -> DataFrame:

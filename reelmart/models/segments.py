@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import date_of_key
-from reelmart.operators.clustering import fill_empty_clusters, fit_centres, nearest_centre
+from reelmart.operators.clustering import with_cluster
 from reelmart.reports.totals import revenue_by
 from reelmart.star.model import Star
 from reelmart.storage.scratch import materialize
@@ -12,14 +12,13 @@ from reelmart.storage.scratch import materialize
 MEASURES = ("total_rentals", "total_revenue", "recency_days")
 
 # K-means can settle on a poor split, so the best of several starts is kept.
-ATTEMPTS = 4
+ATTEMPTS = 6
 
 
 def segment_customers(star: Star, segments: int = 5) -> DataFrame:
     """Each customer with a dated rental: their rentals, revenue, days since the last rental, and ``segment`` from 1.
 
     The three measures are skewed and in different units, so it is their standardized logarithms that are clustered.
-    Segments are numbered by rising frequency.
     """
     activity = materialize(_activity(star), "customer-activity")
     latest_key = activity.agg(F.max("last_date_key")).first()[0]
@@ -27,8 +26,8 @@ def segment_customers(star: Star, segments: int = 5) -> DataFrame:
     logarithms = {f"scaled_{measure}": F.log1p(F.greatest(measure, F.lit(0))) for measure in MEASURES}
     axes = list(logarithms)
     points = _standardized(activity.withColumn("recency_days", recency).withColumns(logarithms), axes)
-    centres = fill_empty_clusters(points, axes, fit_centres(points, axes, segments, ATTEMPTS), segments)
-    return points.select("customer_id", *MEASURES, nearest_centre(axes, sorted(centres))["cluster"].alias("segment"))
+    clustered = with_cluster(points, axes, segments, ATTEMPTS)
+    return clustered.select("customer_id", *MEASURES, F.col("cluster").alias("segment"))
 
 
 def _activity(star: Star) -> DataFrame:

@@ -4,66 +4,38 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.concurrency import map_concurrently
 from reelmart.storage.scratch import materialize
 
-MAX_ITERATIONS = 60
 TOLERANCE = 1e-3
 
 
-def fit_centres(
-    points: DataFrame, coordinates: Sequence[str], clusters: int, attempts: int = 1, iterations: int = MAX_ITERATIONS
-) -> list[list[float]]:
-    """The centres from the best of several seeded attempts, or the distinct points if there are no more of those.
+def with_cluster(
+    rows: DataFrame, coordinates: Sequence[str], clusters: int, attempts: int = 1, iterations: int = 60
+) -> DataFrame:
+    """Add each row's ``cluster``, from 1, by the best of several seeded attempts.
 
-    Equal points are fitted as one with their weight. That spares the work on a crowded point, and makes the
-    starting centres distinct, without which Spark's k-means fails.
+    Every cluster gets a row if there are that many distinct points. Equal points are fitted as one with their
+    weight, which spares the work on a crowded point and makes the starting centres distinct, without which
+    Spark's k-means fails.
     """
-    distinct = materialize(points.groupBy(*coordinates).count(), "points")
-    if len(few := distinct.drop("count").take(clusters + 1)) <= clusters:
-        return sorted(map(list, few))
-    vectors = distinct.select(array_to_vector(F.array(*coordinates)).alias("features"), "count")
-
-    def attempt(seed: int) -> KMeansModel:
-        learner = KMeans(k=clusters, weightCol="count", initMode="random", seed=seed, maxIter=iterations, tol=TOLERANCE)
-        return learner.fit(vectors)
-
-    models = map_concurrently(attempt, range(attempts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
-
-
-def nearest_centre(coordinates: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    """A struct of the squared ``distance`` to the nearest centre and its ``cluster`` number, from 1."""
-    listed = ", ".join("array(" + ", ".join(f"{value!r}D" for value in centre) + ")" for centre in centres)
     point = F.array(*coordinates)
+    distinct = materialize(rows.groupBy(*coordinates).count(), "points")
+    if len(few := distinct.drop("count").take(clusters + 1)) <= clusters:
+        known = F.lit(sorted(map(list, few))).cast("array<array<double>>")
+        return rows.withColumn("cluster", F.array_position(known, point).cast("int"))
 
-    def measure(centre: Column, index: Column) -> Column:
-        gaps = F.zip_with(point, centre, lambda own, other: own - other)
-        distance = F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
-        return F.struct(distance.alias("distance"), (index + 1).alias("cluster"))
-
-    return F.array_min(F.transform(F.expr(f"CAST(array({listed}) AS array<array<double>>)"), measure))
-
+    weighted = distinct.select(array_to_vector(point).alias("features"), "count")
 
-def fill_empty_clusters(
-    points: DataFrame, coordinates: Sequence[str], centres: list[list[float]], clusters: int
-) -> list[list[float]]:
-    """Centres that all have a point, and ``clusters`` of them if there are that many distinct points.
+    def fit(seed: int, steps: int = iterations) -> KMeansModel:
+        learner = KMeans(k=clusters, weightCol="count", initMode="random", seed=seed, maxIter=steps, tol=TOLERANCE)
+        return learner.fit(weighted)
 
-    K-means can come back with fewer, mostly on tiny or very repetitive data. Each missing centre is put on the
-    point that is farthest from the others.
-    """
-    while centres:
-        placed = points.select(F.array(*coordinates).alias("point"), nearest_centre(coordinates, centres).alias("nearest"))
-        farthest = F.max(F.struct("nearest.distance", "point"))
-        in_use = dict(placed.groupBy("nearest.cluster").agg(farthest).collect())
-        centres = [centres[cluster - 1] for cluster in sorted(in_use)]
-        distance, point = max(in_use.values())
-        if len(centres) == clusters or distance == 0:
-            break
-        centres.append(point)
-    return centres
+    complete = [model for model in map_concurrently(fit, range(attempts)) if all(model.summary.clusterSizes)]
+    # Should every attempt lose a cluster on its way, the starting centres still have a point each.
+    best = min(complete, key=lambda model: model.summary.trainingCost) if complete else fit(0, steps=0)
+    placed = best.transform(rows.withColumn("features", array_to_vector(point)))
+    return placed.select(*rows.columns, (F.col("prediction") + 1).alias("cluster"))

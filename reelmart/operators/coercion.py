@@ -1,25 +1,29 @@
 """Bringing loosely typed rows to their declared types without stopping at a bad value."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from reelmart.functions.quoting import identifier
 from reelmart.storage.tables import Table
 
 
 def coerce(rows: DataFrame, table: Table) -> DataFrame:
     """The declared columns under their types, and ``failed_casts``, the number of the row's values that became null."""
     table.require(rows, check_types=False)
-    typed = (F.col(column).try_cast(kind).alias(column) for column, kind in table.columns.items())
-    failures = sum(_is_lost(column, kind).cast("int") for column, kind in table.columns.items())
-    return rows.select(*typed, failures.alias("failed_casts"))
+    typed = (f"{_cast(table, column)} AS {identifier(column)}" for column in table.columns)
+    failures = " + ".join(f"int({_is_lost(table, column)})" for column in table.columns)
+    return rows.selectExpr(*typed, f"{failures} AS failed_casts")
 
 
 def failed_casts(rows: DataFrame, table: Table) -> DataFrame:
     """Per ``column_name``, the number of values that ``coerce`` turns into null."""
     table.require(rows, check_types=False)
-    counts = rows.agg(*(F.count_if(_is_lost(column, kind)).alias(column) for column, kind in table.columns.items()))
-    return counts.unpivot([], list(table.columns), "column_name", "failed_casts")
+    counts = (f"count_if({_is_lost(table, column)}) AS {identifier(column)}" for column in table.columns)
+    return rows.selectExpr(*counts).unpivot([], list(table.columns), "column_name", "failed_casts")
 
 
-def _is_lost(column: str, kind: str) -> Column:
-    return F.col(column).isNotNull() & F.col(column).try_cast(kind).isNull()
+def _cast(table: Table, column: str) -> str:
+    return f"try_cast({identifier(column)} AS {table.columns[column]})"
+
+
+def _is_lost(table: Table, column: str) -> str:
+    return f"{identifier(column)} IS NOT NULL AND {_cast(table, column)} IS NULL"

@@ -1,15 +1,13 @@
 """Data contracts: what each column of a table promises, and how often the promise is broken."""
 
-import operator
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import verdict
+from reelmart.functions.quoting import identifier, literal, struct_array
 from reelmart.operators.frames import literal_rows, stack
 from reelmart.storage.tables import Table
 
@@ -18,19 +16,23 @@ NOT_NULL, UNIQUE, VALUE = "not_null", "unique", "value"
 
 @dataclass(frozen=True)
 class Promise:
-    """What one column promises. ``valid`` tells good values from bad ones; nulls are left to ``required``."""
+    """What one column promises.
+
+    ``valid`` is a SQL condition that tells good values from bad ones, such as ``rental_rate > 0``. It is not asked
+    about nulls, which are left to ``required``.
+    """
 
     column: str
+    valid: str | None = None
     required: bool = True
     unique: bool = False
-    valid: Callable[[Column], Column] | None = None
 
-    def row_checks(self) -> dict[str, Column]:
-        """The checks that a single row can fail, each as the condition under which it does."""
-        value = F.col(self.column)
-        checks = {NOT_NULL: value.isNull()} if self.required else {}
+    def row_checks(self) -> dict[str, str]:
+        """The checks that a single row can fail, each as the SQL condition under which it does."""
+        value = identifier(self.column)
+        checks = {NOT_NULL: f"{value} IS NULL"} if self.required else {}
         if self.valid:
-            checks[VALUE] = value.isNotNull() & ~self.valid(value)
+            checks[VALUE] = f"{value} IS NOT NULL AND NOT ({self.valid})"
         return checks
 
 
@@ -44,21 +46,18 @@ class Contract:
     @property
     def shape(self) -> Table:
         """The promised columns with their declared types."""
-        return Table(self.table.name, {promise.column: self.table.columns[promise.column] for promise in self.promises})
+        columns = (promise.column for promise in self.promises)
+        return Table(self.table.name, {column: self.table.columns[column] for column in columns})
+
+    def row_checks(self) -> Iterator[tuple[str, str, str]]:
+        """Every row-level check as its column, its name, and the SQL condition under which a row fails it."""
+        return ((promise.column, *check) for promise in self.promises for check in promise.row_checks().items())
 
     def failures(self) -> Column:
         """The row-level checks that a row fails, as an array like ``['email:not_null', 'rental_rate:value']``."""
-        failed = (
-            F.when(condition, f"{promise.column}:{check}")
-            for promise in self.promises
-            for check, condition in promise.row_checks().items()
-        )
+        failed = (F.when(F.expr(fails), f"{column}:{check}") for column, check, fails in self.row_checks())
         return F.array_compact(F.array(*failed))
 
-    def is_broken(self) -> Column:
-        """Whether a row fails any row-level check."""
-        return _any(condition for promise in self.promises for condition in promise.row_checks().values())
-
 
 def validate(rows: DataFrame, contract: Contract) -> DataFrame:
     """Count the violations of every check in one pass, zeros included.
@@ -68,20 +67,16 @@ def validate(rows: DataFrame, contract: Contract) -> DataFrame:
     column is missing or wrongly typed.
     """
     contract.shape.require(rows)
-
-    def checks(promise: Promise) -> Iterator[Column]:
-        violations = {check: F.count_if(condition) for check, condition in promise.row_checks().items()}
-        if promise.unique:
-            violations[UNIQUE] = F.count(promise.column) - F.count_distinct(promise.column)
-        return (F.struct(F.lit(promise.column), F.lit(check), count) for check, count in violations.items())
-
-    counted = rows.agg(
-        F.count("*").alias("row_count"),
-        F.count_if(contract.is_broken()).alias("bad_rows"),
-        F.array(*chain.from_iterable(map(checks, contract.promises))).alias("checks"),
+    counts = [(column, check, f"count_if({fails})") for column, check, fails in contract.row_checks()]
+    for column in (promise.column for promise in contract.promises if promise.unique):
+        counts.append((column, UNIQUE, f"count({identifier(column)}) - count(DISTINCT {identifier(column)})"))
+    checks = struct_array(
+        {"column_name": literal(column), "check_name": literal(check), "violations": count}
+        for column, check, count in counts
     )
-    findings = F.inline("checks").alias("column_name", "check_name", "violations")
-    return counted.select(F.lit(contract.table.name).alias("table_name"), findings, "row_count", "bad_rows")
+    is_bad = _any(fails for _, _, fails in contract.row_checks())
+    counted = rows.selectExpr("count(*) AS row_count", f"count_if({is_bad}) AS bad_rows", f"{checks} AS checks")
+    return counted.select(F.lit(contract.table.name).alias("table_name"), F.inline("checks"), "row_count", "bad_rows")
 
 
 def column_report(tables: Sequence[tuple[DataFrame, Contract]]) -> DataFrame:
@@ -94,12 +89,11 @@ def column_report(tables: Sequence[tuple[DataFrame, Contract]]) -> DataFrame:
     columns, cells = [], []
     for rows, contract in tables:
         contract.shape.require(rows)
-        own_cells = []
-        for promise in contract.promises:
-            kind = contract.table.columns[promise.column]
-            own_cells.append(_cell(len(columns), promise, kind))
-            columns.append((len(columns), contract.table.name, promise.column, kind, promise.unique, bool(promise.valid)))
-        cells.append(rows.select(F.inline(F.array(*own_cells))))
+        name, kinds = contract.table.name, contract.table.columns
+        numbered = list(enumerate(contract.promises, start=len(columns)))
+        columns += [(place, name, it.column, kinds[it.column], it.unique, bool(it.valid)) for place, it in numbered]
+        listed = ", ".join(_cell(place, promise, kinds[promise.column]) for place, promise in numbered)
+        cells.append(rows.selectExpr(f"stack({len(numbered)}, {listed}) AS (place, number, text, fails)"))
 
     values = stack(cells).groupBy("place", "number", "text", "fails").count()
     measured = values.groupBy("place").agg(
@@ -115,17 +109,12 @@ def column_report(tables: Sequence[tuple[DataFrame, Contract]]) -> DataFrame:
     return report.select(*names, "has_nulls", (~has_repeats).alias("is_unique"), "value_checks", status.alias("status"))
 
 
-def _cell(place: int, promise: Promise, kind: str) -> Column:
+def _cell(place: int, promise: Promise, kind: str) -> str:
     """A value in a shape that all columns share: an integer as ``number``, anything else as ``text``."""
-    value, nothing = F.col(promise.column), F.lit(None)
-    number, text = (value, nothing) if kind in ("int", "bigint") else (nothing, value)
-    return F.struct(
-        F.lit(place).alias("place"),
-        number.cast("bigint").alias("number"),
-        text.cast("string").alias("text"),
-        _any(promise.row_checks().values()).alias("fails"),
-    )
+    value = identifier(promise.column)
+    number, text = (value, "NULL") if kind in ("int", "bigint") else ("NULL", value)
+    return f"{place}, CAST({number} AS bigint), CAST({text} AS string), {_any(promise.row_checks().values())}"
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+def _any(conditions: Iterable[str]) -> str:
+    return " OR ".join(f"({condition})" for condition in conditions) or "false"

@@ -1,22 +1,28 @@
 """Putting results together: stacking, drilling across and ranking."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.functions.quoting import identifier, literal, struct_array
+
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], **columns: str) -> DataFrame:
     """A few constant rows with the given column types, held in the plan so that they need no Python worker."""
-    values = (F.struct(*map(F.lit, row)) for row in rows)
-    shape = ", ".join(f"`{column}`: {kind}" for column, kind in columns.items())
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*values).cast(f"array<struct<{shape}>>")))
+    values = struct_array(dict(zip(columns, map(literal, row), strict=True)) for row in rows)
+    shape = ", ".join(f"{identifier(column)}: {kind}" for column, kind in columns.items())
+    return spark.range(1, numPartitions=1).selectExpr(f"inline(CAST({values} AS array<struct<{shape}>>))")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+    first, *rest = frames = list(frames)
+    if not rest:
+        return first
+    # Halving keeps Spark from analysing an ever longer union once for every frame.
+    half = len(frames) // 2
+    return stack(frames[:half]).unionByName(stack(frames[half:]), allowMissingColumns=True)
 
 
 def drill_across(aggregates: Iterable[DataFrame], *keys: str) -> DataFrame:

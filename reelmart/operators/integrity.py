@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import total
+from reelmart.functions.quoting import identifier, literal, struct_array
 from reelmart.operators.frames import literal_rows, stack
 
 
@@ -13,20 +14,37 @@ def key_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that says how far the rows are from having ``key`` as their primary key.
 
     ``repeated_keys`` are held by several rows, and ``conflicting_keys`` by rows that differ. ``surplus_rows``
-    are those beyond one per key, and ``null_key_rows`` lack part of the key.
+    are those beyond one per key.
     """
-    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("_rows"))
-    keys = variants.groupBy(*key).agg(F.sum("_rows").alias("_rows"), F.count("*").alias("_variants"))
-    has_null = F.greatest(*(F.col(column).isNull() for column in key), F.lit(False))
-    return keys.agg(
-        F.count("*").alias("distinct_keys"),
-        F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
-        total(F.col("_rows") - 1).alias("surplus_rows"),
-        F.count_if(F.col("_variants") > 1).alias("conflicting_keys"),
-        total(F.when(has_null, F.col("_rows"))).alias("null_key_rows"),
+    variants = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _rows"))
+    keys = variants.groupBy(*key).agg(F.expr("sum(_rows) AS _rows"), F.expr("count(*) AS _variants"))
+    return keys.selectExpr(
+        "count(*) AS distinct_keys",
+        "count_if(_rows > 1) AS repeated_keys",
+        "coalesce(sum(_rows - 1), 0) AS surplus_rows",
+        "count_if(_variants > 1) AS conflicting_keys",
     )
 
 
+def broken_keys(tables: Mapping[str, DataFrame], keys: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+    """Per unique key, given as a table and its integer columns, the ``violations``: rows that repeat it or lack it.
+
+    All keys of all tables share one shuffle.
+    """
+
+    def values(place: int, table: str, columns: Sequence[str]) -> DataFrame:
+        parts = (f"CAST({identifier(column)} AS bigint) AS part_{part}" for part, column in enumerate(columns))
+        is_partial = " OR ".join(f"{identifier(column)} IS NULL" for column in columns)
+        return tables[table].selectExpr(f"{place} AS place", f"{is_partial} AS is_partial", *parts)
+
+    held = stack(values(place, *key) for place, key in enumerate(keys))
+    surplus = F.expr("sum(if(is_partial, count, count - 1)) AS violations")
+    counted = held.groupBy(*held.columns).count().groupBy("place").agg(surplus)
+    names = [(place, table, ",".join(columns)) for place, (table, columns) in enumerate(keys)]
+    listed = literal_rows(held.sparkSession, names, place="int", table_name="string", column_name="string")
+    return listed.join(counted, "place", "left").drop("place").fillna(0)
+
+
 def dangling_keys(
     children: Mapping[str, DataFrame], parents: Mapping[str, DataFrame], foreign_keys: Sequence[tuple[str, str, str]]
 ) -> DataFrame:
@@ -37,19 +55,15 @@ def dangling_keys(
     """
 
     def used_keys(child: str, rows: DataFrame) -> DataFrame:
-        uses = (
-            F.struct(
-                F.lit(column).alias("column_name"),
-                F.lit(parent).alias("parent_table"),
-                F.col(column).cast("bigint").alias("key"),
-            )
+        uses = struct_array(
+            {"column_name": literal(column), "parent_table": literal(parent), "key": f"bigint({identifier(column)})"}
             for table, column, parent in foreign_keys
             if table == child
         )
-        return rows.select(F.lit(child).alias("table_name"), F.inline(F.array(*uses))).dropna(subset="key")
+        return rows.selectExpr(f"{literal(child)} AS table_name", f"inline({uses})").dropna(subset="key")
 
     def known_keys(parent: str, keys: DataFrame) -> DataFrame:
-        return keys.select(F.lit(parent).alias("parent_table"), keys[0].cast("bigint").alias("key"))
+        return keys.toDF("key").selectExpr(f"{literal(parent)} AS parent_table", "bigint(key) AS key")
 
     identity = ["table_name", "column_name", "parent_table"]
     used = stack(used_keys(*child) for child in children.items()).groupBy(*identity, "key").count()

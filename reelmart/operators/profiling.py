@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import percentage, total
+from reelmart.functions.measures import percentage
+from reelmart.functions.quoting import identifier, literal, struct_array
 from reelmart.operators.frames import stack
 
 NO_NULLS = "—"
@@ -15,8 +16,7 @@ TOTAL = "TOTAL"
 def row_counts(tables: Mapping[str, DataFrame], measure: str = "row_count") -> DataFrame:
     """One row per ``table_name`` with its number of rows, also for an empty table."""
     return stack(
-        rows.agg(F.count("*").alias(measure)).select(F.lit(name).alias("table_name"), measure)
-        for name, rows in tables.items()
+        rows.selectExpr(f"{literal(name)} AS table_name", f"count(*) AS {measure}") for name, rows in tables.items()
     )
 
 
@@ -51,17 +51,17 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: its position, its type, and how many of its values are null and not null."""
 
     def profile(name: str, rows: DataFrame) -> DataFrame:
-        columns = (
-            F.struct(
-                F.lit(column).alias("column_name"),
-                F.lit(position).alias("column_position"),
-                F.lit(kind).alias("data_type"),
-                F.count(column).alias("non_null_count"),
-                (F.count("*") - F.count(column)).alias("null_count"),
-            )
+        columns = struct_array(
+            {
+                "column_name": literal(column),
+                "column_position": literal(position),
+                "data_type": literal(kind),
+                "non_null_count": f"count({identifier(column)})",
+                "null_count": f"count(*) - count({identifier(column)})",
+            }
             for position, (column, kind) in enumerate(rows.dtypes, start=1)
         )
-        return rows.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
+        return rows.selectExpr(f"{columns} AS counts").selectExpr(f"{literal(name)} AS table_name", "inline(counts)")
 
     return stack(profile(name, rows) for name, rows in tables.items())
 
@@ -73,20 +73,20 @@ def preview(rows: DataFrame, count: int = 5) -> DataFrame:
 
 def _count_repeats_and_nulls(name: str, rows: DataFrame) -> DataFrame:
     # Weighting each distinct row by its copies lets one scan and one shuffle answer everything.
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    nulls = (
-        F.struct(
-            total(F.when(F.col(column).isNull(), F.col("_copies"))).alias("nulls"),
-            F.lit(-position).alias("precedence"),
-            F.lit(column).alias("label"),
-        )
+    distinct = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
+    nulls = struct_array(
+        {
+            "nulls": f"coalesce(sum(_copies) FILTER (WHERE {identifier(column)} IS NULL), 0)",
+            "precedence": literal(-position),
+            "label": literal(column),
+        }
         for position, column in enumerate(rows.columns)
     )
-    return distinct.agg(
-        F.lit(name).alias("table_name"),
-        total("_copies").alias("row_count"),
-        F.count("*").alias("distinct_rows"),
-        F.array(*nulls).alias("nulls"),
+    return distinct.selectExpr(
+        f"{literal(name)} AS table_name",
+        "coalesce(sum(_copies), 0) AS row_count",
+        "count(*) AS distinct_rows",
+        f"{nulls} AS nulls",
     )
 
 

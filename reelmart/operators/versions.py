@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.quoting import identifier
+
 
 def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
     """Each key's row with the greatest ``version``, nulls included. Rows equal in both must be copies.
@@ -10,8 +12,9 @@ def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
     This is an aggregate and not a window, so a key with very many copies collapses before the shuffle, and
     columns that the caller doesn't use are never read.
     """
-    values = (F.max_by(column, version).alias(column) for column in rows.columns if column not in (key, version))
-    return rows.groupBy(key).agg(*values, F.max(version).alias(version)).select(rows.columns)
+    others = (identifier(column) for column in rows.columns if column not in (key, version))
+    values = (F.expr(f"max_by({column}, {identifier(version)}) AS {column}") for column in others)
+    return rows.groupBy(key).agg(*values, F.max(version).alias(version)).selectExpr(*map(identifier, rows.columns))
 
 
 def newer_versions(batch: DataFrame, ledger: DataFrame, key: str, version: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.concurrency import run_concurrently
 from reelmart.operators.frames import drill_across, literal_rows
 from reelmart.operators.profiling import row_counts
 from reelmart.plans.steps import build_tables, load_order, store_tables, stored_row_counts, verified_source
@@ -62,7 +63,10 @@ def strict_load(source: Source, warehouse: Warehouse) -> DataFrame:
         warehouse.recreate(TABLES.values())
         _insert(source, warehouse, TABLES)
         star = Star(dict(warehouse))
-        audit.replace({"constraints": constraint_violations(star), "warehouse_rules": audit_warehouse(source, star, audit)})
+        run_concurrently(
+            lambda: audit.replace({"constraints": constraint_violations(star)}),
+            lambda: audit.replace({"warehouse_rules": audit_warehouse(source, star, audit)}),
+        )
 
     sides = [load_order(warehouse.spark), stored_row_counts(warehouse), audit["source_counts"]]
     summary = drill_across(sides, "table_name")

@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import verdict
+from reelmart.functions.quoting import literal, struct_array
 from reelmart.operators.frames import stack
-from reelmart.operators.integrity import dangling_keys, key_repeats
+from reelmart.operators.integrity import broken_keys, dangling_keys, key_repeats
 from reelmart.sources import extracts
 from reelmart.star import schema
 from reelmart.star.model import Star
@@ -22,6 +23,18 @@ class Limit(NamedTuple):
     below: int | None = None
     nullable: bool = False
 
+    @property
+    def is_missing(self) -> str:
+        """The SQL condition under which a value is refused for being null."""
+        return "false" if self.nullable else f"{self.column} IS NULL"
+
+    @property
+    def is_too_big(self) -> str:
+        """The SQL condition under which a value is refused for its size."""
+        if self.length:
+            return f"char_length({self.column}) > {self.length}"
+        return f"abs({self.column}) >= {self.below}" if self.below else "false"
+
 
 _ADDRESS_LIMITS = (
     Limit("address", 50),
@@ -76,23 +89,17 @@ ALWAYS_FILLED = {
 def column_limit_violations(star: Star, limits: Mapping[str, tuple[Limit, ...]] = COLUMN_LIMITS) -> DataFrame:
     """Per limited column, its ``null_violations`` and ``size_violations``. Each table is read once."""
 
-    def counts(limit: Limit) -> Column:
-        value = F.col(limit.column)
-        too_big = F.lit(False)
-        if limit.length:
-            too_big = F.char_length(value) > limit.length
-        elif limit.below:
-            too_big = F.abs(value) >= limit.below
-        return F.struct(
-            F.lit(limit.column).alias("column_name"),
-            F.count_if(F.lit(False) if limit.nullable else value.isNull()).alias("null_violations"),
-            F.count_if(too_big).alias("size_violations"),
-        )
-
     def check(name: str) -> DataFrame:
+        counts = struct_array(
+            {
+                "column_name": literal(limit.column),
+                "null_violations": f"count_if({limit.is_missing})",
+                "size_violations": f"count_if({limit.is_too_big})",
+            }
+            for limit in limits[name]
+        )
         rows = star.select(name, *(limit.column for limit in limits[name]))
-        measured = rows.agg(F.array(*map(counts, limits[name])).alias("columns"))
-        return measured.select(F.lit(name).alias("table_name"), F.inline("columns"))
+        return rows.selectExpr(f"{counts} AS counts").selectExpr(f"{literal(name)} AS table_name", "inline(counts)")
 
     return stack(map(check, limits))
 
@@ -108,20 +115,10 @@ def foreign_key_violations(star: Star) -> DataFrame:
 
 
 def key_violations(star: Star) -> DataFrame:
-    """For every primary key and every dimension's natural id, the rows that repeat it and those that lack it."""
-    keys = [(name, "primary_key", schema.primary_key(name)) for name in schema.TABLES]
-    keys += [(name, "natural_id", [schema.natural_id(name)]) for name in schema.DIMENSIONS if name != "dim_date"]
-    return stack(
-        key_repeats(star.select(name, *columns), columns).select(
-            F.lit(name).alias("table_name"),
-            F.lit(",".join(columns)).alias("column_name"),
-            F.lit(kind).alias("key_kind"),
-            "distinct_keys",
-            "surplus_rows",
-            "null_key_rows",
-        )
-        for name, kind, columns in keys
-    )
+    """For every primary key and every dimension's natural id, the rows that repeat it or lack it."""
+    keys = [(name, schema.primary_key(name)) for name in schema.TABLES]
+    keys += [(name, [schema.natural_id(name)]) for name in schema.DIMENSIONS if name != "dim_date"]
+    return broken_keys({name: star[name] for name in schema.TABLES}, keys)
 
 
 def constraint_violations(star: Star) -> DataFrame:
@@ -129,10 +126,9 @@ def constraint_violations(star: Star) -> DataFrame:
     identity = ["table_name", "column_name"]
     limits = {name: (*listed, *map(Limit, ALWAYS_FILLED.get(name, ()))) for name, listed in COLUMN_LIMITS.items()}
     sizes = column_limit_violations(star, limits).toDF(*identity, "not_null", "size")
-    broken_keys = (F.col("surplus_rows") + F.col("null_key_rows")).alias("violations")
     return stack(
         [
-            key_violations(star).select(*identity, F.col("key_kind").alias("check_name"), broken_keys),
+            key_violations(star).select(*identity, F.lit("unique_key").alias("check_name"), "violations"),
             foreign_key_violations(star).select(*identity, F.lit("foreign_key").alias("check_name"), "violations"),
             sizes.unpivot(identity, ["not_null", "size"], "check_name", "violations"),
         ]

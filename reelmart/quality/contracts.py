@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.coercion import coerce
@@ -17,12 +17,7 @@ class ContractError(ValueError):
     """A table breaks its data contract."""
 
 
-def _is_status(value: Column) -> Column:
-    return value.isin(schema.ACTIVE, schema.INACTIVE)
-
-
-def _is_positive(value: Column) -> Column:
-    return value > 0
+_STATUS = Promise("active_status", f"active_status IN ('{schema.ACTIVE}', '{schema.INACTIVE}')")
 
 
 def _required(*columns: str) -> list[Promise]:
@@ -50,20 +45,20 @@ _CONTRACTS = (
     _dimension(
         schema.DIM_CUSTOMER,
         *_required("full_name", "email", "city", "country", "customer_since"),
-        Promise("active_status", valid=_is_status),
+        _STATUS,
     ),
     _dimension(
         schema.DIM_FILM,
         *_required("title", "language", "rating"),
-        Promise("rental_duration_days", valid=_is_positive),
-        Promise("rental_rate", valid=_is_positive),
-        Promise("replacement_cost", valid=_is_positive),
+        Promise("rental_duration_days", "rental_duration_days > 0"),
+        Promise("rental_rate", "rental_rate > 0"),
+        Promise("replacement_cost", "replacement_cost > 0"),
     ),
     _dimension(schema.DIM_CATEGORY, Promise("category_name", unique=True)),
     _dimension(schema.DIM_ACTOR, Promise("full_name")),
     _dimension(schema.DIM_STORE, *_required("manager_full_name", "city", "country")),
     _dimension(
-        schema.DIM_STAFF, *_required("full_name", "email", "store_id"), Promise("active_status", valid=_is_status)
+        schema.DIM_STAFF, *_required("full_name", "email", "store_id"), _STATUS
     ),
     Contract(
         schema.FACT_RENTAL,
@@ -72,8 +67,8 @@ _CONTRACTS = (
             *_required("date_key_rental", "date_key_return", "customer_key", "film_key", "store_key", "staff_key"),
             *_optional("actual_duration_days", "expected_duration_days", "days_overdue"),
             Promise("is_late_return"),
-            Promise("is_returned", valid=lambda flag: flag.isin(0, 1)),
-            Promise("rental_count", valid=lambda count: count == 1),
+            Promise("is_returned", "is_returned IN (0, 1)"),
+            Promise("rental_count", "rental_count = 1"),
         ),
     ),
     Contract(
@@ -81,8 +76,8 @@ _CONTRACTS = (
         (
             Promise("payment_id", unique=True),
             *_required("date_key", "customer_key", "staff_key", "store_key", "film_key", "rental_id"),
-            Promise("payment_amount", valid=lambda amount: amount >= 0),
-            Promise("payment_count", valid=lambda count: count == 1),
+            Promise("payment_amount", "payment_amount >= 0"),
+            Promise("payment_count", "payment_count = 1"),
         ),
     ),
 )

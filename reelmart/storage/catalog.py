@@ -8,6 +8,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.functions.quoting import identifier, literal
 from reelmart.storage.tables import Table
 
 LOAD_COLUMN = "load_id"
@@ -35,16 +36,16 @@ class Database:
 
     def exists(self) -> bool:
         """Whether the catalog has the database."""
-        return self._spark.catalog.databaseExists(_identifier(self.name))
+        return self._spark.catalog.databaseExists(identifier(self.name))
 
     def create(self) -> None:
         """Create the database if it is new. Its own folder stays empty, so dropping it loses no data."""
-        folder = _literal(f"{self._location}/_catalog")
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} LOCATION {folder}")
+        folder = literal(f"{self._location}/_catalog")
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.name)} LOCATION {folder}")
 
     def table_names(self) -> list[str]:
         """The names of the database's tables and views."""
-        listing = self._spark.sql(f"SHOW TABLES IN {_identifier(self.name)}").collect()
+        listing = self._spark.sql(f"SHOW TABLES IN {identifier(self.name)}").collect()
         return [row.tableName for row in listing if not row.isTemporary]
 
     def comments(self) -> dict[str, str | None]:
@@ -78,14 +79,14 @@ class Database:
         """Resolve SQL text with this database as the current one."""
         catalog = self._spark.catalog
         previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(_identifier(self.name))
+        catalog.setCurrentDatabase(identifier(self.name))
         try:
             return self._spark.sql(text)
         finally:
             catalog.setCurrentDatabase(previous)
 
     def _qualified(self, table_name: str) -> str:
-        return f"{_identifier(self.name)}.{_identifier(table_name)}"
+        return f"{identifier(self.name)}.{identifier(table_name)}"
 
     def _definition(self, table: Table) -> str:
         return hashlib.sha256(f"{self._location} {table!r}".encode()).hexdigest()
@@ -102,20 +103,12 @@ class Database:
         self._spark.sql(
             f"""CREATE TABLE {self._qualified(table.name)} ({stored_ddl(table)}) USING parquet
             PARTITIONED BY ({", ".join(partition_columns(table))})
-            COMMENT {_literal(table.comment)}
-            LOCATION {_literal(f"{self._location}/{table.name}")}
+            COMMENT {literal(table.comment)}
+            LOCATION {literal(f"{self._location}/{table.name}")}
             TBLPROPERTIES ('{_DEFINITION_PROPERTY}' = '{self._definition(table)}')"""
         )
 
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _partition(folder: str) -> str:
     pairs = (level.split("=") for level in folder.split("/"))
-    return "PARTITION (" + ", ".join(f"{column} = {_literal(value)}" for column, value in pairs) + ")"
+    return "PARTITION (" + ", ".join(f"{column} = {literal(value)}" for column, value in pairs) + ")"

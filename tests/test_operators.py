@@ -14,7 +14,7 @@ from reelmart.operators.components import connected_components
 from reelmart.operators.contracts import Contract, Promise, column_report, validate
 from reelmart.operators.frames import literal_rows
 from reelmart.operators.frequent import frequent_values
-from reelmart.operators.integrity import dangling_keys, key_repeats
+from reelmart.operators.integrity import broken_keys, dangling_keys, key_repeats
 from reelmart.operators.keys import DenseKeys
 from reelmart.operators.lookup import is_small, lookup
 from reelmart.operators.ranking import with_position
@@ -120,16 +120,16 @@ def test_components_equal_union_find(spark):
     assert by_key(found, "node", "smallest", "size") == {node: (min(group), len(group)) for node, group in groups.items()}
 
 
-@pytest.mark.parametrize(("distinct_points", "clusters_found"), [(3, 3), (5, 5), (8, 5)])
-def test_empty_clusters_are_filled_while_distinct_points_remain(spark, distinct_points, clusters_found):
-    points = spark.range(40).select((F.col("id") % distinct_points).cast("double").alias("x"))
-    centres = clustering.fill_empty_clusters(points, ["x"], [[0.4], [99.0]], 5)
-    assert points.select(clustering.nearest_centre(["x"], centres)["cluster"]).distinct().count() == clusters_found
+@pytest.mark.parametrize(("distinct_points", "clusters_found"), [(0, 0), (3, 3), (5, 5), (6, 5)])
+def test_every_cluster_is_used_while_distinct_points_remain(spark, distinct_points, clusters_found):
+    points = spark.range(distinct_points * 4).select(F.pow(100, F.floor(F.col("id") / 4)).alias("x"))
+    labels = {cluster for (cluster,) in tuples(clustering.with_cluster(points, ["x"], 5), "cluster")}
+    assert labels == set(range(1, clusters_found + 1))
 
 
 ITEMS = Table("items", {"id": "bigint", "price": "decimal(12,2)", "note": "string"})
 ITEM_CONTRACT = Contract(
-    ITEMS, (Promise("id", unique=True), Promise("price", valid=lambda price: price > 0), Promise("note", required=False))
+    ITEMS, (Promise("id", unique=True), Promise("price", "price > 0"), Promise("note", required=False))
 )
 
 
@@ -178,6 +178,13 @@ def test_key_repeats_tell_copies_from_conflicts(spark):
     assert tuples(key_repeats(rows, ["id"])) == [(3, 2, 3, 1, 1)]
 
 
+def test_broken_keys_count_repeats_and_rows_with_part_of_the_key_missing(spark):
+    pairs = literal_rows(spark, [(1, 1), (1, 1), (1, 2), (2, None)], a="int", b="bigint")
+    keys = [("pairs", ["a", "b"]), ("pairs", ["a"]), ("empty", ["a"])]
+    checked = broken_keys({"pairs": pairs, "empty": pairs.limit(0)}, keys)
+    assert set(tuples(checked)) == {("pairs", "a,b", 2), ("pairs", "a", 2), ("empty", "a", 0)}
+
+
 def test_dangling_keys_skip_nulls_and_list_unused_keys(spark):
     child = literal_rows(spark, [(1, None), (9, None), (9, None), (None, None)], used="int", unused="int")
     parent = literal_rows(spark, [(1,), (1,)], id="bigint")

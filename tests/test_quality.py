@@ -115,8 +115,8 @@ def test_the_warehouse_audit_counts_and_keeps_the_offenders(spark, warehouse, cl
 
 def test_constraints_find_the_damage(damaged_star):
     assert set(tuples(constraint_violations(damaged_star).where("violations > 0"))) == {
-        ("dim_actor", "actor_key", "primary_key", 1),
-        ("dim_actor", "actor_id", "natural_id", 1),
+        ("dim_actor", "actor_key", "unique_key", 1),
+        ("dim_actor", "actor_id", "unique_key", 1),
         ("bridge_film_actor", "film_key", "foreign_key", 1),
         ("bridge_film_category", "film_key", "foreign_key", 2),
         ("fact_rental", "film_key", "foreign_key", 3),
