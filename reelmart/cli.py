@@ -6,23 +6,30 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.models.scoring import MODELS
+from reelmart.operators.profiling import column_profiles, table_profiles
 from reelmart.plans.full_load import full_load, gated_load
 from reelmart.plans.incremental import incremental_load
+from reelmart.plans.provenance import stored_rules
 from reelmart.plans.publishing import publish_reports, standing_reports
 from reelmart.plans.quarantine_load import quarantine_load
 from reelmart.plans.resumable_load import resumable_load
 from reelmart.plans.steps import stored_row_counts, verified_source
 from reelmart.plans.strict_load import list_tables, strict_load
+from reelmart.quality.constraints import constraint_violations
+from reelmart.quality.contracts import column_reports
 from reelmart.quality.reconciliation import reconcile
 from reelmart.quality.source_rules import audit_source
 from reelmart.quality.warehouse_rules import audit_warehouse
-from reelmart.session import start_session
+from reelmart.session import fit_shuffles, start_session
 from reelmart.sources.database import Connection, extract_tables, write_table
 from reelmart.sources.feeds import read_feed
 from reelmart.sources.snapshot import open_snapshot, snapshot_shapes, store_snapshot
 from reelmart.sources.source import SOURCE_TABLES, Source
 from reelmart.star.model import Star
+from reelmart.star.rules import STRICT
 from reelmart.star.schema import TABLES
+from reelmart.storage import files
 from reelmart.storage.warehouse import Warehouse
 from reelmart.streaming import payments, rentals
 
@@ -43,6 +50,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one job. The exit status is ``REFUSED`` if a gated load published nothing."""
     options = _parser().parse_args(arguments)
     spark = spark or start_session(dict(setting.split("=", 1) for setting in options.conf))
+    inputs = (getattr(options, name, None) for name in ("extracts", "snapshot", "location"))
+    fit_shuffles(spark, files.size(spark, next(filter(None, inputs))))
     summary = options.job(Warehouse(spark, options.location, options.database), options)
     summary.show(options.rows, truncate=False)
     is_gated = getattr(options, "mode", None) == "gated"
@@ -75,7 +84,25 @@ def _resume(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _update(warehouse: Warehouse, options: Options) -> DataFrame:
     """Bring a loaded star up to date without rebuilding its facts."""
-    return incremental_load(_source(warehouse.spark, options), warehouse, options.since)
+    return incremental_load(_source(warehouse.spark, options), warehouse)
+
+
+def _profile(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Count the source's rows, repeats and nulls by table and by column, and keep both profiles."""
+    source, audit = _source(warehouse.spark, options), warehouse.area("audit")
+    tables = {name: source.delivered(name) for name in source}
+    audit.replace({"source_profile": table_profiles(tables), "source_column_profile": column_profiles(tables)})
+    return audit["source_profile"]
+
+
+def _validate(warehouse: Warehouse, _: Options) -> DataFrame:
+    """Check every stored column against its data contract."""
+    return column_reports(Star(warehouse.pinned()))
+
+
+def _constraints(warehouse: Warehouse, _: Options) -> DataFrame:
+    """List the key, null and size constraints that the stored tables break."""
+    return constraint_violations(Star(warehouse.pinned())).where("violations > 0")
 
 
 def _audit_source(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -95,7 +122,8 @@ def _reconcile(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _report(warehouse: Warehouse, options: Options) -> DataFrame:
     """Print one standing report."""
-    return standing_reports(options.as_of)[options.name].answer(Star(warehouse))
+    reports = standing_reports(options.as_of, STRICT) | standing_reports(options.as_of, stored_rules(warehouse))
+    return reports[options.name].answer(Star(warehouse.pinned()))
 
 
 def _publish(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -103,6 +131,13 @@ def _publish(warehouse: Warehouse, options: Options) -> DataFrame:
     return publish_reports(warehouse, options.as_of)
 
 
+def _learn(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Learn a model from the source and store its results."""
+    results = warehouse.area("models")
+    results.replace({options.name: MODELS[options.name](_source(warehouse.spark, options), options.cutoff)})
+    return results[options.name]
+
+
 def _sql(warehouse: Warehouse, options: Options) -> DataFrame:
     """Answer a SQL query over the stored tables."""
     return warehouse.sql(options.query)
@@ -149,15 +184,20 @@ def _parser() -> argparse.ArgumentParser:
     command("snapshot", _snapshot).add_argument("--extracts", help="a folder of raw extracts")
     command("load", _load, source=True).add_argument("--mode", choices=LOADS, default="default")
     command("resume", _resume).add_argument("--extracts", required=True, help="a folder of raw extracts")
-    update = command("update", _update, source=True)
-    update.add_argument("--since", type=date.fromisoformat, required=True, help="the day of the previous extract")
+    command("update", _update, source=True)
+    command("profile", _profile, source=True)
+    command("validate", _validate)
+    command("constraints", _constraints)
     command("audit-source", _audit_source, source=True)
     command("audit-warehouse", _audit_warehouse, source=True)
     command("reconcile", _reconcile, source=True)
     report, publish = command("report", _report), command("publish", _publish)
-    report.add_argument("name", choices=standing_reports())
+    report.add_argument("name", choices=standing_reports(rules=STRICT))
     for dated in (report, publish):
         dated.add_argument("--as-of", type=date.fromisoformat, help="the day up to which ages count (default: today)")
+    learn = command("learn", _learn, source=True)
+    learn.add_argument("name", choices=MODELS)
+    learn.add_argument("--cutoff", type=date.fromisoformat, default=date.today(), help="the first day to predict")
     command("sql", _sql).add_argument("query")
     command("tables", _tables)
     command("export", _export).add_argument("--prefix", default="", help="put before each table's name")

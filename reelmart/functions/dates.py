@@ -1,5 +1,7 @@
 """Date keys, calendar attributes and durations. None of them depends on the session time zone."""
 
+from datetime import date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,11 @@ UNDATED_MONTH = -1
 SUNDAY, SATURDAY = 1, 7
 
 
+def clock_time(moment: date | datetime) -> Column:
+    """A constant zone-less timestamp; midnight for a date. A plain literal would pass through two time zones."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def date_key(moment: Column) -> Column:
     """The date as the integer yyyyMMdd. Being computed, it needs no join to the date dimension."""
     day = moment.cast("date")

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 Cleaner = Callable[[Column], Column]
 
 # The characters that Unicode gives the White_Space property.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
+_TYPOGRAPHIC_SPACES = "".join(map(chr, range(0x2000, 0x200B)))
+WHITE_SPACE = f"\t\n\v\f\r \x85\xa0\u1680{_TYPOGRAPHIC_SPACES}\u2028\u2029\u202f\u205f\u3000"
+
+# From the end of ASCII to the end of the kana: the scripts in which a letter can be written with its accent in it.
+_ACCENTED_SCRIPTS = range(0x80, 0x3100)
 
 
 def unchanged(text: Column) -> Column:
@@ -67,10 +69,10 @@ def fold(text: Column) -> Column:
 
 @cache
 def _accented_letters() -> tuple[str, str]:
-    """Every lower-case letter that Unicode composes from a base letter and accents, and those base letters."""
+    """The letters, capitals aside, that Unicode composes from a base letter and accents, and those base letters."""
     bases = {}
-    for letter in filter(str.islower, map(chr, range(0x80, 0x2000))):
+    for letter in filter(str.isalpha, map(chr, _ACCENTED_SCRIPTS)):
         base, *accents = unicodedata.normalize("NFD", letter)
-        if accents:
+        if accents and all(map(unicodedata.combining, accents)) and letter == letter.lower():
             bases[letter] = base
     return "".join(bases), "".join(bases.values())

@@ -74,14 +74,13 @@ def forecast_chain(history: Mapping[date, int], start: date, days: int) -> dict[
         return 7 * sum(rentals for past, rentals in history.items() if past.weekday() == day.weekday()) / all_rentals
 
     open_dates = {(day.month, day.day) for day in history} | {LEAP_DAY}
-    return {
-        day: 0.0 if after >= CLOSURE_EVIDENCE and (day.month, day.day) not in open_dates else expected * weekday_weight(day)
-        for day in horizon
-    }
+    closed = {day for day in horizon if after >= CLOSURE_EVIDENCE and (day.month, day.day) not in open_dates}
+    return {day: 0.0 if day in closed else expected * weekday_weight(day) for day in horizon}
 
 
 def _daily_rentals(star: Star) -> DataFrame:
-    counts = star.select("fact_rental", "store_key", "date_key_rental").dropna().groupBy("store_key", "date_key_rental").count()
+    grain = ("store_key", "date_key_rental")
+    counts = star.select("fact_rental", *grain).dropna().groupBy(*grain).count()
     return counts.join(star.select("dim_store", "store_key", "store_id"), "store_key").select(
         "store_id", date_of_key(F.col("date_key_rental")).alias("full_date"), F.col("count").alias("actual_rentals")
     )

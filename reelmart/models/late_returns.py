@@ -6,7 +6,7 @@ and the weekday.
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ FILM_ATTRIBUTES = ("length_minutes",)
 
 # A customer's record starts as if they had made this many returns at the chain's rate of lateness.
 PRIOR_RETURNS = 3
+
+FEATURE_STEP = 0.1
 REGULARIZATION = 1e-4
 MAX_ITERATIONS = 30
 TOLERANCE = 1e-5
@@ -56,22 +58,35 @@ def predict_late_returns(rentals: DataFrame, cutoff: date) -> DataFrame:
 
     # A training row must not see its own outcome in the customer's record.
     others = {"returns": F.col("returns") - 1, "late_returns": F.col("late_returns") - F.col("is_late_return")}
-    training = with_record(past).withColumns(others).withColumn("features", _features(chain_rate))
-    learner = LogisticRegression(labelCol="is_late_return", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    scored = learner.fit(training).transform(with_record(new).withColumn("features", _features(chain_rate)))
+    features = _features(chain_rate)
+    model = _fit(with_record(past).withColumns(others), features)
+    scored = model.transform(with_record(new).withColumn("features", array_to_vector(F.array(*features.values()))))
     return scored.select("rental_id", "is_late_return", vector_to_array("probability")[1].alias("late_probability"))
 
 
-def _features(chain_rate: float) -> Column:
+def _features(chain_rate: float) -> dict[str, Column]:
     def size(column: str) -> Column:
         return F.log1p(F.greatest(column, F.lit(0)))
 
     own_rate = (F.col("late_returns") + PRIOR_RETURNS * chain_rate) / (F.col("returns") + PRIOR_RETURNS)
-    features = [
-        F.log(own_rate / (1 - own_rate)),
-        size("expected_duration_days"),
-        size("length_minutes"),
-        F.col("length_minutes").isNull(),
-        *(F.col("weekday") == weekday for weekday in range(1, 7)),
-    ]
-    return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+    features = {
+        "own_odds": F.log(own_rate / (1 - own_rate)),
+        "days_allowed": size("expected_duration_days"),
+        "length": size("length_minutes"),
+        "length_unknown": F.col("length_minutes").isNull(),
+        **{f"weekday_{weekday}": F.col("weekday") == weekday for weekday in range(1, 7)},
+    }
+    return {name: feature.cast("double") for name, feature in features.items()}
+
+
+def _fit(examples: DataFrame, features: dict[str, Column]) -> LogisticRegressionModel:
+    """Fit on all examples, those with equal rounded features as one weighted row.
+
+    The rentals are then read once, and the optimizer's many passes go over a table that hardly grows with them.
+    """
+    rounded = ((F.rint(feature / FEATURE_STEP) * FEATURE_STEP).alias(name) for name, feature in features.items())
+    alike = materialize(examples.groupBy("is_late_return", *rounded).count(), "alike-returns")
+    learner = LogisticRegression(
+        labelCol="is_late_return", weightCol="count", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+    )
+    return learner.fit(alike.withColumn("features", array_to_vector(F.array(*features))))

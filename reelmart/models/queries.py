@@ -6,14 +6,9 @@ The default dates hold back the end of the history, so that a result can be comp
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelmart.models.demand import forecast_store_demand
-from reelmart.models.late_returns import FILM_ATTRIBUTES, predict_late_returns
-from reelmart.models.recommendations import recommend_films
-from reelmart.models.segments import segment_customers
+from reelmart.models import scoring
 from reelmart.sources.source import Source
-from reelmart.star.build import StarBuilder, loaded_rentals
 
 DEFAULT_CUTOFF = date(2024, 7, 1)
 DEFAULT_FORECAST_START = date(2024, 12, 1)
@@ -21,20 +16,19 @@ DEFAULT_FORECAST_START = date(2024, 12, 1)
 
 def late_return_model(spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """The probability that each rental from ``cutoff`` on comes back late, learned from earlier returns."""
-    return predict_late_returns(loaded_rentals(Source.from_extracts(spark, source_dir), *FILM_ATTRIBUTES), cutoff)
+    return scoring.late_returns(Source.from_extracts(spark, source_dir), cutoff)
 
 
 def film_recommendations(spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Ten films for each customer that they have not rented, learned from the rentals before ``cutoff``."""
-    rentals = loaded_rentals(Source.from_extracts(spark, source_dir))
-    return recommend_films(rentals.where(F.col("rental_date").cast("date") < cutoff))
+    return scoring.recommendations(Source.from_extracts(spark, source_dir), cutoff)
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five segments of customers, by how often and how recently they rent and how much they pay."""
-    return segment_customers(StarBuilder.from_extracts(spark, source_dir, numbered=False))
+    return scoring.segments(Source.from_extracts(spark, source_dir))
 
 
 def store_demand_forecast(spark: SparkSession, source_dir: str, start: date = DEFAULT_FORECAST_START) -> DataFrame:
     """Each store's expected and actual rentals on the 28 days from ``start``."""
-    return forecast_store_demand(StarBuilder.from_extracts(spark, source_dir, numbered=False), start)
+    return scoring.demand(Source.from_extracts(spark, source_dir), start)

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.clustering import with_cluster
 from reelmart.operators.frames import stack
-from reelmart.operators.lookup import lookup
+from reelmart.operators.lookup import lookup, shuffle_partitions
 from reelmart.operators.ranking import with_position
 from reelmart.storage.scratch import materialize
 
 TASTES = 32
-TASTE_AXES = tuple(f"axis_{number}" for number in range(24))
+TASTE_AXES = tuple(f"axis_{number}" for number in range(16))
 SMOOTHING_PASSES = 2
-TASTE_ITERATIONS = 15
+TASTE_ITERATIONS = 8
 
 CHAIN_SHELF = "chain"
 PLACES_PER_STRETCH = 1024
@@ -32,13 +32,13 @@ def recommend_films(history: DataFrame, picks: int = 10) -> DataFrame:
 
     Returns ``pick_rank`` from 1, ``film_id``, and a ``score`` that is above 1 for the customer's own shelf.
     """
-    visits = materialize(history.groupBy("customer_id", "film_id", "store_id").count(), "visits")
-    seen = materialize(visits.select("customer_id", "film_id").distinct(), "seen")
-    customers = materialize(_home_stores(visits).join(_tastes(seen), "customer_id"), "customers")
-    shelves = materialize(_shelves(visits, seen, customers), "shelves")
+    seen = materialize(history.groupBy("customer_id", "film_id").agg(F.min("store_id").alias("store_id")), "seen")
+    customers = materialize(_home_stores(seen).join(_tastes(seen), "customer_id"), "customers")
+    shelves = materialize(_shelves(seen, customers), "shelves")
 
-    offers = lookup(_places_to_look(customers, picks), shelves, "place", "inner", spread_by="customer_id")
+    offers = lookup(_places_to_look(customers, shelves, picks), shelves, "place", "inner", spread_by="customer_id")
     candidates = offers.groupBy("customer_id", "film_id").agg(F.max("score").alias("score"))
+    # Spark keeps only the first picks of each customer in every task, before the shuffle.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "film_id")
     return (
         candidates.join(seen, ["customer_id", "film_id"], "left_anti")
@@ -47,9 +47,9 @@ def recommend_films(history: DataFrame, picks: int = 10) -> DataFrame:
     )
 
 
-def _home_stores(visits: DataFrame) -> DataFrame:
-    per_store = visits.groupBy("customer_id", "store_id").agg(F.sum("count").alias("rentals"))
-    return per_store.groupBy("customer_id").agg(F.max(F.struct("rentals", "store_id"))["store_id"].alias("store_id"))
+def _home_stores(seen: DataFrame) -> DataFrame:
+    favourite = F.max(F.struct("count", "store_id"))["store_id"].alias("store_id")
+    return seen.groupBy("customer_id", "store_id").count().groupBy("customer_id").agg(favourite)
 
 
 def _tastes(seen: DataFrame) -> DataFrame:
@@ -59,17 +59,18 @@ def _tastes(seen: DataFrame) -> DataFrame:
     of their customers, draws together those that go together; the directions that emerge are then clustered.
     """
 
-    def means(rows: DataFrame, key: str) -> DataFrame:
-        axes = (F.expr(f"avg({axis}) AS {axis}") for axis in TASTE_AXES)
-        return materialize(rows.groupBy(key).agg(F.count("*").alias("films_seen"), *axes), "taste-space")
+    def means(rows: DataFrame, key: str, *extra: Column) -> DataFrame:
+        axes = (F.expr(f"float(sum({axis}) / count(*)) AS {axis}") for axis in TASTE_AXES)
+        return materialize(rows.groupBy(key).agg(*axes, *extra), "taste-space")
 
     corner = (f"getbit(xxhash64(film_id), {bit}) - 0.5D AS {axis}" for bit, axis in enumerate(TASTE_AXES))
-    customers = means(seen.selectExpr("customer_id", *corner), "customer_id")
+    placed = seen.selectExpr("customer_id", *corner)
     for _ in range(SMOOTHING_PASSES):
-        films = means(lookup(seen, customers, "customer_id", "inner", spread_by="film_id", origin=seen), "film_id")
-        customers = means(lookup(seen, films, "film_id", "inner", spread_by="customer_id", origin=seen), "customer_id")
+        placed = lookup(seen, means(placed, "customer_id"), "customer_id", "inner", spread_by="film_id", origin=seen)
+        placed = lookup(seen, means(placed, "film_id"), "film_id", "inner", spread_by="customer_id", origin=seen)
+    customers = means(placed, "customer_id", F.count("*").alias("films_seen"))
 
-    clustered = with_cluster(_directions(customers), TASTE_AXES, TASTES, iterations=TASTE_ITERATIONS)
+    clustered = with_cluster(_directions(customers), TASTE_AXES, TASTES, TASTE_ITERATIONS)
     return clustered.select("customer_id", "films_seen", F.col("cluster").alias("taste"))
 
 
@@ -81,7 +82,7 @@ def _directions(customers: DataFrame) -> DataFrame:
     return measured.withColumns({axis: F.expr(f"coalesce(try_divide({axis}, length), 0)") for axis in TASTE_AXES})
 
 
-def _shelves(visits: DataFrame, seen: DataFrame, customers: DataFrame) -> DataFrame:
+def _shelves(seen: DataFrame, customers: DataFrame) -> DataFrame:
     """The film at each ``place`` of each shelf. A film stands on at most ``TASTES`` shelves per store that has it."""
     tastes = customers.select("customer_id", "taste")
     liked = (
@@ -89,28 +90,36 @@ def _shelves(visits: DataFrame, seen: DataFrame, customers: DataFrame) -> DataFr
         .groupBy("film_id", "taste")
         .agg(F.count("*").alias("renters"))
     )
-    stocked = visits.select("film_id", "store_id").distinct()
+    stocked = seen.select("film_id", "store_id").distinct()
     own = liked.join(stocked, "film_id").select(_own_shelf().alias("shelf"), "film_id", "renters")
     chain = liked.groupBy(F.lit(CHAIN_SHELF).alias("shelf"), "film_id").agg(F.sum("renters").alias("renters"))
     ranked = with_position(materialize(stack([own, chain]), "unranked-shelves"), "shelf", "renters", "film_id")
     score = (F.col("shelf") != CHAIN_SHELF).cast("int") + F.col("renters") / (F.col("renters") + 1)
-    return ranked.select(F.concat_ws("/", "shelf", "position").alias("place"), "film_id", score.alias("score"))
+    return ranked.select(_place(), "shelf", "film_id", score.alias("score"))
 
 
-def _places_to_look(customers: DataFrame, picks: int) -> DataFrame:
-    """The first ``films_seen + picks`` places of each customer's two shelves.
+def _places_to_look(customers: DataFrame, shelves: DataFrame, picks: int) -> DataFrame:
+    """The first ``films_seen + picks`` places of each customer's shelf, and of the chain's if theirs is shorter.
 
     An account that has seen a great many films has its places dealt out in stretches, so no task gets them all.
     """
-    depth, start = F.col("films_seen") + picks, F.col("start")
-    stretches = (
-        customers.withColumn("shelf", F.explode(F.array(_own_shelf(), F.lit(CHAIN_SHELF))))
+    depth, start, shelf = F.col("films_seen") + picks, F.col("start"), F.col("shelf")
+    lengths = shelves.groupBy("shelf").agg(F.count("*").alias("length"))
+    at_home = customers.withColumn("shelf", _own_shelf())
+    searched = F.when(F.col("length") >= depth, F.array(shelf)).otherwise(F.array(shelf, F.lit(CHAIN_SHELF)))
+    return (
+        lookup(at_home, lengths, "shelf", "left", spread_by="customer_id", origin=at_home)
+        .withColumn("shelf", F.explode(searched))
         .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_STRETCH))))
-        .repartition("customer_id", "start")
+        .repartition(shuffle_partitions(customers), "customer_id", "start")
+        .withColumn("position", F.explode(F.sequence(start, F.least(depth, start + PLACES_PER_STRETCH - 1))))
+        .select("customer_id", _place())
     )
-    places = stretches.withColumn("position", F.explode(F.sequence(start, F.least(depth, start + PLACES_PER_STRETCH - 1))))
-    return places.select("customer_id", F.concat_ws("/", "shelf", "position").alias("place"))
 
 
 def _own_shelf() -> Column:
     return F.concat_ws("@", "taste", "store_id")
+
+
+def _place() -> Column:
+    return F.concat_ws("/", "shelf", "position").alias("place")

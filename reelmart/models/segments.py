@@ -11,9 +11,6 @@ from reelmart.storage.scratch import materialize
 
 MEASURES = ("total_rentals", "total_revenue", "recency_days")
 
-# K-means can settle on a poor split, so the best of several starts is kept.
-ATTEMPTS = 6
-
 
 def segment_customers(star: Star, segments: int = 5) -> DataFrame:
     """Each customer with a dated rental: their rentals, revenue, days since the last rental, and ``segment`` from 1.
@@ -26,7 +23,7 @@ def segment_customers(star: Star, segments: int = 5) -> DataFrame:
     logarithms = {f"scaled_{measure}": F.log1p(F.greatest(measure, F.lit(0))) for measure in MEASURES}
     axes = list(logarithms)
     points = _standardized(activity.withColumn("recency_days", recency).withColumns(logarithms), axes)
-    clustered = with_cluster(points, axes, segments, ATTEMPTS)
+    clustered = with_cluster(points, axes, segments)
     return clustered.select("customer_id", *MEASURES, F.col("cluster").alias("segment"))
 
 

@@ -7,20 +7,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.concurrency import map_concurrently
 from reelmart.storage.scratch import materialize
 
-TOLERANCE = 1e-3
+ATTEMPTS = 3
 
+# Fitting ends once no centre moves further than this. Coordinates are expected to have a spread of about 1.
+TOLERANCE = 0.01
 
-def with_cluster(
-    rows: DataFrame, coordinates: Sequence[str], clusters: int, attempts: int = 1, iterations: int = 60
-) -> DataFrame:
-    """Add each row's ``cluster``, from 1, by the best of several seeded attempts.
 
-    Every cluster gets a row if there are that many distinct points. Equal points are fitted as one with their
-    weight, which spares the work on a crowded point and makes the starting centres distinct, without which
-    Spark's k-means fails.
+def with_cluster(rows: DataFrame, coordinates: Sequence[str], clusters: int, iterations: int = 60) -> DataFrame:
+    """Add each row's ``cluster``, from 1. Every cluster gets a row if there are that many distinct points.
+
+    Equal points are fitted as one with their weight, which spares the work on a crowded point and makes the
+    starting centres distinct, without which Spark's k-means fails.
     """
     point = F.array(*coordinates)
     distinct = materialize(rows.groupBy(*coordinates).count(), "points")
@@ -34,8 +33,8 @@ def with_cluster(
         learner = KMeans(k=clusters, weightCol="count", initMode="random", seed=seed, maxIter=steps, tol=TOLERANCE)
         return learner.fit(weighted)
 
-    complete = [model for model in map_concurrently(fit, range(attempts)) if all(model.summary.clusterSizes)]
-    # Should every attempt lose a cluster on its way, the starting centres still have a point each.
-    best = min(complete, key=lambda model: model.summary.trainingCost) if complete else fit(0, steps=0)
-    placed = best.transform(rows.withColumn("features", array_to_vector(point)))
+    # A fit can lose a cluster on its way and is then tried again. The starting centres always have a point each.
+    complete = (model for model in map(fit, range(ATTEMPTS)) if all(model.summary.clusterSizes))
+    model = next(complete, None) or fit(0, steps=0)
+    placed = model.transform(rows.withColumn("features", array_to_vector(point)))
     return placed.select(*rows.columns, (F.col("prediction") + 1).alias("cluster"))

@@ -14,7 +14,7 @@ from reelmart.storage.scratch import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the undirected edges ``(a, b)``, with the ``smallest`` node and the ``size`` of its component."""
+    """Each ``node`` of the undirected edges ``(a, b)``, with its component's ``smallest`` node and ``size``."""
     with Scratch(edges.sparkSession) as scratch:
         edges, passes = scratch.keep(edges, "edges"), []
         while not passes or not edges.isEmpty():

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.measures import verdict
 from reelmart.functions.quoting import identifier, literal, struct_array
+from reelmart.operators.distinct import INTEGER_TYPES, distinct_in_word, word
 from reelmart.operators.frames import literal_rows, stack
 from reelmart.storage.tables import Table
 
@@ -67,24 +68,29 @@ def validate(rows: DataFrame, contract: Contract) -> DataFrame:
     column is missing or wrongly typed.
     """
     contract.shape.require(rows)
-    counts = [(column, check, f"count_if({fails})") for column, check, fails in contract.row_checks()]
-    for column in (promise.column for promise in contract.promises if promise.unique):
-        counts.append((column, UNIQUE, f"count({identifier(column)}) - count(DISTINCT {identifier(column)})"))
-    checks = struct_array(
+    checks = [(column, check) for column, check, _ in contract.row_checks()]
+    conditions = [fails for _, _, fails in contract.row_checks()]
+    unique = [promise.column for promise in contract.promises if promise.unique]
+    counted = _tally(rows, ["true", _any(conditions), *conditions], unique)
+    row_count, bad_rows, *violations = counted.columns
+    findings = struct_array(
         {"column_name": literal(column), "check_name": literal(check), "violations": count}
-        for column, check, count in counts
+        for (column, check), count in zip(checks + [(column, UNIQUE) for column in unique], violations, strict=True)
+    )
+    return counted.selectExpr(
+        f"{literal(contract.table.name)} AS table_name",
+        f"inline({findings})",
+        f"{row_count} AS row_count",
+        f"{bad_rows} AS bad_rows",
     )
-    is_bad = _any(fails for _, _, fails in contract.row_checks())
-    counted = rows.selectExpr("count(*) AS row_count", f"count_if({is_bad}) AS bad_rows", f"{checks} AS checks")
-    return counted.select(F.lit(contract.table.name).alias("table_name"), F.inline("checks"), "row_count", "bad_rows")
 
 
 def column_report(tables: Sequence[tuple[DataFrame, Contract]]) -> DataFrame:
     """Per promised column of each table: its type, whether it has nulls, whether it is unique, and its status.
 
     Uniqueness is measured for every column, promised or not, and two nulls count as a repeat. A distinct count
-    per column would copy each row, at full width, once per column. So the tables are turned into narrow cells
-    and those are counted by value, which collapses most columns before the one shuffle.
+    per column would copy each row, at full width, once per column. So the tables are turned into narrow cells,
+    most of which collapse before the one shuffle.
     """
     columns, cells = [], []
     for rows, contract in tables:
@@ -95,24 +101,46 @@ def column_report(tables: Sequence[tuple[DataFrame, Contract]]) -> DataFrame:
         listed = ", ".join(_cell(place, promise, kinds[promise.column]) for place, promise in numbered)
         cells.append(rows.selectExpr(f"stack({len(numbered)}, {listed}) AS (place, number, text, fails)"))
 
-    values = stack(cells).groupBy("place", "number", "text", "fails").count()
+    groups = stack(cells).groupBy("place", F.expr(word("number")).alias("word"), "text", "fails")
+    values = groups.agg(F.expr(f"count(*) > coalesce({distinct_in_word('number')}, 1) AS has_repeats"))
     measured = values.groupBy("place").agg(
-        F.bool_or(F.col("number").isNull() & F.col("text").isNull()).alias("has_nulls"),
-        F.bool_or(F.col("count") > 1).alias("has_repeats"),
+        F.bool_or(F.col("word").isNull() & F.col("text").isNull()).alias("has_nulls"),
+        F.bool_or("has_repeats").alias("has_repeats"),
         F.bool_or("fails").alias("fails"),
     )
     names = dict.fromkeys(["table_name", "column_name", "data_type"], "string")
     promised = literal_rows(values.sparkSession, columns, place="int", **names, unique="boolean", value_checks="int")
     report = promised.join(measured, "place", "left").fillna(False)
-    has_repeats = F.col("has_repeats")
-    status = verdict(~F.col("fails") & ~(F.col("unique") & has_repeats))
-    return report.select(*names, "has_nulls", (~has_repeats).alias("is_unique"), "value_checks", status.alias("status"))
+    is_unique = ~F.col("has_repeats")
+    status = verdict(~F.col("fails") & (is_unique | ~F.col("unique")))
+    return report.select(*names, "has_nulls", is_unique.alias("is_unique"), "value_checks", status.alias("status"))
+
+
+def _tally(rows: DataFrame, conditions: Sequence[str], unique: Sequence[str]) -> DataFrame:
+    """One row: how many rows meet each condition, then how many values of each unique column are repeats.
+
+    The rows are grouped once by each unique column. Every grouping sees all rows, and finds its column's repeats.
+    """
+    counts = [f"count_if({condition}) AS count_{place}" for place, condition in enumerate(conditions)]
+    if not unique:
+        return rows.selectExpr(*counts)
+    totals = [f"sum(count_{place}) DIV {len(unique)}" for place in range(len(conditions))]
+    kinds, groupings = dict(rows.dtypes), {}
+    for place, column in enumerate(unique):
+        is_integer = kinds[column] in INTEGER_TYPES
+        groupings[f"_group_{place}"] = F.expr(word(column) if is_integer else identifier(column))
+        distinct = distinct_in_word(column) if is_integer else "1"
+        counts.append(f"count({identifier(column)}) - {distinct} AS repeats_{place}")
+        totals.append(f"sum(repeats_{place}) FILTER (WHERE _group_{place} IS NOT NULL)")
+    groups = rows.withColumns(groupings).groupingSets([[name] for name in groupings], *groupings)
+    named = (f"coalesce({total}, 0) AS total_{place}" for place, total in enumerate(totals))
+    return groups.agg(*map(F.expr, counts)).selectExpr(*named)
 
 
 def _cell(place: int, promise: Promise, kind: str) -> str:
     """A value in a shape that all columns share: an integer as ``number``, anything else as ``text``."""
     value = identifier(promise.column)
-    number, text = (value, "NULL") if kind in ("int", "bigint") else ("NULL", value)
+    number, text = (value, "NULL") if kind in INTEGER_TYPES else ("NULL", value)
     return f"{place}, CAST({number} AS bigint), CAST({text} AS string), {_any(promise.row_checks().values())}"
 
 

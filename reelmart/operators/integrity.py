@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.measures import total
 from reelmart.functions.quoting import identifier, literal, struct_array
+from reelmart.operators.distinct import distinct_in_word, word
 from reelmart.operators.frames import literal_rows, stack
 
 
@@ -33,13 +34,14 @@ def broken_keys(tables: Mapping[str, DataFrame], keys: Sequence[tuple[str, Seque
     """
 
     def values(place: int, table: str, columns: Sequence[str]) -> DataFrame:
-        parts = (f"CAST({identifier(column)} AS bigint) AS part_{part}" for part, column in enumerate(columns))
+        parts = (f"bigint({identifier(column)}) AS part_{part}" for part, column in enumerate(columns))
         is_partial = " OR ".join(f"{identifier(column)} IS NULL" for column in columns)
         return tables[table].selectExpr(f"{place} AS place", f"{is_partial} AS is_partial", *parts)
 
     held = stack(values(place, *key) for place, key in enumerate(keys))
-    surplus = F.expr("sum(if(is_partial, count, count - 1)) AS violations")
-    counted = held.groupBy(*held.columns).count().groupBy("place").agg(surplus)
+    words = held.groupBy(F.expr(word("part_0")), *held.drop("part_0").columns)
+    surplus = words.agg(F.expr(f"count(*) - if(is_partial, 0, {distinct_in_word('part_0')}) AS violations"))
+    counted = surplus.groupBy("place").agg(F.sum("violations").alias("violations"))
     names = [(place, table, ",".join(columns)) for place, (table, columns) in enumerate(keys)]
     listed = literal_rows(held.sparkSession, names, place="int", table_name="string", column_name="string")
     return listed.join(counted, "place", "left").drop("place").fillna(0)

@@ -28,6 +28,11 @@ def is_small(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks the frame's session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str, *, spread_by: str, origin: DataFrame | None = None
 ) -> DataFrame:
@@ -57,9 +62,20 @@ def lookup(
     return dealt.join(copied, [key, "_piece"], how).drop("_piece")
 
 
+def without_keys(rows: DataFrame, known: DataFrame, origin: DataFrame) -> DataFrame:
+    """The rows whose unique key is not among the ``known`` ones, which are given as the key's columns.
+
+    Spark never broadcasts the left side of an anti join, and would shuffle all known keys for however few rows.
+    So if the rows come from a small ``origin``, the known keys are first cut down to those that it holds.
+    """
+    if is_small(origin) and not is_small(known):
+        known = known.join(F.broadcast(origin.select(known.columns)), known.columns, "left_semi")
+    return rows.join(known, known.columns, "left_anti")
+
+
 def _pieces_per_key(origin: DataFrame, key: str) -> Column | None:
     """Into how many pieces a key's rows are split so that each is a fraction of a task; None without hot keys."""
-    all_pieces = PIECES_PER_PARTITION * int(origin.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(origin)
     hot = frequent_values(origin, [key], max(1 / all_pieces, SMALLEST_HOT_SHARE)).collect()
     if not hot:
         return None

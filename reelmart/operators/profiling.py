@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import percentage
+from reelmart.functions.measures import percentage, total
 from reelmart.functions.quoting import identifier, literal, struct_array
-from reelmart.operators.frames import stack
+from reelmart.operators.frames import literal_rows, stack
 
 NO_NULLS = "—"
 TOTAL = "TOTAL"
@@ -15,22 +15,18 @@ TOTAL = "TOTAL"
 
 def row_counts(tables: Mapping[str, DataFrame], measure: str = "row_count") -> DataFrame:
     """One row per ``table_name`` with its number of rows, also for an empty table."""
-    return stack(
-        rows.selectExpr(f"{literal(name)} AS table_name", f"count(*) AS {measure}") for name, rows in tables.items()
-    )
+    places = stack(rows.selectExpr(f"{place} AS place") for place, rows in enumerate(tables.values()))
+    names = literal_rows(places.sparkSession, list(enumerate(tables)), place="int", table_name="string")
+    counted = stack([places.groupBy("place").count(), names]).groupBy("place")
+    return counted.agg(F.max("table_name").alias("table_name"), total("count").alias(measure)).drop("place")
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and columns per table, and a ``TOTAL`` row of all rows."""
-    shapes = stack(
-        row_counts({name: rows}).withColumn("column_count", F.lit(len(rows.columns))) for name, rows in tables.items()
-    )
-    totals = shapes.rollup("table_name").agg(F.sum("row_count").alias("row_count"), F.max("column_count").alias("width"))
-    return totals.select(
-        F.coalesce("table_name", F.lit(TOTAL)).alias("table_name"),
-        "row_count",
-        F.when(F.col("table_name").isNotNull(), F.col("width")).alias("column_count"),
-    )
+    widths = F.create_map(*(F.lit(part) for name, rows in tables.items() for part in (name, len(rows.columns))))
+    totals = row_counts(tables).rollup("table_name").agg(F.sum("row_count").alias("row_count"))
+    name = F.col("table_name")
+    return totals.withColumns({"table_name": F.coalesce(name, F.lit(TOTAL)), "column_count": widths[name]})
 
 
 def table_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -93,5 +89,5 @@ def _count_repeats_and_nulls(name: str, rows: DataFrame) -> DataFrame:
 def _describe_nulls(nulls: Column) -> Column:
     """Text like ``return_date (10,702), rental_date (138)``: most nulls first, ties in column order."""
     affected = F.sort_array(F.filter(nulls, lambda column: column.nulls > 0), asc=False)
-    entries = F.transform(affected, lambda column: F.format_string("%s (%s)", column.label, F.format_number(column.nulls, 0)))
+    entries = F.transform(affected, lambda it: F.format_string("%s (%s)", it.label, F.format_number(it.nulls, 0)))
     return F.when(F.size(affected) > 0, F.array_join(entries, ", ")).otherwise(NO_NULLS)

@@ -17,9 +17,8 @@ def overwrite_members(current: DataFrame, snapshot: DataFrame, natural_id: str,
     """
     attributes = F.struct(*(column for column in snapshot.columns if column != natural_id))
     known = current.select(natural_id, key, attributes.alias("_before"))
-    change = (
-        F.when(F.col(key).isNull(), INSERTED).when(attributes.eqNullSafe(F.col("_before")), UNCHANGED).otherwise(UPDATED)
-    )
+    is_same = attributes.eqNullSafe(F.col("_before"))
+    change = F.when(F.col(key).isNull(), INSERTED).when(is_same, UNCHANGED).otherwise(UPDATED)
     compared = snapshot.join(known, natural_id, "left").select(key, *snapshot.columns, change.alias("change_type"))
     compared = materialize(compared, "compared-members")
     new = compared.where(F.col(key).isNull()).drop(key)

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.concurrency import run_concurrently
 from reelmart.functions.measures import MONEY_TOTAL, verdict
 from reelmart.operators.frames import drill_across
 from reelmart.operators.profiling import table_profiles
-from reelmart.plans.steps import build_tables, load_order, publish_tables, stored_row_counts, verified_source
+from reelmart.plans.steps import load_order, store_tables, stored_row_counts, verified_source
 from reelmart.quality.contracts import CONTRACTS, contract_findings, findings_by_table
 from reelmart.quality.reconciliation import fact_totals
 from reelmart.sources.source import Source
 from reelmart.star.model import Star
-from reelmart.star.rules import DEFAULT
 from reelmart.star.schema import TABLES
 from reelmart.storage.scratch import Scratch
-from reelmart.storage.warehouse import Warehouse
+from reelmart.storage.warehouse import Staging, Warehouse
 
 
 def warehouse_full_load(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
@@ -36,13 +36,12 @@ def full_load(source: Source, warehouse: Warehouse) -> DataFrame:
     """
     audit = warehouse.area("audit")
     audit.replace({"source_profile": table_profiles({name: source.delivered(name) for name in source})})
-    with Scratch(warehouse.spark) as scratch:
-        source = source.reduced_once(scratch.keep, "rental")
-        tables, findings = _build_and_validate(source, scratch, audit)
-        publish_tables(warehouse, tables)
-        audit.replace({"fact_totals": fact_totals(source, Star(warehouse))})
+    with Staging(warehouse) as staging:
+        findings = findings_by_table(_stage_and_validate(source, staging, audit))
+        staging.promote(TABLES)
+    run_concurrently(warehouse.register, lambda: audit.replace({"fact_totals": fact_totals(source, Star(warehouse))}))
 
-    sides = [load_order(warehouse.spark), stored_row_counts(warehouse), findings_by_table(findings), audit["fact_totals"]]
+    sides = [load_order(warehouse.spark), stored_row_counts(warehouse), findings, audit["fact_totals"]]
     amount_gap = (F.col("source_amount") - F.col("stored_amount")).cast(MONEY_TOTAL)
     balanced = (F.col("row_count") == F.col("source_count")) & (F.coalesce(amount_gap, F.lit(0)) == 0)
     return (
@@ -67,20 +66,20 @@ def gated_load(source: Source, warehouse: Warehouse) -> DataFrame:
     built, what failed, what the warehouse holds afterwards, and whether the load was ``published``.
     """
     warehouse.ensure(*TABLES.values())
-    with Scratch(warehouse.spark) as scratch:
-        tables, findings = _build_and_validate(source, scratch, warehouse.area("audit"))
+    with Staging(warehouse) as staging:
+        findings = _stage_and_validate(source, staging, warehouse.area("audit"))
         published = findings.where(F.col("violations") > 0).isEmpty()
         if published:
-            publish_tables(warehouse, tables)
+            staging.promote(TABLES)
+            warehouse.register()
 
     sides = [findings_by_table(findings).drop("violations"), stored_row_counts(warehouse, "stored_rows", CONTRACTS)]
     return drill_across(sides, "table_name").withColumn("published", F.lit(published))
 
 
-def _build_and_validate(source: Source, scratch: Scratch, audit: Warehouse) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Build the star outside the warehouse, and return it with its stored contract findings."""
-    tables = build_tables(source, DEFAULT, TABLES, scratch.keep)
-    for name, rows in tables.items():
-        TABLES[name].require(rows)
-    audit.replace({"contract_findings": contract_findings(Star(tables))})
-    return tables, audit["contract_findings"]
+def _stage_and_validate(source: Source, staging: Staging, audit: Warehouse) -> DataFrame:
+    """Build the star outside the warehouse, and return its stored contract findings."""
+    with Scratch(staging.spark) as scratch:
+        store_tables(source.reduced_once(scratch.keep, "rental"), staging, TABLES)
+    audit.replace({"contract_findings": contract_findings(Star(staging))})
+    return audit["contract_findings"]

@@ -7,17 +7,18 @@ extract as a first load and one later delivery.
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.concurrency import map_concurrently
-from reelmart.functions.dates import date_key, month_of_key
+from reelmart.concurrency import map_concurrently, run_concurrently
+from reelmart.functions.dates import clock_time, date_key, month_of_key
 from reelmart.functions.measures import money_total
 from reelmart.operators.frames import drill_across, stack
-from reelmart.operators.lookup import Link, pin_links
+from reelmart.operators.lookup import Link, lookup, pin_links, without_keys
 from reelmart.operators.refresh import INSERTED, UPDATED, overwrite_members
+from reelmart.plans.provenance import loaded_through, note_provenance, require_default_rules, stored_rules
 from reelmart.plans.steps import store_tables, stored_row_counts
 from reelmart.sources.source import Source
 from reelmart.star import dimensions, facts
@@ -31,10 +32,13 @@ from reelmart.star.schema import (
     FACT_RENTAL,
     TABLES,
     natural_id,
+    primary_key,
+    subject,
     surrogate_key,
 )
 from reelmart.storage.scratch import Scratch
-from reelmart.storage.warehouse import Warehouse
+from reelmart.storage.tables import Table
+from reelmart.storage.warehouse import Change, Warehouse
 
 KEPT = "kept"
 
@@ -45,19 +49,21 @@ REPLAY_OVERLAP_START = date(2024, 6, 1)
 logger = logging.getLogger(__name__)
 
 
-def refresh_dimension(source: Source, warehouse: Warehouse, name: str, rules: Rules = DEFAULT) -> DataFrame:
+def refresh_dimension(source: Source, warehouse: Warehouse, name: str) -> DataFrame:
     """Overwrite a stored dimension with a full snapshot of its members, keeping their surrogate keys.
 
     Members that the snapshot lacks are removed, and their keys are never given out again. Returns the stored
     dimension with each member's ``change_type``.
     """
-    key, current = surrogate_key(name), warehouse[name]
+    key, member_id = surrogate_key(name), natural_id(name)
+    current, rules = warehouse[name], stored_rules(warehouse, name)
     last_key = max(warehouse.marks(name).get("last_key", 0), current.agg(F.max(key)).first()[0] or 0)
-    members = overwrite_members(current, dimensions.members(source, name, rules), natural_id(name), key, last_key)
+    members = overwrite_members(current, dimensions.members(source, name, rules), member_id, key, last_key)
     with warehouse.change() as change:
         change.replace(TABLES[name], members)
         change.mark(name, last_key=last_key)
-    return warehouse[name].join(members.select(natural_id(name), "change_type"), natural_id(name)).select(members.columns)
+        note_provenance(change, source, rules)
+    return warehouse[name].join(members.select(member_id, "change_type"), member_id).select(members.columns)
 
 
 def upsert_rentals(batch: Source, warehouse: Warehouse, links: Sequence[Link], rules: Rules = DEFAULT) -> DataFrame:
@@ -81,8 +87,8 @@ def unstored_payments(batch: Source, warehouse: Warehouse, table: str) -> Source
     """
     delivered = batch.delivered("payment")
     months = delivered.select(month_of_key(date_key(F.col("payment_date")))).distinct().collect()
-    stored = warehouse.months(table, [month for (month,) in months])
-    return batch.with_delivery("payment", delivered, batch["payment"].join(stored, "payment_id", "left_anti"))
+    stored = warehouse.months(table, [month for (month,) in months]).select("payment_id")
+    return batch.with_delivery("payment", delivered, without_keys(batch["payment"], stored, origin=delivered))
 
 
 def append_payments(batch: Source, warehouse: Warehouse, links: Sequence[Link], rules: Rules = DEFAULT) -> DataFrame:
@@ -96,32 +102,51 @@ def append_payments(batch: Source, warehouse: Warehouse, links: Sequence[Link],
     return written
 
 
-def incremental_load(source: Source, warehouse: Warehouse, since: date) -> DataFrame:
-    """Bring a default star up to date with a source whose previous extract was taken on ``since``.
+def incremental_load(source: Source, warehouse: Warehouse) -> DataFrame:
+    """Bring a default star up to date with a newer source, and return each table's ``rows_before`` and ``rows_after``.
 
-    Dimensions are overwritten under their keys, and new dates are added. Besides the rentals that changed since,
-    all rows that the facts lack are tried again, as their customer or copy may have been entered late. Returns
-    each table's ``rows_before`` and ``rows_after``.
+    Dimensions are overwritten under their keys. Then the dates, the bridges and both facts change together.
     """
+    require_default_rules(warehouse)
     before = stored_row_counts(warehouse, "rows_before")
     members = [name for name in DIMENSIONS if name != DIM_DATE.name]
     map_concurrently(lambda name: refresh_dimension(source, warehouse, name), members)
-    with Scratch(warehouse.spark) as scratch:
+    with Scratch(warehouse.spark) as scratch, warehouse.change() as change:
         source = source.reduced_once(scratch.keep, "rental")
         star = StarBuilder(source, stored={name: warehouse[name] for name in members})
-        with warehouse.change() as change:
-            change.insert(DIM_DATE.name, star[DIM_DATE.name].join(warehouse[DIM_DATE.name], "date_key", "left_anti"))
-            for name in BRIDGES:
-                change.replace(TABLES[name], star[name])
-
-        stored = warehouse[FACT_RENTAL.name].select("rental_id", F.lit(True).alias("is_stored"))
-        is_due = (F.col("last_update").cast("date") >= since) | F.col("is_stored").isNull()
-        due = scratch.keep(source["rental"].join(stored, "rental_id", "left").where(is_due).drop("is_stored"))
-        upsert_rentals(source.with_delivery("rental", due, due), warehouse, facts.rental_links(source, star))
-        append_payments(source, warehouse, facts.payment_links(source, star, DEFAULT))
+        new_dates = star[DIM_DATE.name].join(warehouse[DIM_DATE.name], "date_key", "left_anti")
+        run_concurrently(
+            lambda: change.insert(DIM_DATE.name, new_dates),
+            lambda: map_concurrently(lambda name: change.replace(TABLES[name], star[name]), BRIDGES),
+            lambda: _merge_due_facts(star, warehouse, change, scratch),
+        )
+        note_provenance(change, source)
     return drill_across([before, stored_row_counts(warehouse, "rows_after")], "table_name")
 
 
+def _merge_due_facts(star: StarBuilder, warehouse: Warehouse, change: Change, scratch: Scratch) -> None:
+    """Build again the rentals that changed since the last load, and their payments, whose film and store follow them.
+
+    All rows that the facts lack are tried again too, as their customer or copy may have been entered late.
+    """
+    source, since = star.source, loaded_through(warehouse) or datetime.min
+
+    def merge(table: Table, due: DataFrame) -> None:
+        batch = source.with_delivery(subject(table.name), due, due)
+        rows = StarBuilder(batch, stored=star.stored)[table.name]
+        change.merge(table.name, rows, superseded=due.select(primary_key(table.name)))
+        change.compact(table.name)
+
+    stored_rentals = warehouse[FACT_RENTAL.name].select("rental_id", F.lit(True).alias("is_stored"))
+    is_due = (F.col("last_update") >= clock_time(since)) | F.col("is_stored").isNull()
+    rentals = scratch.keep(source["rental"].join(stored_rentals, "rental_id", "left").where(is_due).drop("is_stored"))
+
+    paid = warehouse[FACT_PAYMENT.name].select("payment_id", "rental_id")
+    settled = lookup(paid, rentals.select("rental_id"), "rental_id", "left_anti", spread_by="payment_id", origin=paid)
+    payments = source["payment"].join(settled, "payment_id", "left_anti")
+    run_concurrently(lambda: merge(FACT_RENTAL, rentals), lambda: merge(FACT_PAYMENT, scratch.keep(payments)))
+
+
 def warehouse_incremental_load(
     spark: SparkSession, source_dir: str, location: str | None = None, cutoff: date = REPLAY_CUTOFF
 ) -> DataFrame:
@@ -131,7 +156,7 @@ def warehouse_incremental_load(
         earlier = earlier.arrived(name, before=cutoff)
     warehouse = Warehouse(spark, location)
     store_tables(earlier, warehouse, TABLES)
-    return incremental_load(source, warehouse, cutoff)
+    return incremental_load(source, warehouse)
 
 
 def dim_customer_scd1_refresh(

@@ -8,13 +8,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import money_total
-from reelmart.operators.frames import stack
+from reelmart.concurrency import map_concurrently
+from reelmart.functions.measures import MONEY_TOTAL, money_total
+from reelmart.operators.frames import literal_rows, stack
+from reelmart.plans.provenance import stored_rules
 from reelmart.plans.steps import loaded_warehouse
 from reelmart.reports import customers, films, loans, periods, stores
 from reelmart.reports.queries import DEFAULT_AS_OF
 from reelmart.sources.source import Source
 from reelmart.star.model import Star
+from reelmart.star.rules import DEFAULT, STRICT, Rules
 from reelmart.star.schema import TABLES
 from reelmart.storage.warehouse import Warehouse
 
@@ -37,8 +40,15 @@ class StandingReport(NamedTuple):
     control_column: str
 
 
-def standing_reports(as_of: date | None = None) -> dict[str, StandingReport]:
-    """The seventeen reports that are published after a load, by table name."""
+def standing_reports(as_of: date | None = None, rules: Rules = DEFAULT) -> dict[str, StandingReport]:
+    """The reports that are published after a load, by table name.
+
+    A strict star answers four of the seventeen in its own way, and also lists durations film by film.
+    """
+    return _default_reports(as_of) | (_strict_reports(as_of) if rules is STRICT else {})
+
+
+def _default_reports(as_of: date | None) -> dict[str, StandingReport]:
     return {
         "top_films_by_rentals": StandingReport(films.top_films_by_rentals, "total_rentals"),
         "top_films_by_revenue": StandingReport(films.top_films_by_revenue, "total_revenue"),
@@ -60,21 +70,34 @@ def standing_reports(as_of: date | None = None) -> dict[str, StandingReport]:
     }
 
 
+def _strict_reports(as_of: date | None) -> dict[str, StandingReport]:
+    through_rentals = partial(films.top_films_by_revenue, through_rentals=True)
+    oldest_first = partial(loans.unreturned_rentals, as_of=as_of, oldest_first=True)
+    return {
+        "top_films_by_revenue": StandingReport(through_rentals, "total_revenue"),
+        "late_return_films": StandingReport(partial(films.late_return_films, places=2), "total_rentals"),
+        "store_scorecard": StandingReport(partial(stores.store_scorecard, idle_stores=False), "total_revenue"),
+        "unreturned_rentals": StandingReport(oldest_first, "replacement_cost"),
+        "duration_by_film": StandingReport(films.duration_by_film, "total_rentals"),
+    }
+
+
 def publish_reports(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
     """Replace every standing report in the ``reports`` area, and return the rows and control total of each.
 
     All reports read the same release of the warehouse, and they appear together.
     """
-    star, published, reports = Star(dict(warehouse)), warehouse.area("reports"), standing_reports(as_of)
-    published.replace({name: report.answer(star) for name, report in reports.items()})
-    return stack(
-        published[name].agg(
-            F.lit(name).alias("report_name"),
-            F.count("*").alias("row_count"),
-            money_total(report.control_column).alias("control_total"),
-        )
-        for name, report in reports.items()
-    )
+    star, published = Star(warehouse.pinned()), warehouse.area("reports")
+    reports = standing_reports(as_of, stored_rules(warehouse))
+    published.replace(dict(zip(reports, map_concurrently(lambda report: report.answer(star), reports.values()))))
+
+    def control_values(name: str) -> DataFrame:
+        value = F.col(reports[name].control_column).cast(MONEY_TOTAL).alias("value")
+        return published[name].select(F.lit(name).alias("report_name"), F.lit(True).alias("is_row"), value)
+
+    listed = literal_rows(warehouse.spark, [(name,) for name in reports], report_name="string")
+    totals = F.count("is_row").alias("row_count"), money_total("value").alias("control_total")
+    return stack([listed, *map(control_values, reports)]).groupBy("report_name").agg(*totals)
 
 
 def publish_business_reports(
@@ -84,6 +107,14 @@ def publish_business_reports(
     return publish_reports(loaded_warehouse(spark, Source.from_extracts(spark, source_dir), location, TABLES), as_of)
 
 
+def publish_business_reports_strict(
+    spark: SparkSession, source_dir: str, location: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Publish the standing reports of the warehouse at ``location``, storing the strict star first if it is new."""
+    source = Source.from_extracts(spark, source_dir)
+    return publish_reports(loaded_warehouse(spark, source, location, TABLES, STRICT), as_of)
+
+
 def adhoc_warehouse_sql(
     spark: SparkSession,
     source_dir: str,

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmart.concurrency import map_concurrently
 from reelmart.operators.frames import drill_across, stack
 from reelmart.operators.lookup import follow_links, presence
-from reelmart.plans.steps import build_tables, publish_tables, stored_row_counts, verified_source
+from reelmart.plans.provenance import note_provenance
+from reelmart.plans.steps import build_tables, stored_row_counts, verified_source
 from reelmart.quality.contracts import CONTRACTS, enforce_contracts
 from reelmart.sources.source import Source
 from reelmart.star.model import Star
@@ -43,10 +45,13 @@ def quarantine_load(source: Source, warehouse: Warehouse) -> DataFrame:
             set_aside[name] = change.replace(Table.like(name, rejected), rejected)
             return judged
 
-        judged = build_tables(source, DEFAULT, TABLES, sort_out)
+        judged = build_tables(source.reduced_once(scratch.keep, "rental"), DEFAULT, TABLES, sort_out)
         remaining = {name: rows.where(F.col("set_aside_as").isNull()) for name, rows in judged.items()}
         enforce_contracts(Star(remaining))
-        publish_tables(warehouse, remaining)
+        with warehouse.change() as load:
+            map_concurrently(lambda name: load.replace(TABLES[name], remaining[name]), TABLES)
+            note_provenance(load, source)
+    warehouse.register()
 
     causes = stack(quarantine[name].select(F.lit(name).alias("table_name"), "set_aside_as") for name in TABLES)
     counts = causes.groupBy("table_name").agg(

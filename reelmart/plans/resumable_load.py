@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.concurrency import map_concurrently
 from reelmart.operators.frames import drill_across, literal_rows
+from reelmart.plans.provenance import note_provenance
 from reelmart.plans.steps import stored_row_counts, verified_source
 from reelmart.sources.extracts import EXTRACTS, extract_path
 from reelmart.star.build import StarBuilder
@@ -38,6 +39,7 @@ def resumable_load(source_dir: str, warehouse: Warehouse) -> DataFrame:
             with warehouse.change() as change:
                 change.replace(TABLES[name], star[name])
                 change.mark(name, extracts=extracts, run=run)
+                note_provenance(change, star.source)
 
         for stage in _STAGES:
             map_concurrently(complete, [name for name in stage if name in missing])

@@ -1,6 +1,7 @@
 -- uses: dim_actor, fact_rental, fact_payment
 SELECT 'dim_customer' AS table_name, customer_key AS row_key FROM dim_customer WHERE full_name || active_status IS NULL
-UNION ALL SELECT 'dim_film', film_key FROM dim_film WHERE least(rental_duration_days, rental_rate, replacement_cost) <= 0
+UNION ALL SELECT 'dim_film', film_key FROM dim_film
+WHERE least(rental_duration_days, rental_rate, replacement_cost) <= 0
 UNION ALL SELECT 'dim_actor', actor_key FROM dim_actor WHERE full_name IS NULL
 UNION ALL SELECT 'dim_store', store_key FROM dim_store WHERE manager_full_name IS NULL
 UNION ALL SELECT 'dim_staff', staff_key FROM dim_staff WHERE full_name || active_status || store_id IS NULL

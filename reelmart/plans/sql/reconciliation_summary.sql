@@ -2,7 +2,8 @@
 WITH sides(check_name, offered, loaded) AS (
     SELECT 'Total Rentals', (SELECT count(*) FROM current_rentals), count(*) FROM loaded_rentals
     UNION ALL SELECT 'Total Payments', (SELECT count(*) FROM current_payments), count(*) FROM loaded_payments
-    UNION ALL SELECT 'Payment Amount Match', (SELECT sum(amount) FROM current_payments), sum(amount) FROM loaded_payments
+    UNION ALL SELECT 'Payment Amount Match', (SELECT sum(amount) FROM current_payments), sum(amount)
+    FROM loaded_payments
 )
 SELECT check_name,
        coalesce(offered, 0)::DECIMAL(22, 2) AS oltp_value,

@@ -1,6 +1,7 @@
 -- uses: default_row_counts, contract_violations, invalid_rows
 WITH checked AS (
-    SELECT table_name, (count(*) FILTER (violations > 0))::INT AS failed_checks, max(failed_checks) OVER () = 0 AS published
+    SELECT table_name, (count(*) FILTER (violations > 0))::INT AS failed_checks,
+           max(failed_checks) OVER () = 0 AS published
     FROM contract_violations
     GROUP BY table_name
 )

@@ -1,5 +1,6 @@
 """The steps that the loads share."""
 
+from collections import ChainMap
 from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.concurrency import map_concurrently
 from reelmart.operators.frames import literal_rows
 from reelmart.operators.profiling import row_counts
+from reelmart.plans.provenance import note_provenance
 from reelmart.sources.extracts import verify_extracts
 from reelmart.sources.source import Source
 from reelmart.star.build import StarBuilder
@@ -40,11 +42,17 @@ def build_tables(
     """Build tables wave by wave and hand each to ``keep``, which writes it and returns it read back.
 
     Later tables take their keys from what was read back, or from the ``stored`` tables, so nothing is built twice.
+    A table that doesn't come out with its declared columns and types raises ``SchemaError`` before it is written.
     """
     kept: dict[str, DataFrame] = {}
+    star = StarBuilder(source, rules, ChainMap(kept, stored or {}))
+
+    def build(name: str) -> DataFrame:
+        TABLES[name].require(star[name])
+        return keep(star[name], name)
+
     for wave in waves(names, rules):
-        star = StarBuilder(source, rules, {**(stored or {}), **kept})
-        kept.update(zip(wave, map_concurrently(lambda name, star=star: keep(star[name], name), wave)))
+        kept.update(zip(wave, map_concurrently(build, wave)))
     return kept
 
 
@@ -52,6 +60,7 @@ def store_tables(source: Source, warehouse: Warehouse, names: Collection[str], r
     """Build the given tables straight into the warehouse, unchecked, and publish them together."""
     with warehouse.change() as change:
         build_tables(source, rules, names, lambda rows, name: change.replace(TABLES[name], rows))
+        note_provenance(change, source, rules)
 
 
 def loaded_warehouse(
@@ -64,15 +73,9 @@ def loaded_warehouse(
     return warehouse
 
 
-def publish_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
-    """Replace warehouse tables, dimensions first, publish them together, and make them queryable by name."""
-    with warehouse.change() as change:
-        for wave in waves(tables):
-            map_concurrently(lambda name: change.replace(TABLES[name], tables[name]), wave)
-    warehouse.register()
-
-
-def stored_row_counts(warehouse: Warehouse, measure: str = "row_count", names: Collection[str] = tuple(TABLES)) -> DataFrame:
+def stored_row_counts(
+    warehouse: Warehouse, measure: str = "row_count", names: Collection[str] = tuple(TABLES)
+) -> DataFrame:
     """The rows read back from the warehouse, per ``table_name``."""
     return row_counts({name: warehouse[name] for name in names}, measure)
 

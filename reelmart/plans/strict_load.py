@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.concurrency import run_concurrently
 from reelmart.operators.frames import drill_across, literal_rows
 from reelmart.operators.profiling import row_counts
+from reelmart.plans.provenance import note_provenance
 from reelmart.plans.steps import build_tables, load_order, store_tables, stored_row_counts, verified_source
 from reelmart.quality.constraints import constraint_violations
 from reelmart.quality.reconciliation import control_totals
@@ -62,7 +63,7 @@ def strict_load(source: Source, warehouse: Warehouse) -> DataFrame:
         audit.replace({"source_rules": audit_source(source, audit), "source_counts": offered})
         warehouse.recreate(TABLES.values())
         _insert(source, warehouse, TABLES)
-        star = Star(dict(warehouse))
+        star = Star(warehouse.pinned())
         run_concurrently(
             lambda: audit.replace({"constraints": constraint_violations(star)}),
             lambda: audit.replace({"warehouse_rules": audit_warehouse(source, star, audit)}),
@@ -85,3 +86,4 @@ def _insert(source: Source, warehouse: Warehouse, names: Collection[str]) -> Non
     dimensions = {name: warehouse[name] for name in DIMENSIONS if name in warehouse and name not in names}
     with warehouse.change() as change:
         build_tables(source, STRICT, names, lambda rows, name: change.insert(name, rows), dimensions)
+        note_provenance(change, source, STRICT)

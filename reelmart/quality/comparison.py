@@ -27,7 +27,8 @@ def compare_rule_sets(source: Source) -> DataFrame:
         by_store = payments.dropna(subset="store_key").groupBy(F.col("store_key").alias("store_id"))
         return by_store.agg(money_total("payment_amount").alias(f"{rules.name}_revenue"))
 
-    on_time_by_default = DEFAULT.days_kept(F.col("rental_date"), F.col("return_date")) <= F.col("expected_duration_days")
+    days_by_default = DEFAULT.days_kept(F.col("rental_date"), F.col("return_date"))
+    on_time_by_default = days_by_default <= F.col("expected_duration_days")
     only_strict = F.count_if((F.col("is_late_return") == 1) & on_time_by_default).alias("late_only_strict")
     sides = [
         source["store"].select("store_id"),

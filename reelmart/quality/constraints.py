@@ -141,4 +141,4 @@ def extract_key_violations(raw: Mapping[str, DataFrame]) -> DataFrame:
         key_repeats(rows, extracts.primary_key(name)).select(F.lit(name).alias("table_name"), "*")
         for name, rows in raw.items()
     )
-    return checked.drop("null_key_rows").withColumn("status", verdict(F.col("repeated_keys") == 0))
+    return checked.withColumn("status", verdict(F.col("repeated_keys") == 0))

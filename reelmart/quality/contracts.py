@@ -29,8 +29,8 @@ def _optional(*columns: str) -> list[Promise]:
 
 
 def _dimension(table: Table, *promises: Promise) -> Contract:
-    keys = (Promise(column, unique=True) for column in (schema.surrogate_key(table.name), schema.natural_id(table.name)))
-    return Contract(table, (*keys, *promises))
+    key, member_id = schema.surrogate_key(table.name), schema.natural_id(table.name)
+    return Contract(table, (Promise(key, unique=True), Promise(member_id, unique=True), *promises))
 
 
 _CONTRACTS = (
@@ -42,11 +42,7 @@ _CONTRACTS = (
             *_optional(*(column for column in schema.DIM_DATE.columns if column not in ("date_key", "day_name"))),
         ),
     ),
-    _dimension(
-        schema.DIM_CUSTOMER,
-        *_required("full_name", "email", "city", "country", "customer_since"),
-        _STATUS,
-    ),
+    _dimension(schema.DIM_CUSTOMER, *_required("full_name", "email", "city", "country", "customer_since"), _STATUS),
     _dimension(
         schema.DIM_FILM,
         *_required("title", "language", "rating"),
@@ -57,9 +53,7 @@ _CONTRACTS = (
     _dimension(schema.DIM_CATEGORY, Promise("category_name", unique=True)),
     _dimension(schema.DIM_ACTOR, Promise("full_name")),
     _dimension(schema.DIM_STORE, *_required("manager_full_name", "city", "country")),
-    _dimension(
-        schema.DIM_STAFF, *_required("full_name", "email", "store_id"), _STATUS
-    ),
+    _dimension(schema.DIM_STAFF, *_required("full_name", "email", "store_id"), _STATUS),
     Contract(
         schema.FACT_RENTAL,
         (

@@ -29,6 +29,6 @@ def customer_groups(customers: DataFrame) -> DataFrame:
 def _links_to_first_holder(accounts: DataFrame, detail: str) -> DataFrame:
     """Link those who share a detail to the first of them. That takes one edge each, where all pairs would explode."""
     holders = accounts.select("customer_id", detail).dropna()
-    shared = holders.groupBy(detail).agg(F.min("customer_id").alias("a"), F.count("*").alias("holders")).where("holders > 1")
-    linked = lookup(holders, shared, detail, "inner", spread_by="customer_id", origin=holders)
+    details = holders.groupBy(detail).agg(F.min("customer_id").alias("a"), F.count("*").alias("holders"))
+    linked = lookup(holders, details.where("holders > 1"), detail, "inner", spread_by="customer_id", origin=holders)
     return linked.select("a", F.col("customer_id").alias("b")).where("a != b")

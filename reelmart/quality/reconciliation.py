@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import MONEY_TOTAL, money_total, total, within_tolerance
+from reelmart.operators.distinct import partial_distinct_counts
 from reelmart.operators.frames import drill_across, stack
 from reelmart.operators.lookup import Link, follow_links, lookup, presence
 from reelmart.sources.source import Source
@@ -17,11 +18,12 @@ SOURCE_PAYMENTS, STORED_PAYMENTS = "OLTP Total Payment Amount", "DW Total Paymen
 
 def source_totals(source: Source, fact: str) -> DataFrame:
     """One row with what the source holds for a fact: ``source_count``, and ``source_amount`` for payments."""
+    counts = F.lit(fact).alias("table_name"), total("distinct_values").alias("source_count")
     if fact == "fact_rental":
-        return source["rental"].agg(F.lit(fact).alias("table_name"), F.count("*").alias("source_count"))
-    return source["payment"].agg(
-        F.lit(fact).alias("table_name"), F.count("*").alias("source_count"), money_total("amount").alias("source_amount")
-    )
+        return partial_distinct_counts(source.delivered("rental"), "rental_id").agg(*counts)
+    # A repeat has the amount of its original, so counting ids per amount takes each payment once.
+    payments = partial_distinct_counts(source.delivered("payment"), "payment_id", "amount")
+    return payments.agg(*counts, money_total(F.col("amount") * F.col("distinct_values")).alias("source_amount"))
 
 
 def stored_totals(star: Star, fact: str) -> DataFrame:

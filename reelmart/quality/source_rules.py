@@ -3,11 +3,10 @@
 Rules about the same rows are checked together, so that each group costs one pass.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.concurrency import map_concurrently
 from reelmart.functions.dates import calendar_days
 from reelmart.functions.measures import verdict
 from reelmart.functions.text import fold
@@ -126,7 +125,7 @@ SOURCE_CHECKS = (rental_dates, unresolved_rentals, nonpositive_payments, orphan_
 
 def audit_source(source: Source, audit: Warehouse) -> DataFrame:
     """Store the offending rows of all ten rules in ``audit``, and return ``violations`` and ``status`` per rule."""
-    evidence = {check.__name__: check(source) for check in SOURCE_CHECKS}
+    evidence = dict(map_concurrently(lambda check: (check.__name__, check(source)), SOURCE_CHECKS))
     audit.replace(evidence)
     counts = violation_counts([audit[name] for name in evidence], SOURCE_RULES)
     return counts.withColumn("status", verdict(F.col("violations") == 0)).orderBy("rule_id")

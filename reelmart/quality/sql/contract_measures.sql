@@ -11,7 +11,8 @@ WITH contracts(table_name, unique_columns, required_columns, free_columns) AS (
     ('dim_store', 'store_key store_id', 'manager_full_name city country', NULL),
     ('dim_staff', 'staff_key staff_id', 'full_name email store_id active_status', NULL),
     ('fact_rental', 'rental_id',
-     'date_key_rental date_key_return customer_key film_key store_key staff_key is_late_return is_returned rental_count',
+     'date_key_rental date_key_return customer_key film_key store_key staff_key '
+     || 'is_late_return is_returned rental_count',
      'actual_duration_days expected_duration_days days_overdue'),
     ('fact_payment', 'payment_id',
      'date_key customer_key staff_key store_key film_key rental_id payment_amount payment_count', NULL)
@@ -35,7 +36,8 @@ WITH contracts(table_name, unique_columns, required_columns, free_columns) AS (
            try_cast(cell AS DOUBLE) AS number,
            CASE
                WHEN column_name = 'active_status' THEN (cell NOT IN ('Active', 'Inactive')) IS TRUE
-               WHEN column_name IN ('rental_duration_days', 'rental_rate', 'replacement_cost') THEN (number <= 0) IS TRUE
+               WHEN column_name IN ('rental_duration_days', 'rental_rate', 'replacement_cost')
+                   THEN (number <= 0) IS TRUE
                WHEN column_name = 'is_returned' THEN (number NOT IN (0, 1)) IS TRUE
                WHEN column_name IN ('rental_count', 'payment_count') THEN (number <> 1) IS TRUE
                WHEN column_name = 'payment_amount' THEN (number < 0) IS TRUE

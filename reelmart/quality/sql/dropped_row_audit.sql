@@ -11,4 +11,5 @@ SELECT 'fact_rental' AS table_name,
        NULL::DECIMAL(12, 2) AS amount
 FROM current_rentals LEFT JOIN inventory USING (inventory_id) ANTI JOIN loaded_rentals USING (rental_id)
 UNION ALL
-SELECT 'fact_payment', payment_id, 'customer', amount FROM current_payments ANTI JOIN rental_customers USING (customer_id)
+SELECT 'fact_payment', payment_id, 'customer', amount
+FROM current_payments ANTI JOIN rental_customers USING (customer_id)

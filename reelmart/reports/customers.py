@@ -35,5 +35,6 @@ def geographic_activity(star: Star, count: int = 15) -> DataFrame:
 
 
 def _top_customers(star: Star, totals: DataFrame, measure: str, count: int) -> DataFrame:
-    customers = top_members(star, "dim_customer", ["full_name", "city", "country", "active_status"], totals, measure, count)
+    attributes = ["full_name", "city", "country", "active_status"]
+    customers = top_members(star, "dim_customer", attributes, totals, measure, count)
     return customers.withColumnRenamed("full_name", "customer_name")

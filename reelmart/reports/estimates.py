@@ -32,7 +32,8 @@ def monthly_customer_sketches(star: Star) -> DataFrame:
     sketches = rentals.groupBy("category_key", month_of_key(F.col("date_key_rental")).alias("month_key")).agg(
         F.count("*").alias("total_rentals"), F.hll_sketch_agg("customer_key", SKETCH_BITS).alias("customers")
     )
-    return star.select("dim_category", "category_key", "category_id").join(sketches, "category_key").drop("category_key")
+    categories = star.select("dim_category", "category_key", "category_id")
+    return categories.join(sketches, "category_key").drop("category_key")
 
 
 def category_customers(sketches: DataFrame) -> DataFrame:
@@ -51,14 +52,12 @@ def duration_percentiles(source: Source) -> DataFrame:
     The fact keeps only whole days, so this reads the timestamps of the loaded rentals.
     """
     start, end = F.col("rental_date"), F.col("return_date")
-    kept = loaded_rentals(source).where(end >= start).select("rental_id", "film_id", elapsed_hours(start, end).alias("hours"))
+    kept = loaded_rentals(source).where(end >= start).withColumn("hours", elapsed_hours(start, end))
     filings = StarBuilder(source, numbered=False)["bridge_film_category"].toDF("film_id", "category_id")
     estimates = F.percentile_approx("hours", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    return (
-        lookup(kept, filings, "film_id", "inner", spread_by="rental_id")
-        .groupBy("category_id")
-        .agg(F.count("*").alias("total_rentals"), *(estimates[place].alias(name) for place, name in enumerate(PERCENTILES)))
-    )
+    percentiles = (estimates[place].alias(name) for place, name in enumerate(PERCENTILES))
+    filed = lookup(kept.select("rental_id", "film_id", "hours"), filings, "film_id", "inner", spread_by="rental_id")
+    return filed.groupBy("category_id").agg(F.count("*").alias("total_rentals"), *percentiles)
 
 
 def heavy_keys(rentals: DataFrame) -> DataFrame:

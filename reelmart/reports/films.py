@@ -24,7 +24,8 @@ def top_films_by_revenue(star: Star, count: int = 10, through_rentals: bool = Fa
     """
     if through_rentals:
         payments = star.select("fact_payment", "rental_id", "payment_amount").dropna(subset="rental_id")
-        paid = sum_payments(payments, "rental_id").join(star.select("fact_rental", "rental_id", "film_key"), "rental_id")
+        rentals = star.select("fact_rental", "rental_id", "film_key")
+        paid = sum_payments(payments, "rental_id").join(rentals, "rental_id")
         revenue = paid.groupBy("film_key").agg(*add_up_payments())
     else:
         revenue = revenue_by(star, "film_key")
@@ -50,7 +51,8 @@ def category_popularity(star: Star) -> DataFrame:
         .groupBy("category_key")
         .agg(F.count("*").alias("total_rentals"), F.count_distinct("customer_key").alias("unique_customers"))
     )
-    return ranked(star["dim_category"].join(totals, "category_key").drop("category_key"), "total_rentals", "category_id")
+    categories = star["dim_category"].join(totals, "category_key").drop("category_key")
+    return ranked(categories, "total_rentals", "category_id")
 
 
 def duration_by_category(star: Star) -> DataFrame:
@@ -97,9 +99,9 @@ def rentals_in_categories(star: Star, *columns: str) -> DataFrame:
 
 def _returns_by_film(star: Star) -> DataFrame:
     """Sums and counts over each film's returned rentals, from which exact averages can be taken at any level."""
-    rentals = star.select("fact_rental", "film_key", "is_returned", "is_late_return", "actual_duration_days", "days_overdue")
     return (
-        rentals.where(F.col("is_returned") == 1)
+        star.select("fact_rental", "film_key", "is_returned", "is_late_return", "actual_duration_days", "days_overdue")
+        .where(F.col("is_returned") == 1)
         .groupBy("film_key")
         .agg(
             F.count("*").alias("total_rentals"),

@@ -102,7 +102,7 @@ def _daily_moves(star: Star) -> DataFrame:
     columns = ("rental_id", "film_key", "store_key", "date_key_rental", "date_key_return", "actual_duration_days")
     is_sound = F.col("date_key_rental").isNotNull() & (F.coalesce("actual_duration_days", F.lit(0)) >= 0)
     loans = _with_attributes(star, star.select("fact_rental", *columns).where(is_sound), dim_film=["replacement_cost"])
-    step = F.col("step")
+    step, cost = F.col("step"), F.col("replacement_cost")
     moves = (
         loans.select("*", F.inline(F.array(move("date_key_rental", 1), move("date_key_return", -1))))
         .where(F.col("date_key") > 0)
@@ -110,7 +110,7 @@ def _daily_moves(star: Star) -> DataFrame:
         .agg(
             F.count_if(step > 0).alias("rented"),
             F.count_if(step < 0).alias("returned"),
-            F.sum(F.when(step > 0, F.col("replacement_cost")).otherwise(-F.col("replacement_cost"))).alias("value_change"),
+            F.sum(F.when(step > 0, cost).otherwise(-cost)).alias("value_change"),
         )
     )
     return moves.join(star.select("dim_store", "store_key", "store_id"), "store_key").select(

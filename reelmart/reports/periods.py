@@ -3,10 +3,11 @@
 A date key spells out its date, so these reports take calendar attributes from the key and need no join.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import calendar_attributes, date_of_key, month_of_key
+from reelmart.functions.measures import total
 from reelmart.operators.frames import literal_rows, stack
 from reelmart.reports.totals import add_up_payments, sum_payments
 from reelmart.star.model import Star
@@ -28,13 +29,11 @@ def monthly_revenue(star: Star) -> DataFrame:
 
 
 def revenue_period_totals(star: Star) -> DataFrame:
-    """Revenue, payments and distinct payers by month, quarter and year, and overall, in one table."""
-    payments = _by_month(star.select("fact_payment", "date_key", "customer_key", "payment_amount"), "date_key")
-    # Payments shrink to customer months before they are copied to four levels. The blank row, which has only
-    # the overall label, keeps that level present when there are no payments.
-    blank = literal_rows(payments.sparkSession, [(None,)], month_key="int")
-    customer_months = stack([sum_payments(payments, "month_key", "customer_key"), blank])
+    """Revenue, payments and distinct payers by month, quarter and year, and overall, in one table.
 
+    Each payer counts in the first month in which they paid within a period. The distinct payers of any period
+    are then a sum over its months, so only months are copied to the four levels, and no payments.
+    """
     year, quarter, month = (part.cast("string") for part in _month_attributes("year", "quarter", "month_number"))
     labels = {
         "month": F.concat(year, F.lit("-"), F.lpad(month, 2, "0")),
@@ -42,15 +41,39 @@ def revenue_period_totals(star: Star) -> DataFrame:
         "year": year,
         "all": F.lit("all"),
     }
-    periods = (F.struct(F.lit(level).alias("period_level"), label.alias("period_label")) for level, label in labels.items())
+    periods = (
+        F.struct(F.lit(level).alias("period_level"), label.alias("period_label"), F.col(f"new_in_{level}").alias("new"))
+        for level, label in labels.items()
+    )
+    months = _months_with_new_payers(star)
+    # The blank row, which has only the overall label, keeps that level present when there are no payments.
+    blank = literal_rows(months.sparkSession, [(None,)], month_key="int")
     return (
-        customer_months.select("*", F.inline(F.array(*periods)))
+        stack([months, blank])
+        .select("*", F.inline(F.array(*periods)))
         .dropna(subset="period_label")
         .groupBy("period_level", "period_label")
-        .agg(*add_up_payments(), F.count_distinct("customer_key").alias("unique_customers"))
+        .agg(*add_up_payments(), total("new").alias("unique_customers"))
     )
 
 
+def _months_with_new_payers(star: Star) -> DataFrame:
+    """Each month's payments, and how many of its payers are new in the month, the quarter, the year and all time."""
+    payments = _by_month(star.select("fact_payment", "date_key", "customer_key", "payment_amount"), "date_key")
+    month_key = F.col("month_key")
+    last_paid = F.lag(month_key, default=0).over(Window.partitionBy("customer_key").orderBy(month_key))
+    months_into_year = month_key % 100 - 1
+    starts = {
+        "month": month_key,
+        "quarter": month_key - months_into_year % 3,
+        "year": month_key - months_into_year,
+        "all": F.lit(1),
+    }
+    newcomers = (F.count_if(F.col("last_paid") < start).alias(f"new_in_{level}") for level, start in starts.items())
+    customer_months = sum_payments(payments, "month_key", "customer_key").withColumn("last_paid", last_paid)
+    return customer_months.groupBy(month_key).agg(*add_up_payments(), *newcomers)
+
+
 def _by_month(facts: DataFrame, date_column: str) -> DataFrame:
     return facts.dropna(subset=date_column).withColumn("month_key", month_of_key(F.col(date_column)))
 

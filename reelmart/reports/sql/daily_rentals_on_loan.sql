@@ -8,7 +8,8 @@ WITH loans AS (
     SELECT store_id, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS full_date
     FROM (SELECT DISTINCT store_id, first_day, last_day FROM loans)
 ), loan_days AS (
-    SELECT *, unnest(generate_series(went_out, coalesce(came_back, last_day), INTERVAL 1 DAY))::DATE AS full_date FROM loans
+    SELECT *, unnest(generate_series(went_out, coalesce(came_back, last_day), INTERVAL 1 DAY))::DATE AS full_date
+    FROM loans
 )
 SELECT store_id,
        full_date,

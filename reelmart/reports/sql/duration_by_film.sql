@@ -1,6 +1,7 @@
 -- uses: filed_rentals, dim_film
 WITH kept AS (
-    SELECT category_name, film_id, sum(days_kept) AS days, nullif(count(days_kept), 0) AS timed, count(*) AS total_rentals
+    SELECT category_name, film_id, sum(days_kept) AS days, nullif(count(days_kept), 0) AS timed,
+           count(*) AS total_rentals
     FROM filed_rentals
     WHERE return_date IS NOT NULL
     GROUP BY ALL

@@ -1,2 +1,3 @@
 -- uses: loaded_rentals, dim_category
-SELECT * FROM loaded_rentals JOIN (SELECT DISTINCT * FROM film_categories) USING (film_id) JOIN dim_category USING (category_id)
+SELECT * FROM loaded_rentals JOIN (SELECT DISTINCT * FROM film_categories) USING (film_id)
+JOIN dim_category USING (category_id)

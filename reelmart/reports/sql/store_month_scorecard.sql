@@ -16,6 +16,7 @@ WITH happenings AS (
 )
 SELECT *,
        (
-           sign(total_revenue) * ((abs(200 * total_revenue)::BIGINT + total_rentals) // nullif(2 * total_rentals, 0)) * 0.01
+           ((abs(200 * total_revenue)::BIGINT + total_rentals) // nullif(2 * total_rentals, 0))
+           * sign(total_revenue) * 0.01
        )::DECIMAL(22, 2) AS avg_revenue_per_rental
 FROM months

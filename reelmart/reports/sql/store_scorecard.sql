@@ -1,7 +1,8 @@
 -- uses: loaded_rentals, loaded_payments, dim_store
 WITH figures AS (
     SELECT store_id, city, country, manager_full_name,
-           nullif(count(rental_id), 0) AS rented, count(DISTINCT customer_id) AS renters, count(*) FILTER (is_late) AS late
+           nullif(count(rental_id), 0) AS rented, count(DISTINCT customer_id) AS renters,
+           count(*) FILTER (is_late) AS late
     FROM dim_store LEFT JOIN loaded_rentals USING (store_id)
     GROUP BY ALL
 ), takings AS (

@@ -1,10 +1,12 @@
 -- uses: fact_rental_strict, fact_payment_strict, dim_store_strict
 WITH figures AS (
-    SELECT store_key, count(*) AS rented, count(DISTINCT customer_key) AS renters, count(*) FILTER (days_overdue > 0) AS late
+    SELECT store_key, count(*) AS rented, count(DISTINCT customer_key) AS renters,
+           count(*) FILTER (days_overdue > 0) AS late
     FROM fact_rental_strict
     GROUP BY ALL
 ), takings AS (
-    SELECT store_key, store_id, city, country, manager_full_name, (100 * coalesce(sum(payment_amount), 0))::BIGINT AS cents
+    SELECT store_key, store_id, city, country, manager_full_name,
+           (100 * coalesce(sum(payment_amount), 0))::BIGINT AS cents
     FROM dim_store_strict LEFT JOIN fact_payment_strict USING (store_key)
     GROUP BY ALL
 )

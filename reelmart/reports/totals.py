@@ -11,7 +11,8 @@ from reelmart.star.schema import natural_id, surrogate_key
 
 def rentals_by(star: Star, key: str) -> DataFrame:
     """``total_rentals`` per value of a key of the rental fact."""
-    return star.select("fact_rental", key, "rental_count").groupBy(key).agg(F.sum("rental_count").alias("total_rentals"))
+    rentals = star.select("fact_rental", key, "rental_count")
+    return rentals.groupBy(key).agg(F.sum("rental_count").alias("total_rentals"))
 
 
 def revenue_by(star: Star, key: str) -> DataFrame:
@@ -31,7 +32,9 @@ def add_up_payments() -> list[Column]:
     return [money_total("total_revenue").alias("total_revenue"), total("total_payments").alias("total_payments")]
 
 
-def top_members(star: Star, dimension: str, attributes: list[str], totals: DataFrame, measure: str, count: int) -> DataFrame:
+def top_members(
+    star: Star, dimension: str, attributes: list[str], totals: DataFrame, measure: str, count: int
+) -> DataFrame:
     """The members with the highest measure, ties going to the smaller id, each with its attributes and totals.
 
     The ranking needs only keys. The wide attributes are fetched for the winners, and are never shuffled.

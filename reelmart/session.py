@@ -3,6 +3,12 @@
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Parquet grows about fourfold in memory, so a task's share of a table stays well under half a gigabyte.
+STORED_BYTES_PER_PARTITION = 128 * 2**20
+MOST_PARTITIONS = 200_000
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # A fact then meets a large dimension without being sorted, wherever each of its partitions is measured to fit.
@@ -18,3 +24,13 @@ def start_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, as far as ``settings`` doesn't replace them."""
     configuration = SparkConf().setAll(list((RECOMMENDED_SETTINGS | (settings or {})).items()))
     return SparkSession.builder.appName("reelmart").config(conf=configuration).getOrCreate()
+
+
+def fit_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Choose the number of shuffle partitions from the size of a job's input, unless the user has set it.
+
+    Adaptive execution merges partitions that turn out small, but never splits those of an aggregate.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        needed = min(stored_bytes // STORED_BYTES_PER_PARTITION, MOST_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.concurrency import map_concurrently
+from reelmart.functions.dates import clock_time
 from reelmart.operators.versions import latest_versions
 from reelmart.sources.extracts import EXTRACTS, primary_key, read_extract
 from reelmart.storage.tables import Table
@@ -109,9 +110,9 @@ class Source(Mapping[str, DataFrame]):
         """The same source with only those rows of one table that reached the database in a span of days."""
         rows, arrival = self.delivered(name), F.col("last_update")
         if since:
-            rows = rows.where(arrival >= F.lit(since).cast("timestamp_ntz"))
+            rows = rows.where(arrival >= clock_time(since))
         if before:
-            rows = rows.where(arrival < F.lit(before).cast("timestamp_ntz"))
+            rows = rows.where(arrival < clock_time(before))
         return self.with_delivery(name, rows)
 
     def _reduce(self, name: str, rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ them, so that a stream prepares them once and uses them for every batch.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,7 +120,8 @@ def _keys(star: Star, dimension: str, *attributes: str) -> DataFrame:
 
 
 def _key_link(star: Star, dimension: str, *attributes: str, required: bool = False) -> Link:
-    return Link(natural_id(dimension), lambda: _keys(star, dimension, *attributes), [surrogate_key(dimension)], required)
+    keys = partial(_keys, star, dimension, *attributes)
+    return Link(natural_id(dimension), keys, [surrogate_key(dimension)], required)
 
 
 def _copies(source: Source, links: list[Link], wanted: Sequence[str] | None = None) -> DataFrame:

@@ -28,6 +28,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(target) if entry.isDirectory())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder; 0 if it isn't there."""
+    system, target = _resolve(spark, path)
+    return system.getContentSummary(target).getLength() if system.exists(target) else 0
+
+
 def signature(spark: SparkSession, path: str) -> str:
     """Text that changes when a file or folder is written again."""
     system, target = _resolve(spark, path)
@@ -63,9 +69,17 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._spark = spark
         self._system, self._target = _resolve(spark, self.path)
         self._system.mkdirs(self._target)
 
+    def hand_over(self, subfolder: str, destination: str) -> None:
+        """Move a subfolder to a new place on the same file system."""
+        source, target = (_resolve(self._spark, path)[1] for path in (f"{self.path}/{subfolder}", destination))
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(source, target):
+            raise OSError(f"cannot move {subfolder} to {destination}")
+
     def remove(self) -> None:
         """Remove the folder with all that this process wrote into it."""
         self._system.delete(self._target, True)

@@ -14,6 +14,7 @@ reader of an earlier release is not disturbed by a later one.
 import hashlib
 import json
 import threading
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -28,6 +29,8 @@ from reelmart.storage.catalog import LOAD_COLUMN, MONTH_COLUMN, Database, partit
 from reelmart.storage.scratch import new_location
 from reelmart.storage.tables import Table
 
+MOST_FOLDERS_PER_MONTH = 32
+
 _RELEASE_LOCK = threading.Lock()
 
 
@@ -41,6 +44,10 @@ class _Entry:
     folders: list[str] = field(default_factory=list)
     marks: dict[str, str | int] = field(default_factory=dict)
 
+    @property
+    def loads(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders}
+
 
 class Warehouse(Mapping[str, DataFrame]):
     """The current tables at a location, by name.
@@ -70,6 +77,11 @@ class Warehouse(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._entries())
 
+    def pinned(self) -> dict[str, DataFrame]:
+        """All tables of the current release, which later changes don't affect."""
+        entries = self._entries()
+        return dict(zip(entries, map_concurrently(lambda it: self._read(it.table, it.folders), entries.values())))
+
     def area(self, name: str) -> "Warehouse":
         """A separate set of tables kept beside these, such as audit findings or published reports."""
         return Warehouse(self.spark, f"{self.location}/{name}", f"{self.database.name}_{name}")
@@ -90,9 +102,8 @@ class Warehouse(Mapping[str, DataFrame]):
         unused = []
         for name, entry in self._entries().items():
             root = f"{self.location}/{name}"
-            used = {folder.partition("/")[0] for folder in entry.folders}
             if files.exists(self.spark, root):
-                unused += [f"{root}/{load}" for load in files.subfolders(self.spark, root) if load not in used]
+                unused += [f"{root}/{load}" for load in files.subfolders(self.spark, root) if load not in entry.loads]
         return unused
 
     @contextmanager
@@ -209,6 +220,33 @@ class Warehouse(Mapping[str, DataFrame]):
         return self._scan(table, folders).drop(*partition_columns(table))
 
 
+class Staging(Warehouse):
+    """A temporary warehouse beside another, in which tables are built and checked before the other is touched.
+
+    Whatever has not been promoted is removed at the end of the ``with`` block.
+    """
+
+    def __init__(self, target: Warehouse):
+        self._target = target
+        self._folder = files.OwnFolder(target.spark, target.location, "_staging")
+        super().__init__(target.spark, self._folder.path)
+
+    def __enter__(self) -> "Staging":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def promote(self, names: Iterable[str]) -> None:
+        """Move tables into the other warehouse in the given order, and publish them together. No row is rewritten."""
+        entries = self._entries()
+        with self._target.change() as change:
+            for name in names:
+                for load in entries[name].loads:
+                    self._folder.hand_over(f"{name}/{load}", f"{self._target.location}/{name}/{load}")
+                change.after[name] = entries[name]
+
+
 class Change:
     """Writes to a warehouse that readers don't see yet. Different tables may be written from different threads."""
 
@@ -246,11 +284,18 @@ class Change:
         table, keys = entry.table, superseded.columns
         touched = self._folders_holding(entry, superseded)
         survivors = self._warehouse._read(table, touched).join(superseded, keys, "left_anti")
-        written = self._warehouse.write(table, survivors.unionByName(table.conform(rows)))
-        self.after[name] = replace(entry, folders=sorted(set(entry.folders).difference(touched)) + written)
+        self._rewrite(name, touched, survivors.unionByName(table.conform(rows)))
+
+    def compact(self, name: str, most_folders: int = MOST_FOLDERS_PER_MONTH) -> None:
+        """Gather into one folder each month, or the whole of an undated table, that appends have spread over more."""
+        entry = self._entry(name)
+        months = {folder: folder.partition("/")[2] for folder in entry.folders}
+        spread = Counter(months.values())
+        if scattered := [folder for folder, month in months.items() if spread[month] > most_folders]:
+            self._rewrite(name, scattered, self._warehouse._read(entry.table, scattered))
 
     def mark(self, name: str, **marks: str | int) -> None:
-        """Note progress on a table. The note is published with the rows it describes, and goes when they are replaced."""
+        """Note progress on a table. The note is published with the rows it describes, and goes with them."""
         entry = self._entry(name)
         self.after[name] = replace(entry, marks=entry.marks | marks)
 
@@ -260,6 +305,11 @@ class Change:
             raise KeyError(f"there is no table {name} at {self._warehouse.location}")
         return entry
 
+    def _rewrite(self, name: str, folders: list[str], rows: DataFrame) -> None:
+        entry = self._entry(name)
+        written = self._warehouse.write(entry.table, rows)
+        self.after[name] = replace(entry, folders=sorted(set(entry.folders).difference(folders)) + written)
+
     def _folders_holding(self, entry: _Entry, keys: DataFrame) -> list[str]:
         if not entry.folders:
             return []

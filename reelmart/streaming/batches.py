@@ -19,7 +19,8 @@ def start_stream(
     """Start a query that turns each batch into one change of the given tables, creating those that are new.
 
     The batch's number is published with the change, as a mark on the first table. When Spark repeats a batch
-    after a stop, the batch was therefore either applied whole and is skipped, or has left no trace.
+    after a stop, the batch was therefore either applied whole and is skipped, or has left no trace. Tables are
+    compacted along the way, so that the number of their files doesn't grow with the number of batches.
 
     With ``every``, such as ``"1 minute"``, the query keeps running; without, it ends when it has caught up.
     """
@@ -32,8 +33,10 @@ def start_stream(
         if number > warehouse.marks(target).get(mark, -1):
             with warehouse.change() as change:
                 apply(batch, change)
+                for table in tables:
+                    change.compact(table.name)
                 change.mark(target, **{mark: number})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = f"{warehouse.location}/_checkpoints/{target}"
-    return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{warehouse.location}/_checkpoints/{target}")

@@ -13,6 +13,7 @@ from reelmart.operators.frames import stack
 from reelmart.operators.lookup import follow_links, pin_links
 from reelmart.operators.rules import offending_rows
 from reelmart.plans.incremental import unstored_payments
+from reelmart.plans.provenance import require_default_rules
 from reelmart.quality.source_rules import NONPOSITIVE_PAYMENT, ORPHAN_PAYMENT, payer_links
 from reelmart.reports.totals import add_up_payments, sum_payments
 from reelmart.sources.source import SOURCE_TABLES, Source
@@ -47,8 +48,11 @@ OFFENDING_PAYMENTS = Table(
 )
 
 
-def feed_payment_fact(payments: DataFrame, source: Source, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def feed_payment_fact(
+    payments: DataFrame, source: Source, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Append each arriving payment to the stored fact exactly once, under the warehouse's keys if it has dimensions."""
+    require_default_rules(warehouse)
     links = pin_links(facts.payment_links(source, StarBuilder(source, stored=warehouse), DEFAULT))
 
     def apply(batch: DataFrame, change: Change) -> None:

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmart.concurrency import run_concurrently
+from reelmart.functions.dates import clock_time
 from reelmart.functions.measures import MONEY, MONEY_TOTAL
 from reelmart.operators.frames import stack
 from reelmart.operators.lookup import pin_links
 from reelmart.operators.versions import newer_versions
+from reelmart.plans.provenance import loaded_through, require_default_rules
 from reelmart.sources.source import Source
 from reelmart.star import facts
 from reelmart.star.build import StarBuilder
@@ -38,19 +41,27 @@ EXPOSURE_LEDGER = Table(
 )
 
 
-def feed_rental_fact(rentals: DataFrame, source: Source, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def feed_rental_fact(
+    rentals: DataFrame, source: Source, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Insert, replace and delete rows of the stored fact as newer versions arrive.
 
-    A version that doesn't resolve is remembered too, so that an older one cannot bring the rental back.
+    A version that doesn't resolve is remembered too, so that an older one cannot bring the rental back. Where the
+    stream goes on from a load, the versions that this load has seen are skipped.
     """
+    require_default_rules(warehouse)
     links = pin_links(facts.rental_links(source, StarBuilder(source, stored=warehouse)))
 
     def apply(batch: DataFrame, change: Change) -> None:
+        if since := loaded_through(warehouse):
+            batch = batch.where(F.col("last_update") >= clock_time(since))
         with Scratch(warehouse.spark) as scratch:
             winners = scratch.keep(newer_versions(batch, warehouse[APPLIED_VERSIONS.name], "rental_id", "last_update"))
             rows = facts.rental_facts(source.with_delivery("rental", winners, winners), links, DEFAULT)
-            change.merge(FACT_RENTAL.name, rows, superseded=winners.select("rental_id"))
-            change.insert(APPLIED_VERSIONS.name, winners)
+            run_concurrently(
+                lambda: change.merge(FACT_RENTAL.name, rows, superseded=winners.select("rental_id")),
+                lambda: change.insert(APPLIED_VERSIONS.name, winners),
+            )
 
     return start_stream(rentals, warehouse, (FACT_RENTAL, APPLIED_VERSIONS), apply, every)
 
@@ -61,15 +72,17 @@ def track_unreturned_exposure(
     """Keep each store's totals current: a newer version takes back what the last one added, and adds its own."""
     links = pin_links(facts.rental_links(source, StarBuilder(source, numbered=False), "replacement_cost"))
 
+    def at_risk(versions: DataFrame) -> DataFrame:
+        unreturned = source.with_delivery("rental", versions, versions.where(F.col("return_date").isNull()))
+        return facts.resolved_rentals(unreturned, links, DEFAULT).select("rental_id", "store_id", "replacement_cost")
+
     def apply(batch: DataFrame, change: Change) -> None:
         with Scratch(warehouse.spark) as scratch:
             winners = scratch.keep(newer_versions(batch, warehouse[EXPOSURE_LEDGER.name], "rental_id", "last_update"))
-            unreturned = source.with_delivery("rental", winners, winners.where(F.col("return_date").isNull()))
-            at_risk = facts.resolved_rentals(unreturned, links, DEFAULT).select("rental_id", "store_id", "replacement_cost")
-            entries = change.insert(EXPOSURE_LEDGER.name, winners.join(at_risk, "rental_id", "left"))
+            entries = change.insert(EXPOSURE_LEDGER.name, winners.join(at_risk(winners), "rental_id", "left"))
             moves = [warehouse[STORE_EXPOSURE.name], _exposure(entries, 1), _exposure(winners.select("previous.*"), -1)]
             sums = (F.sum(column).alias(column) for column in ("unreturned_count", "total_replacement_value"))
-            change.replace(STORE_EXPOSURE, stack(moves).groupBy("store_id").agg(*sums).where(F.col("unreturned_count") > 0))
+            change.replace(STORE_EXPOSURE, stack(moves).groupBy("store_id").agg(*sums).where("unreturned_count > 0"))
 
     return start_stream(rentals, warehouse, (STORE_EXPOSURE, EXPOSURE_LEDGER), apply, every)
 

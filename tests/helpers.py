@@ -16,12 +16,17 @@ from reelmart.storage.warehouse import Warehouse
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
-def defined(name: str, source_dir: str) -> duckdb.DuckDBPyRelation:
-    """The result of a SQL definition over a folder of extracts."""
+def run_sql(statement: str, source_dir: str) -> duckdb.DuckDBPyRelation:
+    """The result of a SQL statement over a folder of extracts."""
     connection = duckdb.connect()
     for extract in EXTRACTS:
         connection.read_parquet(extract_path(source_dir, extract)).create_view(extract)
-    return connection.sql(definition(name))
+    return connection.sql(statement)
+
+
+def defined(name: str, source_dir: str) -> duckdb.DuckDBPyRelation:
+    """The result of a SQL definition over a folder of extracts."""
+    return run_sql(definition(name), source_dir)
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -37,7 +42,10 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
 
 def assert_matches(rows: DataFrame, name: str, source_dir: str, in_order: bool = False) -> None:
     """The rows have the columns, the types and the content of the named definition."""
-    expected = defined(name, source_dir)
+    assert_same(rows, defined(name, source_dir), in_order)
+
+
+def assert_same(rows: DataFrame, expected: duckdb.DuckDBPyRelation, in_order: bool = False) -> None:
     kinds = (str(kind).lower().replace(" ", "") for kind in expected.types)
     assert rows.dtypes == [(column, SPARK_TYPES.get(kind, kind)) for column, kind in zip(expected.columns, kinds)]
     arrange = list if in_order else Counter

@@ -124,7 +124,8 @@ def write_rows(path: Path, extract: str, rows) -> None:
     arrays = {}
     for position, (column, kind) in enumerate(EXTRACTS[extract].columns.items()):
         arrow_type, convert = ARROW_TYPES[kind]
-        arrays[column] = pa.array([None if row[position] is None else convert(row[position]) for row in rows], arrow_type)
+        values = (row[position] for row in rows)
+        arrays[column] = pa.array([None if value is None else convert(value) for value in values], arrow_type)
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table(arrays), path)
 

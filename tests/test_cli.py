@@ -3,7 +3,9 @@
 import pytest
 
 from reelmart.cli import REFUSED, main
+from reelmart.session import SHUFFLE_PARTITIONS, fit_shuffles
 from tests import shop
+from tests.helpers import settings
 
 
 @pytest.fixture
@@ -21,6 +23,9 @@ def test_from_extracts_to_reports(run, tmp_path, clean_shop):
     assert "FAIL" not in run("load", warehouse, "--snapshot", snapshot, "--database", "shop")
     assert "Harbour Lights" in run("report", warehouse, "unreturned_rentals", "--as-of", "2024-06-01")
     assert "One row per charge" in run("tables", warehouse)
+    assert "return_date (1)" in run("profile", warehouse, "--snapshot", snapshot)
+    assert "FAIL" not in run("validate", warehouse)
+    assert "recency_days" in run("learn", warehouse, "segments", "--snapshot", snapshot)
 
     shop.write_rows(feed / "new.parquet", "payments", [shop.payment(1), shop.payment(3, "10.00")])
     run("stream", warehouse, "payment-fact", "--snapshot", snapshot, "--feed", feed)
@@ -28,5 +33,14 @@ def test_from_extracts_to_reports(run, tmp_path, clean_shop):
     assert "-10.00" in run("reconcile", warehouse, "--extracts", clean_shop)
 
 
+def test_shuffles_fit_the_input_unless_the_user_has_set_them(spark):
+    with settings(spark, {SHUFFLE_PARTITIONS: "5"}):
+        fit_shuffles(spark, 2**40)
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "5"
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+        fit_shuffles(spark, 2**40)
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "8192"
+
+
 def test_a_refused_load_has_its_own_exit_status(spark, tmp_path, odd_shop):
     assert main(["load", str(tmp_path), "--extracts", odd_shop, "--mode", "gated"], spark) == REFUSED

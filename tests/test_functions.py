@@ -49,6 +49,7 @@ def test_fold_ignores_case_and_accents_but_not_white_space(spark):
     different = on_text(spark, text.fold, "jose", " jose", "\xa0jose", "\tjose")
     assert set(same) == {"jose"}
     assert len(set(different)) == 4
+    assert on_text(spark, text.fold, "ЙЁ", "ガ") == ["ие", "カ"]
 
 
 @few_examples

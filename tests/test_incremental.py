@@ -1,17 +1,18 @@
 """Refreshing, merging and appending: equal to a rebuild, and safe to repeat."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from reelmart.plans import incremental
+from reelmart.plans.provenance import loaded_through
 from reelmart.plans.steps import store_tables
-from reelmart.reports import customers, films
+from reelmart.reports import customers, films, stores
 from reelmart.sources.source import Source
 from reelmart.star import facts
 from reelmart.star.build import StarBuilder
 from reelmart.star.model import Star
-from reelmart.star.rules import DEFAULT
+from reelmart.star.rules import DEFAULT, STRICT
 from tests import shop
 from tests.helpers import assert_matches, by_key, stop_after_writing, tuples
 
@@ -28,10 +29,27 @@ def test_replay_matches_its_definition(spark, extracts, job):
 def test_an_updated_star_reports_like_a_rebuilt_one(spark, warehouse, odd_shop):
     summary = incremental.warehouse_incremental_load(spark, odd_shop, warehouse.location)
     assert_matches(summary, "warehouse_incremental_load", odd_shop)
-    for report in (customers.top_customers_by_rentals, customers.top_customers_by_revenue, films.duration_by_film):
+    by_customer = (customers.top_customers_by_rentals, customers.top_customers_by_revenue)
+    for report in (*by_customer, films.duration_by_film, films.top_films_by_revenue, stores.store_scorecard):
         assert_matches(report(Star(warehouse)), report.__name__, odd_shop, in_order=True)
 
 
+def test_an_update_moves_a_payment_with_its_corrected_rental(spark, warehouse, tmp_path):
+    corrected = shop.rental(2, copy=2, seen="2024-08-01")
+    source_dir = shop.write(tmp_path / "source", rentals=[*shop.CLEAN["rentals"], corrected])
+    incremental.warehouse_incremental_load(spark, source_dir, warehouse.location)
+    assert by_key(warehouse["fact_payment"], "payment_id", "store_key", "film_key") == {1: (1, 1), 2: (2, 2)}
+    assert loaded_through(warehouse) == datetime(2024, 8, 1)
+
+
+def test_a_strict_star_is_not_updated_by_the_default_rules(spark, warehouse, clean_shop):
+    source = Source.from_extracts(spark, clean_shop)
+    store_tables(source, warehouse, ["dim_customer"], STRICT)
+    assert tuples(incremental.refresh_dimension(source, warehouse, "dim_customer"), "full_name") == [("ana lee",)]
+    with pytest.raises(ValueError, match="loaded by the strict rules"):
+        incremental.incremental_load(source, warehouse)
+
+
 def test_a_refresh_keeps_keys_and_never_reuses_those_of_removed_members(spark, warehouse, tmp_path):
     def snapshot(name, *accounts):
         return Source.from_extracts(spark, shop.write(tmp_path / name, rental_customers=accounts))
@@ -60,7 +78,7 @@ def test_a_merge_inserts_replaces_and_deletes_and_can_be_repeated(spark, warehou
     assert (9,) in tuples(warehouse["fact_rental"], "rental_id")
 
     merged = by_key(incremental.upsert_rentals(batch, warehouse, links), "rental_id", "change_type", "is_returned")
-    assert [merged.get(rental_id) for rental_id in (1, 9, 10, 11)] == [("kept", 1), None, ("inserted", 1), ("updated", 0)]
+    assert list(map(merged.get, (1, 9, 10, 11))) == [("kept", 1), None, ("inserted", 1), ("updated", 0)]
     incremental.upsert_rentals(batch, warehouse, links)
     assert_matches(warehouse["fact_rental"], "fact_rental", odd_shop)
 
@@ -68,11 +86,13 @@ def test_a_merge_inserts_replaces_and_deletes_and_can_be_repeated(spark, warehou
 def test_an_append_adds_each_payment_once_and_rewrites_nothing(spark, warehouse, odd_shop):
     source = Source.from_extracts(spark, odd_shop)
     store_tables(source.arrived("payment", before=CUTOFF), warehouse, ["fact_payment"])
-    first_files, links = warehouse["fact_payment"].inputFiles(), facts.payment_links(source, StarBuilder(source), DEFAULT)
+    first_files = warehouse["fact_payment"].inputFiles()
+    links = facts.payment_links(source, StarBuilder(source), DEFAULT)
     with stop_after_writing("fact_payment"), pytest.raises(InterruptedError):
         incremental.append_payments(source, warehouse, links)
 
-    assert sorted(tuples(incremental.append_payments(source, warehouse, links), "payment_id")) == [(6,), (7,), (shop.FAR_ID,)]
+    appended = incremental.append_payments(source, warehouse, links)
+    assert sorted(tuples(appended, "payment_id")) == [(6,), (7,), (shop.FAR_ID,)]
     assert incremental.append_payments(source, warehouse, links).isEmpty()
     assert set(first_files) < set(warehouse["fact_payment"].inputFiles())
     assert_matches(warehouse["fact_payment"], "fact_payment", odd_shop)

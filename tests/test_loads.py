@@ -94,8 +94,22 @@ def test_the_strict_load_recreates_the_warehouse_and_audits_it(spark, warehouse,
     assert {check for _, _, check, violations in constraints if violations} == {"not_null", "size"}
 
 
+def test_a_strict_star_is_published_in_its_own_way(spark, warehouse, odd_shop):
+    summary = publishing.publish_business_reports_strict(spark, odd_shop, warehouse.location)
+    for name in ("top_films_by_revenue", "late_return_films", "store_scorecard", "unreturned_rentals"):
+        assert_matches(warehouse.area("reports")[name], f"{name}_strict", odd_shop)
+
+    totals = by_key(summary, "report_name", "control_total")
+    rentals = len(defined("fact_rental_strict", odd_shop).fetchall())
+    [(revenue,)] = defined("fact_payment_strict", odd_shop).aggregate("sum(payment_amount)").fetchall()
+    assert totals.keys() == {*publishing.standing_reports(), "duration_by_film"}
+    assert (totals["store_rentals"], totals["staff_performance"]) == (rentals, rentals)
+    assert totals["store_revenue"] == revenue
+
+
 def test_the_strict_load_can_be_run_in_two_steps(spark, warehouse, odd_shop):
-    listed = by_key(load_dimensions_strict(spark, odd_shop, warehouse.location), "table_name", "table_comment", "row_count")
+    catalog = load_dimensions_strict(spark, odd_shop, warehouse.location)
+    listed = by_key(catalog, "table_name", "table_comment", "row_count")
     built = dict(defined("warehouse_full_load_strict", odd_shop).select("table_name, row_count").fetchall())
     assert listed == {name: (table.comment, 0 if name in FACTS else built[name]) for name, table in TABLES.items()}
     for _ in range(2):
@@ -105,7 +119,9 @@ def test_the_strict_load_can_be_run_in_two_steps(spark, warehouse, odd_shop):
 
 def test_the_gate_publishes_all_tables_or_none(spark, warehouse, clean_shop, odd_shop):
     assert_matches(warehouse_gated_load(spark, odd_shop, warehouse.location), "warehouse_gated_load", odd_shop)
-    assert_matches(warehouse.area("audit")["contract_findings"].drop("row_count", "bad_rows"), "contract_violations", odd_shop)
+    findings = warehouse.area("audit")["contract_findings"]
+    assert_matches(findings.drop("row_count", "bad_rows"), "contract_violations", odd_shop)
+    assert not any(TABLES.keys() & path.parts for path in files_under(warehouse)), "a refused load leaves no files"
 
     with stop_after_writing("fact_payment"), pytest.raises(InterruptedError):
         warehouse_gated_load(spark, clean_shop, warehouse.location)
@@ -118,7 +134,8 @@ def test_the_gate_publishes_all_tables_or_none(spark, warehouse, clean_shop, odd
 
 
 def test_quarantine_sets_rows_aside_with_their_reasons(spark, warehouse, clean_shop, odd_shop):
-    assert_matches(warehouse_quarantine_load(spark, odd_shop, warehouse.location), "warehouse_quarantine_load", odd_shop)
+    summary = warehouse_quarantine_load(spark, odd_shop, warehouse.location)
+    assert_matches(summary, "warehouse_quarantine_load", odd_shop)
     quarantine = warehouse.area("quarantine")
     assert by_key(quarantine["dim_category"], "category_id", "reasons") == {42: ["category_name:unique"]}
     rentals = by_key(quarantine["fact_rental"], "rental_id", "set_aside_as", "reasons")

@@ -66,9 +66,9 @@ def assert_are_complete_offers(offers, seen):
 
 
 def test_recommendations_beat_plain_popularity(spark, history):
-    rentals = defined("loaded_rentals", history).filter("rental_date IS NOT NULL").select("customer_id, film_id, rental_date")
+    rentals = defined("loaded_rentals", history).filter("rental_date IS NOT NULL")
     seen, later = defaultdict(set), set()
-    for customer_id, film_id, moment in rentals.fetchall():
+    for customer_id, film_id, moment in rentals.select("customer_id, film_id, rental_date").fetchall():
         if moment < CUTOFF:
             seen[customer_id].add(film_id)
         else:
@@ -120,7 +120,8 @@ def test_the_forecast_beats_a_flat_average(spark, history):
     flat = {store_id: sum(daily[store_id, day - timedelta(28)] for day in days) / 28 for store_id in stores}
 
     rows = tuples(queries.store_demand_forecast(spark, history))
-    assert sorted((*row[:2], row[3]) for row in rows) == [(s, day, daily[s, day]) for s in sorted(stores) for day in days]
+    actuals = [(store_id, day, daily[store_id, day]) for store_id in sorted(stores) for day in days]
+    assert sorted((*row[:2], row[3]) for row in rows) == actuals
     error = sum((forecast - actual) ** 2 for _, _, forecast, actual in rows)
     assert error <= 0.8 * sum((flat[store_id] - actual) ** 2 for store_id, _, _, actual in rows)
 

@@ -12,11 +12,12 @@ from reelmart.operators import clustering, profiling
 from reelmart.operators.coercion import coerce, failed_casts
 from reelmart.operators.components import connected_components
 from reelmart.operators.contracts import Contract, Promise, column_report, validate
+from reelmart.operators.distinct import partial_distinct_counts
 from reelmart.operators.frames import literal_rows
 from reelmart.operators.frequent import frequent_values
 from reelmart.operators.integrity import broken_keys, dangling_keys, key_repeats
 from reelmart.operators.keys import DenseKeys
-from reelmart.operators.lookup import is_small, lookup
+from reelmart.operators.lookup import is_small, lookup, without_keys
 from reelmart.operators.ranking import with_position
 from reelmart.operators.versions import latest_versions, newer_versions
 from reelmart.storage.tables import SchemaError, Table
@@ -60,6 +61,13 @@ def test_dense_keys_equal_a_global_ranking(spark, ids):
     assert "SinglePartition" not in plan_of(numbered)
 
 
+def test_distinct_counts_are_exact_for_any_integers(spark):
+    values = [None, 2**63 - 1, -(2**63), *range(-130, 130), *random.Random(2).choices(range(-500, 500), k=600)]
+    rows = spark.createDataFrame([(value, place % 3) for place, value in enumerate(values)], "id bigint, part int")
+    counted = partial_distinct_counts(rows, "id", "part").groupBy("part").sum("distinct_values")
+    assert dict(counted.collect()) == {part: len(set(values[part::3]) - {None}) for part in range(3)}
+
+
 def test_positions_follow_the_counts_without_gaps(spark):
     rows = spark.range(3000).select((F.col("id") % 2).alias("list"), (F.col("id") % 7).alias("votes"), "id")
     ranked = sorted(tuples(with_position(rows, "list", "votes", "id"), "list", "position", "votes"))
@@ -77,7 +85,8 @@ def skewed_rows(spark, count=30_000):
 
 def test_frequent_values_are_found_with_close_counts(spark):
     found = frequent_values(skewed_rows(spark), ["id", "key"], share=0.01).collect()
-    assert {(row.column_name, row.key_value, row.total_rows) for row in found} == {("key", 7, 30_000), ("key", None, 30_000)}
+    hot = {(row.column_name, row.key_value, row.total_rows) for row in found}
+    assert hot == {("key", 7, 30_000), ("key", None, 30_000)}
     assert all(row.approx_rows == pytest.approx(10_000, abs=60) for row in found)
     assert frequent_values(skewed_rows(spark, 0), ["key"], share=0.01).collect() == []
 
@@ -101,6 +110,13 @@ def test_lookup_spreads_hot_keys_and_broadcasts_nothing_large(spark, nothing_is_
     assert max(per_task.values()) < 30_000 / 4
 
 
+@pytest.mark.parametrize("threshold", ["100m", "1m", "-1"], ids=["few keys", "few rows", "both large"])
+def test_rows_without_a_known_key_are_found_at_any_size(spark, threshold):
+    rows, known = spark.range(-3, 6), spark.range(0, 1_000_000, 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert sorted(tuples(without_keys(rows, known, origin=rows))) == [(-3,), (-2,), (-1,), (1,), (3,), (5,)]
+
+
 def test_a_frame_of_unknown_size_is_not_small(spark):
     assert is_small(spark.range(10))
     assert not is_small(spark.sparkContext.parallelize([(1,)]).toDF("id int"))
@@ -117,7 +133,8 @@ def test_components_equal_union_find(spark):
         merged = groups[a] | groups[b]
         groups.update(dict.fromkeys(merged, merged))
     found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
-    assert by_key(found, "node", "smallest", "size") == {node: (min(group), len(group)) for node, group in groups.items()}
+    expected = {node: (min(group), len(group)) for node, group in groups.items()}
+    assert by_key(found, "node", "smallest", "size") == expected
 
 
 @pytest.mark.parametrize(("distinct_points", "clusters_found"), [(0, 0), (3, 3), (5, 5), (6, 5)])
@@ -145,6 +162,18 @@ def test_validation_counts_every_check_and_each_bad_row_once(spark):
     assert set(tuples(findings, "row_count", "bad_rows")) == {(4, 2)}
 
 
+@pytest.mark.parametrize("unique", [(), ("note",), ("id", "price", "note")])
+def test_validation_finds_the_repeats_of_any_number_of_unique_columns(spark, unique):
+    items = [(1, "1", "a"), (1, "1", "A"), (65, "1", "a"), (-63, None, "a"), (None, None, "a"), (None, "2", None)]
+    contract = Contract(ITEMS, tuple(Promise(column, unique=column in unique) for column in ITEMS.columns))
+    findings = validate(literal_rows(spark, items, **ITEMS.columns), contract)
+    repeats = by_key(findings.where("check_name = 'unique'"), "column_name", "violations")
+    assert repeats == {column: {"id": 1, "price": 2, "note": 3}[column] for column in unique}
+    assert set(tuples(findings, "row_count", "bad_rows")) == {(6, 3)}
+    empty = validate(ITEMS.empty(spark), contract)
+    assert tuples(empty, "violations", "row_count") == [(0, 0)] * (3 + len(unique))
+
+
 def test_validation_refuses_missing_and_mistyped_columns(spark):
     with pytest.raises(SchemaError, match="price is double, not decimal.*note is missing"):
         validate(literal_rows(spark, [], id="bigint", price="double"), ITEM_CONTRACT)
@@ -174,8 +203,9 @@ def test_coercion_counts_only_values_that_were_lost(spark):
 
 
 def test_key_repeats_tell_copies_from_conflicts(spark):
-    rows = literal_rows(spark, [(1, None), (1, None), (2, "a"), (2, "A"), (2, "a"), (None, "b")], id="int", note="string")
-    assert tuples(key_repeats(rows, ["id"])) == [(3, 2, 3, 1, 1)]
+    notes = [(1, None), (1, None), (2, "a"), (2, "A"), (2, "a"), (None, "b")]
+    rows = literal_rows(spark, notes, id="int", note="string")
+    assert tuples(key_repeats(rows, ["id"])) == [(3, 2, 3, 1)]
 
 
 def test_broken_keys_count_repeats_and_rows_with_part_of_the_key_missing(spark):
@@ -194,8 +224,7 @@ def test_dangling_keys_skip_nulls_and_list_unused_keys(spark):
 
 
 def test_profile_lists_most_nulls_first_and_ties_in_column_order(spark):
-    nothing = F.lit(None).cast("int")
-    rows = spark.range(1200).select(F.nullif("id", F.lit(0)).cast("boolean").alias("c"), nothing.alias("b"), nothing.alias("a"))
+    rows = spark.range(1200).selectExpr("boolean(nullif(id, 0)) AS c", "int(NULL) AS b", "int(NULL) AS a")
     profiles = profiling.table_profiles({"full": rows, "empty": rows.limit(0)})
     assert set(tuples(profiles)) == {
         ("full", 1200, 1198, 2401, Decimal("66.69"), "b (1,200), a (1,200), c (1)"),

@@ -29,11 +29,13 @@ WITH_FREE_TYPE_NAMES = {
 @pytest.mark.parametrize("source", ["extracts", "odd_shop"])
 def test_check_matches_its_definition(spark, request, source, query):
     source_dir = request.getfixturevalue(source)
-    assert_matches(query(spark, source_dir).drop("data_type"), WITH_FREE_TYPE_NAMES.get(query, query.__name__), source_dir)
+    definition = WITH_FREE_TYPE_NAMES.get(query, query.__name__)
+    assert_matches(query(spark, source_dir).drop("data_type"), definition, source_dir)
 
 
 def test_every_source_rule_is_quiet_on_clean_data_and_fires_on_odd_data(spark, warehouse, clean_shop, odd_shop):
-    assert set(tuples(queries.source_quality_audit(spark, clean_shop, warehouse), "violations", "status")) == {(0, "PASS")}
+    quiet = queries.source_quality_audit(spark, clean_shop, warehouse)
+    assert set(tuples(quiet, "violations", "status")) == {(0, "PASS")}
     assert set(tuples(queries.source_quality_audit(spark, odd_shop, warehouse), "status")) == {("FAIL",)}
     assert tuples(warehouse["shared_emails"], "rule_id", "email", "occurrences") == [("DQ-07", "ana@example.org", 2)]
     films = set(tuples(warehouse["invalid_films"], "rule_id", "film_id"))

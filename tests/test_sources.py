@@ -89,7 +89,8 @@ def test_a_table_survives_the_trip_through_a_database(spark, warehouse, database
 def test_a_parallel_read_is_whole_and_even_despite_wide_gaps(spark, database):
     ids = [None, -(2**62), *range(600), *range(10**12, 10**12 + 200), 2**63 - 1]
     fill(database, "gaps", spark.createDataFrame([(value,) for value in ids], "id bigint"))
-    rows = tuples(read_table(spark, database, Table("gaps", {"id": "bigint"}), 4).withColumn("task", F.spark_partition_id()))
+    read = read_table(spark, database, Table("gaps", {"id": "bigint"}), connections=4)
+    rows = tuples(read.withColumn("task", F.spark_partition_id()))
     assert Counter(value for value, _ in rows) == Counter(ids)
     assert max(Counter(task for _, task in rows).values()) < len(ids) / 2
 

@@ -18,7 +18,9 @@ def test_table_matches_its_definition(spark, request, source, query):
     assert_matches(query(spark, source_dir), query.__name__, source_dir)
 
 
-@pytest.mark.parametrize("query", [queries.dim_customer, queries.bridge_film_actor, queries.fact_rental, queries.fact_payment])
+@pytest.mark.parametrize(
+    "query", [queries.dim_customer, queries.bridge_film_actor, queries.fact_rental, queries.fact_payment]
+)
 def test_table_needs_no_broadcast_and_no_single_task(spark, odd_shop, nothing_is_small, query):
     table = query(spark, odd_shop)
     assert_matches(table, query.__name__, odd_shop)

@@ -9,7 +9,7 @@ from reelmart.operators.frames import literal_rows
 from reelmart.storage import files
 from reelmart.storage.scratch import Scratch, shared_folder
 from reelmart.storage.tables import Table
-from reelmart.storage.warehouse import ConcurrentChangeError, Warehouse
+from reelmart.storage.warehouse import ConcurrentChangeError, Staging, Warehouse
 from tests.helpers import tuples
 
 NOTES = Table("notes", {"id": "bigint", "note": "string"}, "What's been noted.")
@@ -66,6 +66,31 @@ def test_merge_rewrites_only_the_months_it_touches(spark, warehouse):
     assert warehouse.months("sales", [-1]).count() == 0
 
 
+def test_compaction_gathers_only_the_scattered_months(warehouse):
+    store(warehouse, SALES, (0, 20240101), (1, 20240201))
+    january = warehouse.months("sales", [202401]).inputFiles()
+    with warehouse.change() as change:
+        for sale in (2, 3):
+            change.insert("sales", rows_of(warehouse, SALES, (sale, 20240202)))
+        change.compact("sales", most_folders=2)
+    assert sorted(tuples(warehouse["sales"], "id")) == [(0,), (1,), (2,), (3,)]
+    assert len(warehouse.months("sales", [202402]).inputFiles()) == 1
+    assert warehouse.months("sales", [202401]).inputFiles() == january
+
+
+def test_staged_tables_count_only_once_promoted_and_are_not_written_again(warehouse):
+    store(warehouse, SALES, (1, 20240101))
+    with Staging(warehouse) as staging:
+        store(staging, SALES, (2, 20240201))
+        store(staging, NOTES, (1, "never promoted"))
+        staged = {Path(path).name for path in staging["sales"].inputFiles()}
+        assert tuples(warehouse["sales"]) == [(1, 20240101)]
+        staging.promote(["sales"])
+    assert {name: tuples(rows) for name, rows in warehouse.items()} == {"sales": [(2, 20240201)]}
+    assert {Path(path).name for path in warehouse["sales"].inputFiles()} == staged
+    assert not files.exists(warehouse.spark, staging.location)
+
+
 def test_the_catalog_follows_every_change(spark, warehouse):
     store(warehouse, SALES, (1, 20240101))
     warehouse.register()

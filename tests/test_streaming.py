@@ -7,11 +7,12 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelmart.plans.steps import store_tables
 from reelmart.sources.feeds import read_feed, replay_extract
 from reelmart.sources.source import Source
 from reelmart.streaming import payments, queries, rentals
 from tests import shop
-from tests.helpers import assert_matches, stop_after_writing, tuples
+from tests.helpers import assert_matches, by_key, stop_after_writing, tuples
 
 JOBS = {
     "fact_payment": ("payments", payments.feed_payment_fact, queries.stream_fact_payment),
@@ -79,6 +80,14 @@ def test_a_rental_moves_and_goes_and_no_older_version_revives_it(warehouse, tmp_
         query.stop()
 
 
+def test_a_stream_goes_on_from_a_load_without_undoing_it(warehouse, tmp_path, clean_shop):
+    feed = Feed(warehouse, tmp_path / "feed", clean_shop, "fact_rental")
+    store_tables(feed.source, warehouse, ["fact_rental"])
+    feed.deliver(shop.rental(1, back=None, seen="2024-05-24"), shop.rental(3, seen="2024-06-01"))
+    feed.catch_up()
+    assert by_key(warehouse["fact_rental"], "rental_id", "is_returned") == {1: 1, 2: 1, 3: 1}
+
+
 def test_a_replay_comes_in_several_batches_and_only_once(spark, warehouse, odd_shop):
     def batches() -> int:
         history = replay_extract(spark, odd_shop, "payments", f"{warehouse.location}/_feeds")
