@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, each of which prints the job's summary."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -22,7 +23,7 @@ from reelmart.quality.reconciliation import reconcile
 from reelmart.quality.source_rules import audit_source
 from reelmart.quality.warehouse_rules import audit_warehouse
 from reelmart.session import fit_shuffles, start_session
-from reelmart.sources.database import Connection, extract_tables, write_table
+from reelmart.sources.database import Connection, export_tables, extract_tables
 from reelmart.sources.feeds import read_feed
 from reelmart.sources.snapshot import open_snapshot, snapshot_shapes, store_snapshot
 from reelmart.sources.source import SOURCE_TABLES, Source
@@ -49,6 +50,8 @@ Options = argparse.Namespace
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job. The exit status is ``REFUSED`` if a gated load published nothing."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("reelmart").setLevel(logging.INFO)
     spark = spark or start_session(dict(setting.split("=", 1) for setting in options.conf))
     inputs = (getattr(options, name, None) for name in ("extracts", "snapshot", "location"))
     fit_shuffles(spark, files.size(spark, next(filter(None, inputs))))
@@ -151,8 +154,7 @@ def _tables(warehouse: Warehouse, _: Options) -> DataFrame:
 
 def _export(warehouse: Warehouse, options: Options) -> DataFrame:
     """Copy the star into new tables of the database that the environment names."""
-    for name in TABLES:
-        write_table(warehouse[name], Connection.from_environment(), options.prefix + name)
+    export_tables({name: warehouse[name] for name in TABLES}, Connection.from_environment(), options.prefix)
     return stored_row_counts(warehouse)
 
 

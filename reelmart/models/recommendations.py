@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.clustering import with_cluster
 from reelmart.operators.frames import stack
-from reelmart.operators.lookup import lookup, shuffle_partitions
+from reelmart.operators.lookup import lookup
 from reelmart.operators.ranking import with_position
+from reelmart.operators.sizes import shuffle_partitions
 from reelmart.storage.scratch import materialize
 
 TASTES = 32

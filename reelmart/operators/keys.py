@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmart.storage.scratch import materialize
 
-BLOCK_BITS = 16
+BLOCK_BITS = 12
 MAX_LITERAL_BLOCKS = 256
 
 

@@ -10,29 +10,13 @@ from pyspark.sql import functions as F
 
 from reelmart.concurrency import map_concurrently
 from reelmart.operators.frequent import frequent_values
+from reelmart.operators.sizes import is_small, shuffle_partitions
 from reelmart.storage.scratch import materialize
 
 PIECES_PER_PARTITION = 4
 SMALLEST_HOT_SHARE = 0.001
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything the frame reads fits the session's broadcast threshold.
-
-    Spark's own estimate multiplies the sides of a join, so it takes a flattened dimension for a huge one.
-    For a frame that doesn't multiply its input, the size of that input is a bound, and it costs no job.
-    An input of unknown size, such as a database table, counts as large.
-    """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """Over how many tasks the frame's session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str, *, spread_by: str, origin: DataFrame | None = None
 ) -> DataFrame:

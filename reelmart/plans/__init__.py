@@ -1,5 +1,5 @@
 """The jobs that a data team schedules: full, guarded and incremental loads, audits, and publishing.
 
-Each entry point takes the folder of raw extracts and the warehouse's location. Without a location it works in a
-new folder under ``spark.checkpoint.dir``, which makes it a trial run.
+Each entry point takes the folder of raw extracts and the warehouse's location. Without a location it is a trial
+run, in a folder under ``spark.checkpoint.dir`` that goes when the Spark application ends.
 """

@@ -114,9 +114,8 @@ def incremental_load(source: Source, warehouse: Warehouse) -> DataFrame:
     with Scratch(warehouse.spark) as scratch, warehouse.change() as change:
         source = source.reduced_once(scratch.keep, "rental")
         star = StarBuilder(source, stored={name: warehouse[name] for name in members})
-        new_dates = star[DIM_DATE.name].join(warehouse[DIM_DATE.name], "date_key", "left_anti")
         run_concurrently(
-            lambda: change.insert(DIM_DATE.name, new_dates),
+            lambda: change.replace(DIM_DATE, stack([warehouse[DIM_DATE.name], star[DIM_DATE.name]]).distinct()),
             lambda: map_concurrently(lambda name: change.replace(TABLES[name], star[name]), BRIDGES),
             lambda: _merge_due_facts(star, warehouse, change, scratch),
         )

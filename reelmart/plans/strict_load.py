@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.concurrency import run_concurrently
-from reelmart.operators.frames import drill_across, literal_rows
+from reelmart.operators.frames import drill_across, literal_rows, stack
 from reelmart.operators.profiling import row_counts
 from reelmart.plans.provenance import note_provenance
 from reelmart.plans.steps import build_tables, load_order, store_tables, stored_row_counts, verified_source
 from reelmart.quality.constraints import constraint_violations
-from reelmart.quality.reconciliation import control_totals
+from reelmart.quality.reconciliation import control_totals, source_totals
 from reelmart.quality.source_rules import audit_source
 from reelmart.quality.warehouse_rules import audit_warehouse
 from reelmart.sources.source import Source
@@ -58,9 +58,8 @@ def strict_load(source: Source, warehouse: Warehouse) -> DataFrame:
     """
     audit = warehouse.area("audit")
     with Scratch(warehouse.spark) as scratch:
-        source = source.reduced_once(scratch.keep, "rental", "payment", "customer")
-        offered = row_counts({name: source[subject(name)] for name in TABLES if name != "dim_date"}, "source_count")
-        audit.replace({"source_rules": audit_source(source, audit), "source_counts": offered})
+        source = source.reduced_once(scratch.keep, "rental", "customer")
+        audit.replace({"source_rules": audit_source(source, audit), "source_counts": _source_counts(source)})
         warehouse.recreate(TABLES.values())
         _insert(source, warehouse, TABLES)
         star = Star(warehouse.pinned())
@@ -81,6 +80,12 @@ def list_tables(warehouse: Warehouse) -> DataFrame:
     return drill_across([listed, stored_row_counts(warehouse, names=warehouse)], "table_name").orderBy("table_name")
 
 
+def _source_counts(source: Source) -> DataFrame:
+    """Per ``table_name``, the rows that its operational table offers. Payments are counted without being reduced."""
+    reduced = {name: source[subject(name)] for name in TABLES if name not in ("dim_date", "fact_payment")}
+    return stack([row_counts(reduced, "source_count"), source_totals(source, "fact_payment").drop("source_amount")])
+
+
 def _insert(source: Source, warehouse: Warehouse, names: Collection[str]) -> None:
     """Insert into existing tables by column name, parents first, taking keys from the dimensions as stored."""
     dimensions = {name: warehouse[name] for name in DIMENSIONS if name in warehouse and name not in names}

@@ -28,7 +28,7 @@ def replay_extract(
     if len(rows.inputFiles()) < batches:
         folder = _land(rows, f"{landing}/{extract}", batches)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return read_feed(spark, folder, extract, max(1, len(rows.inputFiles()) // batches))
+    return read_feed(spark, folder, extract, max(1, round(len(rows.inputFiles()) / batches)))
 
 
 def _land(rows: DataFrame, landing: str, batches: int) -> str:

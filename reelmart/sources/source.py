@@ -53,13 +53,19 @@ class Source(Mapping[str, DataFrame]):
     """The current rows of each operational table, one per key. A table is opened when it is first asked for.
 
     ``read`` gives a table as it was delivered, for example from a stored snapshot. The tables named in
-    ``piled_up`` may be delivered with older versions and repeated rows.
+    ``piled_up`` may be delivered with older versions and repeated rows. ``current`` holds those of them that have
+    been reduced already.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], piled_up: Collection[str] = ()):
+    def __init__(
+        self,
+        read: Callable[[str], DataFrame],
+        piled_up: Collection[str] = (),
+        current: Mapping[str, DataFrame] | None = None,
+    ):
         self._read = cache(read)
         self._piled_up = frozenset(piled_up)
-        self._current: dict[str, DataFrame] = {}
+        self._current = dict(current or {})
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, source_dir: str) -> "Source":
@@ -76,7 +82,8 @@ class Source(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._current:
-            self._current[name] = self._reduce(name, self.delivered(name))
+            rows = self.delivered(name)
+            self._current[name] = _reduce(name, rows) if name in self._piled_up else rows
         return self._current[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -92,19 +99,20 @@ class Source(Mapping[str, DataFrame]):
     def reduced_once(self, keep: Callable[[DataFrame, str], DataFrame], *names: str) -> "Source":
         """The same source with the current rows of some tables written by ``keep``, for a job that reads them often."""
         names = [name for name in names if name in self._piled_up]
-        reduced = Source(self.delivered, self._piled_up)
-        reduced._current.update(zip(names, map_concurrently(lambda name: keep(self[name], name), names)))
-        return reduced
+        kept = map_concurrently(lambda name: keep(self[name], name), names)
+        return Source(self.delivered, self._piled_up, self._current | dict(zip(names, kept)))
 
     def with_delivery(self, name: str, rows: DataFrame, current: DataFrame | None = None) -> "Source":
         """The same source with a batch of delivered rows in place of one table.
 
         ``current`` is for a caller who has already picked the rows of the batch that count, one per key.
         """
-        batch = Source(lambda other: rows if other == name else self.delivered(other), self._piled_up | {name})
-        if current is not None:
-            batch._current[name] = current
-        return batch
+
+        def read(table: str) -> DataFrame:
+            return rows if table == name else self.delivered(table)
+
+        reduced = self._current | {name: _reduce(name, rows) if current is None else current}
+        return Source(read, self._piled_up | {name}, reduced)
 
     def arrived(self, name: str, since: date | None = None, before: date | None = None) -> "Source":
         """The same source with only those rows of one table that reached the database in a span of days."""
@@ -115,9 +123,8 @@ class Source(Mapping[str, DataFrame]):
             rows = rows.where(arrival < clock_time(before))
         return self.with_delivery(name, rows)
 
-    def _reduce(self, name: str, rows: DataFrame) -> DataFrame:
-        if name not in self._piled_up:
-            return rows
-        if name in VERSIONED:
-            return latest_versions(rows, *source_key(name), "last_update")
-        return rows.dropDuplicates(source_key(name))
+
+def _reduce(name: str, rows: DataFrame) -> DataFrame:
+    if name in VERSIONED:
+        return latest_versions(rows, *source_key(name), "last_update")
+    return rows.dropDuplicates(source_key(name))

@@ -1,6 +1,6 @@
 """A star whose tables are built from the source when they are asked for."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +52,13 @@ class StarBuilder(Star):
             self._built[name, columns] = self._build(name, columns).select(*columns)
         return self._built[name, columns]
 
+    def rentals_with_films(self, columns: Sequence[str], film_attributes: Sequence[str]) -> DataFrame:
+        if "fact_rental" in self.stored:
+            return super().rentals_with_films(columns, film_attributes)
+        # The attributes come along with the copies, which spares the rentals a join.
+        links = facts.rental_links(self.source, self.number(FACT_DIMENSIONS), *film_attributes)
+        return facts.resolved_rentals(self.source, links, self.rules).select(*columns, *film_attributes)
+
     def number(self, names: Iterable[str] = DIMENSIONS) -> "StarBuilder":
         """Count the members of some dimensions side by side, where their first use would count them in turn."""
 

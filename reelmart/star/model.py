@@ -1,9 +1,11 @@
 """A star as reports and checks see it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from reelmart.operators.lookup import lookup
+
 
 class Star:
     """The tables of a star by name, such as those of a ``Warehouse``."""
@@ -17,3 +19,9 @@ class Star:
     def select(self, name: str, *columns: str) -> DataFrame:
         """Some columns of a table. A star that builds its tables on demand does only the work that these need."""
         return self[name].select(*columns)
+
+    def rentals_with_films(self, columns: Sequence[str], film_attributes: Sequence[str]) -> DataFrame:
+        """Some columns of each rental fact, and some attributes of its film."""
+        rentals, films = self["fact_rental"], self.select("dim_film", "film_key", *film_attributes)
+        described = lookup(rentals, films, "film_key", "inner", spread_by="rental_id", origin=rentals)
+        return described.select(*columns, *film_attributes)

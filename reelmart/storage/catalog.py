@@ -4,7 +4,7 @@ Every table is external: dropping it or one of its partitions changes the catalo
 """
 
 import hashlib
-from collections.abc import Collection
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from reelmart.storage.tables import Table
 
 LOAD_COLUMN = "load_id"
 MONTH_COLUMN = "month_key"
-_DEFINITION_PROPERTY = "reelmart.definition"
+_SHAPE_PROPERTY = "reelmart.shape"
 
 
 def partition_columns(table: Table) -> dict[str, str]:
@@ -33,6 +33,7 @@ class Database:
         self.name = name
         self._spark = spark
         self._location = location
+        self._empty_folder = f"{location}/_catalog"
 
     def exists(self) -> bool:
         """Whether the catalog has the database."""
@@ -40,8 +41,7 @@ class Database:
 
     def create(self) -> None:
         """Create the database if it is new. Its own folder stays empty, so dropping it loses no data."""
-        folder = literal(f"{self._location}/_catalog")
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.name)} LOCATION {folder}")
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.name)} LOCATION {literal(self._empty_folder)}")
 
     def table_names(self) -> list[str]:
         """The names of the database's tables and views."""
@@ -52,14 +52,20 @@ class Database:
         """Each table's comment as the catalog has it, by table name."""
         return {name: self._spark.catalog.getTable(self._qualified(name)).description for name in self.table_names()}
 
-    def point(self, table: Table, folders: Collection[str]) -> None:
-        """Make the catalog's table consist of exactly these folders, defining it first where needed."""
-        name = self._qualified(table.name)
-        if self._is_defined(table):
+    def point(self, table: Table, folders: Sequence[str]) -> None:
+        """Make the catalog's table consist of exactly these folders, defining it first where needed.
+
+        An undated table in one folder, such as a dimension, has only its own columns. Any other is partitioned.
+        """
+        name, root = self._qualified(table.name), f"{self._location}/{table.name}"
+        if not table.dated_by and len(folders) < 2:
+            folder = f"{root}/{folders[0]}" if folders else self._empty_folder
+            if not self._define(table, folder, partitioned=False):
+                self._spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
+            return
+        known = set()
+        if not self._define(table, root, partitioned=True):
             known = {row.partition for row in self._spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        else:
-            known = set()
-            self._define(table)
         if stale := known.difference(folders):
             self._spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition, sorted(stale)))}")
         if fresh := set(folders) - known:
@@ -88,25 +94,22 @@ class Database:
     def _qualified(self, table_name: str) -> str:
         return f"{identifier(self.name)}.{identifier(table_name)}"
 
-    def _definition(self, table: Table) -> str:
-        return hashlib.sha256(f"{self._location} {table!r}".encode()).hexdigest()
-
-    def _is_defined(self, table: Table) -> bool:
+    def _define(self, table: Table, folder: str, partitioned: bool) -> bool:
+        """Create the table unless the catalog has it in this shape already, and tell whether it was created."""
         name = self._qualified(table.name)
-        if not self._spark.catalog.tableExists(name):
-            return False
-        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-        return properties.get(_DEFINITION_PROPERTY) == self._definition(table)
-
-    def _define(self, table: Table) -> None:
-        self.drop_table(table.name)
+        shape = hashlib.sha256(f"{self._location} {table!r} {partitioned}".encode()).hexdigest()
+        if self._spark.catalog.tableExists(name):
+            if dict(self._spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_SHAPE_PROPERTY) == shape:
+                return False
+            self.drop_table(table.name)
+        partitioning = f"PARTITIONED BY ({', '.join(partition_columns(table))})" if partitioned else ""
         self._spark.sql(
-            f"""CREATE TABLE {self._qualified(table.name)} ({stored_ddl(table)}) USING parquet
-            PARTITIONED BY ({", ".join(partition_columns(table))})
+            f"""CREATE TABLE {name} ({stored_ddl(table) if partitioned else table.ddl}) USING parquet {partitioning}
             COMMENT {literal(table.comment)}
-            LOCATION {literal(f"{self._location}/{table.name}")}
-            TBLPROPERTIES ('{_DEFINITION_PROPERTY}' = '{self._definition(table)}')"""
+            LOCATION {literal(folder)}
+            TBLPROPERTIES ('{_SHAPE_PROPERTY}' = '{shape}')"""
         )
+        return True
 
 
 def _partition(folder: str) -> str:

@@ -25,9 +25,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_location(spark: SparkSession, label: str) -> str:
-    """A new, empty place under the shared folder, for a job whose caller named none. It is left in place."""
-    return OwnFolder(spark, shared_folder(spark), f"reelmart-{label}").path
+def temporary_location(spark: SparkSession, label: str) -> str:
+    """A new, empty place under the shared folder, which is removed when the Spark application ends."""
+    folder = OwnFolder(spark, shared_folder(spark), f"reelmart-{label}")
+    folder.remove_on_exit()
+    return folder.path
 
 
 class Scratch:
@@ -45,17 +47,14 @@ class Scratch:
 
     def keep(self, rows: DataFrame, label: str = "rows") -> DataFrame:
         """Compute rows once and return them read back."""
-        return _write_and_read(rows, OwnFolder(self._spark, self._folder.path, label))
+        return _write_and_read(rows, OwnFolder(self._spark, self._folder.path, label).path)
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute rows once and return them read back. They stay until the Spark application ends."""
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), f"reelmart-{label}")
-    folder.remove_on_exit()
-    return _write_and_read(rows, folder)
+    return _write_and_read(rows, temporary_location(rows.sparkSession, label))
 
 
-def _write_and_read(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+def _write_and_read(rows: DataFrame, empty_folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(empty_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)

@@ -13,6 +13,7 @@ reader of an earlier release is not disturbed by a later one.
 
 import hashlib
 import json
+import logging
 import threading
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Mapping
@@ -26,13 +27,15 @@ from reelmart.concurrency import map_concurrently
 from reelmart.functions.dates import month_of_key
 from reelmart.storage import files
 from reelmart.storage.catalog import LOAD_COLUMN, MONTH_COLUMN, Database, partition_columns, stored_ddl
-from reelmart.storage.scratch import new_location
+from reelmart.storage.scratch import temporary_location
 from reelmart.storage.tables import Table
 
 MOST_FOLDERS_PER_MONTH = 32
 
 _RELEASE_LOCK = threading.Lock()
 
+logger = logging.getLogger(__name__)
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another job changed a table while this one was preparing its own change to it."""
@@ -52,13 +55,13 @@ class _Entry:
 class Warehouse(Mapping[str, DataFrame]):
     """The current tables at a location, by name.
 
-    Without a location, a new one is made under the shared checkpoint folder. Without a database name, the
-    catalog database is named after the location.
+    Without a location, the tables lie in the shared checkpoint folder until the Spark application ends. Without
+    a database name, the catalog database is named after the location.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None, database: str | None = None):
         self.spark = spark
-        self.location = files.qualified(spark, location or new_location(spark, "warehouse"))
+        self.location = files.qualified(spark, location or temporary_location(spark, "warehouse"))
         name = database or f"reelmart_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self.database = Database(spark, name, self.location)
         self._known_release: tuple[int, dict[str, _Entry]] = (0, {})
@@ -192,6 +195,7 @@ class Warehouse(Mapping[str, DataFrame]):
                 raise ConcurrentChangeError(f"changed by another job in the meantime: {', '.join(moved)}")
             release = {name: asdict(entry) for name, entry in (current | change.after).items() if entry}
             files.create_text(self.spark, self._release_path(number + 1), json.dumps(release, indent=1))
+        logger.info("release %d of %s changes %s", number + 1, self.location, ", ".join(change.after))
         if self.database.exists():
             self._update_catalog(change.after)
 

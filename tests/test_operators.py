@@ -17,8 +17,9 @@ from reelmart.operators.frames import literal_rows
 from reelmart.operators.frequent import frequent_values
 from reelmart.operators.integrity import broken_keys, dangling_keys, key_repeats
 from reelmart.operators.keys import DenseKeys
-from reelmart.operators.lookup import is_small, lookup, without_keys
+from reelmart.operators.lookup import lookup, without_keys
 from reelmart.operators.ranking import with_position
+from reelmart.operators.sizes import is_small
 from reelmart.operators.versions import latest_versions, newer_versions
 from reelmart.storage.tables import SchemaError, Table
 from tests.helpers import by_key, plan_of, settings, tuples
@@ -47,7 +48,7 @@ def test_only_versions_newer_than_the_ledger_win(spark):
     "ids",
     [
         [],
-        [2**63 - 1, -(2**63), -1, 0, 65535, 65536],
+        [2**63 - 1, -(2**63), -1, 0, 4095, 4096, 65535, 65536],
         list(range(-200_000, 400_000, 97)),
         random.Random(1).sample(range(-(2**61), 2**61), 700),
     ],

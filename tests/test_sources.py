@@ -11,7 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.sources.database import Connection, extract_tables, open_database, read_table, write_table
+from reelmart.sources.database import (
+    Connection,
+    ExportError,
+    export_tables,
+    extract_tables,
+    open_database,
+    read_table,
+    write_table,
+)
 from reelmart.sources.snapshot import extract_source_snapshot, open_snapshot
 from reelmart.sources.source import SOURCE_TABLES, Source
 from reelmart.sources.text import import_text, read_csv_export
@@ -95,6 +103,20 @@ def test_a_parallel_read_is_whole_and_even_despite_wide_gaps(spark, database):
     assert max(Counter(task for _, task in rows).values()) < len(ids) / 2
 
 
+def test_an_export_is_counted_in_the_database(spark, database, monkeypatch):
+    tables = {"numbers": spark.range(5).toDF("ID")}
+    export_tables(tables, database, prefix="first_")
+    exported = read_table(spark, database, Table("first_numbers", {"id": "bigint"}))
+    assert sorted(tuples(exported)) == tuples(spark.range(5))
+
+    def write_twice(rows, connection, name):
+        write_table(rows.union(rows), connection, name)
+
+    monkeypatch.setattr("reelmart.sources.database.write_table", write_twice)
+    with pytest.raises(ExportError, match="10 rows in the database, but 5 were sent"):
+        export_tables(tables, database, prefix="second_")
+
+
 def test_an_empty_database_table_is_read_as_empty(spark, database):
     fill(database, "nothing", spark.range(0))
     assert read_table(spark, database, Table("nothing", {"id": "bigint"})).collect() == []

@@ -104,6 +104,20 @@ def test_the_catalog_follows_every_change(spark, warehouse):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_an_undated_table_is_followed_from_empty_to_several_folders(warehouse):
+    def listed(columns="*"):
+        return sorted(tuples(warehouse.sql(f"SELECT {columns} FROM notes")))
+
+    warehouse.ensure(NOTES)
+    assert listed() == []
+    for note in ("first", "second"):
+        store(warehouse, NOTES, (1, note))
+        assert listed() == [(1, note)]
+    with warehouse.change() as change:
+        change.insert("notes", rows_of(warehouse, NOTES, (2, "third")))
+    assert listed("id, note") == [(1, "second"), (2, "third")]
+
+
 def test_recreate_leaves_only_the_declared_empty_tables(spark, warehouse):
     store(warehouse, SALES, (1, 20240101))
     warehouse.replace({"notes": spark.range(3)})
