@@ -12,7 +12,7 @@ from reelmart.operators.profiling import column_profiles, table_profiles
 from reelmart.plans.full_load import full_load, gated_load
 from reelmart.plans.incremental import incremental_load
 from reelmart.plans.provenance import stored_rules
-from reelmart.plans.publishing import publish_reports, standing_reports
+from reelmart.plans.publishing import FURTHER_REPORTS, publish_reports, standing_reports
 from reelmart.plans.quarantine_load import quarantine_load
 from reelmart.plans.resumable_load import resumable_load
 from reelmart.plans.steps import stored_row_counts, verified_source
@@ -28,7 +28,6 @@ from reelmart.sources.feeds import read_feed
 from reelmart.sources.snapshot import open_snapshot, snapshot_shapes, store_snapshot
 from reelmart.sources.source import SOURCE_TABLES, Source
 from reelmart.star.model import Star
-from reelmart.star.rules import STRICT
 from reelmart.star.schema import TABLES
 from reelmart.storage import files
 from reelmart.storage.warehouse import Warehouse
@@ -124,9 +123,10 @@ def _reconcile(warehouse: Warehouse, options: Options) -> DataFrame:
 
 
 def _report(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Print one standing report."""
-    reports = standing_reports(options.as_of, STRICT) | standing_reports(options.as_of, stored_rules(warehouse))
-    return reports[options.name].answer(Star(warehouse.pinned()))
+    """Print one report."""
+    standing = standing_reports(options.as_of, stored_rules(warehouse))
+    answer = FURTHER_REPORTS.get(options.name) or standing[options.name].answer
+    return answer(Star(warehouse.pinned()))
 
 
 def _publish(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -194,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     command("audit-warehouse", _audit_warehouse, source=True)
     command("reconcile", _reconcile, source=True)
     report, publish = command("report", _report), command("publish", _publish)
-    report.add_argument("name", choices=standing_reports(rules=STRICT))
+    report.add_argument("name", choices=[*standing_reports(), *FURTHER_REPORTS])
     for dated in (report, publish):
         dated.add_argument("--as-of", type=date.fromisoformat, help="the day up to which ages count (default: today)")
     learn = command("learn", _learn, source=True)

@@ -9,7 +9,7 @@ import re
 from functools import cache
 from pathlib import Path
 
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_USES = re.compile(r"^-- uses: (.+)\n", re.MULTILINE)
 
 
 @cache
@@ -17,22 +17,30 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def definition(name: str) -> str:
-    """The named statement as one self-contained query."""
-    return with_dependencies(_files()[name].read_text(encoding="utf-8"))
+def definition(name: str, strict: bool = False) -> str:
+    """The named statement as one self-contained query.
 
+    With ``strict``, it is asked of the strict star: wherever it or a statement it uses has a ``_strict`` form,
+    that form takes its place.
+    """
+    return with_dependencies(_statement(name, strict), strict)
 
-def with_dependencies(statement: str) -> str:
+
+def with_dependencies(statement: str, strict: bool = False) -> str:
     """A statement preceded by all those it uses, directly or not, as common table expressions."""
     parts: dict[str, str] = {}
 
-    def include(text: str) -> None:
-        for name in (name for line in _USES.findall(text) for name in line.split(", ")):
-            if name not in parts:
-                used = _files()[name].read_text(encoding="utf-8")
-                include(used)
-                parts[name] = used
+    def include(name: str, text: str) -> None:
+        for used in (used for line in _USES.findall(text) for used in line.split(", ")):
+            if used not in parts:
+                include(used, _statement(used, strict))
+        parts[name] = _USES.sub("", text)
 
-    include(statement)
-    parts["answer"] = statement
+    include("answer", statement)
     return "WITH " + ",\n".join(f"{name} AS (\n{text})" for name, text in parts.items()) + "\nSELECT * FROM answer"
+
+
+def _statement(name: str, strict: bool) -> str:
+    if strict and f"{name}_strict" in _files():
+        return definition(f"{name}_strict")
+    return _files()[name].read_text(encoding="utf-8")

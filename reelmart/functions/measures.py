@@ -20,6 +20,12 @@ def money_total(amounts: Column | str) -> Column:
     return total(amounts).cast(MONEY_TOTAL)
 
 
+def cents_total(amounts: Column | str) -> Column:
+    """``money_total`` for many single amounts. They are added as whole cents, which takes half the time."""
+    cents = (F.col(amounts) if isinstance(amounts, str) else amounts) * 100
+    return (total(cents.cast("bigint")) * ONE_CENT).cast(MONEY_TOTAL)
+
+
 def ratio(numerator: Column, denominator: Column, places: int, precision: int = 22) -> Column:
     """An amount or count over a count, with halves rounded away from zero; null if the count is 0.
 

@@ -7,23 +7,22 @@ from reelmart.storage.tables import Table
 
 
 def coerce(rows: DataFrame, table: Table) -> DataFrame:
-    """The declared columns under their types, and ``failed_casts``, the number of the row's values that became null."""
-    table.require(rows, check_types=False)
-    typed = (f"{_cast(table, column)} AS {identifier(column)}" for column in table.columns)
-    failures = " + ".join(f"int({_is_lost(table, column)})" for column in table.columns)
-    return rows.selectExpr(*typed, f"{failures} AS failed_casts")
-
+    """The declared columns under their types, with null for a value that doesn't convert.
 
-def failed_casts(rows: DataFrame, table: Table) -> DataFrame:
-    """Per ``column_name``, the number of values that ``coerce`` turns into null."""
+    ``failed_casts`` counts a row's values that became null, and the struct ``failed`` has a flag for each column.
+    """
     table.require(rows, check_types=False)
-    counts = (f"count_if({_is_lost(table, column)}) AS {identifier(column)}" for column in table.columns)
-    return rows.selectExpr(*counts).unpivot([], list(table.columns), "column_name", "failed_casts")
-
-
-def _cast(table: Table, column: str) -> str:
-    return f"try_cast({identifier(column)} AS {table.columns[column]})"
-
-
-def _is_lost(table: Table, column: str) -> str:
-    return f"{identifier(column)} IS NOT NULL AND {_cast(table, column)} IS NULL"
+    casts = {identifier(column): f"try_cast({identifier(column)} AS {kind})" for column, kind in table.columns.items()}
+    is_lost = {name: f"{name} IS NOT NULL AND {cast} IS NULL" for name, cast in casts.items()}
+    return rows.selectExpr(
+        *(f"{cast} AS {name}" for name, cast in casts.items()),
+        " + ".join(f"int({lost})" for lost in is_lost.values()) + " AS failed_casts",
+        "struct(" + ", ".join(f"{lost} AS {name}" for name, lost in is_lost.items()) + ") AS failed",
+    )
+
+
+def failed_casts(coerced: DataFrame) -> DataFrame:
+    """Per ``column_name``, the number of values that ``coerce`` has turned into null."""
+    flags = coerced.select("failed.*")
+    counts = (f"count_if({name}) AS {name}" for name in map(identifier, flags.columns))
+    return flags.selectExpr(*counts).unpivot([], flags.columns, "column_name", "failed_casts")

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import verdict
+from reelmart.functions.measures import MONEY, verdict
 from reelmart.functions.quoting import identifier, literal, struct_array
 from reelmart.operators.distinct import INTEGER_TYPES, distinct_in_word, word
-from reelmart.operators.frames import literal_rows, stack
+from reelmart.operators.frames import cells, literal_rows, stack
 from reelmart.storage.tables import Table
 
 NOT_NULL, UNIQUE, VALUE = "not_null", "unique", "value"
@@ -54,10 +54,9 @@ class Contract:
         """Every row-level check as its column, its name, and the SQL condition under which a row fails it."""
         return ((promise.column, *check) for promise in self.promises for check in promise.row_checks().items())
 
-    def failures(self) -> Column:
-        """The row-level checks that a row fails, as an array like ``['email:not_null', 'rental_rate:value']``."""
-        failed = (F.when(F.expr(fails), f"{column}:{check}") for column, check, fails in self.row_checks())
-        return F.array_compact(F.array(*failed))
+    def failures(self) -> list[Column]:
+        """Per row-level check, a label like ``email:not_null`` in the rows that fail it, and null in the others."""
+        return [F.when(F.expr(fails), f"{column}:{check}") for column, check, fails in self.row_checks()]
 
 
 def validate(rows: DataFrame, contract: Contract) -> DataFrame:
@@ -92,24 +91,23 @@ def column_report(tables: Sequence[tuple[DataFrame, Contract]]) -> DataFrame:
     per column would copy each row, at full width, once per column. So the tables are turned into narrow cells,
     most of which collapse before the one shuffle.
     """
-    columns, cells = [], []
+    columns, values = [], []
+    has_repeats = F.expr(f"count(*) > coalesce({distinct_in_word('number')}, 1) AS has_repeats")
     for rows, contract in tables:
         contract.shape.require(rows)
         name, kinds = contract.table.name, contract.table.columns
         numbered = list(enumerate(contract.promises, start=len(columns)))
         columns += [(place, name, it.column, kinds[it.column], it.unique, bool(it.valid)) for place, it in numbered]
-        listed = ", ".join(_cell(place, promise, kinds[promise.column]) for place, promise in numbered)
-        cells.append(rows.selectExpr(f"stack({len(numbered)}, {listed}) AS (place, number, text, fails)"))
+        narrow = cells(rows, {place: _cell(promise, kinds[promise.column]) for place, promise in numbered})
+        values.append(narrow.groupBy("place", F.expr(word("number")).alias("word"), "text", "fails").agg(has_repeats))
 
-    groups = stack(cells).groupBy("place", F.expr(word("number")).alias("word"), "text", "fails")
-    values = groups.agg(F.expr(f"count(*) > coalesce({distinct_in_word('number')}, 1) AS has_repeats"))
-    measured = values.groupBy("place").agg(
+    measured = stack(values).groupBy("place").agg(
         F.bool_or(F.col("word").isNull() & F.col("text").isNull()).alias("has_nulls"),
         F.bool_or("has_repeats").alias("has_repeats"),
         F.bool_or("fails").alias("fails"),
     )
     names = dict.fromkeys(["table_name", "column_name", "data_type"], "string")
-    promised = literal_rows(values.sparkSession, columns, place="int", **names, unique="boolean", value_checks="int")
+    promised = literal_rows(measured.sparkSession, columns, place="int", **names, unique="boolean", value_checks="int")
     report = promised.join(measured, "place", "left").fillna(False)
     is_unique = ~F.col("has_repeats")
     status = verdict(~F.col("fails") & (is_unique | ~F.col("unique")))
@@ -137,11 +135,15 @@ def _tally(rows: DataFrame, conditions: Sequence[str], unique: Sequence[str]) ->
     return groups.agg(*map(F.expr, counts)).selectExpr(*named)
 
 
-def _cell(place: int, promise: Promise, kind: str) -> str:
-    """A value in a shape that all columns share: an integer as ``number``, anything else as ``text``."""
+def _cell(promise: Promise, kind: str) -> dict[str, str]:
+    """A value in a shape that all columns share: an integer or cents as ``number``, anything else as ``text``."""
     value = identifier(promise.column)
-    number, text = (value, "NULL") if kind in INTEGER_TYPES else ("NULL", value)
-    return f"{place}, CAST({number} AS bigint), CAST({text} AS string), {_any(promise.row_checks().values())}"
+    number = value if kind in INTEGER_TYPES else f"{value} * 100" if kind == MONEY else None
+    return {
+        "number": f"bigint({number or 'NULL'})",
+        "text": f"string({'NULL' if number else value})",
+        "fails": _any(promise.row_checks().values()),
+    }
 
 
 def _any(conditions: Iterable[str]) -> str:

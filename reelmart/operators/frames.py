@@ -1,6 +1,6 @@
-"""Putting results together: stacking, drilling across and ranking."""
+"""Putting results together: unpivoting, stacking, drilling across and ranking."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,20 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], **columns: str) ->
     return spark.range(1, numPartitions=1).selectExpr(f"inline(CAST({values} AS array<struct<{shape}>>))")
 
 
+def cells(rows: DataFrame, places: Mapping[int, dict[str, str]]) -> DataFrame:
+    """Each row once per ``place``, with that place's SQL expressions as its columns.
+
+    This is an unpivot to several columns. It takes half the time of one that builds a struct for every cell.
+    """
+
+    def column(name: str) -> str:
+        choices = " ".join(f"WHEN {place} THEN {values[name]}" for place, values in places.items())
+        return f"CASE _place {choices} END AS {identifier(name)}"
+
+    repeated = rows.selectExpr("*", f"explode(array({', '.join(map(str, places))})) AS _place")
+    return repeated.selectExpr("_place AS place", *map(column, next(iter(places.values()))))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
     first, *rest = frames = list(frames)

@@ -5,10 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import total
-from reelmart.functions.quoting import identifier, literal, struct_array
+from reelmart.functions.quoting import identifier
 from reelmart.operators.distinct import distinct_in_word, word
-from reelmart.operators.frames import literal_rows, stack
+from reelmart.operators.frames import cells, literal_rows, stack
 
 
 def key_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -42,9 +41,7 @@ def broken_keys(tables: Mapping[str, DataFrame], keys: Sequence[tuple[str, Seque
     words = held.groupBy(F.expr(word("part_0")), *held.drop("part_0").columns)
     surplus = words.agg(F.expr(f"count(*) - if(is_partial, 0, {distinct_in_word('part_0')}) AS violations"))
     counted = surplus.groupBy("place").agg(F.sum("violations").alias("violations"))
-    names = [(place, table, ",".join(columns)) for place, (table, columns) in enumerate(keys)]
-    listed = literal_rows(held.sparkSession, names, place="int", table_name="string", column_name="string")
-    return listed.join(counted, "place", "left").drop("place").fillna(0)
+    return _listed(counted, [(table, ",".join(columns)) for table, columns in keys], "table_name", "column_name")
 
 
 def dangling_keys(
@@ -55,27 +52,30 @@ def dangling_keys(
     A foreign key is a child table, its integer column and a parent table. Each parent is given as its one key
     column. Every child is read once and counted per key value before the join, so a hot key is a single row.
     """
+    numbers = {parent: str(number) for number, parent in enumerate(parents)}
 
-    def used_keys(child: str, rows: DataFrame) -> DataFrame:
-        uses = struct_array(
-            {"column_name": literal(column), "parent_table": literal(parent), "key": f"bigint({identifier(column)})"}
-            for table, column, parent in foreign_keys
+    def used_keys(child: str) -> DataFrame:
+        uses = {
+            place: {"parent": numbers[parent], "key": f"bigint({identifier(column)})"}
+            for place, (table, column, parent) in enumerate(foreign_keys)
             if table == child
-        )
-        return rows.selectExpr(f"{literal(child)} AS table_name", f"inline({uses})").dropna(subset="key")
-
-    def known_keys(parent: str, keys: DataFrame) -> DataFrame:
-        return keys.toDF("key").selectExpr(f"{literal(parent)} AS parent_table", "bigint(key) AS key")
-
-    identity = ["table_name", "column_name", "parent_table"]
-    used = stack(used_keys(*child) for child in children.items()).groupBy(*identity, "key").count()
-    known = stack(known_keys(*parent) for parent in parents.items()).distinct().withColumn("known", F.lit(True))
-    unused = literal_rows(used.sparkSession, foreign_keys, **dict.fromkeys(identity, "string"))
-    return (
-        stack([used.join(known, ["parent_table", "key"], "left"), unused])
-        .groupBy(*identity)
-        .agg(
-            total("count").alias("rows_checked"),
-            total(F.when(F.col("known").isNull(), F.col("count"))).alias("violations"),
-        )
+        }
+        return cells(children[child], uses).dropna(subset="key").groupBy("place", "parent", "key").count()
+
+    def known_keys(parent: str) -> DataFrame:
+        keys = parents[parent].toDF("key")
+        return keys.selectExpr(f"{numbers[parent]} AS parent", "bigint(key) AS key", "true AS known")
+
+    known = stack(map(known_keys, parents)).distinct()
+    matched = stack(map(used_keys, children)).join(known, ["parent", "key"], "left")
+    counted = matched.groupBy("place").agg(
+        F.expr("sum(count) AS rows_checked"), F.expr("sum(count) FILTER (WHERE known IS NULL) AS violations")
     )
+    return _listed(counted, foreign_keys, "table_name", "column_name", "parent_table")
+
+
+def _listed(counts: DataFrame, keys: Sequence[tuple[str, ...]], *columns: str) -> DataFrame:
+    """Counts per ``place`` under the names of the key in that place, with zeros for a key without any."""
+    numbered = [(place, *key) for place, key in enumerate(keys)]
+    names = literal_rows(counts.sparkSession, numbered, place="int", **dict.fromkeys(columns, "string"))
+    return names.join(counts, "place", "left").drop("place").fillna(0)

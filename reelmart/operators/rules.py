@@ -24,11 +24,12 @@ class Rule:
 def offending_rows(rows: DataFrame, rules: Sequence[Rule], evidence: Sequence[str]) -> DataFrame:
     """One row per broken rule and row, with ``rule_id``, ``issue`` and the evidence columns, from a single pass."""
     conditions = [rule.broken() for rule in rules]
-    findings = (
-        F.when(condition, F.struct(F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.issue).alias("issue")))
+    verdicts = (
+        F.struct(F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.issue).alias("issue"), condition.alias("_broken"))
         for rule, condition in zip(rules, conditions)
     )
-    return rows.where(reduce(operator.or_, conditions)).select(F.inline(F.array_compact(F.array(*findings))), *evidence)
+    offenders = rows.where(reduce(operator.or_, conditions))
+    return offenders.select(F.inline(F.array(*verdicts)), *evidence).where("_broken").drop("_broken")
 
 
 def violation_counts(findings: Sequence[DataFrame], rules: Sequence[Rule]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmart.concurrency import map_concurrently, run_concurrently
 from reelmart.functions.dates import clock_time, date_key, month_of_key
-from reelmart.functions.measures import money_total
+from reelmart.functions.measures import cents_total
 from reelmart.operators.frames import drill_across, stack
 from reelmart.operators.lookup import Link, lookup, pin_links, without_keys
 from reelmart.operators.refresh import INSERTED, UPDATED, overwrite_members
@@ -200,5 +200,5 @@ def fact_payment_append(
     return stored.groupBy(month_of_key(F.col("date_key")).alias("month_key")).agg(
         F.count_if(~F.col("appended")).alias("rows_before"),
         F.count_if("appended").alias("rows_appended"),
-        money_total("payment_amount").alias("total_amount"),
+        cents_total("payment_amount").alias("total_amount"),
     )

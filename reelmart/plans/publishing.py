@@ -32,6 +32,15 @@ RENTAL_AND_RETURN_WEEKDAYS = """
     GROUP BY went_out.day_name, came_back.day_name
 """
 
+# Reports that are answered on request and not published.
+FURTHER_REPORTS = {
+    "duration_by_film": films.duration_by_film,
+    "revenue_period_totals": periods.revenue_period_totals,
+    "store_month_scorecard": stores.store_month_scorecard,
+    "rental_payment_balance": loans.rental_payment_balance,
+    "daily_rentals_on_loan": loans.daily_rentals_on_loan,
+}
+
 
 class StandingReport(NamedTuple):
     """A published report, and the column whose sum lets its readers check that they have all of it."""
@@ -41,10 +50,7 @@ class StandingReport(NamedTuple):
 
 
 def standing_reports(as_of: date | None = None, rules: Rules = DEFAULT) -> dict[str, StandingReport]:
-    """The reports that are published after a load, by table name.
-
-    A strict star answers four of the seventeen in its own way, and also lists durations film by film.
-    """
+    """The seventeen reports that are published after a load, by name. A strict star answers four in its own way."""
     return _default_reports(as_of) | (_strict_reports(as_of) if rules is STRICT else {})
 
 
@@ -78,7 +84,6 @@ def _strict_reports(as_of: date | None) -> dict[str, StandingReport]:
         "late_return_films": StandingReport(partial(films.late_return_films, places=2), "total_rentals"),
         "store_scorecard": StandingReport(partial(stores.store_scorecard, idle_stores=False), "total_revenue"),
         "unreturned_rentals": StandingReport(oldest_first, "replacement_cost"),
-        "duration_by_film": StandingReport(films.duration_by_film, "total_rentals"),
     }
 
 

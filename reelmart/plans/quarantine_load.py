@@ -41,7 +41,7 @@ def quarantine_load(source: Source, warehouse: Warehouse) -> DataFrame:
 
         def sort_out(rows: DataFrame, name: str) -> DataFrame:
             judged = scratch.keep(_judge(rows, name, set_aside), name)
-            rejected = judged.where(F.col("set_aside_as").isNotNull())
+            rejected = judged.dropna(subset="set_aside_as").withColumn("reasons", F.split("reasons", ","))
             set_aside[name] = change.replace(Table.like(name, rejected), rejected)
             return judged
 
@@ -70,17 +70,15 @@ def _judge(rows: DataFrame, name: str, set_aside: dict[str, DataFrame]) -> DataF
         lost_parents.append(F.when(F.col(f"lost_{column}"), f"{column}:set_aside"))
 
     failures = _contract_failures(name)
-    reasons = F.concat(failures, F.array_compact(F.array(*lost_parents).cast("array<string>")))
-    cause = F.when(F.size(failures) > 0, INVALID).when(F.size(reasons) > 0, DEPENDENT)
+    reasons = F.concat_ws(",", *failures, *lost_parents)
+    cause = F.when(F.concat_ws(",", *failures) != "", INVALID).when(reasons != "", DEPENDENT)
     return rows.select(*TABLES[name].columns, cause.alias("set_aside_as"), reasons.alias("reasons"))
 
 
-def _contract_failures(name: str) -> Column:
-    if name not in CONTRACTS:
-        return F.array().cast("array<string>")
-    failures = CONTRACTS[name].failures()
-    if name != "dim_category":
-        return failures
-    # The one unique check that built rows can fail. The category with the smallest key keeps the name.
-    is_namesake = F.row_number().over(Window.partitionBy("category_name").orderBy("category_key")) > 1
-    return F.when(is_namesake, F.array_append(failures, "category_name:unique")).otherwise(failures)
+def _contract_failures(name: str) -> list[Column]:
+    failures = CONTRACTS[name].failures() if name in CONTRACTS else []
+    if name == "dim_category":
+        # The one unique check that built rows can fail. The category with the smallest key keeps the name.
+        is_namesake = F.row_number().over(Window.partitionBy("category_name").orderBy("category_key")) > 1
+        failures.append(F.when(is_namesake, "category_name:unique"))
+    return failures

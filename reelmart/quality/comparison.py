@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import money_total, total
+from reelmart.functions.measures import cents_total, total
 from reelmart.operators.frames import drill_across
 from reelmart.sources.source import Source
 from reelmart.star.build import StarBuilder, loaded_rentals
@@ -25,7 +25,7 @@ def compare_rule_sets(source: Source) -> DataFrame:
     def revenue(rules: Rules) -> DataFrame:
         payments = StarBuilder(source, rules, numbered=False).select("fact_payment", "store_key", "payment_amount")
         by_store = payments.dropna(subset="store_key").groupBy(F.col("store_key").alias("store_id"))
-        return by_store.agg(money_total("payment_amount").alias(f"{rules.name}_revenue"))
+        return by_store.agg(cents_total("payment_amount").alias(f"{rules.name}_revenue"))
 
     days_by_default = DEFAULT.days_kept(F.col("rental_date"), F.col("return_date"))
     on_time_by_default = days_by_default <= F.col("expected_duration_days")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import MONEY_TOTAL, money_total, total, within_tolerance
+from reelmart.functions.measures import MONEY_TOTAL, cents_total, money_total, total, within_tolerance
 from reelmart.operators.distinct import partial_distinct_counts
 from reelmart.operators.frames import drill_across, stack
 from reelmart.operators.lookup import Link, follow_links, lookup, presence
@@ -28,7 +28,7 @@ def source_totals(source: Source, fact: str) -> DataFrame:
 
 def stored_totals(star: Star, fact: str) -> DataFrame:
     """One row with what a fact holds: ``stored_count``, and ``stored_amount`` for payments."""
-    amount = [money_total("payment_amount").alias("stored_amount")] if fact == "fact_payment" else []
+    amount = [cents_total("payment_amount").alias("stored_amount")] if fact == "fact_payment" else []
     return star[fact].agg(F.lit(fact).alias("table_name"), F.count("*").alias("stored_count"), *amount)
 
 
@@ -117,7 +117,7 @@ def build_stats(star: Star) -> DataFrame:
                 total(1 - F.col("is_returned")).alias("unreturned_count"),
                 total("is_late_return").alias("late_count"),
             ),
-            star.select("fact_payment", "payment_amount").agg(money_total("payment_amount").alias("total_revenue")),
+            star.select("fact_payment", "payment_amount").agg(cents_total("payment_amount").alias("total_revenue")),
         ]
     )
     return drill_across([figures])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import date_of_key, each_day
-from reelmart.functions.measures import MONEY_TOTAL, money_total
+from reelmart.functions.measures import MONEY_TOTAL, cents_total, money_total, total
 from reelmart.operators.frames import ranked
 from reelmart.operators.lookup import lookup
 from reelmart.reports.totals import sum_payments
@@ -51,7 +51,7 @@ def unreturned_exposure(star: Star) -> DataFrame:
     priced = per_film.join(star.select("dim_film", "film_key", "replacement_cost"), "film_key")
     return priced.agg(
         money_total(F.col("replacement_cost") * F.col("count")).alias("total_replacement_value"),
-        F.coalesce(F.sum("count"), F.lit(0)).alias("unreturned_count"),
+        total("count").alias("unreturned_count"),
     )
 
 
@@ -113,7 +113,7 @@ def _daily_moves(star: Star) -> DataFrame:
         .agg(
             F.count_if(step > 0).alias("rented"),
             F.count_if(step < 0).alias("returned"),
-            F.sum(F.when(step > 0, cost).otherwise(-cost)).alias("value_change"),
+            cents_total(F.when(step > 0, cost).otherwise(-cost)).alias("value_change"),
         )
     )
     return moves.join(star.select("dim_store", "store_key", "store_id"), "store_key").select(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import money_total, total
+from reelmart.functions.measures import cents_total, money_total, total
 from reelmart.operators.frames import top
 from reelmart.star.model import Star
 from reelmart.star.schema import natural_id, surrogate_key
@@ -23,7 +23,7 @@ def revenue_by(star: Star, key: str) -> DataFrame:
 def sum_payments(payments: DataFrame, *keys: Column | str) -> DataFrame:
     """``total_revenue`` and ``total_payments`` of some payment facts, per group."""
     return payments.groupBy(*keys).agg(
-        money_total("payment_amount").alias("total_revenue"), F.count("*").alias("total_payments")
+        cents_total("payment_amount").alias("total_revenue"), F.count("*").alias("total_payments")
     )
 
 

@@ -18,5 +18,8 @@ def import_text(rows: DataFrame, table: Table, staging: Warehouse) -> DataFrame:
     A value that doesn't parse becomes null and stops nothing. It counts in its row's ``failed_casts``, and in the
     per-column report that is stored as ``<table>_failed_casts``. A missing column raises ``SchemaError``.
     """
-    staging.replace({table.name: coerce(rows, table), f"{table.name}_failed_casts": failed_casts(rows, table)})
-    return staging[table.name]
+    coerced = coerce(rows, table)
+    with staging.change() as change:
+        report = failed_casts(change.replace(Table.like(table.name, coerced), coerced))
+        change.replace(Table.like(f"{table.name}_failed_casts", report), report)
+    return staging[table.name].drop("failed")

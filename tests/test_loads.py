@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from reelmart.definitions import definition
 from reelmart.plans import audits, publishing
 from reelmart.plans.full_load import warehouse_full_load, warehouse_gated_load
 from reelmart.plans.quarantine_load import warehouse_quarantine_load
@@ -13,7 +14,7 @@ from reelmart.quality.constraints import foreign_key_violations
 from reelmart.star.model import Star
 from reelmart.star.schema import FACTS, TABLES
 from reelmart.storage.warehouse import Warehouse
-from tests.helpers import assert_matches, by_key, defined, stop_after_writing, tuples
+from tests.helpers import assert_matches, assert_same, by_key, defined, run_sql, stop_after_writing, tuples
 
 
 def assert_holds_default_star(warehouse, source_dir):
@@ -68,15 +69,15 @@ def test_any_sql_can_be_asked(spark, loaded, extracts):
 
 
 @pytest.mark.parametrize(
-    ("job", "definition"),
+    ("job", "expected"),
     [
         (audits.reconciliation_summary, "reconciliation_summary"),
         (audits.warehouse_quality_audit, "warehouse_quality_audit"),
         (publishing.adhoc_warehouse_sql, "rental_and_return_weekdays"),
     ],
 )
-def test_a_trial_run_stores_what_it_reads(spark, odd_shop, job, definition):
-    assert_matches(job(spark, odd_shop), definition, odd_shop)
+def test_a_trial_run_stores_what_it_reads(spark, odd_shop, job, expected):
+    assert_matches(job(spark, odd_shop), expected, odd_shop)
 
 
 def test_the_strict_load_recreates_the_warehouse_and_audits_it(spark, warehouse, odd_shop):
@@ -94,17 +95,11 @@ def test_the_strict_load_recreates_the_warehouse_and_audits_it(spark, warehouse,
     assert {check for _, _, check, violations in constraints if violations} == {"not_null", "size"}
 
 
-def test_a_strict_star_is_published_in_its_own_way(spark, warehouse, odd_shop):
-    summary = publishing.publish_business_reports_strict(spark, odd_shop, warehouse.location)
-    for name in ("top_films_by_revenue", "late_return_films", "store_scorecard", "unreturned_rentals"):
-        assert_matches(warehouse.area("reports")[name], f"{name}_strict", odd_shop)
-
-    totals = by_key(summary, "report_name", "control_total")
-    rentals = len(defined("fact_rental_strict", odd_shop).fetchall())
-    [(revenue,)] = defined("fact_payment_strict", odd_shop).aggregate("sum(payment_amount)").fetchall()
-    assert totals.keys() == {*publishing.standing_reports(), "duration_by_film"}
-    assert (totals["store_rentals"], totals["staff_performance"]) == (rentals, rentals)
-    assert totals["store_revenue"] == revenue
+def test_a_strict_star_is_published_in_its_own_way(spark, warehouse, extracts):
+    summary = publishing.publish_business_reports_strict(spark, extracts, warehouse.location)
+    assert_same(summary, run_sql(definition("publish_business_reports", strict=True), extracts))
+    for name, report in warehouse.area("reports").items():
+        assert_same(report, run_sql(definition(name, strict=True), extracts))
 
 
 def test_the_strict_load_can_be_run_in_two_steps(spark, warehouse, odd_shop):

@@ -197,8 +197,9 @@ def test_coercion_counts_only_values_that_were_lost(spark):
     # Deliberately corrupted text, made up for the test.
     texts = [("1", "2.50", "ok"), ("n/a", "(2.49)", None), (None, "1e99", "")]
     rows = literal_rows(spark, texts, **dict.fromkeys(ITEMS.columns, "string"))
-    assert tuples(coerce(rows, ITEMS)) == [(1, Decimal("2.50"), "ok", 0), (None, None, None, 2), (None, None, "", 1)]
-    assert dict(tuples(failed_casts(rows, ITEMS))) == {"id": 1, "price": 2, "note": 0}
+    coerced = coerce(rows, ITEMS)
+    assert tuples(coerced.drop("failed")) == [(1, Decimal("2.50"), "ok", 0), (None, None, None, 2), (None, None, "", 1)]
+    assert dict(tuples(failed_casts(coerced))) == {"id": 1, "price": 2, "note": 0}
     with pytest.raises(SchemaError, match="note is missing"):
         coerce(rows.drop("note"), ITEMS)
 
