@@ -9,6 +9,8 @@ film: the best films they have not seen lie within the first ``seen + picks`` pl
 with the history and nothing is cut off.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +23,12 @@ from reelmart.storage.scratch import materialize
 
 TASTES = 32
 TASTE_AXES = tuple(f"axis_{number}" for number in range(16))
-SMOOTHING_PASSES = 2
 TASTE_ITERATIONS = 8
 
+# A taste starts out fainter the more films it spans. One more smoothing pass makes up for a catalog this much larger.
+CATALOG_GROWTH_PER_PASS = 40
+LEAST_PASSES = 2
+
 CHAIN_SHELF = "chain"
 PLACES_PER_STRETCH = 1024
 
@@ -66,7 +71,8 @@ def _tastes(seen: DataFrame) -> DataFrame:
 
     corner = (f"getbit(xxhash64(film_id), {bit}) - 0.5D AS {axis}" for bit, axis in enumerate(TASTE_AXES))
     placed = seen.selectExpr("customer_id", *corner)
-    for _ in range(SMOOTHING_PASSES):
+    films = seen.agg(F.approx_count_distinct("film_id")).first()[0]
+    for _ in range(max(LEAST_PASSES, round(math.log(films + 1, CATALOG_GROWTH_PER_PASS)))):
         placed = lookup(seen, means(placed, "customer_id"), "customer_id", "inner", spread_by="film_id", origin=seen)
         placed = lookup(seen, means(placed, "film_id"), "film_id", "inner", spread_by="customer_id", origin=seen)
     customers = means(placed, "customer_id", F.count("*").alias("films_seen"))

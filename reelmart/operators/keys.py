@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.functions.quoting import identifier
 from reelmart.storage.scratch import materialize
 
 BLOCK_BITS = 12
@@ -24,16 +25,16 @@ class DenseKeys:
     """
 
     def __init__(self, ids: DataFrame, natural_id: str, after: int = 0):
-        self._natural_id = natural_id
+        self._id = identifier(natural_id)
         self._after = after
-        self._block = F.shiftright(natural_id, BLOCK_BITS).alias("_block")
-        self._add_offset = _offsets(ids.groupBy(self._block).agg(F.count("*").alias("_size")))
+        self._block = f"shiftright({self._id}, {BLOCK_BITS}) AS _block"
+        self._add_offset = _offsets(ids.selectExpr(self._block).groupBy("_block").agg(F.expr("count(*) AS _size")))
 
     def assign(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows with their number in a new first column."""
-        position = F.row_number().over(Window.partitionBy("_block").orderBy(self._natural_id))
-        placed = self._add_offset(rows.select("*", self._block))
-        return placed.select((F.col("_offset") + position + self._after).alias(key), *rows.columns)
+        number = f"{self._after} + _offset + row_number() OVER (PARTITION BY _block ORDER BY {self._id})"
+        placed = self._add_offset(rows.selectExpr("*", self._block))
+        return placed.selectExpr(f"{number} AS {identifier(key)}", *map(identifier, rows.columns))
 
 
 def _offsets(sizes: DataFrame) -> Callable[[DataFrame], DataFrame]:

@@ -12,9 +12,10 @@ def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
     This is an aggregate and not a window, so a key with very many copies collapses before the shuffle, and
     columns that the caller doesn't use are never read.
     """
+    order = identifier(version)
     others = (identifier(column) for column in rows.columns if column not in (key, version))
-    values = (F.expr(f"max_by({column}, {identifier(version)}) AS {column}") for column in others)
-    return rows.groupBy(key).agg(*values, F.max(version).alias(version)).selectExpr(*map(identifier, rows.columns))
+    values = [f"max({order}) AS {order}", *(f"max_by({column}, {order}) AS {column}" for column in others)]
+    return rows.groupBy(key).agg(*map(F.expr, values)).selectExpr(*map(identifier, rows.columns))
 
 
 def newer_versions(batch: DataFrame, ledger: DataFrame, key: str, version: str) -> DataFrame:

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # A fact then meets a large dimension without being sorted, wherever each of its partitions is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keys too cool for a lookup to spread them can still overfill one of very many partitions.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load runs a few hundred distinct stages, more than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.

@@ -75,8 +75,8 @@ class Source(Mapping[str, DataFrame]):
         def read(name: str) -> DataFrame:
             if name in EXTRACT_OF:
                 return extract(EXTRACT_OF[name])
-            columns = (F.col(shared).alias(column) for column, shared in NAME_LISTS[name].items())
-            return extract("lookups").where(F.col("kind") == name).select(*columns)
+            columns = (f"{shared} AS {column}" for column, shared in NAME_LISTS[name].items())
+            return extract("lookups").where(f"kind = '{name}'").selectExpr(*columns)
 
         return cls(read, VERSIONED + REPEATED)
 

@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmart.concurrency import map_concurrently
 from reelmart.operators.keys import DenseKeys
@@ -47,9 +46,9 @@ class StarBuilder(Star):
 
     def select(self, name: str, *columns: str) -> DataFrame:
         if name in self.stored:
-            return self.stored[name].select(*columns)
+            return self.stored[name].selectExpr(*columns)
         if (name, columns) not in self._built:
-            self._built[name, columns] = self._build(name, columns).select(*columns)
+            self._built[name, columns] = self._build(name, columns).selectExpr(*columns)
         return self._built[name, columns]
 
     def rentals_with_films(self, columns: Sequence[str], film_attributes: Sequence[str]) -> DataFrame:
@@ -91,7 +90,7 @@ class StarBuilder(Star):
         attributes = [column for column in columns if column not in (key, member_id)]
         rows = dimensions.members(self.source, name, self.rules, [member_id, *attributes])
         if not self._numbered or key not in columns:
-            return rows.withColumn(key, F.col(member_id))
+            return rows.selectExpr("*", f"{member_id} AS {key}")
         self.number([name])
         return self._keys[name].assign(rows, key)
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.quoting import literal
 from reelmart.functions.text import decode, full_name
 from reelmart.operators.lookup import Link, follow_links, lookup
 from reelmart.sources.source import Source
@@ -21,18 +22,18 @@ def members(source: Source, dimension: str, rules: Rules, columns: Sequence[str]
     if columns is None:
         columns = [column for column in TABLES[dimension].columns if column != surrogate_key(dimension)]
     table, placeholders = subject(dimension), rules.placeholders.get(dimension, {})
-
-    def filled(column: str) -> Column:
-        value = _attribute(dimension, column, rules)
-        return (F.coalesce(value, F.lit(placeholders[column])) if column in placeholders else value).alias(column)
-
     links = _links(source, dimension, rules)
     rows = follow_links(source[table], links, columns, spread_by=natural_id(dimension), origin=source.delivered(table))
-    return rows.select(*map(filled, columns))
+    derived = {column: value for column in columns if (value := _attribute(dimension, column, rules)) is not None}
+
+    def filled(column: str) -> str:
+        return f"coalesce({column}, {literal(placeholders[column])}) AS {column}" if column in placeholders else column
+
+    return rows.withColumns(derived).selectExpr(*map(filled, columns))
 
 
-def _attribute(dimension: str, column: str, rules: Rules) -> Column:
-    """How a dimension's column follows from the columns of its operational table and that table's parents."""
+def _attribute(dimension: str, column: str, rules: Rules) -> Column | None:
+    """How a column follows from those of the operational table and its parents; None if it is simply copied."""
     match column:
         case "full_name" | "manager_full_name":
             return full_name(rules.clean_actor_name if dimension == "dim_actor" else rules.clean_name)
@@ -50,7 +51,7 @@ def _attribute(dimension: str, column: str, rules: Rules) -> Column:
             return F.col("rental_duration")
         case "length_minutes":
             return F.col("length")
-    return F.col(column)
+    return None
 
 
 def _links(source: Source, dimension: str, rules: Rules) -> list[Link]:

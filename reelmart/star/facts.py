@@ -65,7 +65,7 @@ def resolved_rentals(source: Source, links: Sequence[Link], rules: Rules) -> Dat
 
 def rental_facts(source: Source, links: Sequence[Link], rules: Rules) -> DataFrame:
     """The rows of the rental fact."""
-    return resolved_rentals(source, links, rules).select(*FACT_RENTAL.columns)
+    return resolved_rentals(source, links, rules).selectExpr(*FACT_RENTAL.columns)
 
 
 def payment_links(source: Source, star: Star, rules: Rules, columns: Sequence[str] = PAYMENT_COLUMNS) -> list[Link]:

@@ -18,7 +18,7 @@ class Star:
 
     def select(self, name: str, *columns: str) -> DataFrame:
         """Some columns of a table. A star that builds its tables on demand does only the work that these need."""
-        return self[name].select(*columns)
+        return self[name].selectExpr(*columns)
 
     def rentals_with_films(self, columns: Sequence[str], film_attributes: Sequence[str]) -> DataFrame:
         """Some columns of each rental fact, and some attributes of its film."""
