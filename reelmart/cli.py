@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.models.scoring import MODELS
 from reelmart.operators.profiling import column_profiles, table_profiles
 from reelmart.plans.full_load import full_load, gated_load
-from reelmart.plans.incremental import incremental_load
+from reelmart.plans.incremental_load import incremental_load
 from reelmart.plans.provenance import stored_rules
 from reelmart.plans.publishing import FURTHER_REPORTS, publish_reports, standing_reports
 from reelmart.plans.quarantine_load import quarantine_load

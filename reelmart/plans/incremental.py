@@ -1,43 +1,28 @@
-"""Bringing stored tables up to date from newer extracts instead of rebuilding them.
+"""Bringing one stored table up to date from a newer delivery instead of rebuilding it.
 
-``refresh_dimension``, ``upsert_rentals`` and ``append_payments`` each apply one delivery to one table, and
-``incremental_load`` to the whole star. All can be run again after a stop. The entry points below them replay an
-extract as a first load and one later delivery.
+``refresh_dimension``, ``upsert_rentals`` and ``append_payments`` can each be run again after a stop. The entry
+points below them replay an extract as a first load and one later delivery.
 """
 
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.concurrency import map_concurrently, run_concurrently
-from reelmart.functions.dates import clock_time, date_key, month_of_key
+from reelmart.functions.dates import date_key, month_of_key
 from reelmart.functions.measures import cents_total
-from reelmart.operators.frames import drill_across, stack
-from reelmart.operators.lookup import Link, lookup, pin_links, without_keys
+from reelmart.operators.frames import stack
+from reelmart.operators.lookup import Link, pin_links, without_keys
 from reelmart.operators.refresh import INSERTED, UPDATED, overwrite_members
-from reelmart.plans.provenance import loaded_through, note_provenance, require_default_rules, stored_rules
-from reelmart.plans.steps import store_tables, stored_row_counts
+from reelmart.plans.provenance import stored_rules
+from reelmart.plans.steps import store_tables
 from reelmart.sources.source import Source
 from reelmart.star import dimensions, facts
 from reelmart.star.build import StarBuilder
 from reelmart.star.rules import DEFAULT, Rules
-from reelmart.star.schema import (
-    BRIDGES,
-    DIM_DATE,
-    DIMENSIONS,
-    FACT_PAYMENT,
-    FACT_RENTAL,
-    TABLES,
-    natural_id,
-    primary_key,
-    subject,
-    surrogate_key,
-)
-from reelmart.storage.scratch import Scratch
-from reelmart.storage.tables import Table
+from reelmart.star.schema import FACT_PAYMENT, FACT_RENTAL, TABLES, natural_id, surrogate_key
 from reelmart.storage.warehouse import Change, Warehouse
 
 KEPT = "kept"
@@ -55,17 +40,22 @@ def refresh_dimension(source: Source, warehouse: Warehouse, name: str) -> DataFr
     Members that the snapshot lacks are removed, and their keys are never given out again. Returns the stored
     dimension with each member's ``change_type``.
     """
-    key, member_id = surrogate_key(name), natural_id(name)
-    current, rules = warehouse[name], stored_rules(warehouse, name)
-    last_key = max(warehouse.marks(name).get("last_key", 0), current.agg(F.max(key)).first()[0] or 0)
-    members = overwrite_members(current, dimensions.members(source, name, rules), member_id, key, last_key)
     with warehouse.change() as change:
-        change.replace(TABLES[name], members)
-        change.mark(name, last_key=last_key)
-        note_provenance(change, source, rules)
+        members = overwrite_dimension(source, warehouse, change, name)
+    member_id = natural_id(name)
     return warehouse[name].join(members.select(member_id, "change_type"), member_id).select(members.columns)
 
 
+def overwrite_dimension(source: Source, warehouse: Warehouse, change: Change, name: str) -> DataFrame:
+    """``refresh_dimension`` as part of a larger change. Returns the members with their ``change_type``."""
+    key, current, rules = surrogate_key(name), warehouse[name], stored_rules(warehouse, name)
+    last_key = max(warehouse.marks(name).get("last_key", 0), current.agg(F.max(key)).first()[0] or 0)
+    members = overwrite_members(current, dimensions.members(source, name, rules), natural_id(name), key, last_key)
+    change.replace(TABLES[name], members)
+    change.mark(name, last_key=last_key, rules=rules.name)
+    return members
+
+
 def upsert_rentals(batch: Source, warehouse: Warehouse, links: Sequence[Link], rules: Rules = DEFAULT) -> DataFrame:
     """Merge the rentals of a batch into the stored fact, rewriting only the months that hold one of them.
 
@@ -102,62 +92,6 @@ def append_payments(batch: Source, warehouse: Warehouse, links: Sequence[Link],
     return written
 
 
-def incremental_load(source: Source, warehouse: Warehouse) -> DataFrame:
-    """Bring a default star up to date with a newer source, and return each table's ``rows_before`` and ``rows_after``.
-
-    Dimensions are overwritten under their keys. Then the dates, the bridges and both facts change together.
-    """
-    require_default_rules(warehouse)
-    before = stored_row_counts(warehouse, "rows_before")
-    members = [name for name in DIMENSIONS if name != DIM_DATE.name]
-    map_concurrently(lambda name: refresh_dimension(source, warehouse, name), members)
-    with Scratch(warehouse.spark) as scratch, warehouse.change() as change:
-        source = source.reduced_once(scratch.keep, "rental")
-        star = StarBuilder(source, stored={name: warehouse[name] for name in members})
-        run_concurrently(
-            lambda: change.replace(DIM_DATE, stack([warehouse[DIM_DATE.name], star[DIM_DATE.name]]).distinct()),
-            lambda: map_concurrently(lambda name: change.replace(TABLES[name], star[name]), BRIDGES),
-            lambda: _merge_due_facts(star, warehouse, change, scratch),
-        )
-        note_provenance(change, source)
-    return drill_across([before, stored_row_counts(warehouse, "rows_after")], "table_name")
-
-
-def _merge_due_facts(star: StarBuilder, warehouse: Warehouse, change: Change, scratch: Scratch) -> None:
-    """Build again the rentals that changed since the last load, and their payments, whose film and store follow them.
-
-    All rows that the facts lack are tried again too, as their customer or copy may have been entered late.
-    """
-    source, since = star.source, loaded_through(warehouse) or datetime.min
-
-    def merge(table: Table, due: DataFrame) -> None:
-        batch = source.with_delivery(subject(table.name), due, due)
-        rows = StarBuilder(batch, stored=star.stored)[table.name]
-        change.merge(table.name, rows, superseded=due.select(primary_key(table.name)))
-        change.compact(table.name)
-
-    stored_rentals = warehouse[FACT_RENTAL.name].select("rental_id", F.lit(True).alias("is_stored"))
-    is_due = (F.col("last_update") >= clock_time(since)) | F.col("is_stored").isNull()
-    rentals = scratch.keep(source["rental"].join(stored_rentals, "rental_id", "left").where(is_due).drop("is_stored"))
-
-    paid = warehouse[FACT_PAYMENT.name].select("payment_id", "rental_id")
-    settled = lookup(paid, rentals.select("rental_id"), "rental_id", "left_anti", spread_by="payment_id", origin=paid)
-    payments = source["payment"].join(settled, "payment_id", "left_anti")
-    run_concurrently(lambda: merge(FACT_RENTAL, rentals), lambda: merge(FACT_PAYMENT, scratch.keep(payments)))
-
-
-def warehouse_incremental_load(
-    spark: SparkSession, source_dir: str, location: str | None = None, cutoff: date = REPLAY_CUTOFF
-) -> DataFrame:
-    """Store the star as it was known before ``cutoff``, then bring all of it up to date from the whole extracts."""
-    earlier = source = Source.from_extracts(spark, source_dir)
-    for name in ("rental", "payment", "customer"):
-        earlier = earlier.arrived(name, before=cutoff)
-    warehouse = Warehouse(spark, location)
-    store_tables(earlier, warehouse, TABLES)
-    return incremental_load(source, warehouse)
-
-
 def dim_customer_scd1_refresh(
     spark: SparkSession, source_dir: str, location: str | None = None, cutoff: date = REPLAY_CUTOFF
 ) -> DataFrame:

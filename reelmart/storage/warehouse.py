@@ -68,7 +68,8 @@ class Warehouse(Mapping[str, DataFrame]):
         self._scans: dict[str, tuple[list[str], DataFrame]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        entry = self._entries()[name]
+        if not (entry := self._entries().get(name)):
+            raise KeyError(f"there is no table {name} at {self.location}")
         return self._read(entry.table, entry.folders)
 
     def __contains__(self, name: object) -> bool:
@@ -82,7 +83,8 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def pinned(self) -> dict[str, DataFrame]:
         """All tables of the current release, which later changes don't affect."""
-        entries = self._entries()
+        if not (entries := self._entries()):
+            raise KeyError(f"there are no tables at {self.location}")
         return dict(zip(entries, map_concurrently(lambda it: self._read(it.table, it.folders), entries.values())))
 
     def area(self, name: str) -> "Warehouse":

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from reelmart.plans import incremental
+from reelmart.plans.incremental_load import incremental_load, warehouse_incremental_load
 from reelmart.plans.provenance import loaded_through
 from reelmart.plans.steps import store_tables
 from reelmart.reports import customers, films, stores
@@ -13,6 +14,7 @@ from reelmart.star import facts
 from reelmart.star.build import StarBuilder
 from reelmart.star.model import Star
 from reelmart.star.rules import DEFAULT, STRICT
+from reelmart.star.schema import TABLES
 from tests import shop
 from tests.helpers import assert_matches, by_key, stop_after_writing, tuples
 
@@ -27,17 +29,28 @@ def test_replay_matches_its_definition(spark, extracts, job):
 
 
 def test_an_updated_star_reports_like_a_rebuilt_one(spark, warehouse, odd_shop):
-    summary = incremental.warehouse_incremental_load(spark, odd_shop, warehouse.location)
+    summary = warehouse_incremental_load(spark, odd_shop, warehouse.location)
     assert_matches(summary, "warehouse_incremental_load", odd_shop)
     by_customer = (customers.top_customers_by_rentals, customers.top_customers_by_revenue)
     for report in (*by_customer, films.duration_by_film, films.top_films_by_revenue, stores.store_scorecard):
         assert_matches(report(Star(warehouse)), report.__name__, odd_shop, in_order=True)
 
 
-def test_an_update_moves_a_payment_with_its_corrected_rental(spark, warehouse, tmp_path):
-    corrected = shop.rental(2, copy=2, seen="2024-08-01")
-    source_dir = shop.write(tmp_path / "source", rentals=[*shop.CLEAN["rentals"], corrected])
-    incremental.warehouse_incremental_load(spark, source_dir, warehouse.location)
+def test_an_update_follows_corrections_and_removals_all_at_once(spark, warehouse, tmp_path):
+    rentals = [shop.rental(1, seen="2024-05-28"), shop.rental(2), shop.rental(3, customer=2, seen="2024-05-28")]
+    payments = [*shop.CLEAN["payments"], shop.payment(3, rental=None, customer=2)]
+    accounts = [shop.customer(1), shop.customer(2)]
+    first = shop.write(tmp_path / "first", rentals=rentals, payments=payments, rental_customers=accounts)
+    store_tables(Source.from_extracts(spark, first), warehouse, TABLES)
+
+    corrected = [*rentals, shop.rental(2, copy=2, seen="2024-08-01")]
+    second = Source.from_extracts(spark, shop.write(tmp_path / "second", rentals=corrected, payments=payments))
+    with stop_after_writing("fact_payment"), pytest.raises(InterruptedError):
+        incremental_load(second, warehouse)
+    assert warehouse["dim_customer"].count() == 2
+
+    incremental_load(second, warehouse)
+    assert by_key(warehouse["fact_rental"], "rental_id", "store_key") == {1: 1, 2: 2}
     assert by_key(warehouse["fact_payment"], "payment_id", "store_key", "film_key") == {1: (1, 1), 2: (2, 2)}
     assert loaded_through(warehouse) == datetime(2024, 8, 1)
 
@@ -47,7 +60,7 @@ def test_a_strict_star_is_not_updated_by_the_default_rules(spark, warehouse, cle
     store_tables(source, warehouse, ["dim_customer"], STRICT)
     assert tuples(incremental.refresh_dimension(source, warehouse, "dim_customer"), "full_name") == [("ana lee",)]
     with pytest.raises(ValueError, match="loaded by the strict rules"):
-        incremental.incremental_load(source, warehouse)
+        incremental_load(source, warehouse)
 
 
 def test_a_refresh_keeps_keys_and_never_reuses_those_of_removed_members(spark, warehouse, tmp_path):
