@@ -11,17 +11,19 @@ from reelmart.models.late_returns import FILM_ATTRIBUTES, predict_late_returns
 from reelmart.models.recommendations import recommend_films
 from reelmart.models.segments import segment_customers
 from reelmart.sources.source import Source
-from reelmart.star.build import StarBuilder, loaded_rentals
+from reelmart.star.build import StarBuilder
 
 
 def late_returns(source: Source, cutoff: date) -> DataFrame:
     """The probability that each rental from ``cutoff`` on comes back late."""
-    return predict_late_returns(loaded_rentals(source, *FILM_ATTRIBUTES), cutoff)
+    star = StarBuilder(source, numbered=False)
+    return predict_late_returns(star.loaded_rentals(star.films(*FILM_ATTRIBUTES)), cutoff)
 
 
 def recommendations(source: Source, cutoff: date) -> DataFrame:
     """Ten films for each customer that they had not rented by ``cutoff``."""
-    return recommend_films(loaded_rentals(source).where(F.col("rental_date") < clock_time(cutoff)))
+    rentals = StarBuilder(source, numbered=False).loaded_rentals()
+    return recommend_films(rentals.where(F.col("rental_date") < clock_time(cutoff)))
 
 
 def segments(source: Source, cutoff: date | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import cents_total, total
 from reelmart.operators.frames import drill_across
 from reelmart.sources.source import Source
-from reelmart.star.build import StarBuilder, loaded_rentals
+from reelmart.star.build import StarBuilder
 from reelmart.star.rules import DEFAULT, STRICT, Rules
 
 
@@ -20,7 +20,7 @@ def compare_rule_sets(source: Source) -> DataFrame:
 
     def rentals(rules: Rules, *extra) -> DataFrame:
         counts = F.count("*").alias(f"{rules.name}_rentals"), total("is_late_return").alias(f"{rules.name}_late")
-        return loaded_rentals(source, rules=rules).groupBy("store_id").agg(*counts, *extra)
+        return StarBuilder(source, rules, numbered=False).loaded_rentals().groupBy("store_id").agg(*counts, *extra)
 
     def revenue(rules: Rules) -> DataFrame:
         payments = StarBuilder(source, rules, numbered=False).select("fact_payment", "store_key", "payment_amount")

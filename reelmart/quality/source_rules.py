@@ -10,7 +10,7 @@ from reelmart.concurrency import map_concurrently
 from reelmart.functions.dates import calendar_days
 from reelmart.functions.measures import verdict
 from reelmart.functions.text import fold
-from reelmart.operators.lookup import Link, follow_links, presence
+from reelmart.operators.lookup import Link, follow_links, lookup, presence
 from reelmart.operators.rules import Rule, offending_rows, violation_counts
 from reelmart.sources.source import Source
 from reelmart.storage.warehouse import Warehouse
@@ -57,31 +57,38 @@ SOURCE_RULES = (
     NEGATIVE_DURATION,
 )
 
+_DATE_RULES = (UNDATED_RENTAL, RETURN_BEFORE_START, NEGATIVE_DURATION)
+_DATE_EVIDENCE = ("rental_date", "return_date", "days_difference")
+_COPY_RULES = (UNKNOWN_COPY, UNRESOLVED_COPY)
+_COPY_EVIDENCE = ("inventory_id", "film_id", "store_id")
+
 
 def rental_dates(source: Source) -> DataFrame:
     """Rentals without a start, or returned before it by the clock or by the calendar."""
-    days = calendar_days(F.col("rental_date"), F.col("return_date"))
-    return offending_rows(
-        source["rental"].withColumn("days_difference", days),
-        [UNDATED_RENTAL, RETURN_BEFORE_START, NEGATIVE_DURATION],
-        ["rental_id", "rental_date", "return_date", "days_difference"],
-    )
+    return offending_rows(_with_days_difference(source["rental"]), _DATE_RULES, ["rental_id", *_DATE_EVIDENCE])
 
 
 def unresolved_rentals(source: Source) -> DataFrame:
     """Rentals whose copy doesn't exist, or doesn't lead to a film and a store."""
+    return offending_rows(_rentals_with_copies(source), _COPY_RULES, ["rental_id", *_COPY_EVIDENCE])
 
-    def copies() -> DataFrame:
-        inventory = source["inventory"].select("inventory_id", "film_id", "store_id", F.lit(True).alias("has_copy"))
-        links = [presence(source["film"], "film_id", "has_film"), presence(source["store"], "store_id", "has_store")]
-        return follow_links(inventory, links, spread_by="inventory_id", origin=inventory)
 
-    links = [Link("inventory_id", copies)]
-    return offending_rows(
-        follow_links(source["rental"], links, spread_by="rental_id", origin=source.delivered("rental")),
-        [UNKNOWN_COPY, UNRESOLVED_COPY],
-        ["rental_id", "inventory_id", "film_id", "store_id"],
-    )
+def faulty_rentals(source: Source) -> DataFrame:
+    """The findings of ``rental_dates`` and ``unresolved_rentals`` from a single pass over the rentals."""
+    rentals = _with_days_difference(_rentals_with_copies(source))
+    return offending_rows(rentals, _DATE_RULES + _COPY_RULES, ["rental_id", *_DATE_EVIDENCE, *_COPY_EVIDENCE])
+
+
+def _with_days_difference(rentals: DataFrame) -> DataFrame:
+    return rentals.withColumn("days_difference", calendar_days(F.col("rental_date"), F.col("return_date")))
+
+
+def _rentals_with_copies(source: Source) -> DataFrame:
+    inventory = source["inventory"].select("inventory_id", "film_id", "store_id", F.lit(True).alias("has_copy"))
+    links = [presence(source["film"], "film_id", "has_film"), presence(source["store"], "store_id", "has_store")]
+    copies = follow_links(inventory, links, spread_by="inventory_id", origin=inventory)
+    origin = source.delivered("rental")
+    return lookup(source["rental"], copies, "inventory_id", "left", spread_by="rental_id", origin=origin)
 
 
 def nonpositive_payments(source: Source) -> DataFrame:
@@ -120,7 +127,7 @@ def invalid_films(source: Source) -> DataFrame:
     return offending_rows(source["film"], [NONPOSITIVE_RATE, INVALID_RATING], evidence)
 
 
-SOURCE_CHECKS = (rental_dates, unresolved_rentals, nonpositive_payments, orphan_payments, shared_emails, invalid_films)
+SOURCE_CHECKS = (faulty_rentals, nonpositive_payments, orphan_payments, shared_emails, invalid_films)
 
 
 def audit_source(source: Source, audit: Warehouse) -> DataFrame:

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import elapsed_hours, month_of_key
 from reelmart.operators.frames import stack
 from reelmart.operators.frequent import frequent_values
-from reelmart.operators.lookup import lookup
-from reelmart.reports.films import rentals_in_categories
 from reelmart.sources.source import Source
-from reelmart.star.build import StarBuilder, loaded_rentals
+from reelmart.star.build import StarBuilder
 from reelmart.star.model import Star
 
 ALL_TIME = 0
@@ -28,7 +26,7 @@ RENTAL_KEYS = ("customer_id", "inventory_id", "staff_id")
 
 def monthly_customer_sketches(star: Star) -> DataFrame:
     """Per category and month, the exact rentals and a HyperLogLog sketch of their customers."""
-    rentals = rentals_in_categories(star, "customer_key", "date_key_rental").dropna(subset="date_key_rental")
+    rentals = star.rentals_with(star["bridge_film_category"]).dropna(subset="date_key_rental")
     sketches = rentals.groupBy("category_key", month_of_key(F.col("date_key_rental")).alias("month_key")).agg(
         F.count("*").alias("total_rentals"), F.hll_sketch_agg("customer_key", SKETCH_BITS).alias("customers")
     )
@@ -51,13 +49,15 @@ def duration_percentiles(source: Source) -> DataFrame:
 
     The fact keeps only whole days, so this reads the timestamps of the loaded rentals.
     """
-    start, end = F.col("rental_date"), F.col("return_date")
-    kept = loaded_rentals(source).where(end >= start).withColumn("hours", elapsed_hours(start, end))
-    filings = StarBuilder(source, numbered=False)["bridge_film_category"].toDF("film_id", "category_id")
-    estimates = F.percentile_approx("hours", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    star, start, end = StarBuilder(source, numbered=False), F.col("rental_date"), F.col("return_date")
+    estimates = F.percentile_approx(elapsed_hours(start, end), list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     percentiles = (estimates[place].alias(name) for place, name in enumerate(PERCENTILES))
-    filed = lookup(kept.select("rental_id", "film_id", "hours"), filings, "film_id", "inner", spread_by="rental_id")
-    return filed.groupBy("category_id").agg(F.count("*").alias("total_rentals"), *percentiles)
+    return (
+        star.loaded_rentals(star["bridge_film_category"].toDF("film_key", "category_id"))
+        .where(end >= start)
+        .groupBy("category_id")
+        .agg(F.count("*").alias("total_rentals"), *percentiles)
+    )
 
 
 def heavy_keys(rentals: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def top_actors(star: Star, count: int = 10) -> DataFrame:
 def category_popularity(star: Star) -> DataFrame:
     """Rentals and distinct customers per category. A rental counts in full in each category of its film."""
     totals = (
-        rentals_in_categories(star, "customer_key")
+        star.rentals_with(star["bridge_film_category"])
         .groupBy("category_key")
         .agg(F.count("*").alias("total_rentals"), F.count_distinct("customer_key").alias("unique_customers"))
     )
@@ -90,13 +90,6 @@ def late_return_films(star: Star, count: int = 10, places: int = 1) -> DataFrame
     return films.withColumnRenamed("rental_duration_days", "allowed_days")
 
 
-def rentals_in_categories(star: Star, *columns: str) -> DataFrame:
-    """Some columns of each rental fact, once per ``category_key`` of its film."""
-    rentals = star.select("fact_rental", "rental_id", "film_key", *columns)
-    origin = star.stored.get("fact_rental")
-    return lookup(rentals, star["bridge_film_category"], "film_key", "inner", spread_by="rental_id", origin=origin)
-
-
 def _returns_by_film(star: Star) -> DataFrame:
     """Sums and counts over each film's returned rentals, from which exact averages can be taken at any level."""
     return (
@@ -117,7 +110,7 @@ def _returns_by_film(star: Star) -> DataFrame:
 def _returns_by_category_and_film(star: Star, *film_attributes: str) -> DataFrame:
     bridge, origin = star["bridge_film_category"], star.stored.get("bridge_film_category")
     filings = lookup(bridge, star["dim_category"], "category_key", "inner", spread_by="film_key", origin=origin)
-    films = star.select("dim_film", "film_key", "rental_duration_days", *film_attributes)
+    films = star.films("rental_duration_days", *film_attributes)
     return _returns_by_film(star).join(films, "film_key").join(filings, "film_key")
 
 

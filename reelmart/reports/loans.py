@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import date_of_key, each_day
 from reelmart.functions.measures import MONEY_TOTAL, cents_total, money_total, total
 from reelmart.operators.frames import ranked
-from reelmart.operators.lookup import lookup
+from reelmart.operators.lookup import Link, follow_links
 from reelmart.reports.totals import sum_payments
 from reelmart.star.model import Star
 from reelmart.storage.scratch import materialize
@@ -19,16 +19,14 @@ def unreturned_rentals(star: Star, as_of: date | None = None, oldest_first: bool
 
     Its age is counted up to ``as_of``, which is today unless given.
     """
-    columns = ["rental_id", "customer_key", "date_key_rental", "is_returned"]
-    outstanding = star.rentals_with_films(columns, ["title", "replacement_cost"]).where(F.col("is_returned") == 0)
-    rentals = lookup(
-        outstanding.dropna(subset="date_key_rental"),
-        star.select("dim_customer", "customer_key", "full_name", "email", "phone", "city"),
-        "customer_key",
-        "inner",
-        spread_by="rental_id",
-        origin=star.stored.get("fact_rental"),
-    )
+    outstanding = _outstanding(star, "rental_id", "film_key", "customer_key", "date_key_rental")
+    contact = ("customer_key", "full_name", "email", "phone", "city")
+    links = [
+        Link("film_key", lambda: star.films("title", "replacement_cost"), required=True),
+        Link("customer_key", lambda: star.select("dim_customer", *contact), required=True),
+    ]
+    dated = outstanding.dropna(subset="date_key_rental")
+    rentals = follow_links(dated, links, spread_by="rental_id", origin=star.stored.get("fact_rental"))
     rental_date = date_of_key(F.col("date_key_rental"))
     listed = rentals.select(
         "rental_id",
@@ -46,9 +44,8 @@ def unreturned_rentals(star: Star, as_of: date | None = None, oldest_first: bool
 
 def unreturned_exposure(star: Star) -> DataFrame:
     """One row with the number of unreturned rentals and the cost of replacing them all; zeros if there are none."""
-    outstanding = star.select("fact_rental", "film_key", "is_returned").where(F.col("is_returned") == 0)
-    per_film = outstanding.groupBy("film_key").count()
-    priced = per_film.join(star.select("dim_film", "film_key", "replacement_cost"), "film_key")
+    per_film = _outstanding(star, "film_key").groupBy("film_key").count()
+    priced = per_film.join(star.films("replacement_cost"), "film_key")
     return priced.agg(
         money_total(F.col("replacement_cost") * F.col("count")).alias("total_replacement_value"),
         total("count").alias("unreturned_count"),
@@ -58,7 +55,7 @@ def unreturned_exposure(star: Star) -> DataFrame:
 def rental_payment_balance(star: Star) -> DataFrame:
     """Each rental with what was paid for it, and whether that is nothing, short of the film's rate, or enough."""
     payments = star.select("fact_payment", "rental_id", "payment_amount").dropna(subset="rental_id")
-    rentals = star.rentals_with_films(["rental_id"], ["rental_rate"])
+    rentals = star.rentals_with(star.films("rental_rate"))
     matched = rentals.join(sum_payments(payments, "rental_id"), "rental_id", "left")
     balance = (F.col("total_revenue") - F.col("rental_rate")).cast(MONEY_TOTAL)
     status = F.when(F.col("total_payments") == 0, "unpaid").when(balance < 0, "short").otherwise("covered")
@@ -98,13 +95,16 @@ def daily_rentals_on_loan(star: Star) -> DataFrame:
     )
 
 
+def _outstanding(star: Star, *columns: str) -> DataFrame:
+    return star.select("fact_rental", *columns, "is_returned").where(F.col("is_returned") == 0)
+
+
 def _daily_moves(star: Star) -> DataFrame:
     def move(date_column: str, step: int) -> Column:
         return F.struct(F.col(date_column).alias("date_key"), F.lit(step).alias("step"))
 
-    columns = ["store_key", "date_key_rental", "date_key_return", "actual_duration_days"]
     is_sound = F.col("date_key_rental").isNotNull() & (F.coalesce("actual_duration_days", F.lit(0)) >= 0)
-    loans = star.rentals_with_films(columns, ["replacement_cost"]).where(is_sound)
+    loans = star.rentals_with(star.films("replacement_cost")).where(is_sound)
     step, cost = F.col("step"), F.col("replacement_cost")
     moves = (
         loans.select("*", F.inline(F.array(move("date_key_rental", 1), move("date_key_return", -1))))

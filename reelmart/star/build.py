@@ -1,6 +1,6 @@
 """A star whose tables are built from the source when they are asked for."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from reelmart.sources.source import Source
 from reelmart.star import calendar, dimensions, facts
 from reelmart.star.model import Star
 from reelmart.star.rules import DEFAULT, Rules
-from reelmart.star.schema import BRIDGES, DIMENSIONS, FACT_DIMENSIONS, FACTS, TABLES, natural_id, surrogate_key
+from reelmart.star.schema import BRIDGES, DIMENSIONS, FACT_DIMENSIONS, TABLES, natural_id, surrogate_key
 
 
 class StarBuilder(Star):
@@ -51,12 +51,13 @@ class StarBuilder(Star):
             self._built[name, columns] = self._build(name, columns).selectExpr(*columns)
         return self._built[name, columns]
 
-    def rentals_with_films(self, columns: Sequence[str], film_attributes: Sequence[str]) -> DataFrame:
-        if "fact_rental" in self.stored:
-            return super().rentals_with_films(columns, film_attributes)
-        # The attributes come along with the copies, which spares the rentals a join.
-        links = facts.rental_links(self.source, self.number(FACT_DIMENSIONS), *film_attributes)
-        return facts.resolved_rentals(self.source, links, self.rules).select(*columns, *film_attributes)
+    def rentals_with(self, by_film: DataFrame) -> DataFrame:
+        return super().rentals_with(by_film) if "fact_rental" in self.stored else self.loaded_rentals(by_film)
+
+    def loaded_rentals(self, by_film: DataFrame | None = None) -> DataFrame:
+        """The rows of the rental fact with their source ids and timestamps, joined to ``by_film`` if it is given."""
+        links = facts.rental_links(self.source, self.number(FACT_DIMENSIONS), by_film)
+        return facts.resolved_rentals(self.source, links, self.rules)
 
     def number(self, names: Iterable[str] = DIMENSIONS) -> "StarBuilder":
         """Count the members of some dimensions side by side, where their first use would count them in turn."""
@@ -71,8 +72,6 @@ class StarBuilder(Star):
 
     def _build(self, name: str, columns: tuple[str, ...]) -> DataFrame:
         source, rules = self.source, self.rules
-        if name in FACTS:
-            self.number(FACT_DIMENSIONS)
         if name == "dim_date":
             return calendar.calendar_dates(source) if rules.gap_free_calendar else calendar.observed_dates(source)
         if name in DIMENSIONS:
@@ -80,9 +79,10 @@ class StarBuilder(Star):
         if name in BRIDGES:
             return facts.bridge(source, self, name)
         if name == "fact_rental":
-            return facts.rental_facts(source, facts.rental_links(source, self), rules)
+            return self.loaded_rentals()
         if name == "fact_payment":
-            return facts.payment_facts(source, facts.payment_links(source, self, rules, columns), rules, columns)
+            links = facts.payment_links(source, self.number(FACT_DIMENSIONS), rules, columns)
+            return facts.payment_facts(source, links, rules, columns)
         raise KeyError(name)
 
     def _dimension(self, name: str, columns: tuple[str, ...]) -> DataFrame:
@@ -93,9 +93,3 @@ class StarBuilder(Star):
             return rows.selectExpr("*", f"{member_id} AS {key}")
         self.number([name])
         return self._keys[name].assign(rows, key)
-
-
-def loaded_rentals(source: Source, *film_attributes: str, rules: Rules = DEFAULT) -> DataFrame:
-    """The rentals that a load keeps, with their source ids and timestamps, measures and chosen film attributes."""
-    star = StarBuilder(source, rules, numbered=False)
-    return facts.resolved_rentals(source, facts.rental_links(source, star, *film_attributes), rules)

@@ -32,12 +32,16 @@ def bridge(source: Source, star: Star, name: str) -> DataFrame:
     return pairs.select("film_key", surrogate_key(other))
 
 
-def rental_links(source: Source, star: Star, *film_attributes: str) -> list[Link]:
-    """What a rental must resolve to be loaded: its copy with film and store, its customer and its staff member."""
+def rental_links(source: Source, star: Star, by_film: DataFrame | None = None) -> list[Link]:
+    """What a rental must resolve to be loaded: its copy with film and store, its customer and its staff member.
+
+    ``by_film`` is a further table to join on ``film_key``. The copies bring it along, which spares the rentals a join.
+    """
 
     def copies() -> DataFrame:
-        film = _key_link(star, "dim_film", "rental_duration_days", *film_attributes, required=True)
-        return _copies(source, [film, _key_link(star, "dim_store", required=True)])
+        film = _key_link(star, "dim_film", "rental_duration_days", required=True)
+        rows = _copies(source, [film, _key_link(star, "dim_store", required=True)])
+        return rows if by_film is None else lookup(rows, by_film, "film_key", "inner", spread_by="inventory_id")
 
     return [
         _key_link(star, "dim_staff", required=True),

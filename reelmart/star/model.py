@@ -1,6 +1,6 @@
 """A star as reports and checks see it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -20,8 +20,11 @@ class Star:
         """Some columns of a table. A star that builds its tables on demand does only the work that these need."""
         return self[name].selectExpr(*columns)
 
-    def rentals_with_films(self, columns: Sequence[str], film_attributes: Sequence[str]) -> DataFrame:
-        """Some columns of each rental fact, and some attributes of its film."""
-        rentals, films = self["fact_rental"], self.select("dim_film", "film_key", *film_attributes)
-        described = lookup(rentals, films, "film_key", "inner", spread_by="rental_id", origin=rentals)
-        return described.select(*columns, *film_attributes)
+    def rentals_with(self, by_film: DataFrame) -> DataFrame:
+        """The rental facts joined to a table with few rows per ``film_key``, such as film attributes or categories."""
+        rentals = self["fact_rental"]
+        return lookup(rentals, by_film, "film_key", "inner", spread_by="rental_id", origin=rentals)
+
+    def films(self, *attributes: str) -> DataFrame:
+        """Some attributes of each film beside its key."""
+        return self.select("dim_film", "film_key", *attributes)

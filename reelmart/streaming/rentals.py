@@ -70,7 +70,8 @@ def track_unreturned_exposure(
     rentals: DataFrame, source: Source, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each store's totals current: a newer version takes back what the last one added, and adds its own."""
-    links = pin_links(facts.rental_links(source, StarBuilder(source, numbered=False), "replacement_cost"))
+    star = StarBuilder(source, numbered=False)
+    links = pin_links(facts.rental_links(source, star, star.films("replacement_cost")))
 
     def at_risk(versions: DataFrame) -> DataFrame:
         unreturned = source.with_delivery("rental", versions, versions.where(F.col("return_date").isNull()))

@@ -40,6 +40,7 @@ def test_every_source_rule_is_quiet_on_clean_data_and_fires_on_odd_data(spark, w
     assert tuples(warehouse["shared_emails"], "rule_id", "email", "occurrences") == [("DQ-07", "ana@example.org", 2)]
     films = set(tuples(warehouse["invalid_films"], "rule_id", "film_id"))
     assert films == {("DQ-08", 3), ("DQ-08", 4), ("DQ-09", 3), ("DQ-09", 5)}
+    assert tuples(warehouse["faulty_rentals"].where("rule_id = 'DQ-10'"), "rental_id", "days_difference") == [(6, -2)]
 
 
 def test_the_profile_comes_with_previews(spark, warehouse, odd_shop):
@@ -49,6 +50,7 @@ def test_the_profile_comes_with_previews(spark, warehouse, odd_shop):
 
 
 def test_accounts_chain_through_emails_and_addresses_but_not_through_blanks(spark, tmp_path):
+    # The emails are made up for the test.
     accounts = [
         shop.customer(9, email="José@example.org", address=1),
         shop.customer(7, email="JOSE@example.org", address=shop.MISSING),
