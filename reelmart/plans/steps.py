@@ -13,7 +13,7 @@ from reelmart.sources.extracts import verify_extracts
 from reelmart.sources.source import Source
 from reelmart.star.build import StarBuilder
 from reelmart.star.rules import DEFAULT, Rules
-from reelmart.star.schema import BRIDGES, DIMENSIONS, FACTS, TABLES
+from reelmart.star.schema import BRIDGES, DIMENSIONS, FACT_DIMENSIONS, FACTS, TABLES
 from reelmart.storage.warehouse import Warehouse
 
 
@@ -52,6 +52,8 @@ def build_tables(
         return keep(star[name], name)
 
     for wave in waves(names, rules):
+        # Two facts that are built side by side would otherwise both count the dimensions that aren't stored.
+        star.number(FACT_DIMENSIONS if set(FACTS) <= set(wave) else ())
         kept.update(zip(wave, map_concurrently(build, wave)))
     return kept
 

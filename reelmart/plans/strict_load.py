@@ -77,7 +77,7 @@ def list_tables(warehouse: Warehouse) -> DataFrame:
     """The tables of a registered warehouse as the catalog lists them, with their comments and rows."""
     comments = warehouse.database.comments()
     listed = literal_rows(warehouse.spark, list(comments.items()), table_name="string", table_comment="string")
-    return drill_across([listed, stored_row_counts(warehouse, names=warehouse)], "table_name").orderBy("table_name")
+    return drill_across([listed, row_counts(warehouse.pinned())], "table_name").orderBy("table_name")
 
 
 def _source_counts(source: Source) -> DataFrame:

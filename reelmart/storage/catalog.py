@@ -33,7 +33,7 @@ class Database:
         self.name = name
         self._spark = spark
         self._location = location
-        self._empty_folder = f"{location}/_catalog"
+        self._folder = f"{location}/_catalog"
 
     def exists(self) -> bool:
         """Whether the catalog has the database."""
@@ -41,7 +41,7 @@ class Database:
 
     def create(self) -> None:
         """Create the database if it is new. Its own folder stays empty, so dropping it loses no data."""
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.name)} LOCATION {literal(self._empty_folder)}")
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.name)} LOCATION {literal(self._folder)}")
 
     def table_names(self) -> list[str]:
         """The names of the database's tables and views."""
@@ -59,7 +59,7 @@ class Database:
         """
         name, root = self._qualified(table.name), f"{self._location}/{table.name}"
         if not table.dated_by and len(folders) < 2:
-            folder = f"{root}/{folders[0]}" if folders else self._empty_folder
+            folder = f"{root}/{folders[0]}" if folders else f"{self._folder}/{table.name}"
             if not self._define(table, folder, partitioned=False):
                 self._spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
             return
