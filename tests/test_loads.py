@@ -73,6 +73,7 @@ def test_any_sql_can_be_asked(spark, loaded, extracts):
     [
         (audits.reconciliation_summary, "reconciliation_summary"),
         (audits.warehouse_quality_audit, "warehouse_quality_audit"),
+        (audits.check_warehouse_constraints, "check_warehouse_constraints"),
         (publishing.adhoc_warehouse_sql, "rental_and_return_weekdays"),
     ],
 )
