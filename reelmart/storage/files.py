@@ -52,12 +52,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that readers see whole or not at all. An existing file is never replaced."""
+    """Like ``create_file``, for text."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see whole or not at all. An existing file is never replaced."""
     system, target = _resolve(spark, path)
     _, draft = _resolve(spark, f"{path}.{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
