@@ -108,14 +108,16 @@ def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
         f"array({', '.join(f'q{i}[1]' for i in axes)}) AS centre",
         f"array({', '.join(diagonal[i] if i == j else '0D' for i in axes for j in axes)}) AS precision",
         "double('inf') AS log_determinant",
+        "double('inf') AS previous",
     )
 
 
 def _concentrate(measured: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """The estimates from the nearer half of each population, with the ``previous`` log-determinant."""
+    """The estimates from the nearer half of each population, with the least ``previous`` log-determinant."""
     dimensions, run = len(floors), ["population", "start", "size", "previous"]
     shell = F.floor(F.log1p(F.abs("distance")) * SHELLS_PER_LOG_UNIT).alias("shell")
-    shells = measured.withColumn("previous", F.col("log_determinant")).groupBy(*run, shell).agg(*_sums(dimensions))
+    measured = measured.withColumn("previous", F.least("previous", "log_determinant"))
+    shells = measured.groupBy(*run, shell).agg(*_sums(dimensions))
     nearer = F.sum("points").over(Window.partitionBy(*run).orderBy("shell")) - F.col("points")
     half = F.floor((F.col("size") + dimensions + 1) / 2)
     taken = shells.withColumn("part", F.least((half - nearer) / F.col("points"), F.lit(1.0))).where("part > 0")
