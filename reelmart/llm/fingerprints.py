@@ -36,14 +36,14 @@ class OrderMinHash:
         """One k-mer per token, shorter at the text's end, and one for a text without any."""
 
         def kmer(start: Column) -> Column:
-            return _placed(F.xxhash64(*(F.get(tokens, start + step) for step in range(self.kmer_tokens))), start)
+            return _placed(F.hash(*(F.get(tokens, start + step) for step in range(self.kmer_tokens))), start)
 
         return F.sort_array(F.transform(F.sequence(F.lit(0), F.greatest(F.size(tokens) - 1, F.lit(0))), kmer))
 
     def _hash_tuples(self, ring: Column) -> Column:
         def hash_tuple(first: Column) -> Column:
             least = (ring[(first + step) % F.size(ring)] for step in range(self.tuple_size))
-            by_start = F.array(*(F.struct(kmer["start"].alias("start"), kmer["hash"].alias("hash")) for kmer in least))
+            by_start = F.array(*(F.struct(_start(kmer).alias("start"), _hash(kmer).alias("hash")) for kmer in least))
             return F.hash(F.sort_array(by_start)["hash"])
 
         origins = ", ".join(f"{entry * 2**64 // self.entries - 2**63}L" for entry in range(self.entries))
@@ -67,25 +67,34 @@ def as_hex(signature: Column) -> Column:
 
 
 def _placed(hashed: Column, start: Column) -> Column:
-    return F.struct(hashed.alias("hash"), start.alias("start"))
+    """A k-mer's hash above its start in one number, which sorts several times faster than a pair."""
+    return F.shiftleft(hashed.cast("long"), 32).bitwiseOR(start)
+
+
+def _hash(kmer: Column) -> Column:
+    return F.shiftright(kmer, 32)
+
+
+def _start(kmer: Column) -> Column:
+    return kmer.bitwiseAND(2**32 - 1)
 
 
 def _numbered_ring(kmers: Column) -> Column:
-    """Sorted k-mers hashed again with their occurrence numbers, and sorted by that hash."""
+    """Sorted k-mers in the order that they have once every repeat is hashed again with its occurrence number."""
 
     def numbered(kmer: Column, place: Column) -> Column:
-        is_repeat = F.get(kmers, place - 1)["hash"] == kmer["hash"]
-        occurrence = F.when(is_repeat, place - _count_below(kmers, kmer["hash"])).otherwise(0)
-        return _placed(F.xxhash64(kmer["hash"], occurrence), kmer["start"])
+        occurrence = place - _count_below(kmers, kmer - _start(kmer))
+        is_repeat = _hash(F.get(kmers, place - 1)) == _hash(kmer)
+        return F.when(is_repeat, _placed(F.hash(_hash(kmer), occurrence), _start(kmer))).otherwise(kmer)
 
     return F.sort_array(F.transform(kmers, numbered))
 
 
 def _count_below(ordered: Column, target: Column) -> Column:
-    """How many of the sorted k-mers have a hash below ``target``, by binary search."""
+    """How many of the sorted k-mers lie below ``target``, by binary search."""
 
     def advance(count: Column, bit: Column) -> Column:
         further = count + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(ordered, further - 1)["hash"] < target, further).otherwise(count)
+        return F.when(F.get(ordered, further - 1) < target, further).otherwise(count)
 
     return F.aggregate(F.sequence(F.ceil(F.log2(F.size(ordered))).cast("int"), F.lit(0)), F.lit(0), advance)

@@ -13,11 +13,11 @@ def test_signatures_follow_the_definition(spark):
     docs, entries = table(spark, [doc(number, text) for number, text in enumerate(texts)]), 16
     in_text = Window.partitionBy("doc_id").orderBy("pos")
     occurrence = F.row_number().over(Window.partitionBy("doc_id", "kmer").orderBy("pos")) - 1
-    rotated = F.expr(f"pmod(CAST(hash AS decimal(25)) + {2**63} - entry * {2**64 // entries}BD, {2**64})")
+    rotated = F.expr(f"pmod(hash + {2**31} - entry * {2**32 // entries}L, {2**32})")
     expected = (
         docs.select("doc_id", F.posexplode(F.split(F.trim("text"), " ")))
-        .withColumn("kmer", F.xxhash64("col", F.lead("col", 1).over(in_text), F.lead("col", 2).over(in_text)))
-        .withColumn("hash", F.xxhash64("kmer", occurrence))
+        .withColumn("kmer", F.hash("col", *(F.lead("col", step).over(in_text) for step in (1, 2))).cast("long"))
+        .withColumn("hash", F.when(occurrence > 0, F.hash("kmer", occurrence)).otherwise(F.col("kmer")))
         .withColumn("entry", F.explode(F.sequence(F.lit(0), F.lit(entries - 1))))
         .withColumn("rank", F.row_number().over(Window.partitionBy("doc_id", "entry").orderBy(rotated)))
         .where("rank <= 2")
