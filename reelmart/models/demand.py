@@ -4,9 +4,9 @@ One store's days are too noisy to learn a pattern from, so the pattern is learne
 out: a store's forecast is its share of recent trade times the chain's forecast for the day.
 """
 
+import math
 from collections.abc import Mapping
 from datetime import date, timedelta
-from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ SHARE_HALF_LIFE_DAYS = 180
 # A year of whole weeks, so that the same weeks of another year start on the same weekday.
 SEASON = timedelta(weeks=52)
 
-# A day without rentals is taken for a closure only if at least this many were to be expected.
-CLOSURE_EVIDENCE = 8
+# The share of days on which a chain is thought to be closed, before its trade is seen.
+CLOSED_SHARE = 0.01
 LEAP_DAY = (2, 29)
 
 
@@ -53,7 +53,8 @@ def forecast_store_demand(star: Star, start: date, days: int = 28) -> DataFrame:
 def forecast_chain(history: Mapping[date, int], start: date, days: int) -> dict[date, float]:
     """The chain's rentals per day: its recent level, moved as in earlier years, spread over the week as usual.
 
-    A date on which the chain was closed in every earlier year, such as a public holiday, gets none.
+    A day without rentals may be a closure or chance, and counts as an open day by how likely that is. So a date
+    without trade in any earlier year, such as a public holiday, gets the less the busier the chain is.
     """
     horizon = [start + timedelta(days=offset) for offset in range(days)]
     if not history:
@@ -63,9 +64,9 @@ def forecast_chain(history: Mapping[date, int], start: date, days: int) -> dict[
     seasons = [SEASON * years for years in range(1, (recent[-1] - first_day) // SEASON + 1)]
 
     def level(period: list[date], shifts: list[timedelta]) -> float:
-        open_days = [history[day - shift] for day in period for shift in shifts if day - shift in history]
-        every_day = sum(open_days) / max(len(period) * len(shifts), 1)
-        return fmean(open_days) if every_day >= CLOSURE_EVIDENCE else every_day
+        trade = [history.get(day - shift, 0) for day in period for shift in shifts] or [0]
+        closed_days = trade.count(0) * (1 - _chance_open(sum(trade) / len(trade)))
+        return sum(trade) / (len(trade) - closed_days)
 
     before, after = level(recent, seasons), level(horizon, seasons)
     expected = level(recent, [timedelta()]) * (after + 1) / (before + 1)
@@ -74,8 +75,14 @@ def forecast_chain(history: Mapping[date, int], start: date, days: int) -> dict[
         return 7 * sum(rentals for past, rentals in history.items() if past.weekday() == day.weekday()) / all_rentals
 
     open_dates = {(day.month, day.day) for day in history} | {LEAP_DAY}
-    closed = {day for day in horizon if after >= CLOSURE_EVIDENCE and (day.month, day.day) not in open_dates}
-    return {day: 0.0 if day in closed else expected * weekday_weight(day) for day in horizon}
+    openness = {day: 1 if (day.month, day.day) in open_dates else _chance_open(after * len(seasons)) for day in horizon}
+    return {day: round(expected * weekday_weight(day) * openness[day], 9) for day in horizon}
+
+
+def _chance_open(expected: float) -> float:
+    """How likely the chain was open on days without a rental, if open days would have brought ``expected`` in all."""
+    open_and_quiet = (1 - CLOSED_SHARE) * math.exp(-expected)
+    return open_and_quiet / (open_and_quiet + CLOSED_SHARE)
 
 
 def _daily_rentals(star: Star) -> DataFrame:

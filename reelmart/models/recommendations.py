@@ -9,8 +9,6 @@ film: the best films they have not seen lie within the first ``seen + picks`` pl
 with the history and nothing is cut off.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,23 +21,24 @@ from reelmart.storage.scratch import materialize
 
 TASTES = 32
 TASTE_AXES = tuple(f"axis_{number}" for number in range(16))
-TASTE_ITERATIONS = 8
+TASTE_TOLERANCE = 0.005
 
-# A taste starts out fainter the more films it spans. One more smoothing pass makes up for a catalog this much larger.
-CATALOG_GROWTH_PER_PASS = 40
-LEAST_PASSES = 2
+# Places in the taste space are whole numbers up to this, so that their sums don't depend on the order of the rows.
+CUBE_SIDE = 2**24
 
 CHAIN_SHELF = "chain"
 PLACES_PER_STRETCH = 1024
 
 
-def recommend_films(history: DataFrame, picks: int = 10) -> DataFrame:
+def recommend_films(history: DataFrame, picks: int = 10, smoothing_passes: int = 2) -> DataFrame:
     """For each customer in a history of ``customer_id``, ``film_id`` and ``store_id``, their best unseen films.
 
     Returns ``pick_rank`` from 1, ``film_id``, and a ``score`` that is above 1 for the customer's own shelf.
+    A taste starts out fainter the more films it spans, so a catalog of tens of thousands does better with more
+    ``smoothing_passes``. The result doesn't depend on partitioning.
     """
     seen = materialize(history.groupBy("customer_id", "film_id").agg(F.min("store_id").alias("store_id")), "seen")
-    customers = materialize(_home_stores(seen).join(_tastes(seen), "customer_id"), "customers")
+    customers = materialize(_home_stores(seen).join(_tastes(seen, smoothing_passes), "customer_id"), "customers")
     shelves = materialize(_shelves(seen, customers), "shelves")
 
     offers = lookup(_places_to_look(customers, shelves, picks), shelves, "place", "inner", spread_by="customer_id")
@@ -58,7 +57,7 @@ def _home_stores(seen: DataFrame) -> DataFrame:
     return seen.groupBy("customer_id", "store_id").count().groupBy("customer_id").agg(favourite)
 
 
-def _tastes(seen: DataFrame) -> DataFrame:
+def _tastes(seen: DataFrame, passes: int) -> DataFrame:
     """Each customer's ``taste`` and number of ``films_seen``.
 
     Films start at random corners of a cube. Placing customers at the mean of their films, and films at the mean
@@ -66,24 +65,24 @@ def _tastes(seen: DataFrame) -> DataFrame:
     """
 
     def means(rows: DataFrame, key: str, *extra: Column) -> DataFrame:
-        axes = (F.expr(f"float(sum({axis}) / count(*)) AS {axis}") for axis in TASTE_AXES)
+        axes = (F.expr(f"sum({axis}) DIV count(*) AS {axis}") for axis in TASTE_AXES)
         return materialize(rows.groupBy(key).agg(*axes, *extra), "taste-space")
 
-    corner = (f"getbit(xxhash64(film_id), {bit}) - 0.5D AS {axis}" for bit, axis in enumerate(TASTE_AXES))
+    corner = (f"getbit(xxhash64(film_id), {bit}) * {CUBE_SIDE}L AS {axis}" for bit, axis in enumerate(TASTE_AXES))
     placed = seen.selectExpr("customer_id", *corner)
-    films = seen.agg(F.approx_count_distinct("film_id")).first()[0]
-    for _ in range(max(LEAST_PASSES, round(math.log(films + 1, CATALOG_GROWTH_PER_PASS)))):
+    for _ in range(passes):
         placed = lookup(seen, means(placed, "customer_id"), "customer_id", "inner", spread_by="film_id", origin=seen)
         placed = lookup(seen, means(placed, "film_id"), "film_id", "inner", spread_by="customer_id", origin=seen)
     customers = means(placed, "customer_id", F.count("*").alias("films_seen"))
 
-    clustered = with_cluster(_directions(customers), TASTE_AXES, TASTES, TASTE_ITERATIONS)
+    clustered = with_cluster(_directions(customers), TASTE_AXES, TASTES, TASTE_TOLERANCE)
     return clustered.select("customer_id", "films_seen", F.col("cluster").alias("taste"))
 
 
 def _directions(customers: DataFrame) -> DataFrame:
     """Unit vectors from the average customer, who stands for what everybody rents, to each customer."""
-    average = customers.selectExpr(*(f"coalesce(avg({axis}), 0) AS {axis}" for axis in TASTE_AXES)).first()
+    means = (f"coalesce(try_divide(sum({axis}), count(*)), 0) AS {axis}" for axis in TASTE_AXES)
+    average = customers.selectExpr(*means).first()
     centred = customers.withColumns({axis: F.col(axis) - average[axis] for axis in TASTE_AXES})
     measured = centred.withColumn("length", F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in TASTE_AXES))))
     return measured.withColumns({axis: F.expr(f"coalesce(try_divide({axis}, length), 0)") for axis in TASTE_AXES})

@@ -1,40 +1,66 @@
-"""K-means over plain numeric columns."""
+"""K-means over plain numeric columns, with a result that follows from the points alone.
 
+Spark's own k-means draws its starting centres partition by partition, so its clusters change with the partitioning.
+Here the start is the points with the least hashes, and all sums are exact.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.storage.scratch import materialize
-
-ATTEMPTS = 3
+from reelmart.functions.quoting import identifier
+from reelmart.storage.scratch import Scratch
 
-# Fitting ends once no centre moves further than this. Coordinates are expected to have a spread of about 1.
-TOLERANCE = 0.01
+# Values are added up as whole multiples of this, so that their order doesn't matter.
+# Coordinates are expected to have a spread of about 1.
+UNIT = 2.0**-20
 
 
-def with_cluster(rows: DataFrame, coordinates: Sequence[str], clusters: int, iterations: int = 60) -> DataFrame:
+def with_cluster(rows: DataFrame, coordinates: Sequence[str], clusters: int, tolerance: float = 0.002) -> DataFrame:
     """Add each row's ``cluster``, from 1. Every cluster gets a row if there are that many distinct points.
 
-    Equal points are fitted as one with their weight, which spares the work on a crowded point and makes the
-    starting centres distinct, without which Spark's k-means fails.
+    Equal points are fitted as one with their weight. Fitting ends when a step lowers the sum of the squared distances
+    by less than the share ``tolerance``.
     """
-    point = F.array(*coordinates)
-    distinct = materialize(rows.groupBy(*coordinates).count(), "points")
-    if len(few := distinct.drop("count").take(clusters + 1)) <= clusters:
-        known = F.lit(sorted(map(list, few))).cast("array<array<double>>")
-        return rows.withColumn("cluster", F.array_position(known, point).cast("int"))
-
-    weighted = distinct.select(array_to_vector(point).alias("features"), "count")
-
-    def fit(seed: int, steps: int = iterations) -> KMeansModel:
-        learner = KMeans(k=clusters, weightCol="count", initMode="random", seed=seed, maxIter=steps, tol=TOLERANCE)
-        return learner.fit(weighted)
-
-    # A fit can lose a cluster on its way and is then tried again. The starting centres always have a point each.
-    complete = (model for model in map(fit, range(ATTEMPTS)) if all(model.summary.clusterSizes))
-    model = next(complete, None) or fit(0, steps=0)
-    placed = model.transform(rows.withColumn("features", array_to_vector(point)))
-    return placed.select(*rows.columns, (F.col("prediction") + 1).alias("cluster"))
+    with Scratch(rows.sparkSession) as scratch:
+        points = scratch.keep(rows.groupBy(*coordinates).count(), "points")
+        starts = points.select(*coordinates).orderBy(F.xxhash64(*coordinates), *coordinates).take(clusters)
+        if not starts:
+            return rows.withColumn("cluster", F.lit(1))
+        centres, previous = list(map(tuple, starts)), math.inf
+        while True:
+            cost, means, outliers = _step(points, coordinates, centres)
+            if len(means) == len(starts) and cost >= previous * (1 - tolerance):
+                return rows.withColumn("cluster", _nearest(coordinates, centres)["cluster"])
+            # A cluster that has lost all its points starts again at a point that lies farthest out.
+            centres, previous = means + outliers[: len(starts) - len(means)], cost
+
+
+def _nearest(coordinates: Sequence[str], centres: list[tuple]) -> Column:
+    """A row's squared ``distance`` to the nearest centre, and that centre's ``cluster``."""
+    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
+    gaps = (f"{identifier(name)} - centre[{axis}]" for axis, name in enumerate(coordinates))
+    placed = f"named_struct('distance', {' + '.join(f'pow({gap}, 2)' for gap in gaps)}, 'cluster', place + 1)"
+    return F.expr(f"array_min(transform(array({listed}), (centre, place) -> {placed}))")
+
+
+def _step(points: DataFrame, coordinates: Sequence[str], centres: list[tuple]) -> tuple[float, list, list]:
+    """The cost of some centres, the mean of each cluster that has points, and their farthest points, farthest first."""
+
+    def exact_sum(value: Column) -> Column:
+        return F.sum((value * F.col("count") / UNIT).cast("decimal(28)")).cast("double") * UNIT
+
+    distance = F.col("nearest.distance")
+    by_cluster = points.withColumn("nearest", _nearest(coordinates, centres)).groupBy("nearest.cluster")
+    summed = by_cluster.agg(
+        F.sum("count").alias("weight"),
+        exact_sum(distance).alias("cost"),
+        F.array(*(exact_sum(F.col(name)) for name in coordinates)).alias("sums"),
+        F.max(F.array(distance, *coordinates)).alias("farthest"),
+    )
+    found = sorted(summed.collect())
+    means = [tuple(total / cluster.weight for total in cluster.sums) for cluster in found]
+    outliers = [tuple(point) for _, *point in sorted((cluster.farthest for cluster in found), reverse=True)]
+    return sum(cluster.cost for cluster in found), means, outliers

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.sizes import shuffle_partitions
-
-MOST_TIE_BUCKETS = 256
+TIE_BUCKETS = 256
 
 
 def with_position(rows: DataFrame, group: str, count: str, item: str) -> DataFrame:
@@ -15,8 +13,7 @@ def with_position(rows: DataFrame, group: str, count: str, item: str) -> DataFra
     cells end. Counts that add up to n take at most sqrt(2n) distinct values, so a group has few cells.
     """
     cell = [group, count, "_bucket"]
-    buckets = min(shuffle_partitions(rows), MOST_TIE_BUCKETS)
-    in_cells = rows.withColumn("_bucket", F.pmod(F.xxhash64(item), F.lit(buckets)))
+    in_cells = rows.withColumn("_bucket", F.pmod(F.xxhash64(item), F.lit(TIE_BUCKETS)))
     up_to_cell = F.sum("_size").over(Window.partitionBy(group).orderBy(F.desc(count), "_bucket"))
     sizes = in_cells.groupBy(*cell).agg(F.count("*").alias("_size"))
     offsets = sizes.select(*cell, (up_to_cell - F.col("_size")).alias("_offset"))

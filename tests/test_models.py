@@ -11,7 +11,7 @@ from reelmart.models import queries
 from reelmart.models.demand import forecast_chain
 from reelmart.models.recommendations import recommend_films
 from tests import shop
-from tests.helpers import by_key, defined, tuples
+from tests.helpers import by_key, defined, settings, tuples
 
 CUTOFF = datetime(2024, 7, 1)
 
@@ -82,6 +82,15 @@ def test_recommendations_beat_plain_popularity(spark, history):
     assert len({(customer_id, film_id) for customer_id, _, film_id, _ in offers} & later) > 2 * len(baseline & later)
 
 
+def test_recommendations_do_not_depend_on_partitioning(spark, extracts):
+    def offers(partitions):
+        unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions} | unmerged):
+            return sorted(tuples(queries.film_recommendations(spark, extracts)))
+
+    assert offers("4") == offers("16")
+
+
 def test_customers_who_have_seen_nearly_everything_get_what_is_left(spark):
     seen = {1: set(range(2500)), 2: set(range(3, 2500)), shop.FAR_ID: {7}}
     rentals = [(customer_id, film_id, customer_id % 2) for customer_id, own in seen.items() for film_id in own]
@@ -143,3 +152,15 @@ def test_the_chain_forecast_learns_weekdays_and_holidays():
     assert outlook[date(2024, 12, 7)] == pytest.approx(200, rel=0.02)
     assert outlook[date(2024, 12, 10)] == pytest.approx(100, rel=0.02)
     assert set(forecast_chain({}, date(2024, 12, 2), 28).values()) == {0}
+
+
+def test_a_holiday_fades_out_smoothly_as_trade_grows():
+    days = [date(2023, 10, 2) + timedelta(offset) for offset in range(61 * 7)]
+
+    def holiday_share(volume):
+        trade = {day: volume for day in days if (day.month, day.day) != (12, 25)}
+        outlook = forecast_chain(trade, date(2024, 12, 2), 28)
+        return outlook[date(2024, 12, 25)] / outlook[date(2024, 12, 18)]
+
+    steps = -np.diff([holiday_share(volume) for volume in range(1, 13)])
+    assert steps.min() > 0 and steps.max() < 0.3
