@@ -1,5 +1,6 @@
 """Cleaning and comparing names, titles and emails."""
 
+import re
 import unicodedata
 from collections.abc import Callable
 from functools import cache
@@ -69,10 +70,18 @@ def fold(text: Column) -> Column:
 
 @cache
 def _accented_letters() -> tuple[str, str]:
-    """The letters, capitals aside, that Unicode composes from a base letter and accents, and those base letters."""
-    bases = {}
-    for letter in filter(str.isalpha, map(chr, _ACCENTED_SCRIPTS)):
-        base, *accents = unicodedata.normalize("NFD", letter)
-        if accents and all(map(unicodedata.combining, accents)) and letter == letter.lower():
-            bases[letter] = base
+    """The small letters that are an accented or positional form of another, and those other letters."""
+    letters = (letter for letter in map(chr, _ACCENTED_SCRIPTS) if letter.isalpha() and letter == letter.lower())
+    bases = {letter: base for letter in letters if (base := _base_letter(letter)) != letter}
     return "".join(bases), "".join(bases.values())
+
+
+def _base_letter(letter: str) -> str:
+    base, *accents = unicodedata.normalize("NFD", letter)
+    if not all(map(unicodedata.combining, accents)):
+        return letter
+    # Unicode decomposes no letter with a stroke through it, such as ø or ł, but names it after its base.
+    if struck := re.fullmatch("LATIN SMALL LETTER ([A-Z]) WITH .*STROKE", unicodedata.name(base, "")):
+        return struck[1].lower()
+    # Case folding knows the forms that share a capital, such as the two sigmas.
+    return base.casefold() if len(base.casefold()) == 1 else base

@@ -107,9 +107,19 @@ def payer_links(source: Source) -> list[Link]:
 
 def orphan_payments(source: Source) -> DataFrame:
     """Payments whose customer or staff member doesn't exist, each once even if both are missing."""
+    evidence = ["payment_id", "customer_id", "staff_id"]
+    return offending_rows(_payments_with_payers(source), [ORPHAN_PAYMENT], evidence).distinct()
+
+
+def faulty_payments(source: Source) -> DataFrame:
+    """The findings of ``nonpositive_payments`` and ``orphan_payments`` from a single pass over the payments."""
+    evidence = ["payment_id", "customer_id", "staff_id", "amount", "payment_date"]
+    return offending_rows(_payments_with_payers(source), [NONPOSITIVE_PAYMENT, ORPHAN_PAYMENT], evidence).distinct()
+
+
+def _payments_with_payers(source: Source) -> DataFrame:
     payments = source.delivered("payment")
-    marked = follow_links(payments, payer_links(source), spread_by="payment_id", origin=payments)
-    return offending_rows(marked, [ORPHAN_PAYMENT], ["payment_id", "customer_id", "staff_id"]).distinct()
+    return follow_links(payments, payer_links(source), spread_by="payment_id", origin=payments)
 
 
 def shared_emails(source: Source) -> DataFrame:
@@ -127,7 +137,7 @@ def invalid_films(source: Source) -> DataFrame:
     return offending_rows(source["film"], [NONPOSITIVE_RATE, INVALID_RATING], evidence)
 
 
-SOURCE_CHECKS = (faulty_rentals, nonpositive_payments, orphan_payments, shared_emails, invalid_films)
+SOURCE_CHECKS = (faulty_rentals, faulty_payments, shared_emails, invalid_films)
 
 
 def audit_source(source: Source, audit: Warehouse) -> DataFrame:

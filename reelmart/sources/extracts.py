@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.concurrency import map_concurrently
 from reelmart.functions.measures import MONEY
+from reelmart.sources.file_schemas import require_in_every_file
 from reelmart.storage.tables import Table
 
 ID, INT, TEXT, MOMENT = "bigint", "int", "string", "timestamp_ntz"
@@ -112,9 +113,8 @@ def read_extracts_as_written(spark: SparkSession, source_dir: str) -> dict[str,
 
 
 def verify_extracts(spark: SparkSession, source_dir: str) -> None:
-    """Raise ``SchemaError`` for an extract with a missing or wrongly typed column.
+    """Raise ``SchemaError`` for an extract with a missing or wrongly typed column in any of its files.
 
     Under a declared schema alone, Spark would read a missing column as all nulls.
     """
-    for name, rows in read_extracts_as_written(spark, source_dir).items():
-        EXTRACTS[name].require(rows)
+    map_concurrently(lambda it: require_in_every_file(spark, extract_path(source_dir, it.name), it), EXTRACTS.values())

@@ -50,6 +50,7 @@ def test_fold_ignores_case_and_accents_but_not_white_space(spark):
     assert set(same) == {"jose"}
     assert len(set(different)) == 4
     assert on_text(spark, text.fold, "ЙЁ", "ガ") == ["ие", "カ"]
+    assert on_text(spark, text.fold, "ΟΔΟΣ@x", "οδοσ@x", "Øǿ Łł Đħ") == ["οδοσ@x", "οδοσ@x", "oo ll dh"]
 
 
 @few_examples

@@ -20,6 +20,8 @@ from reelmart.sources.database import (
     read_table,
     write_table,
 )
+from reelmart.sources.extracts import EXTRACTS
+from reelmart.sources.file_schemas import require_in_every_file
 from reelmart.sources.snapshot import extract_source_snapshot, open_snapshot
 from reelmart.sources.source import SOURCE_TABLES, Source
 from reelmart.sources.text import import_text, read_csv_export
@@ -120,3 +122,25 @@ def test_an_export_is_counted_in_the_database(spark, database, monkeypatch):
 def test_an_empty_database_table_is_read_as_empty(spark, database):
     fill(database, "nothing", spark.range(0))
     assert read_table(spark, database, Table("nothing", {"id": "bigint"})).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("extract", "column", "complaint"),
+    [
+        ("rentals", "return_date", "return_date is missing in .*second"),
+        ("films", "rating", "rating is missing in .*second"),
+        ("payments", "amount", "disagree on the type"),
+    ],
+)
+def test_every_file_of_an_extract_must_have_the_declared_columns(spark, tmp_path, extract, column, complaint):
+    for name in ("first", "second"):
+        shop.write_rows(tmp_path / f"{name}.parquet", extract, shop.ODD[extract])
+    require_in_every_file(spark, str(tmp_path), EXTRACTS[extract])
+
+    rows = pq.read_table(tmp_path / "second.parquet")
+    damaged = rows.drop_columns(column)
+    if "type" in complaint:
+        damaged = damaged.append_column(column, rows[column].cast(pa.string()))
+    pq.write_table(damaged, tmp_path / "second.parquet")
+    with pytest.raises(SchemaError, match=complaint):
+        require_in_every_file(spark, str(tmp_path), EXTRACTS[extract])
