@@ -1,11 +1,13 @@
 """Joining rows to the tables they point at, whatever the sizes and however crowded a key is."""
 
 import math
+import threading
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, replace
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelmart.concurrency import map_concurrently
@@ -16,6 +18,8 @@ from reelmart.storage.scratch import materialize
 PIECES_PER_PARTITION = 4
 SMALLEST_HOT_SHARE = 0.001
 
+_sketched: WeakKeyDictionary[DataFrame, tuple[threading.Lock, dict[str, list[Row]]]] = WeakKeyDictionary()
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str, *, spread_by: str, origin: DataFrame | None = None
@@ -33,7 +37,7 @@ def lookup(
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
     if origin is None:
-        rows = origin = rows if is_small(rows) else materialize(rows, "lookup")
+        rows = origin = _as_origin(rows)
     if is_small(origin):
         return rows.join(table.join(F.broadcast(origin.select(key)), key, "left_semi"), key, how)
 
@@ -57,10 +61,14 @@ def without_keys(rows: DataFrame, known: DataFrame, origin: DataFrame) -> DataFr
     return rows.join(known, known.columns, "left_anti")
 
 
+def _as_origin(rows: DataFrame) -> DataFrame:
+    return rows if is_small(rows) else materialize(rows, "lookup")
+
+
 def _pieces_per_key(origin: DataFrame, key: str) -> Column | None:
     """Into how many pieces a key's rows are split so that each is a fraction of a task; None without hot keys."""
     all_pieces = PIECES_PER_PARTITION * shuffle_partitions(origin)
-    hot = frequent_values(origin, [key], max(1 / all_pieces, SMALLEST_HOT_SHARE)).collect()
+    hot = _hot_values(origin, key, max(1 / all_pieces, SMALLEST_HOT_SHARE))
     if not hot:
         return None
     # Powers of two keep the expression to a few set lookups, however many keys are hot.
@@ -71,6 +79,18 @@ def _pieces_per_key(origin: DataFrame, key: str) -> Column | None:
     return F.coalesce(*(F.when(_is_among(key, keys), pieces) for pieces, keys in keys_by_pieces.items()), F.lit(1))
 
 
+def _hot_values(origin: DataFrame, key: str, share: float) -> list[Row]:
+    """The frequent values of a key. One scan of an origin serves all its keys of that kind, such as every ``*_id``."""
+    lock, known = _sketched.setdefault(origin, (threading.Lock(), {}))
+    with lock:
+        if key not in known:
+            kinds = {column: (column.rpartition("_")[2], kind) for column, kind in origin.dtypes}
+            alike = [column for column in kinds if kinds[column] == kinds[key]]
+            found = frequent_values(origin, alike, share).collect()
+            known.update({column: [value for value in found if value.column_name == column] for column in alike})
+        return known[key]
+
+
 def _is_among(key: str, values: list) -> Column:
     listed = F.col(key).isin([value for value in values if value is not None])
     return listed | F.col(key).isNull() if None in values else listed
@@ -104,8 +124,10 @@ def follow_links(
     """
     for link in links:
         if link.required or wanted is None or not set(wanted).isdisjoint(link.feeds):
-            how = "inner" if link.required else "left"
-            rows = lookup(rows, link.table(), link.key, how, spread_by=spread_by, origin=origin)
+            table, how = link.table(), "inner" if link.required else "left"
+            if (origin is None or link.key not in origin.columns) and not is_small(table):
+                rows = origin = _as_origin(rows)
+            rows = lookup(rows, table, link.key, how, spread_by=spread_by, origin=origin)
     return rows
 
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from decimal import Decimal
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from reelmart.operators.frames import literal_rows
 from reelmart.operators.frequent import frequent_values
 from reelmart.operators.integrity import broken_keys, dangling_keys, key_repeats
 from reelmart.operators.keys import DenseKeys
-from reelmart.operators.lookup import lookup, without_keys
+from reelmart.operators.lookup import Link, follow_links, lookup, without_keys
 from reelmart.operators.ranking import with_position
 from reelmart.operators.sizes import is_small
 from reelmart.operators.versions import latest_versions, newer_versions
@@ -232,3 +233,11 @@ def test_profile_lists_most_nulls_first_and_ties_in_column_order(spark):
         ("full", 1200, 1198, 2401, Decimal("66.69"), "b (1,200), a (1,200), c (1)"),
         ("empty", 0, 0, 0, Decimal("0.00"), "—"),
     }
+
+
+def test_a_table_is_sketched_once_for_all_its_keys(spark, nothing_is_small):
+    rows = spark.range(1000).selectExpr("id AS row_id", "id % 2 AS first_id", "id % 3 AS second_id")
+    links = [Link(key, spark.range(3).toDF(key).distinct, required=True) for key in ("first_id", "second_id")]
+    with patch("reelmart.operators.lookup.frequent_values", wraps=frequent_values) as sketch:
+        assert follow_links(rows, links * 2, spread_by="row_id", origin=rows).count() == 1000
+    assert sketch.call_count == 1
