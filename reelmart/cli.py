@@ -16,13 +16,15 @@ from reelmart.plans.publishing import FURTHER_REPORTS, publish_reports, standing
 from reelmart.plans.quarantine_load import quarantine_load
 from reelmart.plans.resumable_load import resumable_load
 from reelmart.plans.steps import stored_row_counts, verified_source
-from reelmart.plans.strict_load import list_tables, strict_load
+from reelmart.plans.strict_load import gated_strict_load, list_tables, strict_load
 from reelmart.quality.constraints import constraint_violations
 from reelmart.quality.contracts import column_reports
+from reelmart.quality.drift import drifted_rows
 from reelmart.quality.reconciliation import reconcile
 from reelmart.quality.source_rules import audit_source
 from reelmart.quality.warehouse_rules import audit_warehouse
-from reelmart.session import fit_shuffles, start_session
+from reelmart.session import fit_id_ranges, fit_shuffles, start_session
+from reelmart.sources.corrections import Corrections
 from reelmart.sources.database import Connection, export_tables, extract_tables
 from reelmart.sources.feeds import read_feed
 from reelmart.sources.snapshot import open_snapshot, snapshot_shapes, store_snapshot
@@ -33,7 +35,13 @@ from reelmart.storage import files
 from reelmart.storage.warehouse import Warehouse
 from reelmart.streaming import payments, rentals
 
-LOADS = {"default": full_load, "strict": strict_load, "gated": gated_load, "quarantine": quarantine_load}
+LOADS = {
+    "default": full_load,
+    "gated": gated_load,
+    "quarantine": quarantine_load,
+    "strict": strict_load,
+    "gated-strict": gated_strict_load,
+}
 STREAMS = {
     "payment-fact": ("payments", payments.feed_payment_fact),
     "daily-revenue": ("payments", payments.track_daily_store_revenue),
@@ -53,10 +61,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("reelmart").setLevel(logging.INFO)
     spark = spark or start_session(dict(setting.split("=", 1) for setting in options.conf))
     inputs = (getattr(options, name, None) for name in ("extracts", "snapshot", "location"))
-    fit_shuffles(spark, files.size(spark, next(filter(None, inputs))))
+    stored_bytes = files.size(spark, next(filter(None, inputs)))
+    fit_shuffles(spark, stored_bytes)
+    fit_id_ranges(spark, stored_bytes)
     summary = options.job(Warehouse(spark, options.location, options.database), options)
     summary.show(options.rows, truncate=False)
-    is_gated = getattr(options, "mode", None) == "gated"
+    is_gated = getattr(options, "mode", "").startswith("gated")
     return REFUSED if is_gated and not summary.first().published else 0
 
 
@@ -85,8 +95,21 @@ def _resume(warehouse: Warehouse, options: Options) -> DataFrame:
 
 
 def _update(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Bring a loaded star up to date without rebuilding its facts."""
-    return incremental_load(_source(warehouse.spark, options), warehouse)
+    """Bring a loaded star up to date, keeping its surrogate keys."""
+    spark, source = warehouse.spark, _source(warehouse.spark, options)
+    delivery = Source.from_extracts(spark, options.delivery) if options.delivery else None
+    if options.corrections:
+        corrections = Corrections(spark, options.corrections, source)
+        source, delivery = corrections.corrected_source(), delivery and corrections.with_missed_rentals(delivery)
+    return incremental_load(source, warehouse, delivery)
+
+
+def _drift(warehouse: Warehouse, options: Options) -> DataFrame:
+    """List the stored rows that are missing, obsolete or changed against the source."""
+    source = _source(warehouse.spark, options)
+    if options.corrections:
+        source = Corrections(warehouse.spark, options.corrections, source).corrected_source()
+    return drifted_rows(source, Star(warehouse.pinned()), stored_rules(warehouse))
 
 
 def _profile(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -125,7 +148,7 @@ def _reconcile(warehouse: Warehouse, options: Options) -> DataFrame:
 def _report(warehouse: Warehouse, options: Options) -> DataFrame:
     """Print one report."""
     standing = standing_reports(options.as_of, stored_rules(warehouse))
-    answer = FURTHER_REPORTS.get(options.name) or standing[options.name].answer
+    answer = standing[options.name].answer if options.name in standing else FURTHER_REPORTS[options.name]
     return answer(Star(warehouse.pinned()))
 
 
@@ -186,7 +209,10 @@ def _parser() -> argparse.ArgumentParser:
     command("snapshot", _snapshot).add_argument("--extracts", help="a folder of raw extracts")
     command("load", _load, source=True).add_argument("--mode", choices=LOADS, default="default")
     command("resume", _resume).add_argument("--extracts", required=True, help="a folder of raw extracts")
-    command("update", _update, source=True)
+    update, drift = command("update", _update, source=True), command("drift", _drift, source=True)
+    update.add_argument("--delivery", help="a folder with just the source's new rentals and payments")
+    for corrected in (update, drift):
+        corrected.add_argument("--corrections", help="a folder of corrections to apply to the source")
     command("profile", _profile, source=True)
     command("validate", _validate)
     command("constraints", _constraints)

@@ -2,7 +2,8 @@
 
 The statements lie in a ``sql`` folder beside the code they describe, in DuckDB's dialect. The jobs never run them;
 the tests do, to check every result against an independent one. A statement names those it builds on in a first
-line such as ``-- uses: fact_rental, dim_film``.
+line such as ``-- uses: fact_rental, dim_film``. A name such as ``earlier__fact_rental`` asks that statement of the
+extracts as ``earlier_extracts.sql`` redefines them.
 """
 
 import re
@@ -41,6 +42,9 @@ def with_dependencies(statement: str, strict: bool = False) -> str:
 
 
 def _statement(name: str, strict: bool) -> str:
+    state, _, asked = name.rpartition("__")
+    if state:
+        return f"WITH {_statement(f'{state}_extracts', False)}SELECT * FROM ({definition(asked, strict)})"
     if strict and f"{name}_strict" in _files():
         return definition(f"{name}_strict")
     return _files()[name].read_text(encoding="utf-8")

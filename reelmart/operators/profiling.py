@@ -29,11 +29,24 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return totals.withColumns({"table_name": F.coalesce(name, F.lit(TOTAL)), "column_count": widths[name]})
 
 
-def table_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table: its rows, the rows beyond a first copy, its null cells, and the columns that hold them."""
+def key_tallies(rows: DataFrame, version: str | None) -> dict[str, Column]:
+    """Aggregates over the rows of one key, which are copies unless their ``version`` differs.
+
+    A job that groups a table by its key anyway can add these, and so get the table's profile without another pass.
+    """
+    distinct = F.size(F.collect_set(version)) if version else F.lit(1)
+    nulls = {f"_nulls_{place}": F.count_if(F.isnull(column)) for place, column in enumerate(rows.columns)}
+    return {"_rows": F.count("*"), "_distinct": distinct, **nulls}
+
+
+def table_profiles(tables: Mapping[str, DataFrame], tallied: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Per table: its rows, the rows beyond a first copy, its null cells, and the columns that hold them.
+
+    A table that is also given as ``tallied`` by ``key_tallies`` is not read.
+    """
     null_cells = F.aggregate("nulls", F.lit(0).cast("bigint"), lambda cells, column: cells + column.nulls)
     cells = F.col("row_count") * F.size("nulls")
-    return stack(_count_repeats_and_nulls(name, rows) for name, rows in tables.items()).select(
+    return _count_repeats_and_nulls(tables, tallied or {}).select(
         "table_name",
         "row_count",
         (F.col("row_count") - F.col("distinct_rows")).alias("duplicate_rows"),
@@ -67,22 +80,32 @@ def preview(rows: DataFrame, count: int = 5) -> DataFrame:
     return rows.orderBy(*rows.columns).limit(count)
 
 
-def _count_repeats_and_nulls(name: str, rows: DataFrame) -> DataFrame:
-    # Weighting each distinct row by its copies lets one scan and one shuffle answer everything.
-    distinct = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
-    nulls = struct_array(
-        {
-            "nulls": f"coalesce(sum(_copies) FILTER (WHERE {identifier(column)} IS NULL), 0)",
-            "precedence": literal(-position),
-            "label": literal(column),
-        }
-        for position, column in enumerate(rows.columns)
+def _count_repeats_and_nulls(tables: Mapping[str, DataFrame], tallied: Mapping[str, DataFrame]) -> DataFrame:
+    places = range(max(len(rows.columns) for rows in tables.values()))
+    tallies = [rows.withColumn("table_name", F.lit(name)).drop(*tables[name].columns) for name, rows in tallied.items()]
+    if digests := [_digests(name, rows) for name, rows in tables.items() if name not in tallied]:
+        distinct = stack(digests).groupBy(*digests[0].columns).agg(F.expr("count(*) AS _rows"))
+        nulls = (f"if(get(is_null, {place}), _rows, 0) AS _nulls_{place}" for place in places)
+        tallies.append(distinct.selectExpr("table_name", "_rows", "1 AS _distinct", *nulls))
+    names = literal_rows(tallies[0].sparkSession, [(name,) for name in tables], table_name="string")
+    null_counts = ", ".join(f"coalesce(sum(_nulls_{place}), 0)" for place in places)
+    counted = stack([*tallies, names]).groupBy("table_name").agg(
+        total("_rows").alias("row_count"),
+        total("_distinct").alias("distinct_rows"),
+        F.expr(f"array({null_counts}) AS null_counts"),
     )
-    return distinct.selectExpr(
+    labels = ", ".join(f"{literal(name)}, array({', '.join(map(literal, it.columns))})" for name, it in tables.items())
+    column = "named_struct('nulls', null_counts[place], 'precedence', -place, 'label', label)"
+    return counted.withColumn("nulls", F.expr(f"transform(map({labels})[table_name], (label, place) -> {column})"))
+
+
+def _digests(name: str, rows: DataFrame) -> DataFrame:
+    """Each row as 128 bits of hash and which of its columns are null. All tables then share one narrow shuffle."""
+    columns = list(map(identifier, rows.columns))
+    return rows.selectExpr(
         f"{literal(name)} AS table_name",
-        "coalesce(sum(_copies), 0) AS row_count",
-        "count(*) AS distinct_rows",
-        f"{nulls} AS nulls",
+        *(f"xxhash64({seed}, {', '.join(columns)}) AS digest_{seed}" for seed in range(2)),
+        f"array({', '.join(f'{column} IS NULL' for column in columns)}) AS is_null",
     )
 
 

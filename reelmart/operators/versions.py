@@ -1,21 +1,22 @@
 """Reducing piled-up extracts to one row per key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.quoting import identifier
 
 
-def latest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
+def latest_versions(rows: DataFrame, key: str, version: str, **tallies: Column) -> DataFrame:
     """Each key's row with the greatest ``version``, nulls included. Rows equal in both must be copies.
 
     This is an aggregate and not a window, so a key with very many copies collapses before the shuffle, and
-    columns that the caller doesn't use are never read.
+    columns that the caller doesn't use are never read. ``tallies`` are further aggregates over all of a key's rows.
     """
     order = identifier(version)
     others = (identifier(column) for column in rows.columns if column not in (key, version))
     values = [f"max({order}) AS {order}", *(f"max_by({column}, {order}) AS {column}" for column in others)]
-    return rows.groupBy(key).agg(*map(F.expr, values)).selectExpr(*map(identifier, rows.columns))
+    reduced = rows.groupBy(key).agg(*map(F.expr, values), *(tally.alias(name) for name, tally in tallies.items()))
+    return reduced.selectExpr(*map(identifier, [*rows.columns, *tallies]))
 
 
 def newer_versions(batch: DataFrame, ledger: DataFrame, key: str, version: str) -> DataFrame:

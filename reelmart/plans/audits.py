@@ -1,15 +1,21 @@
 """Audits of a stored warehouse. Where the location holds no warehouse yet, the audited tables are stored first."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.plans.incremental import REPLAY_CUTOFF
 from reelmart.plans.steps import loaded_warehouse
 from reelmart.quality.constraints import constraint_violations
+from reelmart.quality.drift import drifted_rows
 from reelmart.quality.reconciliation import reconcile
 from reelmart.quality.warehouse_rules import audit_warehouse
+from reelmart.sources.corrections import Corrections
 from reelmart.sources.source import Source
 from reelmart.star.model import Star
 from reelmart.star.rules import STRICT
 from reelmart.star.schema import FACT_DIMENSIONS, FACTS, TABLES
+from reelmart.storage.scratch import materialize
 
 
 def reconciliation_summary(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
@@ -29,3 +35,16 @@ def check_warehouse_constraints(spark: SparkSession, source_dir: str, location:
     """The violations of every primary key, natural id, foreign key, null and size constraint of the strict star."""
     source = Source.from_extracts(spark, source_dir)
     return constraint_violations(Star(loaded_warehouse(spark, source, location, TABLES, STRICT)))
+
+
+def warehouse_drift_audit(
+    spark: SparkSession, source_dir: str, location: str | None = None, cutoff: date = REPLAY_CUTOFF
+) -> DataFrame:
+    """The rows in which the stored default star differs from the extracts with their corrections applied.
+
+    A new warehouse first gets the star as it was known before ``cutoff``. An existing one is only read.
+    """
+    source = Source.from_extracts(spark, source_dir)
+    warehouse = loaded_warehouse(spark, source.known_before(cutoff), location, TABLES)
+    current = Corrections(spark, source_dir, source).corrected_source()
+    return drifted_rows(current.reduced_once(materialize, "rental"), Star(warehouse.pinned()))

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.concurrency import run_concurrently
+from reelmart.concurrency import map_concurrently, run_concurrently
 from reelmart.functions.measures import MONEY_TOTAL, verdict
 from reelmart.operators.frames import drill_across
-from reelmart.operators.profiling import table_profiles
+from reelmart.operators.profiling import key_tallies, table_profiles
+from reelmart.operators.versions import latest_versions
+from reelmart.plans.ledgers import LEDGERS
 from reelmart.plans.steps import load_order, store_tables, stored_row_counts, verified_source
 from reelmart.quality.contracts import CONTRACTS, contract_findings, findings_by_table
 from reelmart.quality.reconciliation import fact_totals
-from reelmart.sources.source import Source
+from reelmart.sources.source import VERSIONED, Source, source_key
 from reelmart.star.model import Star
 from reelmart.star.schema import TABLES
 from reelmart.storage.scratch import Scratch
+from reelmart.storage.tables import Table
 from reelmart.storage.warehouse import Staging, Warehouse
 
 
@@ -35,11 +38,16 @@ def full_load(source: Source, warehouse: Warehouse) -> DataFrame:
     source's count, the gap in amount and a status.
     """
     audit = warehouse.area("audit")
-    audit.replace({"source_profile": table_profiles({name: source.delivered(name) for name in source})})
-    with Staging(warehouse) as staging:
-        findings = findings_by_table(_stage_and_validate(source, staging, audit))
-        staging.promote(TABLES)
-    run_concurrently(warehouse.register, lambda: audit.replace({"fact_totals": fact_totals(source, Star(warehouse))}))
+    with Scratch(warehouse.spark) as scratch, Staging(warehouse) as staging, audit.change() as notes:
+
+        def note(name: str, rows: DataFrame) -> DataFrame:
+            return notes.replace(Table.like(name, rows), rows)
+
+        current, profile = _reduce_and_profile(source, scratch)
+        run_concurrently(lambda: note("source_profile", profile), lambda: store_tables(current, staging, TABLES))
+        findings = findings_by_table(note("contract_findings", contract_findings(Star(staging))))
+        staging.promote([*TABLES, *LEDGERS])
+        run_concurrently(warehouse.register, lambda: note("fact_totals", fact_totals(current, Star(warehouse))))
 
     sides = [load_order(warehouse.spark), stored_row_counts(warehouse), findings, audit["fact_totals"]]
     amount_gap = (F.col("source_amount") - F.col("stored_amount")).cast(MONEY_TOTAL)
@@ -70,13 +78,30 @@ def gated_load(source: Source, warehouse: Warehouse) -> DataFrame:
         findings = _stage_and_validate(source, staging, warehouse.area("audit"))
         published = findings.where(F.col("violations") > 0).isEmpty()
         if published:
-            staging.promote(TABLES)
+            staging.promote([*TABLES, *LEDGERS])
             warehouse.register()
 
     sides = [findings_by_table(findings).drop("violations"), stored_row_counts(warehouse, "stored_rows", CONTRACTS)]
     return drill_across(sides, "table_name").withColumn("published", F.lit(published))
 
 
+def _reduce_and_profile(source: Source, scratch: Scratch) -> tuple[Source, DataFrame]:
+    """The source with its rentals and payments reduced, and its profile.
+
+    Those two are read and shuffled once, by id, and what the profile needs of them is counted on the way.
+    """
+    delivered, large = {name: source.delivered(name) for name in source}, ("rental", "payment")
+
+    def reduce(name: str) -> DataFrame:
+        tallies = key_tallies(delivered[name], "last_update" if name in VERSIONED else None)
+        return scratch.keep(latest_versions(delivered[name], *source_key(name), "last_update", **tallies), name)
+
+    tallied = dict(zip(large, map_concurrently(reduce, large)))
+    for name, rows in tallied.items():
+        source = source.with_rows(name, rows.select(delivered[name].columns))
+    return source, table_profiles(delivered, tallied)
+
+
 def _stage_and_validate(source: Source, staging: Staging, audit: Warehouse) -> DataFrame:
     """Build the star outside the warehouse, and return its stored contract findings."""
     with Scratch(staging.spark) as scratch:

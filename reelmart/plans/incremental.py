@@ -16,13 +16,15 @@ from reelmart.functions.measures import cents_total
 from reelmart.operators.frames import stack
 from reelmart.operators.lookup import Link, pin_links, without_keys
 from reelmart.operators.refresh import INSERTED, UPDATED, overwrite_members
-from reelmart.plans.provenance import stored_rules
+from reelmart.plans.ledgers import RENTAL_LEDGER, merge_rentals, unapplied_rentals
+from reelmart.plans.provenance import require_rules, stored_rules
 from reelmart.plans.steps import store_tables
 from reelmart.sources.source import Source
 from reelmart.star import dimensions, facts
 from reelmart.star.build import StarBuilder
 from reelmart.star.rules import DEFAULT, Rules
 from reelmart.star.schema import FACT_PAYMENT, FACT_RENTAL, TABLES, natural_id, surrogate_key
+from reelmart.storage.scratch import Scratch, materialize
 from reelmart.storage.warehouse import Change, Warehouse
 
 KEPT = "kept"
@@ -56,17 +58,20 @@ def overwrite_dimension(source: Source, warehouse: Warehouse, change: Change, na
     return members
 
 
-def upsert_rentals(batch: Source, warehouse: Warehouse, links: Sequence[Link], rules: Rules = DEFAULT) -> DataFrame:
-    """Merge the rentals of a batch into the stored fact, rewriting only the months that hold one of them.
+def upsert_rentals(batch: Source, warehouse: Warehouse, links: Sequence[Link]) -> DataFrame:
+    """Merge the rentals of a batch into the stored default fact, reading and rewriting only their id ranges.
 
-    A rental's latest version in the batch replaces its stored row whole, and deletes it if that version no
-    longer resolves. Returns the stored fact with each row's ``change_type``.
+    A rental's latest version, unless a newer one has been applied, replaces its stored row whole, and deletes it if
+    that version no longer resolves. Returns the stored fact with each row's ``change_type``.
     """
-    batch_ids = batch["rental"].select("rental_id")
-    stored_before = warehouse[FACT_RENTAL.name].select("rental_id", F.lit(UPDATED).alias("change_type"))
-    with warehouse.change() as change:
-        change.merge(FACT_RENTAL.name, facts.rental_facts(batch, links, rules), superseded=batch_ids)
-    changes = batch_ids.join(stored_before, "rental_id", "left").fillna(INSERTED)
+    require_rules(warehouse, DEFAULT)
+    with Scratch(warehouse.spark) as scratch, warehouse.change() as change:
+        latest = scratch.keep(batch["rental"])
+        ids = latest.select("rental_id")
+        stored = warehouse.beside(FACT_RENTAL.name, ids).join(ids, "rental_id", "left_semi")
+        updated = stored.select("rental_id", F.lit(UPDATED).alias("change_type"))
+        changes = materialize(ids.join(updated, "rental_id", "left").fillna(INSERTED), "changes")
+        merge_rentals(change, scratch.keep(unapplied_rentals(latest, warehouse)), batch, links, settled=False)
     return warehouse[FACT_RENTAL.name].join(changes, "rental_id", "left").fillna(KEPT)
 
 
@@ -108,7 +113,9 @@ def fact_rental_upsert(
     source, warehouse = Source.from_extracts(spark, source_dir), Warehouse(spark, location)
     links = pin_links(facts.rental_links(source, StarBuilder(source, stored=warehouse)))
     with warehouse.change() as change:
-        change.replace(FACT_RENTAL, facts.rental_facts(source.arrived("rental", before=cutoff), links, DEFAULT))
+        earlier = source.arrived("rental", before=cutoff)["rental"].withColumn("is_settled", F.lit(False))
+        applied = source.with_rows("rental", change.replace(RENTAL_LEDGER, earlier))
+        change.replace(FACT_RENTAL, facts.rental_facts(applied, links, DEFAULT))
     return upsert_rentals(source.arrived("rental", since=cutoff), warehouse, links)
 
 

@@ -1,99 +1,103 @@
-"""Bringing the whole stored star up to date without rebuilding its facts."""
+"""Bringing the whole stored star up to date, so that it equals a rebuilt one in all but its surrogate keys."""
 
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.concurrency import map_concurrently, run_concurrently
-from reelmart.functions.dates import clock_time
 from reelmart.operators.frames import drill_across, stack
-from reelmart.operators.lookup import lookup
+from reelmart.operators.lookup import follow_links, presence
 from reelmart.operators.profiling import row_counts
-from reelmart.plans.incremental import REPLAY_CUTOFF, overwrite_dimension
-from reelmart.plans.provenance import loaded_through, note_provenance, require_default_rules
-from reelmart.plans.steps import store_tables, stored_row_counts
+from reelmart.operators.versions import latest_versions
+from reelmart.plans.incremental import REPLAY_CUTOFF, overwrite_dimension, unstored_payments
+from reelmart.plans.ledgers import COPY_LEDGER, RENTAL_LEDGER, merge_rentals, start_ledgers, unapplied_rentals
+from reelmart.plans.provenance import note_provenance, require_rules
+from reelmart.plans.steps import build_tables, store_tables, stored_row_counts
+from reelmart.sources.corrections import Corrections
 from reelmart.sources.source import Source
+from reelmart.star import facts
 from reelmart.star.build import StarBuilder
-from reelmart.star.schema import (
-    BRIDGES,
-    DIM_DATE,
-    DIMENSIONS,
-    FACT_DIMENSIONS,
-    TABLES,
-    primary_key,
-    subject,
-    surrogate_key,
-)
+from reelmart.star.model import Star
+from reelmart.star.rules import DEFAULT
+from reelmart.star.schema import BRIDGES, DIM_DATE, DIMENSIONS, FACT_PAYMENT, FACTS, TABLES
 from reelmart.storage.scratch import Scratch
-from reelmart.storage.warehouse import Warehouse
+from reelmart.storage.warehouse import Change, Warehouse
 
 
 def warehouse_incremental_load(
     spark: SparkSession, source_dir: str, location: str | None = None, cutoff: date = REPLAY_CUTOFF
 ) -> DataFrame:
-    """Store the star as it was known before ``cutoff``, then bring all of it up to date from the whole extracts."""
-    earlier = source = Source.from_extracts(spark, source_dir)
-    for name in ("rental", "payment", "customer"):
-        earlier = earlier.arrived(name, before=cutoff)
-    warehouse = Warehouse(spark, location)
-    store_tables(earlier, warehouse, TABLES)
-    return incremental_load(source, warehouse)
+    """Store the star as it was known before ``cutoff``, then update it with all later rows and the corrections."""
+    source, warehouse = Source.from_extracts(spark, source_dir), Warehouse(spark, location)
+    store_tables(source.known_before(cutoff), warehouse, TABLES)
+    corrections = Corrections(spark, source_dir, source)
+    later = source.arrived("rental", since=cutoff).arrived("payment", since=cutoff)
+    return incremental_load(corrections.corrected_source(), warehouse, corrections.with_missed_rentals(later))
 
 
-def incremental_load(source: Source, warehouse: Warehouse) -> DataFrame:
+def incremental_load(source: Source, warehouse: Warehouse, delivery: Source | None = None) -> DataFrame:
     """Update a default star from a newer source, and return each table's ``rows_before`` and ``rows_after``.
 
-    Dimensions are overwritten under their keys, bridges are rebuilt, and the fact rows that are due are merged.
+    Dimensions are overwritten under their keys, and dates and bridges are built anew. ``delivery`` holds the rentals
+    and payments that the source has gained since the last load, whatever their stamps, and may repeat older ones.
+    Only those, and the rows that a changed copy or member reaches, are merged into the facts. Without a delivery the
+    facts are rebuilt, which is cheaper than finding out what is new.
+
     All eleven tables change together. Data contracts are not checked.
     """
-    require_default_rules(warehouse)
-    before, since = {name: warehouse[name] for name in TABLES}, loaded_through(warehouse) or datetime.min
+    require_rules(warehouse, DEFAULT)
+    before = {name: warehouse[name] for name in TABLES}
     with Scratch(warehouse.spark) as scratch, warehouse.change() as change:
-        source = source.reduced_once(scratch.keep, "rental")
         names = [name for name in DIMENSIONS if name != DIM_DATE.name]
-        members = map_concurrently(lambda name: overwrite_dimension(source, warehouse, change, name), names)
-        star = StarBuilder(source, stored=dict(zip(names, members)))
-        due = _due_rows(before, star, since, scratch)
-
-        def merge(fact: str) -> None:
-            batch = source.with_delivery(subject(fact), due[fact], due[fact])
-            change.merge(fact, StarBuilder(batch, stored=star.stored)[fact], due[fact].select(primary_key(fact)))
-            change.compact(fact)
-
-        run_concurrently(
-            lambda: change.replace(DIM_DATE, stack([before[DIM_DATE.name], star[DIM_DATE.name]]).distinct()),
-            lambda: map_concurrently(lambda name: change.replace(TABLES[name], star[name]), BRIDGES),
-            lambda: map_concurrently(merge, due),
-        )
+        map_concurrently(lambda name: overwrite_dimension(source, warehouse, change, name), names)
+        members = {name: change.read(name) for name in names}
+        if delivery is None:
+            start_ledgers(change, source)
+        else:
+            _merge_facts(source, delivery, Star(members), warehouse, change, scratch)
+        current = source.with_rows("rental", change.read(RENTAL_LEDGER.name))
+        rebuilt = (DIM_DATE.name, *BRIDGES, *(FACTS if delivery is None else ()))
+        build_tables(current, DEFAULT, rebuilt, lambda rows, name: change.replace(TABLES[name], rows), members)
         note_provenance(change, source)
     return drill_across([row_counts(before, "rows_before"), stored_row_counts(warehouse, "rows_after")], "table_name")
 
 
-def _due_rows(
-    before: Mapping[str, DataFrame], star: StarBuilder, since: datetime, scratch: Scratch
-) -> dict[str, DataFrame]:
-    """Per fact, the source rows that have to be built again.
-
-    Those are the rentals that changed ``since`` the last load and their payments, whose film and store follow them;
-    the rows whose member has been removed; and all rows that a fact lacks, as their customer may have come late.
-    """
-
-    def removed_keys(dimension: str) -> DataFrame:
-        key = surrogate_key(dimension)
-        return scratch.keep(before[dimension].select(key).join(star[dimension], key, "left_anti"))
-
-    def settled(fact: str, stale_keys: list[DataFrame]) -> DataFrame:
-        [row_id], rows = primary_key(fact), before[fact]
-        for keys in stale_keys:
-            rows = lookup(rows, keys, *keys.columns, "left_anti", spread_by=row_id, origin=before[fact])
-        return rows.select(row_id, F.lit(True).alias("is_settled"))
-
-    removed = map_concurrently(removed_keys, FACT_DIMENSIONS)
-    rentals = star.source["rental"].join(settled("fact_rental", removed), "rental_id", "left")
-    is_due = (F.col("last_update") >= clock_time(since)) | F.col("is_settled").isNull()
-    rentals = scratch.keep(rentals.where(is_due).drop("is_settled"))
-    paid = settled("fact_payment", [*removed, rentals.select("rental_id")])
-    payments = scratch.keep(star.source["payment"].join(paid, "payment_id", "left_anti"))
-    return {"fact_rental": rentals, "fact_payment": payments}
+def _merge_facts(
+    source: Source, delivery: Source, star: Star, warehouse: Warehouse, change: Change, scratch: Scratch
+) -> None:
+    """Build the due rentals again, and then the due payments, whose film and store follow their rentals."""
+    old = facts.resolutions(source.with_rows("inventory", warehouse[COPY_LEDGER.name]), Star(warehouse))
+    new = facts.resolutions(source, star)
+
+    def changed_ids(key: str) -> DataFrame:
+        sides = stack([old[key], new[key]])
+        return scratch.keep(sides.groupBy(*sides.columns).count().where("count = 1").select(key).distinct(), key)
+
+    changed = dict(zip(new, map_concurrently(changed_ids, new)))
+    ledger = warehouse[RENTAL_LEDGER.name]
+    stale = _mark_reached(ledger, "rental_id", changed).where("is_reached OR NOT is_settled")
+    fresh = unapplied_rentals(delivery.delivered("rental"), warehouse)
+    rentals = scratch.keep(latest_versions(stack([fresh, stale.select(fresh.columns)]), "rental_id", "last_update"))
+    merge_rentals(change, rentals, source, facts.rental_links(source, star), settled=True)
+
+    reaching = {"staff_id": changed["staff_id"], "customer_id": changed["customer_id"], "rental_id": rentals}
+    stale = _mark_reached(source.delivered("payment"), "payment_id", reaching).where("is_reached")
+    fresh = unstored_payments(delivery, warehouse, FACT_PAYMENT.name)["payment"]
+    payments = scratch.keep(stack([fresh, stale.select(fresh.columns)]).distinct())
+    paid_for = scratch.keep(change.read(RENTAL_LEDGER.name).join(payments, "rental_id", "left_semi"))
+    due = StarBuilder(source.with_rows("payment", payments).with_rows("rental", paid_for), stored=star.stored)
+    run_concurrently(
+        lambda: change.merge(FACT_PAYMENT.name, due[FACT_PAYMENT.name], superseded=payments.select("payment_id")),
+        lambda: change.replace(COPY_LEDGER, source["inventory"]),
+    )
+    map_concurrently(change.compact, (*FACTS, RENTAL_LEDGER.name))
+
+
+def _mark_reached(rows: DataFrame, row_id: str, changed: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``is_reached``: whether a row refers to one of the changed ids. Few changes cost a scan and no shuffle."""
+    markers = {key: f"changed_{key}" for key in changed}
+    links = [presence(ids, key, markers[key]) for key, ids in changed.items()]
+    marked = follow_links(rows, links, spread_by=row_id, origin=rows)
+    return marked.withColumn("is_reached", F.coalesce(*markers.values(), F.lit(False)))

@@ -1,22 +1,25 @@
-"""What a load notes on its tables for the jobs that go on from them: its rules, and how recent its rentals were."""
+"""What a load leaves for the jobs that go on from its tables: the rules it used, and the ledgers of its facts."""
 
-from datetime import datetime
-
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
+from reelmart.plans.ledgers import RENTAL_LEDGER, start_ledgers
 from reelmart.sources.source import Source
 from reelmart.star.rules import DEFAULT, RULE_SETS, Rules
-from reelmart.star.schema import DIM_CUSTOMER, FACT_RENTAL
+from reelmart.star.schema import DIM_CUSTOMER, FACT_RENTAL, TABLES
 from reelmart.storage.warehouse import Change, Warehouse
 
 
 def note_provenance(change: Change, source: Source, rules: Rules = DEFAULT) -> None:
-    """Mark the tables that a change has built from the whole of ``source``."""
+    """Mark the tables that a change has built from the whole of ``source``, and start any ledgers that it lacks."""
+    if needs_ledgers(change.after, rules) and RENTAL_LEDGER.name not in change.after:
+        start_ledgers(change, source)
     for name in list(change.after):
         change.mark(name, rules=rules.name)
-    if FACT_RENTAL.name in change.after:
-        if latest := source.delivered("rental").agg(F.max("last_update")).first()[0]:
-            change.mark(FACT_RENTAL.name, loaded_through=latest.isoformat())
+
+
+def needs_ledgers(names: Iterable[str], rules: Rules) -> bool:
+    """Whether such a load can be updated later. A strict star's members come and go with their parents, so it can't."""
+    return rules is DEFAULT and FACT_RENTAL.name in names
 
 
 def stored_rules(warehouse: Warehouse, name: str = DIM_CUSTOMER.name) -> Rules:
@@ -24,13 +27,8 @@ def stored_rules(warehouse: Warehouse, name: str = DIM_CUSTOMER.name) -> Rules:
     return RULE_SETS[warehouse.marks(name).get("rules", DEFAULT.name)]
 
 
-def loaded_through(warehouse: Warehouse) -> datetime | None:
-    """The ``last_update`` up to which a load has put every rental version into the fact, if one has."""
-    noted = warehouse.marks(FACT_RENTAL.name).get("loaded_through")
-    return datetime.fromisoformat(noted) if noted else None
-
-
-def require_default_rules(warehouse: Warehouse) -> None:
-    """Refuse to add facts to a strict star. Its members come and go with their parents, so it can only be rebuilt."""
-    if stored_rules(warehouse) is not DEFAULT:
-        raise ValueError(f"{warehouse.location} was loaded by the strict rules; load it again in full")
+def require_rules(warehouse: Warehouse, rules: Rules, names: Iterable[str] = TABLES) -> None:
+    """Raise ``ValueError`` if one of the tables was loaded by other rules, as the two sets must never be mixed."""
+    for name in names:
+        if (found := warehouse.marks(name).get("rules", rules.name)) != rules.name:
+            raise ValueError(f"{name} at {warehouse.location} was loaded by the {found} rules; load it again in full")

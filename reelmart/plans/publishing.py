@@ -12,7 +12,7 @@ from reelmart.concurrency import map_concurrently
 from reelmart.functions.measures import MONEY_TOTAL, money_total
 from reelmart.operators.frames import literal_rows, stack
 from reelmart.plans.provenance import stored_rules
-from reelmart.plans.steps import loaded_warehouse
+from reelmart.plans.steps import loaded_warehouse, store_tables
 from reelmart.reports import customers, films, loans, periods, stores
 from reelmart.reports.queries import DEFAULT_AS_OF
 from reelmart.sources.source import Source
@@ -35,6 +35,7 @@ RENTAL_AND_RETURN_WEEKDAYS = """
 # Reports that are answered on request and not published.
 FURTHER_REPORTS = {
     "duration_by_film": films.duration_by_film,
+    "customer_cohort_retention": customers.cohort_retention,
     "revenue_period_totals": periods.revenue_period_totals,
     "store_month_scorecard": stores.store_month_scorecard,
     "rental_payment_balance": loans.rental_payment_balance,
@@ -50,7 +51,7 @@ class StandingReport(NamedTuple):
 
 
 def standing_reports(as_of: date | None = None, rules: Rules = DEFAULT) -> dict[str, StandingReport]:
-    """The seventeen reports that are published after a load, by name. A strict star answers four in its own way."""
+    """The reports that are published after a load, by name. A strict star answers four in its own way and adds one."""
     return _default_reports(as_of) | (_strict_reports(as_of) if rules is STRICT else {})
 
 
@@ -83,6 +84,7 @@ def _strict_reports(as_of: date | None) -> dict[str, StandingReport]:
         "top_films_by_revenue": StandingReport(through_rentals, "total_revenue"),
         "late_return_films": StandingReport(partial(films.late_return_films, places=2), "total_rentals"),
         "store_scorecard": StandingReport(partial(stores.store_scorecard, idle_stores=False), "total_revenue"),
+        "duration_by_film": StandingReport(partial(films.duration_by_film, fold_names=True), "total_rentals"),
         "unreturned_rentals": StandingReport(oldest_first, "replacement_cost"),
     }
 
@@ -131,4 +133,7 @@ def adhoc_warehouse_sql(
 
     Unless told otherwise, it asks on which weekdays rentals go out and come back.
     """
-    return loaded_warehouse(spark, Source.from_extracts(spark, source_dir), location, tables).sql(question)
+    warehouse = Warehouse(spark, location)
+    if not warehouse:
+        store_tables(Source.from_extracts(spark, source_dir), warehouse, tables)
+    return warehouse.sql(question)

@@ -1,30 +1,3 @@
--- uses: default_row_counts, trading_days
-WITH early_customers AS (
-    SELECT DISTINCT customer_id FROM rental_customers WHERE last_update < TIMESTAMP '2024-07-01'
-), early_payments AS (
-    SELECT DISTINCT * FROM payments WHERE last_update < TIMESTAMP '2024-07-01'
-), early_rentals AS (
-    SELECT * FROM rentals
-    WHERE last_update < TIMESTAMP '2024-07-01'
-    QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1
-), early_days(full_date) AS (
-    SELECT unnest([rental_date, return_date])::DATE FROM early_rentals
-    UNION SELECT payment_date::DATE FROM early_payments
-), changing(table_name, rows_before, rows_after) AS (
-    SELECT 'dim_date', (SELECT count(full_date) + 1 FROM early_days), count(full_date) + 1
-    FROM (FROM early_days UNION FROM trading_days)
-    UNION ALL
-    SELECT 'dim_customer', count(*), NULL FROM early_customers
-    UNION ALL
-    SELECT 'fact_payment', count(*), NULL FROM early_payments JOIN early_customers USING (customer_id)
-    UNION ALL
-    SELECT 'fact_rental', count(*), NULL
-    FROM early_rentals
-    JOIN early_customers USING (customer_id)
-    JOIN inventory USING (inventory_id)
-    SEMI JOIN films USING (film_id)
-    SEMI JOIN stores USING (store_id)
-    SEMI JOIN staff USING (staff_id)
-)
-SELECT table_name, coalesce(rows_before, row_count) AS rows_before, coalesce(rows_after, row_count) AS rows_after
-FROM default_row_counts LEFT JOIN changing USING (table_name)
+-- uses: earlier__default_row_counts, corrected__default_row_counts
+SELECT table_name, earlier.row_count AS rows_before, rebuilt.row_count AS rows_after
+FROM earlier__default_row_counts earlier JOIN corrected__default_row_counts rebuilt USING (table_name)

@@ -5,10 +5,11 @@ from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.concurrency import map_concurrently
+from reelmart.concurrency import map_concurrently, run_concurrently
 from reelmart.operators.frames import literal_rows
 from reelmart.operators.profiling import row_counts
-from reelmart.plans.provenance import note_provenance
+from reelmart.plans.ledgers import start_ledgers
+from reelmart.plans.provenance import needs_ledgers, note_provenance, require_rules
 from reelmart.sources.extracts import verify_extracts
 from reelmart.sources.source import Source
 from reelmart.star.build import StarBuilder
@@ -61,17 +62,26 @@ def build_tables(
 def store_tables(source: Source, warehouse: Warehouse, names: Collection[str], rules: Rules = DEFAULT) -> None:
     """Build the given tables straight into the warehouse, unchecked, and publish them together."""
     with warehouse.change() as change:
-        build_tables(source, rules, names, lambda rows, name: change.replace(TABLES[name], rows))
+        run_concurrently(
+            lambda: build_tables(source, rules, names, lambda rows, name: change.replace(TABLES[name], rows)),
+            lambda: needs_ledgers(names, rules) and start_ledgers(change, source),
+        )
         note_provenance(change, source, rules)
 
 
 def loaded_warehouse(
     spark: SparkSession, source: Source, location: str | None, names: Collection[str], rules: Rules = DEFAULT
 ) -> Warehouse:
-    """The warehouse at a location, untouched. Only if it has no tables at all are the given ones stored first."""
+    """The warehouse at a location, untouched. Only if it has no tables at all are the given ones stored first.
+
+    Raises ``ValueError`` if it lacks one of them, or has loaded one by other rules.
+    """
     warehouse = Warehouse(spark, location)
     if not warehouse:
         store_tables(source, warehouse, names, rules)
+    if missing := [name for name in names if name not in warehouse]:
+        raise ValueError(f"{warehouse.location} lacks {', '.join(missing)}")
+    require_rules(warehouse, rules, names)
     return warehouse
 
 

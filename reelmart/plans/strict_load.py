@@ -5,12 +5,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.concurrency import run_concurrently
+from reelmart.concurrency import map_concurrently, run_concurrently
 from reelmart.operators.frames import drill_across, literal_rows, stack
 from reelmart.operators.profiling import row_counts
-from reelmart.plans.provenance import note_provenance
+from reelmart.plans.provenance import note_provenance, require_rules
 from reelmart.plans.steps import build_tables, load_order, store_tables, stored_row_counts, verified_source
-from reelmart.quality.constraints import constraint_violations
+from reelmart.quality.constraints import bad_row_condition, constraint_violations, rows_breaking_constraints
 from reelmart.quality.reconciliation import control_totals, source_totals
 from reelmart.quality.source_rules import audit_source
 from reelmart.quality.warehouse_rules import audit_warehouse
@@ -19,7 +19,7 @@ from reelmart.star.model import Star
 from reelmart.star.rules import STRICT
 from reelmart.star.schema import BRIDGES, DIMENSIONS, FACT_DIMENSIONS, FACTS, TABLES, subject
 from reelmart.storage.scratch import Scratch
-from reelmart.storage.warehouse import Warehouse
+from reelmart.storage.warehouse import Staging, Warehouse
 
 
 def warehouse_full_load_strict(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
@@ -27,6 +27,11 @@ def warehouse_full_load_strict(spark: SparkSession, source_dir: str, location: s
     return strict_load(verified_source(spark, source_dir), Warehouse(spark, location))
 
 
+def warehouse_gated_load_strict(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Load raw extracts by the strict rules only if the star keeps every constraint. See ``gated_strict_load``."""
+    return gated_strict_load(verified_source(spark, source_dir), Warehouse(spark, location))
+
+
 def load_dimensions_strict(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Recreate the warehouse, fill its dimensions and bridges, and list the catalog with each table's rows."""
     warehouse = Warehouse(spark, location)
@@ -38,10 +43,12 @@ def load_dimensions_strict(spark: SparkSession, source_dir: str, location: str |
 def load_facts_strict(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Insert both facts under the keys of the stored dimensions, and return control totals against the source.
 
-    If the warehouse lacks those dimensions they are loaded first. Facts of an earlier run are cleared.
+    If the warehouse lacks those dimensions they are loaded first, and dimensions of the default rules are refused.
+    Facts of an earlier run are cleared.
     """
     source, warehouse = Source.from_extracts(spark, source_dir), Warehouse(spark, location)
-    store_tables(source, warehouse, [name for name in FACT_DIMENSIONS if name not in warehouse], STRICT)
+    require_rules(warehouse, STRICT, DIMENSIONS)
+    store_tables(source, warehouse, [name for name in FACT_DIMENSIONS if not warehouse.marks(name)], STRICT)
     with warehouse.change() as change:
         for name in FACTS:
             change.create(TABLES[name])
@@ -73,6 +80,30 @@ def strict_load(source: Source, warehouse: Warehouse) -> DataFrame:
     return summary.withColumn("dropped_rows", F.col("source_count") - F.col("row_count")).orderBy("load_order")
 
 
+def gated_strict_load(source: Source, warehouse: Warehouse) -> DataFrame:
+    """Replace all eleven tables if the strict star breaks no null, size, key or foreign key constraint, else none.
+
+    Offending rows are kept as ``refused_<table>`` in the ``audit`` area, with the constraints that they break. Returns
+    each table's ``built_rows``, its ``bad_rows`` with a null or oversized value, the ``stored_rows`` that the warehouse
+    holds afterwards, and whether the load was ``published``.
+    """
+    audit, refused = warehouse.area("audit"), [f"refused_{name}" for name in TABLES]
+    warehouse.ensure(*TABLES.values())
+    with Scratch(warehouse.spark) as scratch, Staging(warehouse) as staging:
+        store_tables(source.reduced_once(scratch.keep, "rental"), staging, TABLES, STRICT)
+        built = staging.pinned()
+        offenders = map_concurrently(lambda name: rows_breaking_constraints(Star(built), name), TABLES)
+        audit.replace(dict(zip(refused, offenders)) | {"built_rows": row_counts(built, "built_rows")})
+        published = stack(audit[name].select("broken") for name in refused).isEmpty()
+        if published:
+            staging.promote(TABLES)
+    warehouse.register()
+
+    bad = {name: audit[kept_as].where(bad_row_condition(name)) for name, kept_as in zip(TABLES, refused)}
+    sides = [audit["built_rows"], row_counts(bad, "bad_rows"), stored_row_counts(warehouse, "stored_rows")]
+    return drill_across(sides, "table_name").withColumn("published", F.lit(published))
+
+
 def list_tables(warehouse: Warehouse) -> DataFrame:
     """The tables of a registered warehouse as the catalog lists them, with their comments and rows."""
     comments = warehouse.database.comments()

@@ -10,6 +10,7 @@ from reelmart.functions.measures import verdict
 from reelmart.functions.quoting import literal, struct_array
 from reelmart.operators.frames import stack
 from reelmart.operators.integrity import broken_keys, dangling_keys, key_repeats
+from reelmart.operators.lookup import follow_links, presence
 from reelmart.sources import extracts
 from reelmart.star import schema
 from reelmart.star.model import Star
@@ -116,15 +117,14 @@ def foreign_key_violations(star: Star) -> DataFrame:
 
 def key_violations(star: Star) -> DataFrame:
     """For every primary key and every dimension's natural id, the rows that repeat it or lack it."""
-    keys = [(name, schema.primary_key(name)) for name in schema.TABLES]
-    keys += [(name, [schema.natural_id(name)]) for name in schema.DIMENSIONS if name != "dim_date"]
+    keys = [(name, key) for name in schema.TABLES for key in _unique_keys(name)]
     return broken_keys({name: star[name] for name in schema.TABLES}, keys)
 
 
 def constraint_violations(star: Star) -> DataFrame:
     """All key, null and size constraints in one list of ``table_name``, ``column_name``, ``check_name`` and count."""
     identity = ["table_name", "column_name"]
-    limits = {name: (*listed, *map(Limit, ALWAYS_FILLED.get(name, ()))) for name, listed in COLUMN_LIMITS.items()}
+    limits = {name: _all_limits(name) for name in COLUMN_LIMITS}
     sizes = column_limit_violations(star, limits).toDF(*identity, "not_null", "size")
     return stack(
         [
@@ -135,6 +135,46 @@ def constraint_violations(star: Star) -> DataFrame:
     )
 
 
+def bad_row_condition(name: str) -> str:
+    """The SQL condition under which a table's row has a null or oversized value. The special date member never has."""
+    return " OR ".join(_row_checks(name).values()) or "false"
+
+
+def rows_breaking_constraints(star: Star, name: str) -> DataFrame:
+    """A table's rows that break a null, size, key or foreign key constraint, with the list of those ``broken``."""
+    rows = origin = star[name]
+    checks = _row_checks(name)
+    for key in _unique_keys(name):
+        repeated = origin.groupBy(*key).agg(F.expr(f"count(*) > 1 AS repeats_{key[0]}")).where(f"repeats_{key[0]}")
+        rows = rows.join(repeated, key, "left")
+        checks[f"{','.join(key)}:unique_key"] = " OR ".join([f"repeats_{key[0]}", *(f"{part} IS NULL" for part in key)])
+    for _, column, parent in (key for key in schema.FOREIGN_KEYS if key.table == name):
+        link = presence(star.select(parent, schema.surrogate_key(parent)).toDF(column), column, f"has_{column}")
+        other = next(part for part in schema.primary_key(name) if part != column)
+        rows = follow_links(rows, [link], spread_by=other, origin=origin)
+        checks[f"{column}:foreign_key"] = f"{column} IS NOT NULL AND has_{column} IS NULL"
+    labels = ", ".join(f"if({fails}, {literal(label)}, NULL)" for label, fails in checks.items())
+    offenders = rows.where(" OR ".join(f"({fails})" for fails in checks.values()))
+    return offenders.selectExpr(*origin.columns, f"array_compact(array({labels})) AS broken")
+
+
+def _unique_keys(name: str) -> list[list[str]]:
+    has_natural_id = name in schema.DIMENSIONS and name != "dim_date"
+    return [schema.primary_key(name), *([[schema.natural_id(name)]] if has_natural_id else [])]
+
+
+def _all_limits(name: str) -> tuple[Limit, ...]:
+    return *COLUMN_LIMITS.get(name, ()), *map(Limit, ALWAYS_FILLED.get(name, ()))
+
+
+def _row_checks(name: str) -> dict[str, str]:
+    """The null and size constraints of a table by label, each as the SQL condition under which a row breaks it."""
+    limits, exemption = _all_limits(name), f" AND date_key != {schema.NOT_RETURNED_KEY}" if name == "dim_date" else ""
+    nulls = {f"{limit.column}:not_null": limit.is_missing for limit in limits if not limit.nullable}
+    sizes = {f"{limit.column}:size": limit.is_too_big for limit in limits if limit.length or limit.below}
+    return {label: fails + exemption for label, fails in (nulls | sizes).items()}
+
+
 def extract_key_violations(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per raw extract, how far it is from keeping its primary key, telling plain repeats from conflicts."""
     checked = stack(

@@ -9,7 +9,7 @@ from reelmart.operators.frames import drill_across, stack
 from reelmart.operators.lookup import Link, follow_links, lookup, presence
 from reelmart.sources.source import Source
 from reelmart.star.model import Star
-from reelmart.star.schema import FACTS, natural_id
+from reelmart.star.schema import FACTS, natural_id, subject
 
 RENTAL_COUNT, PAYMENT_COUNT, PAYMENT_AMOUNT = "Total Rentals", "Total Payments", "Payment Amount Match"
 PASSED, FAILED = "✓ PASS", "✗ FAIL"
@@ -18,6 +18,9 @@ SOURCE_PAYMENTS, STORED_PAYMENTS = "OLTP Total Payment Amount", "DW Total Paymen
 
 def source_totals(source: Source, fact: str) -> DataFrame:
     """One row with what the source holds for a fact: ``source_count``, and ``source_amount`` for payments."""
+    if source.is_reduced(subject(fact)):
+        amount = [cents_total("amount").alias("source_amount")] if fact == "fact_payment" else []
+        return source[subject(fact)].agg(F.lit(fact).alias("table_name"), F.count("*").alias("source_count"), *amount)
     counts = F.lit(fact).alias("table_name"), total("distinct_values").alias("source_count")
     if fact == "fact_rental":
         return partial_distinct_counts(source.delivered("rental"), "rental_id").agg(*counts)

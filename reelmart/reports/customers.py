@@ -1,12 +1,14 @@
 """Who rents and pays the most, and where they live."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import money_total
+from reelmart.functions.dates import date_key, month_of_key
+from reelmart.functions.measures import money_total, percentage
 from reelmart.operators.frames import top
 from reelmart.reports.totals import rentals_by, revenue_by, top_members
 from reelmart.star.model import Star
+from reelmart.storage.scratch import materialize
 
 
 def top_customers_by_rentals(star: Star, count: int = 10) -> DataFrame:
@@ -34,6 +36,38 @@ def geographic_activity(star: Star, count: int = 15) -> DataFrame:
     return top(cities, count, "total_rentals", "country", "city")
 
 
+def cohort_retention(star: Star) -> DataFrame:
+    """For each month's new customers and each month of trade from then on, how many of them rented, and how often.
+
+    Months are yyyyMM, and quiet ones are listed too. Customers who never rent count in their cohort's size. Rentals
+    are counted per customer and month before they meet the customers, so a busy account is a row per month.
+    """
+    cohort_month = month_of_key(date_key(F.col("customer_since"))).alias("cohort_month")
+    members = star.select("dim_customer", "customer_key", "customer_since").select("customer_key", cohort_month)
+    dated = star.select("fact_rental", "customer_key", "date_key_rental").dropna()
+    visits = dated.groupBy("customer_key", month_of_key(F.col("date_key_rental")).alias("activity_month")).count()
+    cell = ["cohort_month", "activity_month"]
+    totals = F.count("*").alias("renting_customers"), F.sum("count").alias("total_rentals")
+    activity = materialize(visits.join(members, "customer_key").groupBy(*cell).agg(*totals), "cohort-activity")
+
+    first, last = (activity.agg(bound(_months(F.col("activity_month")))).scalar() for bound in (F.min, F.max))
+    cohorts = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    months = cohorts.withColumn("months", F.sequence(first, last)).withColumn("month", F.explode("months"))
+    grid = months.select(
+        "cohort_month",
+        F.expr("int(month DIV 12 * 100 + month % 12 + 1) AS activity_month"),
+        (F.col("month") - _months(F.col("cohort_month"))).alias("months_since_signup"),
+        "cohort_size",
+    )
+    filled = grid.where("months_since_signup >= 0").join(activity, cell, "left").fillna(0)
+    return filled.withColumn("retention_pct", percentage(F.col("renting_customers"), F.col("cohort_size"), 2))
+
+
+def _months(month_key: Column) -> Column:
+    """A yyyyMM month as the months since the year 0."""
+    return (month_key / 100).cast("int") * 12 + month_key % 100 - 1
+
+
 def _top_customers(star: Star, totals: DataFrame, measure: str, count: int) -> DataFrame:
     attributes = ["full_name", "city", "country", "active_status"]
     customers = top_members(star, "dim_customer", attributes, totals, measure, count)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import percentage, ratio
+from reelmart.functions.text import fold
 from reelmart.operators.frames import ranked
 from reelmart.operators.lookup import lookup
 from reelmart.reports.totals import add_up_payments, rentals_by, revenue_by, sum_payments, top_members
@@ -66,14 +67,21 @@ def duration_by_category(star: Star) -> DataFrame:
     return ranked(totals, "avg_actual_days", "category_id")
 
 
-def duration_by_film(star: Star) -> DataFrame:
-    """Per category name and film, the average days kept beside the days allowed."""
+def duration_by_film(star: Star, fold_names: bool = False) -> DataFrame:
+    """Per category name and film, the average days kept beside the days allowed.
+
+    With ``fold_names``, a film's category names that differ only in case or accents are one, in their least spelling.
+    """
+    name = fold(F.col("category_name")) if fold_names else F.col("category_name")
     allowed_days = F.col("rental_duration_days").alias("allowed_days")
-    per_film = _returns_by_category_and_film(star, "film_id", "title").groupBy(
-        "category_name", "film_id", "title", allowed_days
+    returns = _returns_by_category_and_film(star, "film_id", "title")
+    totals = returns.groupBy(name.alias("name"), "film_id", "title", allowed_days).agg(
+        F.min("category_name").alias("category_name"),
+        _average_days_kept(),
+        F.sum("total_rentals").alias("total_rentals"),
     )
-    totals = per_film.agg(_average_days_kept(), F.sum("total_rentals").alias("total_rentals"))
-    return totals.orderBy("category_name", F.desc("avg_actual_days"), "film_id")
+    listed = totals.select("category_name", "film_id", "title", "allowed_days", "avg_actual_days", "total_rentals")
+    return listed.orderBy("category_name", F.desc("avg_actual_days"), "film_id")
 
 
 def late_return_films(star: Star, count: int = 10, places: int = 1) -> DataFrame:

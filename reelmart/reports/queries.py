@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.reports import customers, estimates, films, loans, periods, stores
+from reelmart.reports import customers, estimates, films, loans, periods, stock, stores
 from reelmart.sources.extracts import read_extract
 from reelmart.sources.source import Source
 from reelmart.star.build import StarBuilder
@@ -69,6 +69,16 @@ def geographic_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.geographic_activity(_star(spark, source_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of each month's new customers that rents in each later month."""
+    return customers.cohort_retention(_star(spark, source_dir))
+
+
+def film_stock_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of the time each store's copies of each film are out on loan."""
+    return stock.film_stock_utilization(_star(spark, source_dir))
+
+
 def store_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores by their number of rentals."""
     return stores.store_rentals(_star(spark, source_dir))
@@ -134,6 +144,11 @@ def top_films_by_revenue_strict(spark: SparkSession, source_dir: str) -> DataFra
     return films.top_films_by_revenue(_star(spark, source_dir, STRICT), through_rentals=True)
 
 
+def duration_by_film_strict(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each film's average calendar days kept beside its days allowed, under category names that ignore case."""
+    return films.duration_by_film(_star(spark, source_dir, STRICT), fold_names=True)
+
+
 def late_return_films_strict(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten films with the highest share of late returns by calendar days, to two decimal places."""
     return films.late_return_films(_star(spark, source_dir, STRICT), places=2)

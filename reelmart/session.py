@@ -3,12 +3,17 @@
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from reelmart.storage.tables import IDS_PER_RANGE, MOST_RANGES, RANGE_SETTING
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Parquet grows about fourfold in memory, so a task's share of a table stays well under half a gigabyte.
 STORED_BYTES_PER_PARTITION = 128 * 2**20
 MOST_PARTITIONS = 200_000
 
+# Extracts take about 64 bytes per rental, so counting an id for every 16 leaves the ranges room to grow fourfold.
+STORED_BYTES_PER_ID = 16
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # A fact then meets a large dimension without being sorted, wherever each of its partitions is measured to fit.
@@ -36,3 +41,10 @@ def fit_shuffles(spark: SparkSession, stored_bytes: int) -> None:
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         needed = min(stored_bytes // STORED_BYTES_PER_PARTITION, MOST_PARTITIONS)
         spark.conf.set(SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))
+
+
+def fit_id_ranges(spark: SparkSession, stored_bytes: int) -> None:
+    """Widen the id ranges of new tables for a large input, unless the user has set them."""
+    needed = stored_bytes // STORED_BYTES_PER_ID // MOST_RANGES
+    if needed > IDS_PER_RANGE and spark.conf.get(RANGE_SETTING, None) is None:
+        spark.conf.set(RANGE_SETTING, needed)

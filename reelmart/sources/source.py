@@ -114,6 +114,18 @@ class Source(Mapping[str, DataFrame]):
         reduced = self._current | {name: _reduce(name, rows) if current is None else current}
         return Source(read, self._piled_up | {name}, reduced)
 
+    def with_rows(self, name: str, rows: DataFrame) -> "Source":
+        """The same source with other current rows, one per key, in place of one table."""
+        return self.with_delivery(name, rows, rows)
+
+    def is_reduced(self, name: str) -> bool:
+        """Whether a table is delivered with one row per key."""
+        return self[name] is self.delivered(name)
+
+    def known_before(self, day: date) -> "Source":
+        """The same source without the rentals, payments and customer versions that arrived from a day on."""
+        return self.arrived("rental", before=day).arrived("payment", before=day).arrived("customer", before=day)
+
     def arrived(self, name: str, since: date | None = None, before: date | None = None) -> "Source":
         """The same source with only those rows of one table that reached the database in a span of days."""
         rows, arrival = self.delivered(name), F.col("last_update")

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import date_key
 from reelmart.functions.measures import excess_over, flag
 from reelmart.operators.lookup import Link, follow_links, lookup
+from reelmart.operators.sizes import is_small
 from reelmart.sources.source import Source
 from reelmart.star.model import Star
-from reelmart.star.rules import Rules
+from reelmart.star.rules import DEFAULT, Rules
 from reelmart.star.schema import FACT_PAYMENT, FACT_RENTAL, NOT_RETURNED_KEY, natural_id, subject, surrogate_key
 
 PAYMENT_COLUMNS = tuple(FACT_PAYMENT.columns)
@@ -35,8 +36,11 @@ def bridge(source: Source, star: Star, name: str) -> DataFrame:
 def rental_links(source: Source, star: Star, by_film: DataFrame | None = None) -> list[Link]:
     """What a rental must resolve to be loaded: its copy with film and store, its customer and its staff member.
 
-    ``by_film`` is a further table to join on ``film_key``. The copies bring it along, which spares the rentals a join.
+    ``by_film`` is a further table to join on ``film_key``. A small one is broadcast by itself, because joined to the
+    copies it could be many times as large. The copies bring a large one along, which spares the rentals a shuffle.
     """
+    if by_film is not None and is_small(by_film):
+        return [*rental_links(source, star), Link("film_key", lambda: by_film, required=True)]
 
     def copies() -> DataFrame:
         film = _key_link(star, "dim_film", "rental_duration_days", required=True)
@@ -119,6 +123,13 @@ def payment_facts(
     return payments.select(*(derived[column].alias(column) if column in derived else column for column in columns))
 
 
+def resolutions(source: Source, star: Star) -> dict[str, DataFrame]:
+    """By the name of each id that the default facts resolve, one row per id with all that a fact takes from it."""
+    staff, customers, _ = payment_links(source, star, DEFAULT)
+    copies = _copies(source, [_key_link(star, "dim_film", "rental_duration_days"), _key_link(star, "dim_store")])
+    return {staff.key: staff.table(), customers.key: customers.table(), "inventory_id": copies}
+
+
 def _keys(star: Star, dimension: str, *attributes: str) -> DataFrame:
     return star.select(dimension, surrogate_key(dimension), natural_id(dimension), *attributes)
 

@@ -105,7 +105,8 @@ FACT_RENTAL = Table(
         "rental_count": INT,
     },
     "One row per loan of a copy, with the days it was kept and whether it came back late.",
-    dated_by="date_key_rental",
+    ranged_by="rental_id",
+    defaults={"rental_count": 1},
 )
 FACT_PAYMENT = Table(
     "fact_payment",
@@ -122,6 +123,7 @@ FACT_PAYMENT = Table(
     },
     "One row per charge, fee or refund.",
     dated_by="date_key",
+    defaults={"payment_count": 1},
 )
 
 # In load order: a table comes after every table that it points at.

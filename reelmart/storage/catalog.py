@@ -1,9 +1,11 @@
 """Naming stored tables in Spark's catalog, so that plain SQL reaches them.
 
-Every table is external: dropping it or one of its partitions changes the catalog and deletes no file.
+A table in one folder is an external table, and any other is a view of its folders. Either has exactly the declared
+columns, moves to new folders in one statement, and can be dropped without deleting a file.
 """
 
 import hashlib
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +14,12 @@ from reelmart.functions.quoting import identifier, literal
 from reelmart.storage.tables import Table
 
 LOAD_COLUMN = "load_id"
-MONTH_COLUMN = "month_key"
 _SHAPE_PROPERTY = "reelmart.shape"
 
 
 def partition_columns(table: Table) -> dict[str, str]:
     """The typed columns that a table's folder names stand for."""
-    return {LOAD_COLUMN: "string"} | ({MONTH_COLUMN: "int"} if table.dated_by else {})
+    return {LOAD_COLUMN: "string"} | ({table.partition_column: "int"} if table.partition_column else {})
 
 
 def stored_ddl(table: Table) -> str:
@@ -53,23 +54,23 @@ class Database:
         return {name: self._spark.catalog.getTable(self._qualified(name)).description for name in self.table_names()}
 
     def point(self, table: Table, folders: Sequence[str]) -> None:
-        """Make the catalog's table consist of exactly these folders, defining it first where needed.
-
-        An undated table in one folder, such as a dimension, has only its own columns. Any other is partitioned.
-        """
+        """Make the table's name stand for exactly these folders, defining it first where needed."""
         name, root = self._qualified(table.name), f"{self._location}/{table.name}"
-        if not table.dated_by and len(folders) < 2:
-            folder = f"{root}/{folders[0]}" if folders else f"{self._folder}/{table.name}"
-            if not self._define(table, folder, partitioned=False):
-                self._spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
-            return
-        known = set()
-        if not self._define(table, root, partitioned=True):
-            known = {row.partition for row in self._spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        if stale := known.difference(folders):
-            self._spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition, sorted(stale)))}")
-        if fresh := set(folders) - known:
-            self._spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition, sorted(fresh)))}")
+        if table.partition_column or len(folders) > 1:
+            content = f"AS {_selection(table, root, folders)}"
+            created, moved = f"VIEW {name}", f"ALTER VIEW {name} {content}"
+        else:
+            content = f"LOCATION {literal(f'{root}/{folders[0]}' if folders else f'{self._folder}/{table.name}')}"
+            created, moved = f"TABLE {name} ({table.ddl}) USING parquet", f"ALTER TABLE {name} SET {content}"
+
+        shape = hashlib.sha256(f"{created} {table.ddl} {table.comment}".encode()).hexdigest()
+        if self._spark.catalog.tableExists(name):
+            if dict(self._spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_SHAPE_PROPERTY) == shape:
+                self._spark.sql(moved)
+                return
+            self.drop_table(table.name)
+        described = f"COMMENT {literal(table.comment)} TBLPROPERTIES ('{_SHAPE_PROPERTY}' = '{shape}')"
+        self._spark.sql(f"CREATE {created} {described} {content}")
 
     def drop_table(self, table_name: str) -> None:
         """Take a table or view out of the catalog. A managed table is refused, as its files would go with it."""
@@ -94,24 +95,11 @@ class Database:
     def _qualified(self, table_name: str) -> str:
         return f"{identifier(self.name)}.{identifier(table_name)}"
 
-    def _define(self, table: Table, folder: str, partitioned: bool) -> bool:
-        """Create the table unless the catalog has it in this shape already, and tell whether it was created."""
-        name = self._qualified(table.name)
-        shape = hashlib.sha256(f"{self._location} {table!r} {partitioned}".encode()).hexdigest()
-        if self._spark.catalog.tableExists(name):
-            if dict(self._spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_SHAPE_PROPERTY) == shape:
-                return False
-            self.drop_table(table.name)
-        partitioning = f"PARTITIONED BY ({', '.join(partition_columns(table))})" if partitioned else ""
-        self._spark.sql(
-            f"""CREATE TABLE {name} ({stored_ddl(table) if partitioned else table.ddl}) USING parquet {partitioning}
-            COMMENT {literal(table.comment)}
-            LOCATION {literal(folder)}
-            TBLPROPERTIES ('{_SHAPE_PROPERTY}' = '{shape}')"""
-        )
-        return True
-
-
-def _partition(folder: str) -> str:
-    pairs = (level.split("=") for level in folder.split("/"))
-    return "PARTITION (" + ", ".join(f"{column} = {literal(value)}" for column, value in pairs) + ")"
+
+def _selection(table: Table, root: str, folders: Sequence[str]) -> str:
+    """A query for the table's columns in some folders under its root."""
+    if not folders:
+        nulls = (f"CAST(NULL AS {kind}) AS {identifier(column)}" for column, kind in table.columns.items())
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    pattern = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", root) + "/{" + ",".join(folders) + "}"
+    return f"SELECT {', '.join(map(identifier, table.columns))} FROM parquet.{identifier(pattern)}"

@@ -1,8 +1,19 @@
 """Declared table shapes."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelmart.functions.dates import month_of_key
+
+MONTH_COLUMN = "month_key"
+RANGE_COLUMN = "id_range"
+
+RANGE_SETTING = "spark.reelmart.idsPerRange"
+IDS_PER_RANGE = 2**16
+# Further ranges share the folders of earlier ones, so that scattered ids cannot make a folder per row.
+MOST_RANGES = 2**14
 
 
 class SchemaError(ValueError):
@@ -13,14 +24,18 @@ class SchemaError(ValueError):
 class Table:
     """A table's name, its typed columns in order, and what it is for.
 
-    ``dated_by`` names a yyyyMMdd key column. Such a table is stored by month, so that an incremental
-    load reads and rewrites only the months it touches.
+    A table that is ``dated_by`` a yyyyMMdd key is stored by month, and one that is ``ranged_by`` an id is stored in
+    ranges of ``ids_per_range``, so that a small change reads and rewrites only its own partitions. ``defaults`` are the
+    values of columns that an insert may leave out.
     """
 
     name: str
     columns: dict[str, str]
     comment: str = ""
     dated_by: str | None = None
+    ranged_by: str | None = None
+    ids_per_range: int = IDS_PER_RANGE
+    defaults: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, comment: str = "") -> "Table":
@@ -32,9 +47,23 @@ class Table:
         """The column list as SQL."""
         return ", ".join(f"`{column}` {kind}" for column, kind in self.columns.items())
 
+    @property
+    def partition_column(self) -> str | None:
+        """What the folders of a partitioned table are named after."""
+        return MONTH_COLUMN if self.dated_by else RANGE_COLUMN if self.ranged_by else None
+
+    def partition(self) -> Column:
+        """The partition to which a row of a partitioned table belongs."""
+        if self.dated_by:
+            return month_of_key(F.col(self.dated_by)).alias(MONTH_COLUMN)
+        id_range = f"pmod(`{self.ranged_by}` DIV {self.ids_per_range}, {MOST_RANGES})"
+        return F.expr(f"int(coalesce({id_range}, -1)) AS {RANGE_COLUMN}")
+
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Pick the declared columns by name, in their order and with their types."""
-        return rows.selectExpr(*(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in self.columns.items()))
+        """Pick the declared columns by name, in their order and with their types, filling in those with defaults."""
+        filled = {column: value for column, value in self.defaults.items() if column not in rows.columns}
+        casts = (f"CAST({filled.get(name, f'`{name}`')} AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        return rows.selectExpr(*casts)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows."""

@@ -4,7 +4,7 @@ Spark cannot overwrite a plain Parquet table safely: a job that stops midway lea
 write goes to a partition folder of its own, and a small numbered release file, written last, says which
 folders make up each table::
 
-    <location>/fact_rental/load_id=5f0c.../month_key=202403/part-....parquet
+    <location>/fact_payment/load_id=5f0c.../month_key=202403/part-....parquet
     <location>/_releases/00000007.json
 
 Folders that no release names, such as those of a stopped job, are never read. Nothing is deleted, so a
@@ -24,13 +24,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.concurrency import map_concurrently
-from reelmart.functions.dates import month_of_key
 from reelmart.storage import files
-from reelmart.storage.catalog import LOAD_COLUMN, MONTH_COLUMN, Database, partition_columns, stored_ddl
+from reelmart.storage.catalog import LOAD_COLUMN, Database, partition_columns, stored_ddl
 from reelmart.storage.scratch import temporary_location
-from reelmart.storage.tables import Table
+from reelmart.storage.tables import RANGE_SETTING, Table
 
-MOST_FOLDERS_PER_MONTH = 32
+MOST_FOLDERS_PER_PARTITION = 32
 
 _RELEASE_LOCK = threading.Lock()
 
@@ -51,12 +50,26 @@ class _Entry:
     def loads(self) -> set[str]:
         return {folder.partition("/")[0] for folder in self.folders}
 
+    def folders_in(self, partitions: Collection[int]) -> list[str]:
+        return [folder for folder in self.folders if int(folder.rpartition("=")[2]) in partitions]
+
+    def folders_beside(self, rows: DataFrame) -> list[str]:
+        """The folders of the partitions to which the given rows belong."""
+        if not self.folders:
+            return []
+        return self.folders_in({partition for (partition,) in rows.select(self.table.partition()).distinct().collect()})
+
+
+def _listed(entries: Mapping[str, _Entry | None]) -> dict[str, _Entry | None]:
+    return {name: entry for name, entry in entries.items() if not name.startswith("_")}
+
 
 class Warehouse(Mapping[str, DataFrame]):
     """The current tables at a location, by name.
 
     Without a location, the tables lie in the shared checkpoint folder until the Spark application ends. Without
-    a database name, the catalog database is named after the location.
+    a database name, the catalog database is named after the location. A table whose name starts with an underscore
+    is bookkeeping: it changes together with the others, but is neither listed nor put in the catalog.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None, database: str | None = None):
@@ -76,14 +89,14 @@ class Warehouse(Mapping[str, DataFrame]):
         return name in self._entries()
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._entries())
+        return iter(_listed(self._entries()))
 
     def __len__(self) -> int:
-        return len(self._entries())
+        return len(_listed(self._entries()))
 
     def pinned(self) -> dict[str, DataFrame]:
         """All tables of the current release, which later changes don't affect."""
-        if not (entries := self._entries()):
+        if not (entries := _listed(self._entries())):
             raise KeyError(f"there are no tables at {self.location}")
         return dict(zip(entries, map_concurrently(lambda it: self._read(it.table, it.folders), entries.values())))
 
@@ -94,8 +107,12 @@ class Warehouse(Mapping[str, DataFrame]):
     def months(self, name: str, month_keys: Collection[int]) -> DataFrame:
         """The rows of a dated table in the given yyyyMM months. Other months are not even listed."""
         entry = self._entries()[name]
-        wanted = tuple(f"/{MONTH_COLUMN}={month}" for month in month_keys)
-        return self._read(entry.table, [folder for folder in entry.folders if folder.endswith(wanted)])
+        return self._read(entry.table, entry.folders_in(month_keys))
+
+    def beside(self, name: str, rows: DataFrame) -> DataFrame:
+        """A partitioned table's rows in the partitions to which the given rows belong. No other is even listed."""
+        entry = self._entries()[name]
+        return self._read(entry.table, entry.folders_beside(rows))
 
     def marks(self, name: str) -> dict[str, str | int]:
         """The progress notes that were published together with a table; none if there is no such table."""
@@ -103,12 +120,14 @@ class Warehouse(Mapping[str, DataFrame]):
         return dict(entry.marks) if entry else {}
 
     def unused_folders(self) -> list[str]:
-        """Load folders that the current tables no longer use, for whoever is in charge of retention."""
+        """Whole loads and single partitions that the tables no longer use, for whoever is in charge of retention."""
         unused = []
         for name, entry in self._entries().items():
-            root = f"{self.location}/{name}"
+            root, loads = f"{self.location}/{name}", entry.loads
             if files.exists(self.spark, root):
-                unused += [f"{root}/{load}" for load in files.subfolders(self.spark, root) if load not in entry.loads]
+                partitions = (f"{load}/{it}" for load in loads for it in files.subfolders(self.spark, f"{root}/{load}"))
+                stored = {*files.subfolders(self.spark, root), *partitions}
+                unused += [f"{root}/{folder}" for folder in sorted(stored.difference(loads, entry.folders))]
         return unused
 
     @contextmanager
@@ -161,13 +180,12 @@ class Warehouse(Mapping[str, DataFrame]):
         load = f"{LOAD_COLUMN}={uuid4().hex}"
         path = f"{self.location}/{table.name}/{load}"
         rows = table.conform(rows)
-        if not table.dated_by:
+        if not (level := table.partition_column):
             rows.write.parquet(path)
             return [load]
-        # Rebalancing gathers each month into few, full files and still splits a busy month over many tasks.
-        by_month = rows.withColumn(MONTH_COLUMN, month_of_key(rows[table.dated_by])).hint("rebalance", MONTH_COLUMN)
-        by_month.write.partitionBy(MONTH_COLUMN).parquet(path)
-        return [f"{load}/{month}" for month in files.subfolders(self.spark, path) if month.startswith(MONTH_COLUMN)]
+        # Rebalancing gathers each partition into few, full files and still splits a large one over many tasks.
+        rows.select("*", table.partition()).hint("rebalance", level).write.partitionBy(level).parquet(path)
+        return [f"{load}/{folder}" for folder in files.subfolders(self.spark, path) if folder.startswith(level)]
 
     def _release_path(self, number: int) -> str:
         return f"{self.location}/_releases/{number:08d}.json"
@@ -208,7 +226,7 @@ class Warehouse(Mapping[str, DataFrame]):
             else:
                 self.database.drop_table(name)
 
-        map_concurrently(update, entries)
+        map_concurrently(update, _listed(entries))
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         """The rows in some folders with their partition columns. The last listing of each table is kept."""
@@ -263,7 +281,8 @@ class Change:
 
     def create(self, table: Table) -> None:
         """Start a table afresh, without rows."""
-        self.after[table.name] = _Entry(table)
+        ids_per_range = int(self._warehouse.spark.conf.get(RANGE_SETTING, None) or table.ids_per_range)
+        self.after[table.name] = _Entry(replace(table, ids_per_range=ids_per_range))
 
     def drop(self, name: str) -> None:
         """Take a table out of the warehouse."""
@@ -284,7 +303,8 @@ class Change:
     def merge(self, name: str, rows: DataFrame, superseded: DataFrame) -> None:
         """Delete the stored rows that match a row of ``superseded`` in all its columns, and add ``rows``.
 
-        Only the folders that hold such a row are written again; of the others just the key is read.
+        Only the folders that hold such a row are written again. To find them the key is read, and of a table that is
+        ranged by it, only in the ranges concerned.
         """
         entry = self._entry(name)
         table, keys = entry.table, superseded.columns
@@ -292,14 +312,19 @@ class Change:
         survivors = self._warehouse._read(table, touched).join(superseded, keys, "left_anti")
         self._rewrite(name, touched, survivors.unionByName(table.conform(rows)))
 
-    def compact(self, name: str, most_folders: int = MOST_FOLDERS_PER_MONTH) -> None:
-        """Gather into one folder each month, or the whole of an undated table, that appends have spread over more."""
+    def compact(self, name: str, most_folders: int = MOST_FOLDERS_PER_PARTITION) -> None:
+        """Gather into one folder each partition, or an unpartitioned table, that appends have spread over more."""
         entry = self._entry(name)
-        months = {folder: folder.partition("/")[2] for folder in entry.folders}
-        spread = Counter(months.values())
-        if scattered := [folder for folder, month in months.items() if spread[month] > most_folders]:
+        partitions = {folder: folder.partition("/")[2] for folder in entry.folders}
+        spread = Counter(partitions.values())
+        if scattered := [folder for folder, partition in partitions.items() if spread[partition] > most_folders]:
             self._rewrite(name, scattered, self._warehouse._read(entry.table, scattered))
 
+    def read(self, name: str) -> DataFrame:
+        """A table as this change would publish it now."""
+        entry = self._entry(name)
+        return self._warehouse._read(entry.table, entry.folders)
+
     def mark(self, name: str, **marks: str | int) -> None:
         """Note progress on a table. The note is published with the rows it describes, and goes with them."""
         entry = self._entry(name)
@@ -317,9 +342,10 @@ class Change:
         self.after[name] = replace(entry, folders=sorted(set(entry.folders).difference(folders)) + written)
 
     def _folders_holding(self, entry: _Entry, keys: DataFrame) -> list[str]:
-        if not entry.folders:
+        candidates = entry.folders_beside(keys) if entry.table.ranged_by in keys.columns else entry.folders
+        if not candidates:
             return []
         levels = list(partition_columns(entry.table))
-        matches = self._warehouse._scan(entry.table, entry.folders).join(keys, keys.columns, "left_semi")
+        matches = self._warehouse._scan(entry.table, candidates).join(keys, keys.columns, "left_semi")
         partitions = matches.select(*levels).distinct().collect()
         return sorted("/".join(f"{level}={partition[level]}" for level in levels) for partition in partitions)

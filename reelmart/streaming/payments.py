@@ -3,17 +3,21 @@
 The other tables are read from ``source`` when a job starts; restart it to pick up changes in them.
 """
 
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmart.concurrency import run_concurrently
 from reelmart.functions.dates import date_of_key
 from reelmart.functions.measures import MONEY, MONEY_TOTAL, total
 from reelmart.operators.frames import stack
-from reelmart.operators.lookup import follow_links, pin_links
+from reelmart.operators.lookup import Link, follow_links, pin_links
 from reelmart.operators.rules import offending_rows
 from reelmart.plans.incremental import unstored_payments
-from reelmart.plans.provenance import require_default_rules
+from reelmart.plans.provenance import require_rules
 from reelmart.quality.source_rules import NONPOSITIVE_PAYMENT, ORPHAN_PAYMENT, payer_links
 from reelmart.reports.totals import add_up_payments, sum_payments
 from reelmart.sources.source import SOURCE_TABLES, Source
@@ -52,12 +56,12 @@ def feed_payment_fact(
     payments: DataFrame, source: Source, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append each arriving payment to the stored fact exactly once, under the warehouse's keys if it has dimensions."""
-    require_default_rules(warehouse)
-    links = pin_links(facts.payment_links(source, StarBuilder(source, stored=warehouse), DEFAULT))
+    require_rules(warehouse, DEFAULT)
+    links_for = pin_payment_links(facts.payment_links(source, StarBuilder(source, stored=warehouse), DEFAULT))
 
     def apply(batch: DataFrame, change: Change) -> None:
         fresh = unstored_payments(source.with_delivery("payment", batch), warehouse, FACT_PAYMENT.name)
-        change.insert(FACT_PAYMENT.name, facts.payment_facts(fresh, links, DEFAULT))
+        change.insert(FACT_PAYMENT.name, facts.payment_facts(fresh, links_for(batch), DEFAULT))
 
     return start_stream(payments, warehouse, (FACT_PAYMENT,), apply, every)
 
@@ -67,11 +71,11 @@ def track_daily_store_revenue(
 ) -> StreamingQuery:
     """Add each arriving payment, once, to its store's revenue on the day it was made."""
     columns = ("payment_id", "date_key", "store_key", "payment_amount")
-    links = pin_links(facts.payment_links(source, StarBuilder(source, numbered=False), DEFAULT, columns))
+    links_for = pin_payment_links(facts.payment_links(source, StarBuilder(source, numbered=False), DEFAULT, columns))
 
     def apply(batch: DataFrame, change: Change) -> None:
         fresh = unstored_payments(source.with_delivery("payment", batch), warehouse, COUNTED_PAYMENTS.name)
-        placed = facts.payment_facts(fresh, links, DEFAULT, columns).withColumnRenamed("store_key", "store_id")
+        placed = facts.payment_facts(fresh, links_for(batch), DEFAULT, columns).toDF(*COUNTED_PAYMENTS.columns)
         counted = change.insert(COUNTED_PAYMENTS.name, placed.dropna(subset=["date_key", "store_id"]))
         added = sum_payments(counted, "store_id", date_of_key(F.col("date_key")).alias("payment_day"))
         days = stack([warehouse[DAILY_STORE_REVENUE.name], added]).groupBy("store_id", "payment_day")
@@ -98,6 +102,20 @@ def monitor_payment_quality(
     return start_stream(payments, warehouse, (PAYMENT_QUALITY, OFFENDING_PAYMENTS), apply, every)
 
 
+def pin_payment_links(links: Sequence[Link]) -> Callable[[DataFrame], list[Link]]:
+    """Write the links' tables once, and return what gives the links for a batch of payments.
+
+    The last link, from rental to copy, is as long as the history. It is stored by id range, and a batch reads only the
+    ranges of the rentals that it pays for.
+    """
+    *members, rental = links
+    copies = rental.table()
+    table, store = replace(Table.like("rented_copies", copies), ranged_by=rental.key), Warehouse(copies.sparkSession)
+    with store.change() as change:
+        members, _ = run_concurrently(lambda: pin_links(members), lambda: change.replace(table, copies))
+    return lambda batch: [*members, replace(rental, table=lambda: store.beside(table.name, batch))]
+
+
 def _quality_counts(batch: DataFrame, offenders: DataFrame) -> DataFrame:
     """What each row adds to its day: every row is seen and clean, and an offender takes the clean back, once."""
     arrival_day, copies = F.col("last_update").cast("date").alias("arrival_day"), F.col("copies")

@@ -1,19 +1,19 @@
 """Jobs on a stream of new rentals, returns and corrections, in which a rental's greatest ``last_update`` wins.
 
-The other tables are read from ``source`` when a job starts; restart it to pick up changes in them.
+The other tables are read from ``source`` when a job starts; restart it to pick up changes in them. A batch reads and
+rewrites only the id ranges of its own rentals, however long the history is.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.concurrency import run_concurrently
-from reelmart.functions.dates import clock_time
 from reelmart.functions.measures import MONEY, MONEY_TOTAL
 from reelmart.operators.frames import stack
 from reelmart.operators.lookup import pin_links
 from reelmart.operators.versions import newer_versions
-from reelmart.plans.provenance import loaded_through, require_default_rules
+from reelmart.plans.ledgers import RENTAL_LEDGER, merge_rentals, unapplied_rentals
+from reelmart.plans.provenance import require_rules
 from reelmart.sources.source import Source
 from reelmart.star import facts
 from reelmart.star.build import StarBuilder
@@ -24,11 +24,6 @@ from reelmart.storage.tables import Table
 from reelmart.storage.warehouse import Change, Warehouse
 from reelmart.streaming.batches import start_stream
 
-APPLIED_VERSIONS = Table(
-    "applied_rental_versions",
-    {"rental_id": "bigint", "last_update": "timestamp_ntz"},
-    "The rental versions that the stream has applied to fact_rental, including those that deleted a row.",
-)
 STORE_EXPOSURE = Table(
     "store_exposure",
     {"store_id": "bigint", "unreturned_count": "bigint", "total_replacement_value": MONEY_TOTAL},
@@ -36,8 +31,9 @@ STORE_EXPOSURE = Table(
 )
 EXPOSURE_LEDGER = Table(
     "exposure_ledger",
-    {**APPLIED_VERSIONS.columns, "store_id": "bigint", "replacement_cost": MONEY},
+    {"rental_id": "bigint", "last_update": "timestamp_ntz", "store_id": "bigint", "replacement_cost": MONEY},
     "What each applied rental version added to store_exposure; nothing where the store is null.",
+    ranged_by="rental_id",
 )
 
 
@@ -46,24 +42,16 @@ def feed_rental_fact(
 ) -> StreamingQuery:
     """Insert, replace and delete rows of the stored fact as newer versions arrive.
 
-    A version that doesn't resolve is remembered too, so that an older one cannot bring the rental back. Where the
-    stream goes on from a load, the versions that this load has seen are skipped.
+    Each rental is compared with the version that was last applied to it, whether by this stream or by a load.
     """
-    require_default_rules(warehouse)
+    require_rules(warehouse, DEFAULT)
     links = pin_links(facts.rental_links(source, StarBuilder(source, stored=warehouse)))
 
     def apply(batch: DataFrame, change: Change) -> None:
-        if since := loaded_through(warehouse):
-            batch = batch.where(F.col("last_update") >= clock_time(since))
         with Scratch(warehouse.spark) as scratch:
-            winners = scratch.keep(newer_versions(batch, warehouse[APPLIED_VERSIONS.name], "rental_id", "last_update"))
-            rows = facts.rental_facts(source.with_delivery("rental", winners, winners), links, DEFAULT)
-            run_concurrently(
-                lambda: change.merge(FACT_RENTAL.name, rows, superseded=winners.select("rental_id")),
-                lambda: change.insert(APPLIED_VERSIONS.name, winners),
-            )
+            merge_rentals(change, scratch.keep(unapplied_rentals(batch, warehouse)), source, links, settled=False)
 
-    return start_stream(rentals, warehouse, (FACT_RENTAL, APPLIED_VERSIONS), apply, every)
+    return start_stream(rentals, warehouse, (FACT_RENTAL, RENTAL_LEDGER), apply, every)
 
 
 def track_unreturned_exposure(
@@ -79,7 +67,8 @@ def track_unreturned_exposure(
 
     def apply(batch: DataFrame, change: Change) -> None:
         with Scratch(warehouse.spark) as scratch:
-            winners = scratch.keep(newer_versions(batch, warehouse[EXPOSURE_LEDGER.name], "rental_id", "last_update"))
+            known = warehouse.beside(EXPOSURE_LEDGER.name, batch)
+            winners = scratch.keep(newer_versions(batch, known, "rental_id", "last_update"))
             entries = change.insert(EXPOSURE_LEDGER.name, winners.join(at_risk(winners), "rental_id", "left"))
             moves = [warehouse[STORE_EXPOSURE.name], _exposure(entries, 1), _exposure(winners.select("previous.*"), -1)]
             sums = (F.sum(column).alias(column) for column in ("unreturned_count", "total_replacement_value"))

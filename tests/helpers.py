@@ -1,7 +1,7 @@
 """Comparing Spark results with the SQL definitions, and looking at plans."""
 
 import io
-from collections import Counter
+from collections import Counter, defaultdict
 from contextlib import contextmanager, redirect_stdout
 from inspect import isfunction
 from unittest.mock import patch
@@ -10,6 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.definitions import definition
+from reelmart.sources.corrections import CORRECTIONS
 from reelmart.sources.extracts import EXTRACTS, extract_path
 from reelmart.storage.warehouse import Warehouse
 
@@ -19,7 +20,7 @@ SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_nt
 def run_sql(statement: str, source_dir: str) -> duckdb.DuckDBPyRelation:
     """The result of a SQL statement over a folder of extracts."""
     connection = duckdb.connect()
-    for extract in EXTRACTS:
+    for extract in EXTRACTS | CORRECTIONS:
         connection.read_parquet(extract_path(source_dir, extract)).create_view(extract)
     return connection.sql(statement)
 
@@ -88,3 +89,16 @@ def stop_after_writing(table_name: str):
         return folders
 
     return patch.object(Warehouse, "write", write_and_stop)
+
+
+@contextmanager
+def partitions_read():
+    """Collects, by table, the partitions that any warehouse opens during a block."""
+    opened, scan = defaultdict(set), Warehouse._scan
+
+    def scan_and_note(warehouse, table, folders):
+        opened[table.name].update(folder.partition("/")[2] for folder in folders)
+        return scan(warehouse, table, folders)
+
+    with patch.object(Warehouse, "_scan", scan_and_note):
+        yield opened

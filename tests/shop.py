@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from reelmart.sources.corrections import CORRECTIONS
 from reelmart.sources.extracts import EXTRACTS
 
 ARROW_TYPES = {
@@ -36,6 +37,10 @@ def film(film_id, title="harbour lights", language=30, original=None, days=3, ra
     return (film_id, title, None, 2001, language, original, days, rate, 90, cost, rating, None)
 
 
+def member_change(change_id, kind, **values):
+    return tuple(map({"change_id": change_id, "kind": kind, **values}.get, CORRECTIONS["member_changes"].columns))
+
+
 # One customer has three rentals and two payments at store 1, which is enough to show a fan-out between the facts.
 CLEAN = {
     "rentals": [rental(1), rental(2, back="2024-05-30 11:00"), rental(3, back=None)],
@@ -122,7 +127,7 @@ EMPTY = dict.fromkeys(CLEAN, ())
 def write_rows(path: Path, extract: str, rows) -> None:
     """One Parquet file in the shape of an extract."""
     arrays = {}
-    for position, (column, kind) in enumerate(EXTRACTS[extract].columns.items()):
+    for position, (column, kind) in enumerate((EXTRACTS | CORRECTIONS)[extract].columns.items()):
         arrow_type, convert = ARROW_TYPES[kind]
         values = (row[position] for row in rows)
         arrays[column] = pa.array([None if value is None else convert(value) for value in values], arrow_type)
@@ -131,7 +136,7 @@ def write_rows(path: Path, extract: str, rows) -> None:
 
 
 def write(folder: Path, **tables) -> str:
-    """The clean shop's extracts, with the given ones in place of its own."""
-    for name, rows in (CLEAN | tables).items():
+    """The clean shop's extracts and no corrections, with the given tables in place of those."""
+    for name, rows in (CLEAN | dict.fromkeys(CORRECTIONS, ()) | tables).items():
         write_rows(folder / f"{name}.parquet", name, rows)
     return str(folder)

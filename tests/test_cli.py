@@ -31,6 +31,7 @@ def test_from_extracts_to_reports(run, tmp_path, clean_shop):
     run("stream", warehouse, "payment-fact", "--snapshot", snapshot, "--feed", feed)
     assert "16.00" in run("sql", warehouse, "SELECT sum(payment_amount) FROM fact_payment")
     assert "-10.00" in run("reconcile", warehouse, "--extracts", clean_shop)
+    assert "obsolete" in run("drift", warehouse, "--extracts", clean_shop, "--corrections", clean_shop)
 
 
 def test_shuffles_fit_the_input_unless_the_user_has_set_them(spark):

@@ -1,14 +1,16 @@
 """Refreshing, merging and appending: equal to a rebuild, and safe to repeat."""
 
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 
 from reelmart.plans import incremental
+from reelmart.plans.audits import warehouse_drift_audit
 from reelmart.plans.incremental_load import incremental_load, warehouse_incremental_load
-from reelmart.plans.provenance import loaded_through
 from reelmart.plans.steps import store_tables
+from reelmart.quality.drift import drifted_rows
 from reelmart.reports import customers, films, stores
+from reelmart.sources.corrections import Corrections
 from reelmart.sources.source import Source
 from reelmart.star import facts
 from reelmart.star.build import StarBuilder
@@ -52,7 +54,69 @@ def test_an_update_follows_corrections_and_removals_all_at_once(spark, warehouse
     incremental_load(second, warehouse)
     assert by_key(warehouse["fact_rental"], "rental_id", "store_key") == {1: 1, 2: 2}
     assert by_key(warehouse["fact_payment"], "payment_id", "store_key", "film_key") == {1: (1, 1), 2: (2, 2)}
-    assert loaded_through(warehouse) == datetime(2024, 8, 1)
+
+
+def test_the_audit_lists_all_drift_and_an_update_leaves_none(spark, warehouse, extracts):
+    assert_matches(warehouse_drift_audit(spark, extracts), "warehouse_drift_audit", extracts)
+    summary = warehouse_incremental_load(spark, extracts, warehouse.location)
+    assert_matches(summary, "warehouse_incremental_load", extracts)
+    assert warehouse_drift_audit(spark, extracts, warehouse.location).collect() == []
+
+
+def test_an_update_follows_every_kind_of_change_that_reaches_a_fact(spark, warehouse, tmp_path):
+    """Each change reaches fact rows of its own, and all missed versions are stamped before the load's latest."""
+    rentals = [shop.rental(copy, copy=copy, seen="2024-05-28") for copy in range(1, 6)]
+    rentals += [shop.rental(6, copy=6, back=None, seen="2024-05-24"), shop.rental(7, copy=6, back="2024-05-29 10:00")]
+    rentals += [shop.rental(8, copy=6, seen="2024-12-01"), shop.rental(9, copy=6, customer=2)]
+    rentals += [shop.rental(10, copy=6, staff=7), shop.rental(10**6, copy=6)]
+    payments = [shop.payment(number, rental=number) for number in (1, 3, 4, 50)]
+    payments += [shop.payment(100 + staff, rental=None, staff=staff) for staff in (1, 2, 7)]
+    folder = shop.write(
+        tmp_path,
+        rentals=rentals,
+        payments=payments,
+        rental_customers=[shop.customer(1), shop.customer(2)],
+        inventory=[(1, 1, 1), (2, 2, 1), (3, 0, 1), (4, 1, 0), (6, 1, 1)],
+        inventory_updates=[(1, 1, 2), (5, 1, 1)],
+        film_updates=[shop.film(2, days=1), shop.film(0)],
+        member_changes=[
+            shop.member_change(2, "staff", staff_id=2, store_id=1),
+            shop.member_change(1, "staff", staff_id=2, store_id=2),
+            shop.member_change(3, "staff", staff_id=7, store_id=2),
+            shop.member_change(4, "store", store_id=0, manager_staff_id=1, address_id=1),
+            shop.member_change(5, "deleted_customer", customer_id=2),
+            shop.member_change(6, "store", customer_id=1),
+        ],
+        delayed_rentals=[
+            shop.rental(6, copy=6, seen="2024-05-27"),
+            shop.rental(7, copy=6, seen="2024-06-01"),
+            shop.rental(8, back=None, seen="2024-05-24"),
+            shop.rental(8, back=None, seen="2024-12-01"),
+            shop.rental(50, copy=6, seen="2024-05-29"),
+        ],
+    )
+    source = Source.from_extracts(spark, folder)
+    store_tables(source, warehouse, TABLES)
+    corrections, untouched = Corrections(spark, folder, source), set(warehouse["fact_rental"].inputFiles())
+    newer = corrections.corrected_source()
+    drift = drifted_rows(newer, Star(warehouse)).where("table_name LIKE 'fact%' OR table_name = 'dim_date'")
+    assert {(table, row_id): columns or kind for table, row_id, _, kind, columns in drift.collect()} == {
+        ("dim_date", 20240529): "obsolete",
+        ("fact_rental", 1): "store_key",
+        ("fact_rental", 2): "days_overdue,expected_duration_days,is_late_return",
+        **{("fact_rental", rental_id): "missing" for rental_id in (3, 4, 5, 10, 50)},
+        ("fact_rental", 6): "actual_duration_days,date_key_return,days_overdue,is_returned",
+        ("fact_rental", 7): "actual_duration_days,date_key_return,days_overdue,is_late_return",
+        ("fact_rental", 9): "obsolete",
+        **{("fact_payment", payment_id): "store_key" for payment_id in (1, 4, 102)},
+        **{("fact_payment", payment_id): "film_key" for payment_id in (3, 50)},
+        ("fact_payment", 107): "staff_key,store_key",
+    }
+
+    incremental_load(newer, warehouse, corrections.with_missed_rentals(source.known_before(date(2000, 1, 1))))
+    assert drifted_rows(newer, Star(warehouse)).collect() == []
+    assert by_key(warehouse["dim_film"], "film_id", "film_key") == {1: 1, 2: 2, 0: 3}
+    assert len(untouched.intersection(warehouse["fact_rental"].inputFiles())) == 1
 
 
 def test_a_strict_star_is_not_updated_by_the_default_rules(spark, warehouse, clean_shop):

@@ -5,15 +5,26 @@ from pathlib import Path
 import pytest
 
 from reelmart.definitions import definition
+from reelmart.operators.profiling import table_profiles
 from reelmart.plans import audits, publishing
 from reelmart.plans.full_load import warehouse_full_load, warehouse_gated_load
 from reelmart.plans.quarantine_load import warehouse_quarantine_load
 from reelmart.plans.resumable_load import resumable_load
-from reelmart.plans.strict_load import load_dimensions_strict, load_facts_strict, warehouse_full_load_strict
-from reelmart.quality.constraints import foreign_key_violations
+from reelmart.plans.steps import store_tables
+from reelmart.plans.strict_load import (
+    load_dimensions_strict,
+    load_facts_strict,
+    warehouse_full_load_strict,
+    warehouse_gated_load_strict,
+)
+from reelmart.quality.constraints import foreign_key_violations, rows_breaking_constraints
+from reelmart.sources.source import Source
+from reelmart.star.build import StarBuilder
 from reelmart.star.model import Star
+from reelmart.star.rules import STRICT
 from reelmart.star.schema import FACTS, TABLES
 from reelmart.storage.warehouse import Warehouse
+from tests import shop
 from tests.helpers import assert_matches, assert_same, by_key, defined, run_sql, stop_after_writing, tuples
 
 
@@ -49,9 +60,35 @@ def test_the_default_load_reports_every_table(default_load, extracts):
 def test_the_default_load_stores_the_star_and_its_audit_trail(spark, loaded, extracts):
     assert_holds_default_star(loaded, extracts)
     assert spark.table(f"{loaded.database.name}.fact_rental").count() == loaded["fact_rental"].count()
+    for name, table in TABLES.items():
+        assert spark.table(f"{loaded.database.name}.{name}").dtypes == list(table.columns.items())
     assert set(loaded.area("audit")) == {"source_profile", "contract_findings", "fact_totals"}
 
 
+def test_the_profile_taken_during_a_load_is_that_of_the_delivered_rows(spark, loaded, extracts):
+    source = Source.from_extracts(spark, extracts)
+    profile = table_profiles({name: source.delivered(name) for name in source})
+    assert set(tuples(loaded.area("audit")["source_profile"])) == set(tuples(profile))
+
+
+def test_rule_sets_are_never_mixed(spark, warehouse, clean_shop):
+    store_tables(Source.from_extracts(spark, clean_shop), warehouse, ["dim_customer"])
+    with pytest.raises(ValueError, match="dim_customer .* by the default rules"):
+        load_facts_strict(spark, clean_shop, warehouse.location)
+    with pytest.raises(ValueError, match="lacks fact_rental, fact_payment"):
+        audits.reconciliation_summary(spark, clean_shop, warehouse.location)
+
+
+def test_a_strict_audit_refuses_a_default_star(spark, loaded, extracts):
+    with pytest.raises(ValueError, match="by the default rules"):
+        audits.check_warehouse_constraints(spark, extracts, loaded.location)
+
+
+@pytest.mark.parametrize(("fact", "units"), [("fact_rental", "rental_count"), ("fact_payment", "payment_count")])
+def test_unit_counts_default_to_one(loaded, fact, units):
+    assert tuples(TABLES[fact].conform(loaded[fact].drop(units)).select(units).distinct()) == [(1,)]
+
+
 def test_reconciliation_reads_the_stored_facts(spark, loaded, extracts):
     assert_matches(audits.reconciliation_summary(spark, extracts, loaded.location), "reconciliation_summary", extracts)
 
@@ -98,7 +135,7 @@ def test_the_strict_load_recreates_the_warehouse_and_audits_it(spark, warehouse,
 
 def test_a_strict_star_is_published_in_its_own_way(spark, warehouse, extracts):
     summary = publishing.publish_business_reports_strict(spark, extracts, warehouse.location)
-    assert_same(summary, run_sql(definition("publish_business_reports", strict=True), extracts))
+    assert_same(summary, run_sql(definition("strict_report_totals", strict=True), extracts))
     for name, report in warehouse.area("reports").items():
         assert_same(report, run_sql(definition(name, strict=True), extracts))
 
@@ -129,6 +166,27 @@ def test_the_gate_publishes_all_tables_or_none(spark, warehouse, clean_shop, odd
     assert_holds_default_star(warehouse, clean_shop)
 
 
+def test_an_overlong_email_refuses_the_strict_load_and_changes_nothing(spark, warehouse, clean_shop, tmp_path):
+    assert warehouse_gated_load_strict(spark, clean_shop, warehouse.location).first().published
+    stored = {name: rows.inputFiles() for name, rows in warehouse.items()}
+
+    accounts = [*shop.CLEAN["rental_customers"], shop.customer(2, email="x" * 51)]
+    summary = warehouse_gated_load_strict(spark, shop.write(tmp_path, rental_customers=accounts), warehouse.location)
+    assert tuples(summary.where("bad_rows > 0 OR published")) == [("dim_customer", 2, 1, 1, False)]
+    assert by_key(warehouse.area("audit")["refused_dim_customer"], "customer_id", "broken") == {2: ["email:size"]}
+    assert {name: rows.inputFiles() for name, rows in warehouse.items()} == stored
+    assert_holds_strict_star({name: spark.table(f"{warehouse.database.name}.{name}") for name in TABLES}, clean_shop)
+
+
+def test_rows_with_repeated_or_dangling_keys_are_named(spark, clean_shop):
+    star = StarBuilder.from_extracts(spark, clean_shop, STRICT)
+    castings = spark.createDataFrame([(1, 1), (1, 1), (2, 1), (2, 9)], "film_key long, actor_key long")
+    damaged = Star({"bridge_film_actor": castings, "dim_film": star["dim_film"], "dim_actor": star["dim_actor"]})
+    repeated = (1, 1, ["film_key,actor_key:unique_key"])
+    found = sorted(tuples(rows_breaking_constraints(damaged, "bridge_film_actor")))
+    assert found == [repeated, repeated, (2, 9, ["actor_key:foreign_key"])]
+
+
 def test_quarantine_sets_rows_aside_with_their_reasons(spark, warehouse, clean_shop, odd_shop):
     summary = warehouse_quarantine_load(spark, odd_shop, warehouse.location)
     assert_matches(summary, "warehouse_quarantine_load", odd_shop)

@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date, timedelta
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,6 +20,8 @@ UNORDERED = [
     queries.revenue_period_totals,
     queries.rental_payment_balance,
     queries.daily_rentals_on_loan,
+    queries.film_stock_utilization,
+    queries.customer_cohort_retention,
 ]
 
 
@@ -45,6 +48,24 @@ def test_the_facts_do_not_multiply_each_other(spark, clean_shop, query):
     assert tuples(query(spark, clean_shop), "total_rentals", "total_revenue")[0] == (3, 6)
 
 
+def test_strict_durations_count_calendar_days_under_folded_names(spark, tmp_path):
+    rentals = [shop.rental(1, "2024-05-24 23:00", "2024-05-25 01:00"), shop.rental(2, back="2024-05-26 09:00")]
+    lookups = [*shop.CLEAN["lookups"][:4], (41, "category", " dráma ", None)]
+    report = queries.duration_by_film_strict(spark, shop.write(tmp_path, rentals=rentals, lookups=lookups))
+    assert tuples(report) == [("Drama", 1, "harbour lights", 3, Decimal("1.50"), 4)]
+
+
+def test_overlapping_rentals_keep_a_copy_out_only_once(spark, clean_shop):
+    stock = by_key(queries.film_stock_utilization(spark, clean_shop), "film_id", "idle_copies", "days_on_loan")
+    assert stock == {1: (0, 7), 2: (1, 0)}
+
+
+def test_without_rentals_there_is_no_period_to_report_on(spark, tmp_path):
+    source_dir = shop.write(tmp_path, rentals=[shop.rental(1, out=None)])
+    assert tuples(queries.film_stock_utilization(spark, source_dir), "utilization_pct") == [(None,), (None,)]
+    assert queries.customer_cohort_retention(spark, source_dir).collect() == []
+
+
 def test_a_rental_counts_in_full_across_a_bridge(spark, clean_shop):
     assert by_key(queries.category_popularity(spark, clean_shop), "category_id", "total_rentals") == {40: 3, 41: 3}
     assert tuples(queries.top_actors(spark, clean_shop), "films_count", "total_rentals") == [(1, 3)]

@@ -2,18 +2,21 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
 from reelmart.operators.frames import literal_rows
 from reelmart.storage import files
+from reelmart.storage.catalog import Database
 from reelmart.storage.scratch import Scratch, shared_folder
-from reelmart.storage.tables import Table
+from reelmart.storage.tables import MOST_RANGES, RANGE_SETTING, Table
 from reelmart.storage.warehouse import ConcurrentChangeError, Staging, Warehouse
-from tests.helpers import tuples
+from tests.helpers import partitions_read, tuples
 
 NOTES = Table("notes", {"id": "bigint", "note": "string"}, "What's been noted.")
 SALES = Table("sales", {"id": "bigint", "date_key": "int"}, "Sales by day.", dated_by="date_key")
+LOANS = Table("loans", {"id": "bigint", "units": "int"}, ranged_by="id", ids_per_range=10, defaults={"units": 1})
 
 
 def rows_of(warehouse, table, *rows):
@@ -64,6 +67,31 @@ def test_merge_rewrites_only_the_months_it_touches(spark, warehouse):
     assert sorted(tuples(warehouse["sales"])) == [(1, 20240101), (2, 20240301), (3, 20240202)]
     assert warehouse.months("sales", [202401]).inputFiles() == january
     assert warehouse.months("sales", [-1]).count() == 0
+    assert [Path(folder).name for folder in warehouse.unused_folders()] == ["month_key=-1", "month_key=202402"]
+
+
+def test_merge_opens_only_the_id_ranges_it_touches(spark, warehouse):
+    store(warehouse, LOANS, (-15, 1), (5, 1), (20, 1), (21, 1), (10 * MOST_RANGES + 20, 1))
+    with partitions_read() as opened, warehouse.change() as change:
+        change.merge("loans", rows_of(warehouse, LOANS, (20, 7)), literal_rows(spark, [(20,), (99,)], id="bigint"))
+    assert opened == {"loans": {"id_range=2"}}
+    assert sorted(tuples(warehouse["loans"], "units")) == [(1,), (1,), (1,), (1,), (7,)]
+
+
+def test_a_table_keeps_the_range_width_that_was_set_when_it_was_made(spark, warehouse):
+    spark.conf.set(RANGE_SETTING, 1000)
+    try:
+        store(warehouse, LOANS, (5, 1), (999, 1), (1000, 1))
+    finally:
+        spark.conf.unset(RANGE_SETTING)
+    assert Warehouse(spark, warehouse.location).beside("loans", spark.range(1)).count() == 2
+
+
+def test_an_insert_may_leave_out_a_column_with_a_default(spark, warehouse):
+    warehouse.ensure(LOANS)
+    with warehouse.change() as change:
+        change.insert("loans", spark.range(1))
+    assert tuples(warehouse["loans"]) == [(0, 1)]
 
 
 def test_compaction_gathers_only_the_scattered_months(warehouse):
@@ -95,7 +123,7 @@ def test_the_catalog_follows_every_change(spark, warehouse):
     store(warehouse, SALES, (1, 20240101))
     warehouse.register()
     by_name = f"{warehouse.database.name}.sales"
-    assert tuples(spark.table(by_name), "id", "month_key") == [(1, 202401)]
+    assert tuples(spark.table(by_name)) == [(1, 20240101)]
     store(warehouse, SALES, (2, None))
     with warehouse.change() as change:
         change.insert("sales", rows_of(warehouse, SALES, (3, 20240101)))
@@ -104,6 +132,29 @@ def test_the_catalog_follows_every_change(spark, warehouse):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_a_name_shows_a_whole_table_after_every_statement_and_after_a_stop(spark, warehouse):
+    store(warehouse, SALES, (1, 20240101))
+    warehouse.register()
+    seen, run = [], spark.sql
+
+    def by_name():
+        return sorted(tuples(spark.table(f"{warehouse.database.name}.sales"), "id"))
+
+    def run_and_look(statement):
+        result = run(statement)
+        seen.append(by_name())
+        return result
+
+    with patch.object(spark, "sql", run_and_look):
+        store(warehouse, SALES, (2, 20240201), (3, 20240301))
+    assert seen == [[(1,)], [(2,), (3,)]]
+
+    with patch.object(Database, "point", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        store(warehouse, SALES, (4, 20240401))
+    assert by_name() == [(2,), (3,)]
+    assert tuples(Warehouse(spark, warehouse.location).sql("SELECT id FROM sales")) == by_name() == [(4,)]
+
+
 def test_an_undated_table_is_followed_from_empty_to_several_folders(warehouse):
     def listed(columns="*"):
         return sorted(tuples(warehouse.sql(f"SELECT {columns} FROM notes")))

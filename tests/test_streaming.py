@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 from reelmart.plans.steps import store_tables
 from reelmart.sources.feeds import read_feed, replay_extract
 from reelmart.sources.source import Source
+from reelmart.storage.tables import IDS_PER_RANGE
 from reelmart.streaming import payments, queries, rentals
 from tests import shop
-from tests.helpers import assert_matches, by_key, stop_after_writing, tuples
+from tests.helpers import assert_matches, by_key, partitions_read, stop_after_writing, tuples
 
 JOBS = {
     "fact_payment": ("payments", payments.feed_payment_fact, queries.stream_fact_payment),
@@ -88,6 +89,36 @@ def test_a_stream_goes_on_from_a_load_without_undoing_it(warehouse, tmp_path, cl
     assert by_key(warehouse["fact_rental"], "rental_id", "is_returned") == {1: 1, 2: 1, 3: 1}
 
 
+def test_rows_stamped_before_the_load_are_judged_rental_by_rental(warehouse, tmp_path):
+    loaded = [shop.rental(1, seen="2024-12-01"), shop.rental(2, back=None, seen="2024-05-24")]
+    loaded.append(shop.rental(3, copy=shop.MISSING))
+    late = [shop.rental(1, back=None), shop.rental(2), shop.rental(3, seen="2024-05-28"), shop.rental(50)]
+    feed = Feed(warehouse, tmp_path / "feed", shop.write(tmp_path / "loaded", rentals=loaded), "fact_rental")
+    store_tables(feed.source, warehouse, ["fact_rental"])
+    feed.deliver(*late)
+    feed.catch_up()
+    assert_matches(warehouse["fact_rental"], "fact_rental", shop.write(tmp_path / "all", rentals=loaded + late))
+
+
+@pytest.mark.parametrize("table", ["fact_rental", "store_exposure", "fact_payment", "daily_store_revenue"])
+def test_a_small_batch_reads_and_rewrites_only_its_own_id_range(warehouse, tmp_path, table):
+    history = [shop.rental(number * IDS_PER_RANGE, back=None) for number in range(12)]
+    feed = Feed(warehouse, tmp_path / "feed", shop.write(tmp_path / "shop", rentals=history), table)
+    feed.deliver(*history if feed.extract == "rentals" else shop.CLEAN["payments"])
+    returned, paid = shop.rental(5 * IDS_PER_RANGE, seen="2024-08-01"), shop.payment(9, rental=5 * IDS_PER_RANGE)
+    stream = read_feed(warehouse.spark, str(feed.folder), feed.extract, files_per_batch=1)
+    query = feed.job(stream, feed.source, warehouse, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        with partitions_read() as opened:
+            feed.deliver(returned if feed.extract == "rentals" else paid)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    touched = {*(Path(folder).name for folder in warehouse.unused_folders()), *set().union(*opened.values())}
+    assert {partition for partition in touched if partition.startswith("id_range")} == {"id_range=5"}
+
+
 def test_a_replay_comes_in_several_batches_and_only_once(spark, warehouse, odd_shop):
     def batches() -> int:
         history = replay_extract(spark, odd_shop, "payments", f"{warehouse.location}/_feeds")
