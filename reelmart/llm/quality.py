@@ -52,7 +52,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     has no words or has no population large enough has a null distance, and the base rules alone decide.
     """
     judged = _judge(docs, F.col("doc_id"), rules)
-    return judged.select(F.col("carried").alias("doc_id"), "counts.*", "base_failed", "kept", "distance")
+    base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    further = ("distance", "n_lines", "n_capitals", "n_non_letters")
+    return judged.select(F.col("carried").alias("doc_id"), *base, "kept", *further)
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -11,6 +11,7 @@ neither points nor estimates leave the cluster.
 
 import math
 from collections.abc import Sequence
+from functools import cache
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,7 @@ REWEIGHTING_LEVEL = 0.975
 POPULATIONS_PER_TASK = 2_000
 
 
+@cache
 def chi_square_share(value: float, degrees: int) -> float:
     """The chi-square distribution function, by the series of the incomplete gamma function."""
     half, shape = value / 2, degrees / 2

@@ -37,7 +37,8 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
     """Each row's ids and end id, cut into pieces of ``capacity`` of which only the last may be shorter.
 
     A piece has ``doc_id``, its number ``piece`` from 0, its ``start`` among the document's ids, its ``length``, and
-    the ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Repeated rows repeat.
+    the ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone, and a repeated
+    row gives its pieces again.
     """
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:

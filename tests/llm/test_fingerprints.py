@@ -39,7 +39,7 @@ def test_likeness_falls_with_edits_moves_and_repeats(spark):
         "other": other,
     }
     method = OrderMinHash(entries=256)
-    texts = spark.createDataFrame([(name, " ".join(text)) for name, text in variants.items()], "name string, text string")
+    texts = spark.createDataFrame([(name, " ".join(text)) for name, text in variants.items()], ["name", "text"])
     agreement = likeness(method.signature(F.col("text")), method.signature(F.lit(" ".join(original))))
     found = by_key(texts.withColumn("likeness", agreement), "name", "likeness")
     assert 1 == found["same"] > found["touched"] > found["edited"] > found["other"] == 0
