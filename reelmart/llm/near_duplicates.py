@@ -81,7 +81,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
             similarity.shingle_words,
             similarity.threshold - _ROUNDING,
         )
-        banded = scratch.keep(_with_bands(scratch.keep(vectors, "vectors").dropDuplicates(["key"]), similarity), "bands")
+        distinct = scratch.keep(vectors, "vectors").dropDuplicates(["key"])
+        banded = scratch.keep(_with_bands(distinct, similarity), "bands")
         groups = _linked_groups(banded, similarity, scratch)
         grouped = lookup(rows, groups, "key", "left", spread_by="doc_id", origin=rows)
         grouped = materialize(grouped.select("doc_id", "key", F.coalesce("group", "key").alias("group")), "groups")

@@ -6,7 +6,7 @@ private entry. That leaves every weighted Jaccard similarity as it was, and it m
 
 1. Each chunk of texts sends one tally per distinct shingle, about 8 bytes, to the bucket of the shingle's hash.
 2. Each bucket adds up its tallies, and answers the chunks only about shingles that several documents hold.
-3. Each chunk builds its texts' vectors from those answers and from a record that it sent ahead to itself.
+3. Each chunk builds its texts' vectors from those answers and from records that it sent ahead to itself.
 
 However many documents hold a shingle, its bucket gets one tally per chunk.
 """
@@ -17,42 +17,41 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from reelmart.llm.arrays import hash_windows, hash_words, offsets, pack, ranges, runs, unpack
-from reelmart.llm.tasks import Batches, map_batches, map_groups, text_chunks
+from reelmart.llm.arrays import hash_windows, hash_words, offsets, pack, ranges, runs, scramble
+from reelmart.llm.parcels import PARCEL_COLUMNS, Route
+from reelmart.llm.tasks import Batches, map_batches, text_chunks
 
 ENTRY = np.dtype([("shingle", "<u8"), ("weight", "<f4")])
 CHUNK_BYTES = 4 * 2**20
-TEXT_BYTES_PER_BUCKET = 8 * 2**20
+FAN_OUT = 1024
 
-# A tally's holder is the place of a text in its chunk. For a shingle that the chunk has more than once, it is minus
-# the number of documents with it, and the chunk's record lists their postings.
-_TALLY = np.dtype([("shingle", "<u8"), ("holder", "<i4")])
-_ANSWER = np.dtype([("shingle", "<u8"), ("holder", "<i4"), ("documents", "<i8")])
-_POSTING = np.dtype([("shingle", "<u8"), ("holder", "<i4"), ("times", "<i4")])
-_TEXT = np.dtype([("key", "<i8"), ("shingles", "<i8")])
-_SHINGLES, _TEXTS, _POSTINGS = range(3)
-_MESSAGE = pa.schema({"bucket": pa.int64(), "chunk": pa.int64(), "kind": pa.int32(), "content": pa.binary()})
-_MESSAGE_COLUMNS = "bucket long, chunk long, kind int, content binary"
+# A tally's holder is the place of a text among its chunk's keys. For a shingle that the chunk has more than once, it
+# is minus the number of documents with it, and the chunk lists their postings for itself.
+_TALLY = np.dtype([("chunk", "<u8"), ("shingle", "<u8"), ("holder", "<i2")])
+_ANSWER = np.dtype([*_TALLY.descr, ("documents", "<i8")])
+_POSTING = np.dtype([*_TALLY.descr, ("times", "<i4")])
+_TEXT = np.dtype([("chunk", "<u8"), ("key", "<i8"), ("shingles", "<i8")])
 
 
 def shared_vectors(texts: DataFrame, documents: int, text_bytes: int, width: int, least_share: float) -> DataFrame:
     """The ``key``, shared part of the weight ``share`` and packed ``vector`` of ``ENTRY`` of some of the texts.
 
     ``texts`` has a ``text`` and its hash ``key`` for each of ``documents`` rows, ``text_bytes`` in all. A shingle
-    weighs its count in the text times 1 + ln((1 + documents) / (1 + documents with it)). A text is left out if it shares
-    less than ``least_share`` of its weight, as it cannot be that similar to any other. Equal texts may come again.
+    weighs its count in the text times 1 + ln((1 + documents) / (1 + documents with it)). A text is left out if it
+    shares less than ``least_share`` of its weight, as it cannot be that similar to another. Equal texts may repeat.
     """
-    buckets = text_bytes // TEXT_BYTES_PER_BUCKET + texts.sparkSession.sparkContext.defaultParallelism
+    buckets = text_bytes // CHUNK_BYTES + texts.sparkSession.sparkContext.defaultParallelism
+    out = Route((_TALLY, _TEXT, _POSTING), _address, buckets, FAN_OUT)
+    back = Route((_ANSWER, _TEXT, _POSTING), _address, 2 * buckets, FAN_OUT)
     # The order puts a partition's copies into one chunk, and makes a retried task form the same chunks.
     ordered = texts.select("key", "text").sortWithinPartitions("key")
-    tallies = map_batches(ordered, partial(_tally, width=width, buckets=buckets), _MESSAGE_COLUMNS)
-    answers = map_groups(tallies, ["bucket"], _answer, _MESSAGE_COLUMNS)
+    tallies = map_batches(ordered, partial(_tally, width=width, route=out), PARCEL_COLUMNS)
+    answers = out.deliver(tallies, partial(_answer, route=back), PARCEL_COLUMNS)
     weigh = partial(_weigh, documents=documents, least_share=least_share)
-    return map_groups(answers, ["chunk"], weigh, "key long, share double, vector binary")
+    return back.deliver(answers, weigh, "key long, share double, vector binary")
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,79 +64,63 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return hash_windows(padded, width)[ranges(starts[:-1], counts)], counts
 
 
-def _records(dtype: np.dtype, *columns: np.ndarray) -> np.ndarray:
-    return np.asarray(np.rec.fromarrays(columns, dtype))
+def _address(records: np.ndarray) -> np.ndarray:
+    return records["shingle"] if records.dtype == _TALLY else scramble(records["chunk"])
 
 
-def _tally(batches: Batches, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    for number, chunk in enumerate(text_chunks(batches, CHUNK_BYTES)):
+def _records(dtype: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
+    return np.asarray(np.rec.fromarrays(np.broadcast_arrays(*columns), dtype))
+
+
+def _tally(batches: Batches, width: int, route: Route) -> Iterator[pa.RecordBatch]:
+    for name, chunk in enumerate(text_chunks(batches, CHUNK_BYTES), start=TaskContext.get().partitionId() << 32):
         keys, firsts, copies = np.unique(chunk["key"].to_numpy(), return_index=True, return_counts=True)
         shingles, counts = shingle_hashes(chunk["text"].take(firsts), width)
         order = np.argsort(shingles)
         shingles, holders = shingles[order], np.repeat(np.arange(len(keys)), counts)[order]
         starts, occurrences = runs(shingles)
         is_listed = (occurrences > 1) | (copies[holders[starts]] > 1)
-        pairs = (np.repeat(np.arange(len(starts)), occurrences) * len(keys) + holders)[np.repeat(is_listed, occurrences)]
-        pairs, times = np.unique(pairs, return_counts=True)
+        pairs = np.repeat(np.arange(len(starts)), occurrences) * len(keys) + holders
+        pairs, times = np.unique(pairs[np.repeat(is_listed, occurrences)], return_counts=True)
         listed, listed_holders = np.divmod(pairs, len(keys))
         documents = np.bincount(listed, copies[listed_holders], len(starts))
-        tallies = _records(_TALLY, shingles[starts], np.where(is_listed, -documents, holders[starts]))
-
-        name = xxhash.xxh3_64_intdigest(keys, TaskContext.get().partitionId() << 32 | number) >> 1
-        homes = (tallies["shingle"] >> 32) * np.uint64(buckets) >> 32
-        postings = _records(_POSTING, tallies["shingle"][listed], listed_holders, times)
-        yield _messages(
-            [(int(homes[at]), name, _SHINGLES, pack(tallies[at : at + size])) for at, size in zip(*runs(homes))]
-            + [(name % buckets, name, _TEXTS, pack(_records(_TEXT, keys, counts)))]
-            + [(name % buckets, name, _POSTINGS, pack(postings))]
+        yield route.send(
+            scramble(np.array([name], np.uint64)).item(),
+            _records(_TALLY, name, shingles[starts], np.where(is_listed, -documents, holders[starts])),
+            _records(_TEXT, name, keys, counts),
+            _records(_POSTING, name, shingles[starts[listed]], listed_holders, times),
         )
 
 
-def _answer(bucket: pa.Table) -> pa.Table:
-    is_tally = pc.field("kind") == _SHINGLES
-    tallies, sizes = _contents(bucket, _SHINGLES, _TALLY)
-    order = np.argsort(tallies["shingle"])
-    starts, lengths = runs(tallies["shingle"][order])
-    documents = np.empty(len(tallies), np.int64)
-    documents[order] = np.repeat(np.add.reduceat(np.maximum(-tallies["holder"], 1)[order], starts), lengths)
-
+def _answer(bucket: int, tallies: np.ndarray, *sent_ahead: np.ndarray, route: Route) -> pa.Table:
+    _, shingles = np.unique(tallies["shingle"], return_inverse=True)
+    documents = np.bincount(shingles, np.maximum(-tallies["holder"], 1))[shingles]
     shared = np.flatnonzero(documents > 1)
-    answers = _records(_ANSWER, tallies["shingle"][shared], tallies["holder"][shared], documents[shared])
-    by_chunk = zip(bucket.filter(is_tally)["chunk"].to_pylist(), np.split(answers, shared.searchsorted(sizes.cumsum())))
-    replies = _messages([(0, chunk, _SHINGLES, pack(answer)) for chunk, answer in by_chunk if len(answer)])
-    return pa.concat_tables([pa.table(replies), bucket.filter(~is_tally).cast(_MESSAGE)])
-
-
-def _weigh(chunk: pa.Table, documents: int, least_share: float) -> pa.Table:
-    texts, listed, answers = (
-        _contents(chunk, kind, dtype)[0] for kind, dtype in ((_TEXTS, _TEXT), (_POSTINGS, _POSTING), (_SHINGLES, _ANSWER))
-    )
-    answers = answers[np.argsort(answers["shingle"])]
-    single = answers[answers["holder"] >= 0]
-    listed = listed[np.isin(listed["shingle"], answers["shingle"][answers["holder"] < 0])]
-    postings = np.concatenate([listed, _records(_POSTING, single["shingle"], single["holder"], np.ones(len(single)))])
-    holding = answers["documents"][np.ascontiguousarray(answers["shingle"]).searchsorted(postings["shingle"])]
-
-    holders, times = postings["holder"], postings["times"]
+    answers = _records(_ANSWER, *(tallies[field][shared] for field in _TALLY.names), documents[shared])
+    return pa.table(route.send(bucket, answers, *sent_ahead))
+
+
+def _weigh(
+    _bucket: int, answers: np.ndarray, texts: np.ndarray, listed: np.ndarray, documents: int, least_share: float
+) -> pa.Table:
+    texts, single = np.sort(texts), answers[answers["holder"] >= 0]
+    postings = np.concatenate([listed, _records(_POSTING, *(single[field] for field in _TALLY.names), 1)])
+    distinct, shingles = np.unique(np.append(postings["shingle"], answers["shingle"]), return_inverse=True)
+    holding = np.ones(len(distinct))
+    holding[shingles[len(postings) :]] = answers["documents"]
+    holding = holding[shingles[: len(postings)]]
+    postings, holding = postings[holding > 1], holding[holding > 1]
+
+    holders, times = texts["chunk"].searchsorted(postings["chunk"]) + postings["holder"], postings["times"]
     weights = times * (1 + np.log((1 + documents) / (1 + holding)))
     shared = np.bincount(holders, weights, len(texts))
     private = (texts["shingles"] - np.bincount(holders, times, len(texts))) * (1 + np.log((1 + documents) / 2))
     share = shared / np.maximum(shared + private, 1)
     chosen = np.flatnonzero(share >= least_share)
 
-    entries = _records(ENTRY, postings["shingle"], weights)[np.argsort(holders, kind="stable")]
+    entries = _records(ENTRY, postings["shingle"], weights).take(np.argsort(holders, kind="stable"))
     bounds = offsets(np.bincount(holders, minlength=len(texts)))
     lumps = _records(ENTRY, texts["key"].astype(np.uint64), private)
     vectors = (np.append(entries[bounds[text] : bounds[text + 1]], lumps[text]) for text in chosen)
     packed = pa.array([pack(vector[vector["weight"] > 0]) for vector in vectors], pa.binary())
     return pa.table({"key": texts["key"][chosen], "share": share[chosen].round(9), "vector": packed})
-
-
-def _messages(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_MESSAGE)))
-
-
-def _contents(messages: pa.Table, kind: int, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records in all messages of one kind, and how many each message had."""
-    parts = [unpack(content.as_py(), dtype) for content in messages.filter(pc.field("kind") == kind)["content"]]
-    return np.frombuffer(b"".join(parts), dtype), np.array([len(part) for part in parts], np.int64)

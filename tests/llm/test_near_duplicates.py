@@ -8,11 +8,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from reelmart.llm import queries
+from reelmart.llm import queries, shingle_weights
 from reelmart.llm.corpus import read_table
 from reelmart.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from reelmart.llm.weighted_sampling import weighted_samples
-from tests.helpers import tuples
+from tests.helpers import settings, tuples
 from tests.llm.corpus import ODD_ROWS, doc, prose, split, table, words
 
 
@@ -59,9 +59,12 @@ def test_classes_are_those_of_all_pairs(spark, tile_bytes):
     assert Counter(tuples(classes)) == brute_force_classes(rows)
 
 
-def test_classes_of_the_sample_corpus_are_those_of_all_pairs(spark, extracts, nothing_is_small):
+def test_the_sample_corpus_is_classed_alike_in_many_chunks_and_over_relays(spark, extracts, monkeypatch):
     rows = tuples(read_table(spark, extracts, "documents"), "doc_id", "text")
-    assert Counter(tuples(queries.duplicate_classes(spark, extracts))) == brute_force_classes(rows)
+    monkeypatch.setattr(shingle_weights, "FAN_OUT", 3)
+    as_if_large = {"spark.sql.execution.arrow.maxRecordsPerBatch": "70", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, as_if_large):
+        assert Counter(tuples(queries.duplicate_classes(spark, extracts))) == brute_force_classes(rows)
 
 
 def test_one_row_of_each_class_stays(spark):
@@ -80,5 +83,5 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(size):
     dice = np.random.default_rng(size)
     shingles = dice.integers(0, 2**63, size).astype(np.uint64)
     first, second = dice.lognormal(1, 0.7, (2, size)).astype(np.float32)
-    agreement = (weighted_samples(shingles, first, 8_000) == weighted_samples(shingles[::-1], second[::-1], 8_000)).mean()
-    assert agreement == pytest.approx(np.minimum(first, second).sum() / np.maximum(first, second).sum(), abs=0.02)
+    agree = weighted_samples(shingles, first, 8_000) == weighted_samples(shingles[::-1], second[::-1], 8_000)
+    assert agree.mean() == pytest.approx(np.minimum(first, second).sum() / np.maximum(first, second).sum(), abs=0.02)
