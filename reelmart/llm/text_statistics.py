@@ -1,5 +1,8 @@
 """Counts that describe a text, as built-in expressions. None costs more than sorting the text's words."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,17 +42,29 @@ def text_statistics(text: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + step] for step in range(WINDOW_WORDS)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    """Windows are first sorted as numbers, a hash above a start. The few with equal hashes are then sorted as text."""
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + step if step else start] for step in range(WINDOW_WORDS)]
+
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), 32).bitwiseOR(start)
+
+    def as_text(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), as_number)
+    candidates = F.transform(_sharing(numbers, lambda number: F.shiftright(number, 32)), as_text)
+    starts = _sharing(candidates, lambda candidate: candidate["phrase"])["start"]
+    covered = F.transform(starts, lambda start: F.array(*(start + step for step in range(WINDOW_WORDS))))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
 
-    def covered_words(ordered: Column) -> Column:
-        def has_equal_neighbour(window: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["phrase"] for step in (-1, 1))
-            return (window["phrase"] == before) | (window["phrase"] == after)
+def _sharing(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key, by which they sort, another item has too."""
 
-        starts = F.filter(ordered, has_equal_neighbour)["start"]
-        covered = F.transform(starts, lambda start: F.array(*(start + step for step in range(WINDOW_WORDS))))
-        return F.size(F.array_distinct(F.flatten(covered)))
+    def has_equal_neighbour(ordered: Column, item: Column, place: Column) -> Column:
+        return (key(item) == key(F.get(ordered, place - 1))) | (key(item) == key(F.get(ordered, place + 1)))
 
-    return let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window)), covered_words)
+    return let(F.sort_array(items), lambda ordered: F.filter(ordered, partial(has_equal_neighbour, ordered)))
