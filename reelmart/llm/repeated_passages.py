@@ -10,7 +10,6 @@
 The result is exact but for hash collisions: a word is reported if and only if it lies in a repeated window.
 """
 
-import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,15 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import hash_windows, hash_words, ranges, runs
-from reelmart.llm.corpus import WORD, workspace
+from reelmart.llm.corpus import workspace
 from reelmart.llm.sparse_suffixes import Passages, extend_matches, select_suffixes, surroundings
 from reelmart.llm.tasks import Batches, map_batches, text_chunks
 from reelmart.operators.lookup import lookup
-from reelmart.storage.scratch import materialize
+from reelmart.storage.scratch import Scratch, materialize
 
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2**20
 
-_WORD = re.compile(WORD)
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _SPAN_COLUMN = "array<struct<start: long, end: long>>"
 _MATCH_COLUMNS = "row long, start long, end long, is_later boolean"
@@ -60,9 +58,8 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
 
         matches = materialize(_sorted_matches(texts_with(~F.col("is_crowded")), passages), "matches")
         if not wanted.where("is_crowded").isEmpty():
-            split = partial(_windows, passages=passages)
-            windows = map_batches(texts_with(F.col("is_crowded")), split, "window long, doc_id long, row long, start long")
-            matches = matches.union(materialize(_equal_windows(scratch.keep(windows, "windows"), passages), "matches"))
+            crowded = _equal_windows(texts_with(F.col("is_crowded")), passages, scratch)
+            matches = matches.union(materialize(crowded, "matches"))
 
     found = matches.groupBy("row").agg(F.collect_set(F.struct("start", "end", "is_later")).alias("matches"))
     counted = f"repeated_words long, removed_words long, repeated_spans {_SPAN_COLUMN}, removed_spans {_SPAN_COLUMN}"
@@ -76,10 +73,11 @@ def _sorted_matches(texts: DataFrame, passages: Passages) -> DataFrame:
     return map_batches(ordered, partial(_compare, passages=passages), _MATCH_COLUMNS)
 
 
-def _equal_windows(windows: DataFrame, passages: Passages) -> DataFrame:
-    place = F.struct("doc_id", "row", "start")
-    repeats = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    return lookup(windows, repeats, "window", "inner", spread_by="row", origin=windows).select(
+def _equal_windows(texts: DataFrame, passages: Passages, scratch: Scratch) -> DataFrame:
+    windows = map_batches(texts, partial(_windows, passages=passages), "window long, doc_id long, row long, start long")
+    windows, place = scratch.keep(windows, "windows"), F.struct("doc_id", "row", "start")
+    counted = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    return lookup(windows, counted.where("copies > 1"), "window", "inner", spread_by="row", origin=windows).select(
         "row", "start", (F.col("start") + passages.min_words).alias("end"), (place > F.col("first")).alias("is_later")
     )
 
@@ -87,7 +85,8 @@ def _equal_windows(windows: DataFrame, passages: Passages) -> DataFrame:
 def _anchors(batches: Batches, passages: Passages) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, CHUNK_BYTES):
         found = select_suffixes(*hash_words(chunk["text"]), passages)
-        yield pa.record_batch({"anchor": found.anchor, "row": chunk["row"].take(found.text), "position": found.position})
+        rows = chunk["row"].take(found.text)
+        yield pa.record_batch({"anchor": found.anchor, "row": rows, "position": found.position})
 
 
 def _wanted_suffixes(batches: Batches, passages: Passages) -> Iterator[tuple]:
@@ -176,15 +175,22 @@ def _cut(batches: Batches) -> Iterator[pa.RecordBatch]:
 def _cut_text(text: str | None, matches: pa.ListScalar) -> tuple:
     if not matches.is_valid:
         return 0, 0, [], [], text
-    words = [word.span() for word in _WORD.finditer(text)]
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    words = _stretches((codes != 0x20) & ((codes < 0x09) | (codes > 0x0D)))
     starts, ends, is_later = (column.to_numpy(zero_copy_only=False) for column in matches.values.flatten())
 
     def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[int, list[tuple[int, int]]]:
-        covered = np.cumsum(np.bincount(starts, minlength=len(words) + 1) - np.bincount(ends, minlength=len(words) + 1)) > 0
-        edges = np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2)
-        return int(covered.sum()), [(words[first][0], words[beyond - 1][1]) for first, beyond in edges]
+        opened, closed = (np.bincount(edges, minlength=len(words) + 1).cumsum() for edges in (starts, ends))
+        spans = [(words[first, 0], words[beyond - 1, 1]) for first, beyond in _stretches(opened > closed)]
+        return np.count_nonzero(opened > closed), spans
 
-    (repeated_words, repeated), (removed_words, removed) = merged(starts, ends), merged(starts[is_later], ends[is_later])
+    repeated_words, repeated = merged(starts, ends)
+    removed_words, removed = merged(starts[is_later], ends[is_later])
     cuts = [0, *(edge for span in removed for edge in span), len(text)]
     kept = "".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
     return repeated_words, removed_words, repeated, removed, kept
+
+
+def _stretches(flags: np.ndarray) -> np.ndarray:
+    """The start and the exclusive end of each run of true flags."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)

@@ -16,7 +16,7 @@ from reelmart.llm.arrays import hash_windows, offsets, ranges, runs
 class Passages:
     """Passages of ``min_words`` or more count as repeats. The other two settings change the cost, not the result.
 
-    Suffixes are chosen by their first ``anchor_words``, and at most ``most_suffixes`` of one anchor are sorted together.
+    Suffixes are chosen by their first ``anchor_words``. At most ``most_suffixes`` of one anchor are sorted together.
     """
 
     min_words: int = 50
@@ -67,7 +67,8 @@ def select_suffixes(words: np.ndarray, counts: np.ndarray, passages: Passages) -
     firsts, shared_by = runs(where[windows])
     place = where[windows[firsts]]
     text, most_lead = bounds.searchsorted(place, "right") - 1, place - windows[firsts]
-    return Suffixes(anchors[place].view(np.int64), text, place - bounds[text], place, most_lead - shared_by + 1, most_lead)
+    least_lead = most_lead - shared_by + 1
+    return Suffixes(anchors[place].view(np.int64), text, place - bounds[text], place, least_lead, most_lead)
 
 
 def surroundings(words: np.ndarray, suffixes: Suffixes, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +76,9 @@ def surroundings(words: np.ndarray, suffixes: Suffixes, passages: Passages) -> t
     steps, short = np.arange(passages.reach), words.astype(np.uint32)
     before = short.take(suffixes.place[:, None] - 1 - steps, mode="clip")
     after = short.take(suffixes.place[:, None] + passages.anchor_words + steps, mode="clip")
-    return before * (steps < suffixes.most_lead[:, None]), after * (steps < passages.reach - suffixes.least_lead[:, None])
+    before[steps >= suffixes.most_lead[:, None]] = 0
+    after[steps >= passages.reach - suffixes.least_lead[:, None]] = 0
+    return before, after
 
 
 def extend_matches(
@@ -88,13 +91,14 @@ def extend_matches(
     suffix, so they are sorted that way too. Two windows are equal if they lie in one run of both orders.
     """
     reach = before.shape[1]
-    (left_rank, left_common), (right_rank, right_common) = (_compare_neighbours(anchors, side) for side in (before, after))
+    left_rank, left_common = _compare_neighbours(anchors, before)
+    right_rank, right_common = _compare_neighbours(anchors, after)
     repeated, later = np.zeros_like(is_window), np.zeros_like(is_window)
     for lead in range(reach + 1):
         rows = np.flatnonzero(is_window[:, lead])
         left_run = np.cumsum(left_common < lead)[left_rank[rows]]
         right_run = np.cumsum(right_common < reach - lead)[right_rank[rows]]
-        _, window, copies = np.unique(left_run * (len(anchors) + 1) + right_run, return_inverse=True, return_counts=True)
+        _, window, copies = np.unique(left_run << 32 | right_run, return_inverse=True, return_counts=True)
         oldest = np.full(len(copies), len(anchors))
         np.minimum.at(oldest, window, age[rows])
         repeated[rows, lead], later[rows, lead] = copies[window] > 1, age[rows] > oldest[window]
