@@ -30,6 +30,7 @@ from reelmart.storage.scratch import Scratch, materialize
 
 # Weights are single-precision, and a similarity of exactly the threshold must still count.
 _ROUNDING = 1e-6
+_LEAST_TEXTS_PER_TILE = 4
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,9 @@ def _with_bands(vectors: DataFrame, similarity: Similarity) -> DataFrame:
             yield batch.append_column("bands", pa.array(bands, pa.list_(pa.int64())))
 
     banded = map_batches(vectors, sample, "key long, share double, vector binary, bands array<long>")
-    return banded.withColumn("bytes", F.length("vector") + 8 * similarity.bands)
+    # However long its texts are, a tile takes several, or a pair of them would be spread over many empty tiles.
+    most = similarity.tile_bytes // _LEAST_TEXTS_PER_TILE
+    return banded.withColumn("bytes", F.least(F.length("vector") + 8 * similarity.bands, F.lit(most)))
 
 
 def _linked_groups(banded: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:

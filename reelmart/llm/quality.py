@@ -51,22 +51,21 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     such as repeated rows, count once in an estimate and get the same verdict. A document that fails the base rules,
     has no words or has no population large enough has a null distance, and the base rules alone decide.
     """
-    judged = _judge(docs, F.col("doc_id"), rules)
     base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     further = ("distance", "n_lines", "n_capitals", "n_non_letters")
-    return judged.select(F.col("carried").alias("doc_id"), *base, "kept", *further)
+    return _judge(docs, rules).select("doc_id", *base, "kept", *further)
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    return _judge(docs, F.struct("*"), rules).where("kept").select("carried.*")
+    return _judge(docs, rules, F.struct("*").alias("carried")).where("kept").select("carried.*")
 
 
-def _judge(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
+def _judge(docs: DataFrame, rules: QualityRules, *carried: Column) -> DataFrame:
     levels = range(len(rules.group_by), -1, -1)
     populations = F.array(*(_population(rules.group_by[:level]) for level in levels))
     counted = docs.select(
-        carried.alias("carried"), populations.alias("populations"), text_statistics(text_or_empty()).alias("counts")
+        "doc_id", *carried, populations.alias("populations"), text_statistics(text_or_empty()).alias("counts")
     )
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     point = F.array(*(F.expr(f"rint({coordinate} * {GRID_STEPS}) / {GRID_STEPS}") for coordinate in COORDINATES))
@@ -86,7 +85,7 @@ def _judge(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
         population = F.col("populations")[place].alias("population")
         origin = measured.select(population)
         judged = (
-            lookup(judged.select("*", population), estimates, "population", "left", spread_by="carried", origin=origin)
+            lookup(judged.select("*", population), estimates, "population", "left", spread_by="doc_id", origin=origin)
             .withColumn("squared", F.coalesce("squared", squared_distance(len(COORDINATES))))
             .drop(*estimates.columns)
         )

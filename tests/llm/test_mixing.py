@@ -38,7 +38,7 @@ def test_the_exponent_meets_the_entropy_and_the_draws_meet_the_weights(spark):
     assert Counter(tuples(repeated, "doc_id")) == Counter((draw.doc_id,) for draw in draws)
 
 
-def test_the_repetition_limit_goes_before_the_entropy(spark):
+def test_the_repetition_limit_goes_before_the_entropy(spark, nothing_is_small):
     draws = mixture_draws(table(spark, ROWS), Mixture(entropy=1.0, max_epochs=2)).collect()
     assert max(Counter(draw.doc_id for draw in draws).values()) == 2
     assert sum(draw.n_tokens for draw in draws if draw.source is None) == 2 * TOKENS[None]

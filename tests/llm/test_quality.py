@@ -27,7 +27,7 @@ def base_statistics(doc_id, text):
     return doc_id, len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
-def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark):
+def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark, nothing_is_small):
     def cells(seed):
         return " | ".join(words(100, seed))
 
@@ -42,7 +42,7 @@ def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark):
     assert Counter(tuples(judged, *BASE_COLUMNS)) == Counter(base_statistics(*row[:2]) for row in rows)
     kept = {doc_id for doc_id, is_kept in tuples(judged, "doc_id", "kept") if is_kept}
     assert kept == {*range(60), *range(100, 140), 505, 9005, None, 2**62}
-    assert not {"Python", "Arrow"} & set(plan_of(judged).replace("Eval", " ").split())
+    assert not any(step in plan_of(judged) for step in ("Python", "Arrow", "Broadcast"))
 
 
 def test_verdicts_agree_with_the_quality_labels(spark, data_dir):
