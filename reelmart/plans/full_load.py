@@ -44,7 +44,8 @@ def full_load(source: Source, warehouse: Warehouse) -> DataFrame:
             return notes.replace(Table.like(name, rows), rows)
 
         current, profile = _reduce_and_profile(source, scratch)
-        run_concurrently(lambda: note("source_profile", profile), lambda: store_tables(current, staging, TABLES))
+        note("source_profile", profile)
+        store_tables(current, staging, TABLES)
         findings = findings_by_table(note("contract_findings", contract_findings(Star(staging))))
         staging.promote([*TABLES, *LEDGERS])
         run_concurrently(warehouse.register, lambda: note("fact_totals", fact_totals(current, Star(warehouse))))
@@ -88,18 +89,23 @@ def gated_load(source: Source, warehouse: Warehouse) -> DataFrame:
 def _reduce_and_profile(source: Source, scratch: Scratch) -> tuple[Source, DataFrame]:
     """The source with its rentals and payments reduced, and its profile.
 
-    Those two are read and shuffled once, by id, and what the profile needs of them is counted on the way.
+    Those two are read and shuffled once, by id, and what the profile needs of them is counted on the way. The other
+    tables are profiled meanwhile.
     """
-    delivered, large = {name: source.delivered(name) for name in source}, ("rental", "payment")
+    large = {name: source.delivered(name) for name in ("rental", "payment")}
+    others = [name for name in source if name not in large]
 
     def reduce(name: str) -> DataFrame:
-        tallies = key_tallies(delivered[name], "last_update" if name in VERSIONED else None)
-        return scratch.keep(latest_versions(delivered[name], *source_key(name), "last_update", **tallies), name)
+        tallies = key_tallies(large[name], "last_update" if name in VERSIONED else None)
+        return scratch.keep(latest_versions(large[name], *source_key(name), "last_update", **tallies), name)
 
-    tallied = dict(zip(large, map_concurrently(reduce, large)))
+    tallied, profile = run_concurrently(
+        lambda: dict(zip(large, map_concurrently(reduce, large))),
+        lambda: scratch.keep(table_profiles({name: source.delivered(name) for name in others}), "profile"),
+    )
     for name, rows in tallied.items():
-        source = source.with_rows(name, rows.select(delivered[name].columns))
-    return source, table_profiles(delivered, tallied)
+        source = source.with_rows(name, rows.select(large[name].columns))
+    return source, profile.union(table_profiles(large, tallied))
 
 
 def _stage_and_validate(source: Source, staging: Staging, audit: Warehouse) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.concurrency import map_concurrently
 from reelmart.operators.frames import drill_across, literal_rows
+from reelmart.plans.ledgers import LEDGERS
 from reelmart.plans.provenance import note_provenance
 from reelmart.plans.steps import stored_row_counts, verified_source
 from reelmart.sources.extracts import EXTRACTS, extract_path
@@ -32,7 +33,7 @@ def resumable_load(source_dir: str, warehouse: Warehouse) -> DataFrame:
         star = StarBuilder(verified_source(spark, source_dir), stored=warehouse)
         run = _start_run(warehouse, extracts)
         with warehouse.change() as change:
-            for name in set(missing).intersection(warehouse):
+            for name in filter(warehouse.__contains__, [*missing, *(LEDGERS if "fact_rental" in missing else ())]):
                 change.drop(name)
 
         def complete(name: str) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.concurrency import map_concurrently
 from reelmart.operators.coercion import coerce
 from reelmart.operators.contracts import Contract, Promise, column_report, validate
 from reelmart.operators.frames import stack
@@ -80,7 +81,8 @@ CONTRACTS = {contract.table.name: contract for contract in _CONTRACTS}
 
 def contract_findings(star: Star, tables: Iterable[str] = tuple(CONTRACTS)) -> DataFrame:
     """The violations of every check of the given tables, in the shape that ``validate`` gives."""
-    return stack(validate(_promised_columns(star, name), CONTRACTS[name]) for name in tables)
+    promised = {name: _promised_columns(star, name) for name in tables}
+    return stack(map_concurrently(lambda name: validate(promised[name], CONTRACTS[name]), promised))
 
 
 def enforce_contracts(star: Star) -> None:
