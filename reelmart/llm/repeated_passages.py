@@ -4,8 +4,8 @@
    Most anchors occur once, and their suffixes end here.
 2. The others fetch the words around them. They are partitioned by anchor and sorted, neighbours are compared, and
    matches are extended to the left and the right.
-3. An anchor with too many suffixes for one task is split by the whole window around it. Suffixes with that key are
-   equal, so an aggregate does for them what the comparison would.
+3. An anchor with too many suffixes for one task is sorted in slices. Only the first occurrence of a window in its
+   slice can still be in doubt, and those meet across the slices in an aggregate by the window's hash.
 
 The result is exact but for hash collisions: a word is reported if and only if it lies in a repeated window.
 """
@@ -16,21 +16,25 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.llm.arrays import hash_windows, hash_words, ranges, runs
+from reelmart.llm.arrays import hash_words, runs, scramble
 from reelmart.llm.corpus import workspace
-from reelmart.llm.sparse_suffixes import Passages, extend_matches, select_suffixes, surroundings
+from reelmart.llm.sparse_suffixes import Passages, extend_matches, select_suffixes, surroundings, window_hashes
 from reelmart.llm.tasks import Batches, map_batches, text_chunks
 from reelmart.operators.lookup import lookup
-from reelmart.storage.scratch import Scratch, materialize
+from reelmart.storage.scratch import materialize
 
 CHUNK_BYTES = 2**20
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _SPAN_COLUMN = "array<struct<start: long, end: long>>"
-_MATCH_COLUMNS = "row long, start long, end long, is_later boolean"
+_SUFFIX_COLUMNS = """slice long, is_split boolean, anchor long, doc_id long, row long, position long,
+    least_lead long, most_lead long, around binary"""
+# A stretch of words that is known to repeat or, with a ``window`` hash and no verdict, one that is still in doubt.
+_FINDING = pa.schema(dict.fromkeys(["row", "start", "end", "window", "doc_id"], pa.int64()) | {"is_later": pa.bool_()})
+_FINDING_COLUMNS = "row long, start long, end long, window long, doc_id long, is_later boolean"
 
 
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
@@ -49,37 +53,32 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
         selected = scratch.keep(selected, "anchors")
         counts = selected.groupBy("anchor").count().where("count > 1")
         wanted = lookup(selected, counts, "anchor", "inner", spread_by="row", origin=selected)
-        is_crowded = (F.col("count") > passages.most_suffixes).alias("is_crowded")
-        wanted = scratch.keep(wanted.select("row", "position", is_crowded), "repeated-anchors")
-
-        def texts_with(condition: Column) -> DataFrame:
-            positions = wanted.where(condition).groupBy("row").agg(F.collect_set("position").alias("positions"))
-            return texts.fillna({"doc_id": 2**63 - 1}).join(positions, "row")
-
-        matches = materialize(_sorted_matches(texts_with(~F.col("is_crowded")), passages), "matches")
-        if not wanted.where("is_crowded").isEmpty():
-            crowded = _equal_windows(texts_with(F.col("is_crowded")), passages, scratch)
-            matches = matches.union(materialize(crowded, "matches"))
+        place = F.struct("position", F.ceil(F.col("count") / passages.most_suffixes).alias("slices"))
+        wanted = scratch.keep(wanted.groupBy("row").agg(F.sort_array(F.collect_set(place)).alias("wanted")), "wanted")
+        findings = materialize(_sort_and_compare(texts, wanted, passages), "findings")
+        settled = materialize(_settle(findings.where("window IS NOT NULL")), "settled")
 
+    matches = findings.where("window IS NULL").unionByName(settled)
     found = matches.groupBy("row").agg(F.collect_set(F.struct("start", "end", "is_later")).alias("matches"))
     counted = f"repeated_words long, removed_words long, repeated_spans {_SPAN_COLUMN}, removed_spans {_SPAN_COLUMN}"
     return map_batches(texts.join(found, "row", "left"), _cut, f"doc_id long, {counted}, text string")
 
 
-def _sorted_matches(texts: DataFrame, passages: Passages) -> DataFrame:
-    columns = "anchor long, doc_id long, row long, position long, least_lead long, most_lead long, around binary"
-    suffixes = map_batches(texts, partial(_suffixes, passages=passages), columns)
-    ordered = suffixes.repartition("anchor").sortWithinPartitions("anchor")
-    return map_batches(ordered, partial(_compare, passages=passages), _MATCH_COLUMNS)
+def _sort_and_compare(texts: DataFrame, wanted: DataFrame, passages: Passages) -> DataFrame:
+    # Two of any number of equal rows are enough to show that they repeat.
+    copy = F.row_number().over(Window.partitionBy("row").orderBy("doc_id"))
+    texts = texts.fillna({"doc_id": 2**63 - 1}).withColumn("copy", copy).where("copy <= 2").join(wanted, "row")
+    suffixes = map_batches(texts, partial(_suffixes, passages=passages), _SUFFIX_COLUMNS)
+    ordered = suffixes.repartition("slice").sortWithinPartitions("slice")
+    return map_batches(ordered, partial(_compare, passages=passages), _FINDING_COLUMNS)
 
 
-def _equal_windows(texts: DataFrame, passages: Passages, scratch: Scratch) -> DataFrame:
-    windows = map_batches(texts, partial(_windows, passages=passages), "window long, doc_id long, row long, start long")
-    windows, place = scratch.keep(windows, "windows"), F.struct("doc_id", "row", "start")
-    counted = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    return lookup(windows, counted.where("copies > 1"), "window", "inner", spread_by="row", origin=windows).select(
-        "row", "start", (F.col("start") + passages.min_words).alias("end"), (place > F.col("first")).alias("is_later")
-    )
+def _settle(doubtful: DataFrame) -> DataFrame:
+    """The doubtful windows that another slice has too, with their verdicts."""
+    place = F.struct("doc_id", "row", "start")
+    counted = doubtful.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    repeats = lookup(doubtful, counted.where("copies > 1"), "window", "inner", spread_by="row", origin=doubtful)
+    return repeats.withColumn("is_later", place > F.col("first")).select(doubtful.columns)
 
 
 def _anchors(batches: Batches, passages: Passages) -> Iterator[pa.RecordBatch]:
@@ -89,25 +88,23 @@ def _anchors(batches: Batches, passages: Passages) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"anchor": found.anchor, "row": rows, "position": found.position})
 
 
-def _wanted_suffixes(batches: Batches, passages: Passages) -> Iterator[tuple]:
-    """Chunks of texts, each with its hashed words and with its suffixes at the listed ``positions``."""
+def _suffixes(batches: Batches, passages: Passages) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, CHUNK_BYTES):
         words, counts = hash_words(chunk["text"])
         found = select_suffixes(words, counts, passages)
-        owners = np.repeat(np.arange(len(counts)), pc.list_value_length(chunk["positions"]).to_numpy())
-        listed = owners << 32 | chunk["positions"].flatten().to_numpy()
-        yield chunk, words, found.take(np.isin(found.text << 32 | found.position, listed))
-
-
-def _suffixes(batches: Batches, passages: Passages) -> Iterator[pa.RecordBatch]:
-    for chunk, words, found in _wanted_suffixes(batches, passages):
+        owners = np.repeat(np.arange(len(counts)), pc.list_value_length(chunk["wanted"]).to_numpy())
+        positions, slices = (column.to_numpy() for column in chunk["wanted"].flatten().flatten())
+        found = found.take(np.searchsorted(found.text << 32 | found.position, owners << 32 | positions))
+        rows = chunk["row"].to_numpy()[owners]
         around = np.hstack(surroundings(words, found, passages))
         yield pa.record_batch(
             {
+                "slice": found.anchor + scramble((rows + positions).view(np.uint64)).view(np.int64) % slices,
+                "is_split": slices > 1,
                 "anchor": found.anchor,
-                "doc_id": chunk["doc_id"].take(found.text),
-                "row": chunk["row"].take(found.text),
-                "position": found.position,
+                "doc_id": chunk["doc_id"].take(owners),
+                "row": rows,
+                "position": positions,
                 "least_lead": found.least_lead,
                 "most_lead": found.most_lead,
                 "around": pa.array([context.tobytes() for context in around], pa.binary()),
@@ -115,27 +112,12 @@ def _suffixes(batches: Batches, passages: Passages) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _windows(batches: Batches, passages: Passages) -> Iterator[pa.RecordBatch]:
-    for chunk, words, found in _wanted_suffixes(batches, passages):
-        counts = found.most_lead - found.least_lead + 1
-        owners = np.repeat(found.text, counts)
-        hashes = hash_windows(words, passages.min_words).view(np.int64)
-        yield pa.record_batch(
-            {
-                "window": hashes[ranges(found.place - found.most_lead, counts)],
-                "doc_id": chunk["doc_id"].take(owners),
-                "row": chunk["row"].take(owners),
-                "start": ranges(found.position - found.most_lead, counts),
-            }
-        )
-
-
-def _whole_anchors(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Batches sorted by anchor, cut anew so that no anchor is divided between two."""
+def _whole_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by slice, cut anew so that no slice is divided between two."""
     held = []
     for batch in filter(len, batches):
-        anchors = batch["anchor"].to_numpy()
-        if last_begins := int(anchors.searchsorted(anchors[-1])):
+        slices = batch["slice"].to_numpy()
+        if last_begins := int(slices.searchsorted(slices[-1])):
             yield pa.concat_batches([*held, batch.slice(0, last_begins)])
             held = []
         held.append(batch.slice(last_begins))
@@ -145,22 +127,31 @@ def _whole_anchors(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _compare(batches: Batches, passages: Passages) -> Iterator[pa.RecordBatch]:
     leads = np.arange(passages.reach + 1)
-    for batch in _whole_anchors(batches):
-        anchor, doc_id, row, position, least_lead, most_lead = (column.to_numpy() for column in batch.columns[:-1])
-        around = np.frombuffer(b"".join(batch["around"].to_numpy(zero_copy_only=False)), np.uint32)
+    for batch in _whole_slices(batches):
+        columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        slices, is_split, anchor, doc_id, row, position, least_lead, most_lead, around = columns
+        before, after = np.hsplit(np.frombuffer(b"".join(around), np.uint32).reshape(len(batch), -1), 2)
         is_window = (leads >= least_lead[:, None]) & (leads <= most_lead[:, None])
         order = np.lexsort((position, row, doc_id))
         age = np.repeat(*runs(row[order], position[order]))[np.argsort(order)]
-        outcomes = extend_matches(anchor, *np.hsplit(around.reshape(len(batch), -1), 2), is_window, age)
+        repeated, later = extend_matches(slices, before, after, is_window, age)
+
         # All windows of a suffix overlap in its anchor, so the outermost two bound one stretch.
-        for is_later, matched in enumerate(outcomes):
-            stretches = {
-                "row": row,
-                "start": position - passages.reach + matched[:, ::-1].argmax(axis=1),
-                "end": position - matched.argmax(axis=1) + passages.min_words,
-                "is_later": np.full(len(batch), is_later, bool),
-            }
-            yield pa.record_batch(stretches).filter(matched.any(axis=1))
+        for is_later, matched in ((False, repeated & ~later), (True, later)):
+            start = position - passages.reach + matched[:, ::-1].argmax(axis=1)
+            end = position - matched.argmax(axis=1) + passages.min_words
+            yield _findings(row, start, end, None, None, np.full(len(batch), is_later)).filter(matched.any(axis=1))
+
+        split = np.flatnonzero(is_split)
+        which, lead = np.nonzero((is_window & ~later)[split])
+        windows = window_hashes(anchor[split], before[split], after[split])[which, lead]
+        start = position[split[which]] - lead
+        yield _findings(row[split[which]], start, start + passages.min_words, windows, doc_id[split[which]], None)
+
+
+def _findings(*columns: np.ndarray | None) -> pa.RecordBatch:
+    filled = [pa.nulls(len(columns[0])) if column is None else pa.array(column) for column in columns]
+    return pa.record_batch(filled, _FINDING.names).cast(_FINDING)
 
 
 def _cut(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -9,14 +9,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from reelmart.llm.arrays import hash_windows, offsets, ranges, runs
+from reelmart.llm.arrays import GOLDEN, hash_windows, offsets, ranges, runs, scramble
 
 
 @dataclass(frozen=True)
 class Passages:
     """Passages of ``min_words`` or more count as repeats. The other two settings change the cost, not the result.
 
-    Suffixes are chosen by their first ``anchor_words``. At most ``most_suffixes`` of one anchor are sorted together.
+    Suffixes are chosen by their first ``anchor_words``. An anchor is cut into slices of about ``most_suffixes``.
     """
 
     min_words: int = 50
@@ -105,6 +105,14 @@ def extend_matches(
     return repeated, later
 
 
+def window_hashes(anchors: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """For each suffix and lead, a hash of the window that starts so many words before the anchor."""
+    context = np.hstack([before, after]).astype(np.uint64)
+    placed = scramble(context + np.arange(context.shape[1], dtype=np.uint64) * GOLDEN)
+    left, right = (np.pad(side.cumsum(axis=1), ((0, 0), (1, 0))) for side in np.hsplit(placed, 2))
+    return (left + right[:, ::-1]).view(np.int64) + anchors[:, None]
+
+
 def _compare_neighbours(anchors: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each suffix's rank by anchor and context, and by rank the words in common with the one before, or -1."""
     keys = np.hstack([np.ascontiguousarray(anchors).view(np.uint32).reshape(-1, 2), context])
