@@ -81,6 +81,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
             text_bytes or 0,
             similarity.shingle_words,
             similarity.threshold - _ROUNDING,
+            scratch,
         )
         distinct = scratch.keep(vectors, "vectors").dropDuplicates(["key"])
         banded = scratch.keep(_with_bands(distinct, similarity), "bands")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from reelmart.llm.arrays import hash_windows, hash_words, offsets, pack, ranges, runs, scramble
 from reelmart.llm.parcels import PARCEL_COLUMNS, Route
 from reelmart.llm.tasks import Batches, map_batches, text_chunks
+from reelmart.storage.scratch import Scratch
 
 ENTRY = np.dtype([("shingle", "<u8"), ("weight", "<f4")])
 CHUNK_BYTES = 4 * 2**20
@@ -36,7 +37,9 @@ _POSTING = np.dtype([*_TALLY.descr, ("times", "<i4")])
 _TEXT = np.dtype([("chunk", "<u8"), ("key", "<i8"), ("shingles", "<i8")])
 
 
-def shared_vectors(texts: DataFrame, documents: int, text_bytes: int, width: int, least_share: float) -> DataFrame:
+def shared_vectors(
+    texts: DataFrame, documents: int, text_bytes: int, width: int, least_share: float, scratch: Scratch
+) -> DataFrame:
     """The ``key``, shared part of the weight ``share`` and packed ``vector`` of ``ENTRY`` of some of the texts.
 
     ``texts`` has a ``text`` and its hash ``key`` for each of ``documents`` rows, ``text_bytes`` in all. A shingle
@@ -49,7 +52,8 @@ def shared_vectors(texts: DataFrame, documents: int, text_bytes: int, width: int
     # The order puts a partition's copies into one chunk, and makes a retried task form the same chunks.
     ordered = texts.select("key", "text").sortWithinPartitions("key")
     tallies = map_batches(ordered, partial(_tally, width=width, route=out), PARCEL_COLUMNS)
-    answers = out.deliver(tallies, partial(_answer, route=back), PARCEL_COLUMNS)
+    # Once the answers are stored, the tallies, which are by far the largest shuffle, are never needed again.
+    answers = scratch.keep(out.deliver(tallies, partial(_answer, route=back), PARCEL_COLUMNS), "answers")
     weigh = partial(_weigh, documents=documents, least_share=least_share)
     return back.deliver(answers, weigh, "key long, share double, vector binary")
 
