@@ -5,9 +5,12 @@ weighted Jaccard similarity reaches the threshold, and a class is whatever hangs
 
 Pairs are never listed. Each band's bucket is led by its most typical text, and all texts under one leader form a
 neighbourhood, so that a vector travels once per leader and not once per band. A neighbourhood is checked in tiles of
-a bounded size, which skip pairs that are already connected. If a neighbourhood of several tiles still has several
-classes after that, the texts outside its largest class meet all the others. No candidate is left unchecked unless
-it could change nothing, and a huge group of near copies costs no more than its size.
+a bounded size, each of which holds the leader and skips pairs that are already connected. If a neighbourhood of
+several tiles still has several classes after that, the texts outside its largest class meet the others.
+
+Weight that a text shares with no other caps its similarity to all, so texts with too much of it between them never
+meet. No candidate is left unchecked unless it could change nothing. A huge group of near copies, or of forms that are
+each filled in differently, costs no more than its size.
 """
 
 from collections.abc import Iterator
@@ -31,6 +34,7 @@ from reelmart.storage.scratch import Scratch, materialize
 # Weights are single-precision, and a similarity of exactly the threshold must still count.
 _ROUNDING = 1e-6
 _LEAST_TEXTS_PER_TILE = 4
+_SHARE_GRADES = 32
 
 
 @dataclass(frozen=True)
@@ -108,50 +112,82 @@ def _with_bands(vectors: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _linked_groups(banded: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The ``group`` of each ``key`` that is linked to another."""
-    members = scratch.keep(_neighbourhoods(banded), "neighbourhoods")
-    tile_count = F.ceil(F.sum("bytes") / similarity.tile_bytes)
-    sizes = members.groupBy("leader").agg(tile_count.alias("tiles"), F.count("*").alias("size"))
-    members = members.join(sizes.where("size > 1"), "leader").withColumn("tile", _tile_among("tiles"))
-    members = scratch.keep(members, "tiles")
-    groups = _groups(_links(members.withColumn("asks", F.lit(True)), ["leader", "tile"], banded, similarity))
-
-    split = members.where("tiles > 1")
+    members = scratch.keep(_neighbourhoods(banded, similarity), "neighbourhoods")
+    members = _spread_join(members, members.groupBy("leader").agg(_tile_count(similarity).alias("tiles")), "leader")
+    members = scratch.keep(members.withColumn("tile", _tile_among("tiles")), "tiles")
+    leaders = members.select("leader", "tile").distinct().withColumn("key", F.col("leader"))
+    placed = members.select(leaders.columns).union(leaders).withColumn("asks", F.lit(True))
+    groups = _groups(_links(placed, ["leader", "tile"], banded, similarity))
+
+    split = members.where("tiles > 1").drop("tiles", "tile")
     if split.isEmpty():
         return groups
+    groups = scratch.keep(groups, "groups")
     split = scratch.keep(split.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key")), "split")
     populations = split.groupBy("leader", "group").count()
     largest = populations.groupBy("leader").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
-    strays = scratch.keep(split.join(largest, "leader").where("group != largest"), "strays")
+    strays = scratch.keep(_spread_join(split, largest, "leader").where("group != largest"), "strays")
     if strays.isEmpty():
         return groups
-    merged = _groups(_links(_meetings(split, strays, tile_count), ["leader", "tile", "party"], banded, similarity))
+    placed = _meetings(split, strays, similarity, scratch)
+    merged = _groups(_links(placed, ["meeting", "tile", "party"], banded, similarity))
     # The keys of ``merged`` are groups of the first pass, each named after one of its own keys.
-    renamed = groups.join(merged.toDF("group", "merged"), "group", "left")
+    renamed = _spread_join(groups, merged.toDF("group", "merged"), "group", "left")
     return renamed.select("key", F.coalesce("merged", "group").alias("group")).union(merged).distinct()
 
 
-def _neighbourhoods(banded: DataFrame) -> DataFrame:
-    """Each ``key`` under the ``leader`` of each bucket that it shares with another text."""
+def _neighbourhoods(banded: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``key`` under the ``leader`` of each bucket in which it could have a link, unless it leads that bucket."""
     entries = banded.select("key", "share", "bytes", F.explode("bands").alias("band"))
     leaders = entries.groupBy("band").agg(
-        F.max_by("key", F.struct("share", "key")).alias("leader"), F.count("*").alias("size")
+        F.max_by("key", F.struct("share", "key")).alias("leader"),
+        F.max("share").alias("best_share"),
+        F.count("*").alias("size"),
     )
-    led = lookup(entries, leaders.where("size > 1"), "band", "inner", spread_by="key", origin=entries)
-    return led.select("leader", "key", "bytes").distinct()
+    led = _spread_join(entries, leaders.where("size > 1"), "band").where("key != leader")
+    return led.where(_could_link(similarity)).select("leader", "key", "share", "bytes").distinct()
 
 
-def _tile_among(count: str) -> Column:
-    return F.pmod(F.xxhash64("leader", "key"), F.col(count))
+def _meetings(members: DataFrame, strays: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Each party of a neighbourhood's strays together with each tile of the members to which they could be linked.
+
+    Strays of like share hold a meeting of their own, so that a few with many possible partners don't bring all along.
+    """
+    strays = strays.withColumn("meeting", F.xxhash64("leader", F.floor(F.col("share") * _SHARE_GRADES)))
+    tile_count, best_share = _tile_count(similarity), F.max("share").alias("best_share")
+    meetings = strays.groupBy("leader", "meeting").agg(tile_count.alias("parties"), best_share)
+    hosts = scratch.keep(_spread_join(members, meetings, "leader").where(_could_link(similarity)), "hosts")
+    sizes = scratch.keep(hosts.groupBy("meeting", "parties").agg(tile_count.alias("tiles")), "meetings")
 
+    def seated(rows: DataFrame, tile: Column, party: Column, asks: bool) -> DataFrame:
+        seat = tile.alias("tile"), party.alias("party"), F.lit(asks).alias("asks")
+        return _spread_join(rows, sizes, "meeting").select("meeting", "key", "group", *seat)
 
-def _meetings(members: DataFrame, strays: DataFrame, party_count: Column) -> DataFrame:
-    """Each party of a neighbourhood's strays together with each tile of its members."""
-    parties = strays.groupBy("leader").agg(party_count.alias("parties"))
-    columns = ("leader", "tile", "party", "key", "group", "asks")
-    hosts = members.join(parties, "leader").withColumn("party", F.explode(F.expr("sequence(0, parties - 1)")))
-    visitors = strays.join(parties, "leader").withColumn("tile", F.explode(F.expr("sequence(0, tiles - 1)")))
-    visitors = visitors.withColumns({"party": _tile_among("parties"), "asks": F.lit(True)})
-    return hosts.withColumn("asks", F.lit(False)).select(*columns).union(visitors.select(*columns))
+    every_tile, every_party = (F.explode(F.expr(f"sequence(0, {count} - 1)")) for count in ("tiles", "parties"))
+    visitors = seated(strays, every_tile, _tile_among("parties"), asks=True)
+    return seated(hosts.drop("parties"), _tile_among("tiles"), every_party, asks=False).union(visitors)
+
+
+def _could_link(similarity: Similarity) -> Column:
+    """Whether a text could be linked to one with the ``best_share``.
+
+    Two texts that share the parts a and b of their weights with any others are at most ab / (a + b - ab) similar.
+    """
+    a, b = F.col("share"), F.col("best_share")
+    return a * b >= (similarity.threshold - 2 * _ROUNDING) * (a + b - a * b)
+
+
+def _spread_join(stored: DataFrame, table: DataFrame, column: str, how: str = "inner") -> DataFrame:
+    """A join on a column in which a large part of all texts may agree."""
+    return lookup(stored, table, column, how, spread_by="key", origin=stored)
+
+
+def _tile_count(similarity: Similarity) -> Column:
+    return F.ceil(F.sum("bytes") / similarity.tile_bytes)
+
+
+def _tile_among(count: str) -> Column:
+    return F.pmod(F.xxhash64("leader", "key"), F.col(count))
 
 
 def _links(placed: DataFrame, tile: list[str], banded: DataFrame, similarity: Similarity) -> DataFrame:

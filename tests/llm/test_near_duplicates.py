@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from reelmart.llm import queries, shingle_weights
+from reelmart.llm import near_duplicates, queries, shingle_weights
 from reelmart.llm.corpus import read_table
 from reelmart.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from reelmart.llm.weighted_sampling import weighted_samples
@@ -59,6 +59,22 @@ def test_classes_are_those_of_all_pairs(spark, tile_bytes):
     assert Counter(tuples(classes)) == brute_force_classes(rows)
 
 
+@pytest.mark.parametrize("has_original", [True, False], ids=["original", "no original"])
+def test_variants_that_are_unlike_each_other_do_not_all_meet(spark, monkeypatch, nothing_is_small, has_original):
+    form, placements, find_links = words(200, "form"), [], near_duplicates._links
+    rows = [doc(number, " ".join(form[20 * (number % 2) :] + words(5, number))) for number in range(400)]
+    rows += [doc(-1, " ".join(form))] * has_original
+
+    def counted(placed, *arguments):
+        placements.append(placed.count())
+        return find_links(placed, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    classes = near_duplicate_classes(table(spark, rows), Similarity(tile_bytes=20_000))
+    assert Counter(tuples(classes)) == brute_force_classes(rows)
+    assert sum(placements) <= 3 * len(rows)
+
+
 def test_the_sample_corpus_is_classed_alike_in_many_chunks_and_over_relays(spark, extracts, monkeypatch):
     rows = tuples(read_table(spark, extracts, "documents"), "doc_id", "text")
     monkeypatch.setattr(shingle_weights, "FAN_OUT", 3)
