@@ -36,12 +36,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     rank = F.col("rank")
     run = F.filter("runs", lambda run: rank.between(run["first_rank"], run["first_rank"] + run["count"] - 1))[0]
-    sequence = F.expr("run.first_sequence + (rank - run.first_rank + run.skip) % run.width AS sequence_id")
     ranked = _rank_within_length(pieces, plan.select("length", "shards"))
     placed = ranked.join(F.broadcast(plan.select("length", "runs")), "length").withColumn("run", run)
-    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rank"))
-    return placed.select("carried", "length", "rank", sequence).select(
-        "carried.*", "sequence_id", (filled - F.col("length")).alias("offset")
+    return placed.selectExpr(
+        "carried.*",
+        "run.first_sequence + (rank - run.first_rank) % run.width AS sequence_id",
+        "run.offset + (rank - run.first_rank) div run.width * length AS offset",
     )
 
 

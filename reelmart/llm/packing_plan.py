@@ -2,13 +2,13 @@
 
 Lengths are rounded up to a few hundred classes. Patterns of few pieces that fill a sequence exactly are enumerated,
 and non-negative least squares finds how often to repeat each so that together they match the histogram. The counts
-are rounded, and what they leave over is placed by best fit, at its exact lengths. Work and plan grow with the
-capacity of a sequence, and not with the number of pieces.
+are rounded and the patterns filled with pieces of exact lengths. The other pieces take up the room that rounding left,
+or are placed by best fit. Work and plan grow with the capacity of a sequence, and not with the number of pieces.
 """
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +17,8 @@ import numpy as np
 class Run(NamedTuple):
     """Of the pieces of one ``length``, ``count`` from rank ``first_rank`` go to consecutive sequences.
 
-    The first ``width`` go one each to the sequences from ``first_sequence``, starting ``skip`` places along; any more
-    go round the same sequences again.
+    The first ``width`` go one each to the sequences from ``first_sequence``, at ``offset``. Any more go round the same
+    sequences again, each behind the one before.
     """
 
     length: int
@@ -26,7 +26,7 @@ class Run(NamedTuple):
     count: int
     first_sequence: int
     width: int
-    skip: int = 0
+    offset: int
 
 
 def plan_packing(histogram: np.ndarray, classes: int = 512, depth: int = 8) -> list[Run]:
@@ -34,26 +34,81 @@ def plan_packing(histogram: np.ndarray, classes: int = 512, depth: int = 8) -> l
     capacity = len(histogram) - 1
     step = -(-capacity // classes)
     slots = capacity // step
-    left, plan, sequences = histogram.copy(), [], 0
-
-    def lengths_in(size: int) -> range:
-        return range(size * step, (size - 1) * step, -1)
-
     patterns = enumerate_patterns(slots, depth)
-    demand = np.array([0, *(histogram[lengths_in(size)].sum() for size in range(1, slots + 1))], float)
-    repeats = fit_repeats(patterns, demand)
-    for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats >= 0.5)]:
-        needs = Counter(patterns[index][patterns[index] > 0].tolist())
-        width = min(int(repeats[index] + 0.5), *(int(left[lengths_in(size)].sum()) // n for size, n in needs.items()))
-        for size, per_sequence in needs.items():
-            placed = 0
-            for length in lengths_in(size):
-                if count := min(int(left[length]), width * per_sequence - placed):
-                    plan.append(Run(length, int(histogram[length] - left[length]), count, sequences, width, placed))
-                    left[length] -= count
-                    placed += count
-        sequences += width
-    return [*plan, *_best_fit(histogram, left, sequences)]
+    demand = np.append(0.0, histogram[1 : slots * step + 1].reshape(slots, step).sum(axis=1))
+    repeats = np.floor(fit_repeats(patterns, demand) + 0.5).astype(np.int64)
+
+    # Topping sequences up wins where there are short pieces. Without any, it takes what other patterns counted on.
+    plans = [_Plan(histogram, step, tops_up) for tops_up in (True, False)]
+    for plan in plans:
+        # Patterns with the longest pieces go first, so that what remains is short and packs well.
+        for index in np.flatnonzero(repeats)[::-1]:
+            plan.add_pattern([size * step for size in patterns[index].tolist() if size], int(repeats[index]))
+        plan.add_remainder()
+    return min((plan.runs for plan in plans), key=sequence_count)
+
+
+def sequence_count(runs: list[Run]) -> int:
+    """How many sequences a plan uses."""
+    return max((run.first_sequence + run.width for run in runs), default=0)
+
+
+class _Plan:
+    """Sequences as they fill up. Consecutive ones with the same contents are handled together, as one shelf."""
+
+    def __init__(self, histogram: np.ndarray, class_width: int, tops_up: bool):
+        self.runs: list[Run] = []
+        self._histogram, self._left, self._capacity = histogram, histogram.copy(), len(histogram) - 1
+        self._class_width, self._tops_up, self._sequences = class_width, tops_up, 0
+        # The room, the first sequence and the number of sequences of each shelf, in ascending order.
+        self._shelves: list[tuple[int, int, int]] = []
+
+    def add_pattern(self, sizes: list[int], repeats: int) -> None:
+        """Open ``repeats`` sequences with pieces of about these falling sizes, or as many as there are pieces for."""
+        while repeats and (contents := self._contents(sizes)):
+            width = min(repeats, *(int(self._left[length]) // each for length, each in contents.items()))
+            room = self._capacity
+            for length, each in contents.items():
+                room = self._place(length, each, self._sequences, width, room)
+            insort(self._shelves, (room, self._sequences, width))
+            self._sequences += width
+            repeats -= width
+
+    def add_remainder(self) -> None:
+        """Place all other pieces by best fit, in falling order of length."""
+        insort(self._shelves, (self._capacity, self._sequences, int(self._left.sum()) + 1))
+        for length in np.flatnonzero(self._left)[::-1].tolist():
+            while waiting := int(self._left[length]):
+                room, first, available = self._shelves.pop(bisect_left(self._shelves, (length,)))
+                each = min(room // length, waiting)
+                width = min(available, waiting // each)
+                insort(self._shelves, (self._place(length, each, first, width, room), first, width))
+                if width < available:
+                    insort(self._shelves, (room, first + width, available - width))
+
+    def _contents(self, sizes: list[int]) -> Counter:
+        """The longest pieces left within each size; none once a class has run out.
+
+        When topping up, only the first piece must be of its class, and from the last on any that fit will do.
+        """
+        contents, left, room = Counter(), self._left.copy(), self._capacity
+        for size in chain(sizes[:-1], repeat(sum(sizes))) if self._tops_up else sizes:
+            length = int(np.flatnonzero(left[: min(size, room) + 1]).max(initial=0))
+            if length <= size - self._class_width and not (self._tops_up and contents):
+                return Counter()
+            if not length:
+                break
+            contents[length] += 1
+            left[length] -= 1
+            room -= length
+        return contents
+
+    def _place(self, length: int, each: int, first: int, width: int, room: int) -> int:
+        """Put ``each`` pieces of a length into ``width`` sequences from ``first``, and return the room then left."""
+        first_rank = int(self._histogram[length] - self._left[length])
+        self.runs.append(Run(length, first_rank, each * width, first, width, self._capacity - room))
+        self._left[length] -= each * width
+        return room - each * length
 
 
 def enumerate_patterns(slots: int, depth: int) -> np.ndarray:
@@ -115,20 +170,3 @@ def fit_repeats(patterns: np.ndarray, demand: np.ndarray) -> np.ndarray:
             inverse = np.delete(np.delete(inverse, blocked, 0), blocked, 1)
             active, weights = np.delete(active, blocked), np.delete(weights, blocked)
     return np.bincount(active, weights * max(demand.max(), 1), len(patterns))
-
-
-def _best_fit(histogram: np.ndarray, left: np.ndarray, sequences: int) -> Iterator[Run]:
-    """Best fit in falling order of length, on whole ranges of equally full sequences at a time."""
-    capacity = len(histogram) - 1
-    shelves = [(capacity, sequences, int(left.sum()) + 1)]
-    for length in np.flatnonzero(left)[::-1].tolist():
-        waiting = int(left[length])
-        while waiting:
-            room, first, available = shelves.pop(bisect_left(shelves, (length,)))
-            each = min(room // length, waiting)
-            width = min(available, waiting // each)
-            yield Run(length, int(histogram[length]) - waiting, each * width, first, width)
-            waiting -= each * width
-            insort(shelves, (room - each * length, first, width))
-            if width < available:
-                insort(shelves, (room, first + width, available - width))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelmart.llm.packing import assemble_sequences, pack_documents, pack_pieces
-from reelmart.llm.packing_plan import enumerate_patterns, fit_repeats, plan_packing
+from reelmart.llm.packing_plan import enumerate_patterns, fit_repeats, plan_packing, sequence_count
 from reelmart.llm.queries import packing_manifest
 from reelmart.llm.tokens import Vocabulary
 from tests.helpers import by_key, tuples
@@ -44,10 +44,11 @@ def fills(packed, capacity) -> list[int]:
 
 def planned_fills(histogram) -> np.ndarray:
     filled, placed = np.zeros(histogram.sum() + 1, int), np.zeros_like(histogram)
-    for run in sorted(plan_packing(histogram, classes=min(512, max(len(histogram) // 3, 1)))):
-        assert run.first_rank == placed[run.length]
+    for run in plan_packing(histogram, classes=min(512, max(len(histogram) // 3, 1))):
+        sequences = run.first_sequence + np.arange(run.count) % run.width
+        assert run.first_rank == placed[run.length] and (filled[sequences] == run.offset).all()
         placed[run.length] += run.count
-        np.add.at(filled, run.first_sequence + (np.arange(run.count) + run.skip) % run.width, run.length)
+        np.add.at(filled, sequences, run.length)
     assert (placed == histogram).all() and filled.max() < len(histogram)
     return filled[filled > 0]
 
@@ -103,6 +104,13 @@ def test_the_repeats_meet_the_conditions_for_a_least_squares_optimum(demand):
     assert repeats.min() >= 0 and gradient.min() > -1e-3 and np.abs(gradient[repeats > 0]).max(initial=0) < 1e-3
 
 
-def test_natural_lengths_are_packed_with_under_half_a_percent_of_padding():
+def test_natural_lengths_are_packed_with_under_a_tenth_of_a_percent_of_padding():
     lengths = np.random.default_rng(0).lognormal(6.4, 1.0, 200_000).clip(1, 4096).astype(int)
-    assert planned_fills(np.bincount(lengths)).mean() >= 0.995 * 4096
+    assert planned_fills(np.bincount(lengths)).mean() >= 0.999 * 4096
+
+
+def test_a_plan_for_trillions_of_tokens_stays_small_and_tight():
+    histogram = 10**5 * np.bincount(np.random.default_rng(1).lognormal(6.4, 1.0, 200_000).clip(1, 4096).astype(int))
+    plan = plan_packing(histogram)
+    assert len(plan) < 50_000 and sum(run.count for run in plan) == histogram.sum()
+    assert sequence_count(plan) <= 1.001 * (histogram @ np.arange(4097)) / 4096
