@@ -1,22 +1,31 @@
 """Packing documents into training sequences of a fixed capacity, with little padding and no needless cuts."""
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.llm.arrays import pack, unpack
 from reelmart.llm.packing_plan import Run, plan_packing
-from reelmart.llm.tokens import Vocabulary, token_pieces
+from reelmart.llm.tasks import Batches, map_batches
+from reelmart.llm.tokens import ID_TYPE, Vocabulary, token_pieces
 from reelmart.storage.scratch import materialize
 
 PIECES_PER_SHARD = 10_000
+TOKENS_PER_SHARD = 2**22
+_PIECES_AT_ONCE = 256
 
 
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 4096) -> DataFrame:
-    """The ``token_pieces`` of all rows, each with its ``sequence_id`` and its ``offset`` there."""
-    return pack_pieces(token_pieces(docs, vocabulary, capacity), capacity)
+    """The ``token_pieces`` of all rows, each with its ``sequence_id`` and its ``offset`` there.
+
+    Texts are tokenised once. Their ids are stored once and shuffled once, both times compressed.
+    """
+    placed = pack_pieces(token_pieces(docs, vocabulary, capacity, as_bytes=pack), capacity)
+    return map_batches(placed, _with_plain_ids, placed.schema.toNullable().toDDL())
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -53,13 +62,22 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return grouped.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
 
 
+def _with_plain_ids(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _PIECES_AT_ONCE):
+            some = batch.slice(start, _PIECES_AT_ONCE)
+            plain = [unpack(ids, ID_TYPE).tobytes() for ids in some["ids"].to_pylist()]
+            yield some.set_column(some.schema.get_field_index("ids"), "ids", pa.array(plain, pa.binary()))
+
+
 def _plan_by_length(histogram: np.ndarray) -> pa.Table:
     runs = defaultdict(list)
     for run in plan_packing(histogram):
         runs[run.length].append(run)
     lengths = np.array(list(runs), np.int64)
     listed = pa.array(list(runs.values()), pa.list_(pa.struct([(name, pa.int64()) for name in Run._fields])))
-    return pa.table({"length": lengths, "shards": histogram[lengths] // PIECES_PER_SHARD + 1, "runs": listed})
+    shards = histogram[lengths] // np.clip(TOKENS_PER_SHARD // lengths, 1, PIECES_PER_SHARD) + 1
+    return pa.table({"length": lengths, "shards": shards, "runs": listed})
 
 
 def _rank_within_length(pieces: DataFrame, shards: DataFrame) -> DataFrame:

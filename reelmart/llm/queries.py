@@ -9,7 +9,7 @@ from reelmart.llm.corpus import read_table
 from reelmart.llm.language import identify_languages, train_language_model
 from reelmart.llm.mixing import mixture_draws
 from reelmart.llm.near_duplicates import near_duplicate_classes
-from reelmart.llm.packing import pack_pieces
+from reelmart.llm.packing import pack_documents, pack_pieces
 from reelmart.llm.personal_data import find_personal_data
 from reelmart.llm.quality import judge_quality
 from reelmart.llm.repeated_passages import remove_repeated_passages
@@ -39,11 +39,15 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
     The tokenizer's folder defaults to the one that ``TOKENIZER_DIR`` names.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = token_pieces(docs, Vocabulary(path, end_id=1, word_by_word=True), SEQUENCE_TOKENS)
+    pieces = token_pieces(docs, _vocabulary(tokenizer_dir), SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The columns of a ``packing_manifest`` and the ``ids`` themselves, ready for ``assemble_sequences``."""
+    return pack_documents(docs, _vocabulary(tokenizer_dir), SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def personal_data_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's personal data, with counts and a digest of its emails, IP addresses, cards and phones."""
     found = find_personal_data(read_table(spark, source_dir, "documents"))
@@ -73,6 +77,11 @@ def language_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def _vocabulary(tokenizer_dir: str | None) -> Vocabulary:
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return Vocabulary(path, end_id=1, word_by_word=True)
+
+
 def _span_report(found: DataFrame, counted_kinds: tuple[str, ...]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids that each fit one training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched
@@ -33,12 +33,14 @@ class Vocabulary:
     word_by_word: bool = False
 
 
-def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int, as_bytes: Callable[[np.ndarray], bytes] = np.ndarray.tobytes
+) -> DataFrame:
     """Each row's ids and end id, cut into pieces of ``capacity`` of which only the last may be shorter.
 
     A piece has ``doc_id``, its number ``piece`` from 0, its ``start`` among the document's ids, its ``length``, and
-    the ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone, and a repeated
-    row gives its pieces again.
+    the ``ids`` as little-endian unsigned 32-bit numbers, written by ``as_bytes``. A null or empty text is the end id
+    alone, and a repeated row gives its pieces again.
     """
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -53,7 +55,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
                     "piece": numbers.astype(np.int32),
                     "start": numbers * capacity,
                     "length": lengths,
-                    "ids": [piece.tobytes() for piece in np.split(ids, offsets(lengths)[1:-1])],
+                    "ids": [as_bytes(piece) for piece in np.split(ids, offsets(lengths)[1:-1])],
                 }
             )
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from reelmart.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from reelmart.llm.packing_plan import enumerate_patterns, fit_repeats, plan_packing, sequence_count
-from reelmart.llm.queries import packing_manifest
+from reelmart.llm.queries import packed_tokens, packing_manifest
 from reelmart.llm.tokens import Vocabulary
 from tests.helpers import by_key, tuples
 from tests.llm.corpus import ODD_ROWS, doc, prose, table
@@ -82,7 +82,7 @@ def test_a_crowded_length_is_placed_the_same_under_any_partitioning(spark):
 
 
 def test_nothing_is_packed_into_nothing_and_overlong_pieces_are_refused(spark):
-    assert packing_manifest(table(spark, [])).collect() == []
+    assert packing_manifest(table(spark, [])).collect() == packed_tokens(table(spark, [])).collect() == []
     with pytest.raises(ValueError, match="not 9"):
         pack_pieces(spark.range(9, 10).toDF("length"), 8)
 
