@@ -6,7 +6,7 @@ from reelmart.llm.corpus import read_table
 from reelmart.llm.mixing import Mixture, mix_documents
 from reelmart.llm.near_duplicates import drop_near_duplicates
 from reelmart.llm.quality import drop_low_quality
-from reelmart.llm.queries import packing_manifest
+from reelmart.llm.queries import packed_tokens
 from reelmart.llm.secret_scan import redact_secrets
 from reelmart.storage.scratch import Scratch, materialize
 
@@ -35,8 +35,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequence and offset of every piece of every document. A null text is packed as an empty one."""
-    return packing_manifest(docs)
+    """The token ids, sequence and offset of every piece of every document. A null text is packed as an empty one."""
+    return packed_tokens(docs)
 
 
 STAGES = [
