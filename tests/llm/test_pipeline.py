@@ -1,8 +1,11 @@
 """The pipeline's stages, each of whose decisions must reach the packed result."""
 
+import zlib
+
 import pytest
 
 import corpus_pipeline
+from reelmart.llm.packing import assemble_sequences
 from reelmart.llm.queries import packing_manifest
 from tests.helpers import by_key, tuples
 from tests.llm.corpus import ODD_ROWS, doc, prose, table, words
@@ -17,12 +20,17 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rows += [doc(303, f"{prose(300, 303)} {LEAK}", source="forum"), *(row for row in ODD_ROWS if row[0] != 2**62)]
     table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
 
-    packed = by_key(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "ids_crc32")
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    packed = by_key(pieces, "doc_id", "ids_crc32")
     assert packed.keys() <= {*range(200), 303, 9005, None}
     assert len(packed.keys() & range(20)) >= 18 and 150 <= len(packed.keys() & range(20, 200)) <= 165
     masked = packing_manifest(table(spark, [doc(303, f'{prose(300, 303)} [REDACTED]"')]))
     assert tuples(masked, "ids_crc32") == [(packed[303],)]
 
+    sequences = by_key(assemble_sequences(pieces), "sequence_id", "ids")
+    for sequence_id, offset, length, checksum in tuples(pieces, "sequence_id", "offset", "length", "ids_crc32"):
+        assert zlib.crc32(sequences[sequence_id][4 * offset : 4 * (offset + length)]) == checksum
+
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_a_stage_passes_an_empty_table_on(spark, name, stage):
