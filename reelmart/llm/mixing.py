@@ -1,8 +1,9 @@
 """Temperature mixing: drawing from each source in proportion to a power of its share of the tokens.
 
 A source's documents are dealt into blocks by hash. Each epoch reads the blocks in a new permutation, and reading
-stops where the source's token budget ends. That place is found from block totals and from the documents of a single
-block, so a source is described by one short row, and texts are selected where they lie. Built-in functions only.
+stops where the source's token budget ends. That place is found from the totals of blocks, and then of ever finer parts
+of one block, so no task sorts more than a fixed number of rows for a source, however large. A source is described by
+one short row, and texts are selected where they lie. Built-in functions only.
 """
 
 import math
@@ -18,6 +19,7 @@ from reelmart.storage.scratch import Scratch, materialize
 HALVINGS_PER_PASS = 6
 BISECTION_PASSES = 4
 SOURCES_PER_FILE = 100_000
+RANK_BITS_PER_PASS = 16
 
 
 @dataclass(frozen=True)
@@ -81,12 +83,14 @@ def _draw(docs: DataFrame, carried: Column, size: Column, mixture: Mixture) -> D
         sources = scratch.keep(blocks.groupBy("source_key").agg(F.sum("tokens").alias("total")), "sources")
         count, total = sources.agg(F.count("*"), F.coalesce(F.sum("total"), F.lit(1))).first()
         budgets = _budgets(sources.withColumn("share", F.col("total") / total), count, total, mixture)
-        stops = _stops(sizes, _last_blocks(blocks.join(budgets, "source_key"), mixture))
+        ordered = blocks.join(budgets, "source_key").withColumn("order", _block_order(F.col("whole_epochs"), mixture))
+        stops = _stops(sizes, scratch.keep(_where_budget_ends(ordered, "order"), "last-blocks"), scratch)
         stops = materialize(stops.repartition(count // SOURCES_PER_FILE + 1), "mixture")
         planned = lookup(placed, stops, "source_key", "inner", spread_by="rank", origin=placed)
 
     place = F.struct(_block_order(F.col("whole_epochs"), mixture).alias("order"), "rank")
-    copies = F.col("whole_epochs") + (place <= F.col("stop")).cast("int")
+    is_reached = F.when(F.col("takes_stop"), place <= F.col("stop")).otherwise(place < F.col("stop"))
+    copies = F.col("whole_epochs") + is_reached.cast("int")
     return planned.withColumn("epoch", F.explode(F.when(copies > 0, F.sequence(F.lit(0), copies - 1))))
 
 
@@ -129,23 +133,26 @@ def _bisect(sources: DataFrame, count: int, mixture: Mixture) -> tuple[float, fl
     return high, normaliser
 
 
-def _last_blocks(blocks: DataFrame, mixture: Mixture) -> DataFrame:
-    """The block in which each source's last, partial epoch ends, with the tokens ``left`` to take from it."""
-    ordered = blocks.withColumn("order", _block_order(F.col("whole_epochs"), mixture))
-    earlier = F.sum("tokens").over(Window.partitionBy("source_key").orderBy("order")) - F.col("tokens")
-    reached = ordered.withColumn("left", F.col("left") - earlier)
-    return reached.where((F.col("left") >= 0) & (F.col("left") < F.col("tokens"))).drop("tokens")
-
-
-def _stops(sizes: DataFrame, last_blocks: DataFrame) -> DataFrame:
-    """Each source's ``stop``: the place of the last document that lies more than half within the budget."""
-    block = ["source_key", "block"]
-    members = sizes.groupBy(*block, "rank").agg(F.sum("tokens").alias("tokens")).join(last_blocks, block)
-    middle = F.sum("tokens").over(Window.partitionBy(*block).orderBy("rank")) - F.col("tokens") / 2
-    taken_rank = F.when(middle < F.col("left"), F.col("rank")).otherwise(F.lit(-(2**63)))
-    return (
-        members.withColumn("stop", F.struct("order", taken_rank.alias("rank")))
-        .groupBy(*block, "exponent", "weight", "epochs", "whole_epochs")
-        .agg(F.max("stop").alias("stop"))
-        .drop("block")
-    )
+def _where_budget_ends(parts: DataFrame, order: str) -> DataFrame:
+    """Of each source's parts in this order, the one in which the tokens ``left`` run out, with those that it gets."""
+    earlier = F.sum("tokens").over(Window.partitionBy("source_key").orderBy(order)) - F.col("tokens")
+    reached = parts.withColumn("left", F.col("left") - earlier)
+    return reached.where((F.col("left") >= 0) & (F.col("left") < F.col("tokens")))
+
+
+def _stops(sizes: DataFrame, last_blocks: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each source's ``stop``, the place of the document in which its budget ends, and whether it ``takes_stop``.
+
+    That document's rank is found a few bits at a time. It is taken if it lies more than half within the budget.
+    """
+    members = scratch.keep(sizes.join(last_blocks, ["source_key", "block"], "semi"), "last-members")
+    ends = last_blocks.withColumn("prefix", F.lit(0))
+    for shift in reversed(range(0, 64, RANK_BITS_PER_PASS)):
+        known = F.shiftright("rank", shift + RANK_BITS_PER_PASS) if shift + RANK_BITS_PER_PASS < 64 else F.lit(0)
+        parts = members.withColumns({"known": known, "prefix": F.shiftright("rank", shift)})
+        parts = parts.groupBy("source_key", "known", "prefix").agg(F.sum("tokens").alias("tokens"))
+        within = ends.select("source_key", F.col("prefix").alias("known"), "left")
+        ends = _where_budget_ends(parts.join(within, ["source_key", "known"]), "prefix")
+    last = ends.selectExpr("source_key", "prefix AS rank", "2 * left > tokens AS takes_stop")
+    stops = last_blocks.join(last, "source_key").withColumn("stop", F.struct("order", "rank"))
+    return stops.select("source_key", "exponent", "weight", "epochs", "whole_epochs", "stop", "takes_stop")

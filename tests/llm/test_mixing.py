@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.llm.mixing import Mixture, mix_documents, mixture_draws
 from tests.helpers import tuples
@@ -44,6 +45,17 @@ def test_the_repetition_limit_goes_before_the_entropy(spark, nothing_is_small):
     assert sum(draw.n_tokens for draw in draws if draw.source is None) == 2 * TOKENS[None]
 
 
+def test_a_crowded_block_is_cut_where_reading_it_in_order_would_stop(spark):
+    docs = spark.range(200_000).selectExpr("id AS doc_id", "'' AS text", "'crawl' AS source", "id % 9 + 1 AS size")
+    mixed = mix_documents(docs, Mixture(budget=0.3, blocks=1), F.col("size"))
+    in_order = tuples(docs.orderBy(F.xxhash64(F.lit(0), "doc_id")), "doc_id", "size")
+    left, expected = round(0.3 * sum(size for _, size in in_order)), []
+    for doc_id, size in in_order:
+        expected += [(doc_id,)] * (2 * left > size)
+        left -= size
+    assert sorted(tuples(mixed, "doc_id")) == sorted(expected)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_an_unflattened_mixture_of_the_whole_corpus_is_the_corpus(spark, rows):
     docs = table(spark, rows)
