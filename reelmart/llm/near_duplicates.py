@@ -3,10 +3,15 @@
 Texts that agree in a band of consistent weighted samples are candidates. Two candidates are linked if their exact
 weighted Jaccard similarity reaches the threshold, and a class is whatever hangs together by links.
 
+TF-IDF lets texts be linked whose boilerplate differs. But it also takes the body of a much copied text for
+boilerplate, so that one edit weighs more the larger the group and the corpus are. Texts are therefore sampled and
+compared by their shingle counts as well, and either similarity makes a link.
+
 Pairs are never listed. Each band's bucket is led by its most typical text, and all texts under one leader form a
 neighbourhood, so that a vector travels once per leader and not once per band. A neighbourhood is checked in tiles of
-a bounded size, each of which holds the leader and skips pairs that are already connected. If a neighbourhood of
-several tiles still has several classes after that, the texts outside its largest class meet the others.
+a bounded size, each of which holds the leader and skips pairs that are already connected. Of its neighbourhoods of
+several tiles, a text attends only the closest at first. If such a neighbourhood still has several classes after that,
+the texts outside its largest class meet the others.
 
 Weight that a text shares with no other caps its similarity to all, so texts with too much of it between them never
 meet. No candidate is left unchecked unless it could change nothing. A huge group of near copies, or of forms that are
@@ -24,7 +29,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import offsets, ranges, unpack
 from reelmart.llm.corpus import text_or_empty, workspace
-from reelmart.llm.shingle_weights import ENTRY, shared_vectors
+from reelmart.llm.shingle_weights import ENTRY, WEIGHTINGS, shared_vectors
 from reelmart.llm.tasks import Batches, map_batches, map_groups
 from reelmart.llm.weighted_sampling import band_hashes
 from reelmart.operators.components import connected_components
@@ -35,14 +40,17 @@ from reelmart.storage.scratch import Scratch, materialize
 _ROUNDING = 1e-6
 _LEAST_TEXTS_PER_TILE = 4
 _SHARE_GRADES = 32
+# Each leader deals its tiles differently, so two connect a group even if neither of them belongs to it.
+_CLOSEST_LEADERS = 2
 
 
 @dataclass(frozen=True)
 class Similarity:
     """What near duplicates are, and how they are searched for.
 
-    A pair of similarity s is missed with probability (1 - s ** rows) ** bands: by default 3 in 100,000 at the
-    threshold. ``tile_bytes`` of packed vectors are checked together, which affects memory but not the result.
+    Each weighting has ``bands`` of its own, which miss a pair of similarity s with probability
+    (1 - s ** rows) ** bands: by default 3 in 100,000 at the threshold. ``tile_bytes`` of packed vectors are checked
+    together, which affects memory but not the result.
     """
 
     threshold: float = 0.8
@@ -101,28 +109,37 @@ def _with_bands(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     def sample(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             unpacked = (unpack(vector.as_py(), ENTRY) for vector in batch["vector"])
-            bands = [band_hashes(v["shingle"], v["weight"], similarity.bands, similarity.rows) for v in unpacked]
+            bands = [band_hashes(v["shingle"], _weights(v), similarity.bands, similarity.rows) for v in unpacked]
             yield batch.append_column("bands", pa.array(bands, pa.list_(pa.int64())))
 
     banded = map_batches(vectors, sample, "key long, share double, vector binary, bands array<long>")
     # However long its texts are, a tile takes several, or a pair of them would be spread over many empty tiles.
     most = similarity.tile_bytes // _LEAST_TEXTS_PER_TILE
-    return banded.withColumn("bytes", F.least(F.length("vector") + 8 * similarity.bands, F.lit(most)))
+    return banded.withColumn("bytes", F.least(F.length("vector") + 8 * F.size("bands"), F.lit(most)))
+
+
+def _weights(entries: np.ndarray) -> np.ndarray:
+    return np.stack([entries[weighting] for weighting in WEIGHTINGS])
 
 
 def _linked_groups(banded: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The ``group`` of each ``key`` that is linked to another."""
     members = scratch.keep(_neighbourhoods(banded, similarity), "neighbourhoods")
-    members = _spread_join(members, members.groupBy("leader").agg(_tile_count(similarity).alias("tiles")), "leader")
-    members = scratch.keep(members.withColumn("tile", _tile_among("tiles")), "tiles")
-    leaders = members.select("leader", "tile").distinct().withColumn("key", F.col("leader"))
-    placed = members.select(leaders.columns).union(leaders).withColumn("asks", F.lit(True))
+    closest_first = Window.partitionBy("key", F.col("tiles") > 1).orderBy(F.desc("buckets"), "leader")
+    attends = (F.col("tiles") == 1) | (F.row_number().over(closest_first) <= _CLOSEST_LEADERS)
+    members = scratch.keep(_with_tiles(members, similarity).withColumn("attends", attends), "members")
+    present = _with_tiles(members.where("attends").drop("tiles"), similarity)
+    present = scratch.keep(present.withColumn("tile", _tile_among("tiles")), "tiles")
+    leaders = present.select("leader", "tile").distinct().withColumn("key", F.col("leader"))
+    placed = present.select(leaders.columns).union(leaders).withColumn("asks", F.lit(True))
     groups = _groups(_links(placed, ["leader", "tile"], banded, similarity))
 
-    split = members.where("tiles > 1").drop("tiles", "tile")
+    split = members.where("tiles > 1").select("leader", "key", "share", "bytes")
     if split.isEmpty():
         return groups
     groups = scratch.keep(groups, "groups")
+    leaders = banded.withColumn("leader", F.col("key")).join(split.select("leader").distinct(), "leader")
+    split = split.union(leaders.select(split.columns))
     split = scratch.keep(split.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key")), "split")
     populations = split.groupBy("leader", "group").count()
     largest = populations.groupBy("leader").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
@@ -137,7 +154,7 @@ def _linked_groups(banded: DataFrame, similarity: Similarity, scratch: Scratch)
 
 
 def _neighbourhoods(banded: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``key`` under the ``leader`` of each bucket in which it could have a link, unless it leads that bucket."""
+    """Each ``key`` under each other ``leader`` of buckets in which it could have a link, and how many ``buckets``."""
     entries = banded.select("key", "share", "bytes", F.explode("bands").alias("band"))
     leaders = entries.groupBy("band").agg(
         F.max_by("key", F.struct("share", "key")).alias("leader"),
@@ -145,7 +162,8 @@ def _neighbourhoods(banded: DataFrame, similarity: Similarity) -> DataFrame:
         F.count("*").alias("size"),
     )
     led = _spread_join(entries, leaders.where("size > 1"), "band").where("key != leader")
-    return led.where(_could_link(similarity)).select("leader", "key", "share", "bytes").distinct()
+    led = led.where(_could_link(similarity))
+    return led.groupBy("leader", "key", "share", "bytes").agg(F.count("*").alias("buckets"))
 
 
 def _meetings(members: DataFrame, strays: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -182,6 +200,10 @@ def _spread_join(stored: DataFrame, table: DataFrame, column: str, how: str = "i
     return lookup(stored, table, column, how, spread_by="key", origin=stored)
 
 
+def _with_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    return _spread_join(members, members.groupBy("leader").agg(_tile_count(similarity).alias("tiles")), "leader")
+
+
 def _tile_count(similarity: Similarity) -> Column:
     return F.ceil(F.sum("bytes") / similarity.tile_bytes)
 
@@ -204,8 +226,8 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Compare each text that ``asks`` with its candidates, and return one link for each group that joined another."""
     vectors = [unpack(vector.as_py(), ENTRY) for vector in tile["vector"]]
     entries, sizes = np.frombuffer(b"".join(vectors), ENTRY), np.array([len(vector) for vector in vectors])
-    starts, weights = offsets(sizes)[:-1], entries["weight"].astype(np.float64)
-    totals = np.add.reduceat(weights, starts)
+    starts, weights = offsets(sizes)[:-1], _weights(entries).astype(np.float64)
+    totals = np.add.reduceat(weights, starts, axis=1)
     vocabulary, columns = np.unique(entries["shingle"], return_inverse=True)
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     before = tile["group"].to_numpy()
@@ -218,10 +240,13 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
         if not len(others):
             continue
         own, theirs = slice(starts[text], starts[text] + sizes[text]), ranges(starts[others], sizes[others])
-        dense[columns[own]] = weights[own]
-        common = np.add.reduceat(np.minimum(dense[columns[theirs]], weights[theirs]), offsets(sizes[others])[:-1])
+        their_columns, bounds, is_linked = columns[theirs], offsets(sizes[others])[:-1], np.zeros(len(others), bool)
+        for weight, total in zip(weights, totals):
+            dense[columns[own]] = weight[own]
+            common = np.add.reduceat(np.minimum(dense[their_columns], weight[theirs]), bounds)
+            is_linked |= common >= threshold * (total[text] + total[others] - common)
         dense[columns[own]] = 0
-        joined = groups[np.append(others[common >= threshold * (totals[text] + totals[others] - common)], text)]
+        joined = groups[np.append(others[is_linked], text)]
         groups[np.isin(groups, joined)] = joined.min()
 
     moved, at = np.unique(before[before != groups], return_index=True)

@@ -1,4 +1,4 @@
-"""TF-IDF weights of word shingles, from exact document frequencies over a whole corpus.
+"""Counts and TF-IDF weights of word shingles, from exact document frequencies over a whole corpus.
 
 Nearly all shingles of a corpus occur once. Such a shingle matches nothing, so all that matters is its weight, which
 is the same for each. A text's vector therefore lists only the shingles that it shares, and lumps the rest into one
@@ -25,7 +25,8 @@ from reelmart.llm.parcels import PARCEL_COLUMNS, Route
 from reelmart.llm.tasks import Batches, map_batches, text_chunks
 from reelmart.storage.scratch import Scratch
 
-ENTRY = np.dtype([("shingle", "<u8"), ("weight", "<f4")])
+WEIGHTINGS = ("tf_idf", "count")
+ENTRY = np.dtype([("shingle", "<u8"), *((weighting, "<f4") for weighting in WEIGHTINGS)])
 CHUNK_BYTES = 4 * 2**20
 FAN_OUT = 1024
 
@@ -40,11 +41,12 @@ _TEXT = np.dtype([("chunk", "<u8"), ("key", "<i8"), ("shingles", "<i8")])
 def shared_vectors(
     texts: DataFrame, documents: int, text_bytes: int, width: int, least_share: float, scratch: Scratch
 ) -> DataFrame:
-    """The ``key``, shared part of the weight ``share`` and packed ``vector`` of ``ENTRY`` of some of the texts.
+    """The ``key``, shared part of the shingles ``share`` and packed ``vector`` of ``ENTRY`` of some of the texts.
 
-    ``texts`` has a ``text`` and its hash ``key`` for each of ``documents`` rows, ``text_bytes`` in all. A shingle
-    weighs its count in the text times 1 + ln((1 + documents) / (1 + documents with it)). A text is left out if it
-    shares less than ``least_share`` of its weight, as it cannot be that similar to another. Equal texts may repeat.
+    ``texts`` has a ``text`` and its hash ``key`` for each of ``documents`` rows, ``text_bytes`` in all. A shingle's
+    ``tf_idf`` is its ``count`` in the text times 1 + ln((1 + documents) / (1 + documents with it)). Private shingles
+    weigh most, so a text never shares more of its weight than of its shingles. It is left out if it shares less than
+    ``least_share`` of those, as it cannot be that similar to another. Equal texts may repeat.
     """
     buckets = text_bytes // CHUNK_BYTES + texts.sparkSession.sparkContext.defaultParallelism
     out = Route((_TALLY, _TEXT, _POSTING), _address, buckets, FAN_OUT)
@@ -117,14 +119,14 @@ def _weigh(
 
     holders, times = texts["chunk"].searchsorted(postings["chunk"]) + postings["holder"], postings["times"]
     weights = times * (1 + np.log((1 + documents) / (1 + holding)))
-    shared = np.bincount(holders, weights, len(texts))
-    private = (texts["shingles"] - np.bincount(holders, times, len(texts))) * (1 + np.log((1 + documents) / 2))
+    shared = np.bincount(holders, times, len(texts))
+    private = texts["shingles"] - shared
     share = shared / np.maximum(shared + private, 1)
     chosen = np.flatnonzero(share >= least_share)
 
-    entries = _records(ENTRY, postings["shingle"], weights).take(np.argsort(holders, kind="stable"))
+    entries = _records(ENTRY, postings["shingle"], weights, times).take(np.argsort(holders, kind="stable"))
     bounds = offsets(np.bincount(holders, minlength=len(texts)))
-    lumps = _records(ENTRY, texts["key"].astype(np.uint64), private)
+    lumps = _records(ENTRY, texts["key"].astype(np.uint64), private * (1 + np.log((1 + documents) / 2)), private)
     vectors = (np.append(entries[bounds[text] : bounds[text + 1]], lumps[text]) for text in chosen)
-    packed = pa.array([pack(vector[vector["weight"] > 0]) for vector in vectors], pa.binary())
+    packed = pa.array([pack(vector[vector["count"] > 0]) for vector in vectors], pa.binary())
     return pa.table({"key": texts["key"][chosen], "share": share[chosen].round(9), "vector": packed})

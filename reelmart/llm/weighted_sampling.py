@@ -13,9 +13,12 @@ _UNIFORM_BITS = 21
 
 
 def weighted_samples(shingles: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """``count`` independent samples of a vector with positive weights, each a hash of a shingle and a level."""
-    seeds = np.arange(1, count + 1, dtype=np.uint64)[:, None] * GOLDEN
-    draws, least, samples = np.arange(count), np.full(count, np.inf), np.zeros(count, np.uint64)
+    """``count`` independent samples of a vector with positive weights, each a hash of a shingle and a level.
+
+    Several rows of ``weights`` give a row of samples each, from the same random numbers.
+    """
+    seeds, shape = np.arange(1, count + 1, dtype=np.uint64)[:, None] * GOLDEN, (*weights.shape[:-1], count)
+    least, samples = np.full(shape, np.inf), np.zeros(shape, np.uint64)
     for start in range(0, len(shingles), _ENTRIES_AT_ONCE):
         block = slice(start, start + _ENTRIES_AT_ONCE)
         first = scramble(shingles[block] + seeds)
@@ -24,20 +27,21 @@ def weighted_samples(shingles: np.ndarray, weights: np.ndarray, count: int) -> n
         r = -np.log(_uniform(first, 0) * _uniform(first, 1))
         c = -np.log(_uniform(second, 0) * _uniform(second, 1))
         beta = _uniform(first, 2)
-        level = np.floor(np.log(weights[block]) / r + beta)
+        level = np.floor(np.log(weights[..., None, block]) / r + beta)
         log_a = np.log(c) - r * (level - beta + 1)
 
-        winners = log_a.argmin(axis=1)
-        drawn = scramble(shingles[block][winners] + level[draws, winners].astype(np.int64).astype(np.uint64))
-        samples = np.where(log_a[draws, winners] < least, drawn, samples)
-        least = np.minimum(log_a[draws, winners], least)
+        winners = log_a.argmin(axis=-1)
+        level, log_a = (np.take_along_axis(values, winners[..., None], -1)[..., 0] for values in (level, log_a))
+        drawn = scramble(shingles[block][winners] + level.astype(np.int64).astype(np.uint64))
+        samples = np.where(log_a < least, drawn, samples)
+        least = np.minimum(log_a, least)
     return samples
 
 
 def band_hashes(shingles: np.ndarray, weights: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One hash for each of ``bands`` groups of ``rows`` samples. Hashes of different bands don't coincide."""
-    combined = hash_windows(weighted_samples(shingles, weights, bands * rows), rows)[::rows]
-    return (combined + np.arange(bands, dtype=np.uint64)).view(np.int64)
+    """Per row of ``weights``, a hash for each of ``bands`` groups of ``rows`` samples. No two bands' coincide."""
+    combined = hash_windows(weighted_samples(shingles, weights, bands * rows).ravel(), rows)[::rows]
+    return (combined + np.arange(len(combined), dtype=np.uint64)).view(np.int64)
 
 
 def _uniform(hashes: np.ndarray, field: int) -> np.ndarray:

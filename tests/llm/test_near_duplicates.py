@@ -23,15 +23,19 @@ def brute_force_classes(rows):
 
     holding = Counter(shingle for _, text, *_ in rows for shingle in shingles(text))
     idf = {shingle: 1 + math.log((1 + len(rows)) / (1 + count)) for shingle, count in holding.items()}
-    vectors = {text or "": {key: times * idf[key] for key, times in shingles(text).items()} for _, text, *_ in rows}
-    totals = {text: sum(vector.values()) for text, vector in vectors.items()}
-    shared = {text: {shingle for shingle in vector if holding[shingle] > 1} for text, vector in vectors.items()}
-    group = {text: {text} for text in vectors}
-    for a, b in combinations(vectors, 2):
-        common = sum(min(vectors[a][shingle], vectors[b][shingle]) for shingle in shared[a] & shared[b])
-        if common and common >= 0.8 * (totals[a] + totals[b] - common) - 1e-9:
-            merged = group[a] | group[b]
-            group.update(dict.fromkeys(merged, merged))
+    counts = {text or "": shingles(text) for _, text, *_ in rows}
+    tf_idf = {text: {key: times * idf[key] for key, times in vector.items()} for text, vector in counts.items()}
+    shared = {text: {shingle for shingle in vector if holding[shingle] > 1} for text, vector in counts.items()}
+    group = {text: {text} for text in counts}
+    for vectors in (tf_idf, counts):
+        totals = {text: sum(vector.values()) for text, vector in vectors.items()}
+        for a, b in combinations(vectors, 2):
+            if group[a] is group[b]:
+                continue
+            common = sum(min(vectors[a][shingle], vectors[b][shingle]) for shingle in shared[a] & shared[b])
+            if common and common >= 0.8 * (totals[a] + totals[b] - common) - 1e-9:
+                merged = group[a] | group[b]
+                group.update(dict.fromkeys(merged, merged))
     least = {}
     for doc_id, text, *_ in sorted(row[:2] for row in rows if row[0] is not None):
         least.setdefault(id(group[text or ""]), doc_id)
@@ -75,6 +79,16 @@ def test_variants_that_are_unlike_each_other_do_not_all_meet(spark, monkeypatch,
     assert sum(placements) <= 3 * len(rows)
 
 
+@pytest.mark.parametrize("size", [3, 600])
+def test_near_copies_are_one_class_however_many_they_are(spark, size):
+    body, rows = words(150, "body"), [doc(-number, prose(150, number)) for number in range(1, 100)]
+    for number in range(size):
+        at = 7 * number % len(body)
+        rows.append(doc(number, " ".join([*body[:at], f"edit{number}", *body[at + 1 :]])))
+    classes = near_duplicate_classes(table(spark, rows), Similarity(tile_bytes=100_000))
+    assert sorted(tuples(classes)) == [(doc_id, min(doc_id, 0)) for doc_id in range(-99, size)]
+
+
 def test_the_sample_corpus_is_classed_alike_in_many_chunks_and_over_relays(spark, extracts, monkeypatch):
     rows = tuples(read_table(spark, extracts, "documents"), "doc_id", "text")
     monkeypatch.setattr(shingle_weights, "FAN_OUT", 3)
