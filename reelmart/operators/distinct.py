@@ -18,9 +18,14 @@ def word(column: str) -> str:
     return f"shiftright({identifier(column)}, 6)"
 
 
+def bit(column: str) -> str:
+    """SQL for the bit that stands for an integer in its ``word``."""
+    return f"shiftleft(1L, int({identifier(column)} & 63))"
+
+
 def distinct_in_word(column: str) -> str:
     """SQL that aggregates the rows of one ``word`` to their number of distinct values; null if they are null."""
-    return f"bit_count(bit_or(shiftleft(1L, int({identifier(column)} & 63))))"
+    return f"bit_count(bit_or({bit(column)}))"
 
 
 def partial_distinct_counts(rows: DataFrame, column: str, *groups: str) -> DataFrame:

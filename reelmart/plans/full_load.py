@@ -110,7 +110,6 @@ def _reduce_and_profile(source: Source, scratch: Scratch) -> tuple[Source, DataF
 
 def _stage_and_validate(source: Source, staging: Staging, audit: Warehouse) -> DataFrame:
     """Build the star outside the warehouse, and return its stored contract findings."""
-    with Scratch(staging.spark) as scratch:
-        store_tables(source.reduced_once(scratch.keep, "rental"), staging, TABLES)
+    store_tables(source, staging, TABLES)
     audit.replace({"contract_findings": contract_findings(Star(staging))})
     return audit["contract_findings"]

@@ -14,7 +14,8 @@ from reelmart.sources.extracts import verify_extracts
 from reelmart.sources.source import Source
 from reelmart.star.build import StarBuilder
 from reelmart.star.rules import DEFAULT, Rules
-from reelmart.star.schema import BRIDGES, DIMENSIONS, FACT_DIMENSIONS, FACTS, TABLES
+from reelmart.star.schema import BRIDGES, DIMENSIONS, FACT_DIMENSIONS, FACTS, TABLES, subject
+from reelmart.storage.scratch import Scratch
 from reelmart.storage.warehouse import Warehouse
 
 
@@ -61,7 +62,8 @@ def build_tables(
 
 def store_tables(source: Source, warehouse: Warehouse, names: Collection[str], rules: Rules = DEFAULT) -> None:
     """Build the given tables straight into the warehouse, unchecked, and publish them together."""
-    with warehouse.change() as change:
+    with Scratch(warehouse.spark) as scratch, warehouse.change() as change:
+        source = source.reduced_once(scratch.keep, *(subject(name) for name in FACTS if name in names))
         run_concurrently(
             lambda: build_tables(source, rules, names, lambda rows, name: change.replace(TABLES[name], rows)),
             lambda: needs_ledgers(names, rules) and start_ledgers(change, source),

@@ -89,8 +89,8 @@ def gated_strict_load(source: Source, warehouse: Warehouse) -> DataFrame:
     """
     audit, refused = warehouse.area("audit"), [f"refused_{name}" for name in TABLES]
     warehouse.ensure(*TABLES.values())
-    with Scratch(warehouse.spark) as scratch, Staging(warehouse) as staging:
-        store_tables(source.reduced_once(scratch.keep, "rental"), staging, TABLES, STRICT)
+    with Staging(warehouse) as staging:
+        store_tables(source, staging, TABLES, STRICT)
         built = staging.pinned()
         offenders = map_concurrently(lambda name: rows_breaking_constraints(Star(built), name), TABLES)
         audit.replace(dict(zip(refused, offenders)) | {"built_rows": row_counts(built, "built_rows")})

@@ -11,9 +11,11 @@ from reelmart.functions.quoting import literal, struct_array
 from reelmart.operators.frames import stack
 from reelmart.operators.integrity import broken_keys, dangling_keys, key_repeats
 from reelmart.operators.lookup import follow_links, presence
+from reelmart.operators.sizes import is_small
 from reelmart.sources import extracts
 from reelmart.star import schema
 from reelmart.star.model import Star
+from reelmart.storage.scratch import materialize
 
 
 class Limit(NamedTuple):
@@ -141,23 +143,39 @@ def bad_row_condition(name: str) -> str:
 
 
 def rows_breaking_constraints(star: Star, name: str) -> DataFrame:
-    """A table's rows that break a null, size, key or foreign key constraint, with the list of those ``broken``."""
+    """A table's rows that break a null, size, key or foreign key constraint, with the list of those ``broken``.
+
+    In a large table the offending keys are found from the key columns alone, so that whole rows need no shuffle.
+    """
     rows = origin = star[name]
     checks = _row_checks(name)
     for key in _unique_keys(name):
-        repeated = origin.groupBy(*key).agg(F.expr(f"count(*) > 1 AS repeats_{key[0]}")).where(f"repeats_{key[0]}")
-        rows = rows.join(repeated, key, "left")
+        rows = _mark_repeats(rows, origin, key, f"repeats_{key[0]}")
         checks[f"{','.join(key)}:unique_key"] = " OR ".join([f"repeats_{key[0]}", *(f"{part} IS NULL" for part in key)])
     for _, column, parent in (key for key in schema.FOREIGN_KEYS if key.table == name):
-        link = presence(star.select(parent, schema.surrogate_key(parent)).toDF(column), column, f"has_{column}")
+        listed = star.select(parent, schema.surrogate_key(parent)).toDF(column)
+        dangles = f"{column} IS NOT NULL AND lists_{column} IS NULL"
+        if not is_small(listed):
+            listed = materialize(origin.select(column).distinct().join(listed, column, "left_anti"), "dangling-keys")
+            dangles = f"lists_{column}"
         other = next(part for part in schema.primary_key(name) if part != column)
-        rows = follow_links(rows, [link], spread_by=other, origin=origin)
-        checks[f"{column}:foreign_key"] = f"{column} IS NOT NULL AND has_{column} IS NULL"
+        rows = follow_links(rows, [presence(listed, column, f"lists_{column}")], spread_by=other, origin=origin)
+        checks[f"{column}:foreign_key"] = dangles
     labels = ", ".join(f"if({fails}, {literal(label)}, NULL)" for label, fails in checks.items())
     offenders = rows.where(" OR ".join(f"({fails})" for fails in checks.values()))
     return offenders.selectExpr(*origin.columns, f"array_compact(array({labels})) AS broken")
 
 
+def _mark_repeats(rows: DataFrame, origin: DataFrame, key: list[str], marker: str) -> DataFrame:
+    """Add a ``marker`` that is true where the stored ``origin`` has a row's key more than once."""
+    repeated = origin.groupBy(*key).agg(F.expr(f"count(*) > 1 AS {marker}")).where(marker)
+    if is_small(origin):
+        return rows.join(repeated, key, "left")
+    if not broken_keys({"origin": origin}, [("origin", key)]).first().violations:
+        return rows.withColumn(marker, F.lit(False))
+    return rows.join(materialize(repeated, "repeated-keys"), key, "left")
+
+
 def _unique_keys(name: str) -> list[list[str]]:
     has_natural_id = name in schema.DIMENSIONS and name != "dim_date"
     return [schema.primary_key(name), *([[schema.natural_id(name)]] if has_natural_id else [])]

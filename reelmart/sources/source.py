@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from reelmart.concurrency import map_concurrently
 from reelmart.functions.dates import clock_time
+from reelmart.operators.key_sets import Keep, KeySet
+from reelmart.operators.sizes import is_small
 from reelmart.operators.versions import latest_versions
 from reelmart.sources.extracts import EXTRACTS, primary_key, read_extract
 from reelmart.storage.tables import Table
@@ -65,7 +67,8 @@ class Source(Mapping[str, DataFrame]):
     ):
         self._read = cache(read)
         self._piled_up = frozenset(piled_up)
-        self._current = dict(current or {})
+        self._reduced = dict(current or {})
+        self._current = dict(self._reduced)
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, source_dir: str) -> "Source":
@@ -96,11 +99,11 @@ class Source(Mapping[str, DataFrame]):
         """A table with any older versions and repeats still in it. Reading it takes no shuffle."""
         return self._read(name)
 
-    def reduced_once(self, keep: Callable[[DataFrame, str], DataFrame], *names: str) -> "Source":
-        """The same source with the current rows of some tables written by ``keep``, for a job that reads them often."""
-        names = [name for name in names if name in self._piled_up]
-        kept = map_concurrently(lambda name: keep(self[name], name), names)
-        return Source(self.delivered, self._piled_up, self._current | dict(zip(names, kept)))
+    def reduced_once(self, keep: Keep, *names: str) -> "Source":
+        """The same source with some tables whose current rows are read without a shuffle, from what ``keep`` wrote."""
+        names = [name for name in names if name in self._piled_up and name not in self._reduced]
+        kept = map_concurrently(lambda name: _reduce_once(name, self.delivered(name), keep), names)
+        return Source(self.delivered, self._piled_up, self._reduced | dict(zip(names, kept)))
 
     def with_delivery(self, name: str, rows: DataFrame, current: DataFrame | None = None) -> "Source":
         """The same source with a batch of delivered rows in place of one table.
@@ -111,7 +114,7 @@ class Source(Mapping[str, DataFrame]):
         def read(table: str) -> DataFrame:
             return rows if table == name else self.delivered(table)
 
-        reduced = self._current | {name: _reduce(name, rows) if current is None else current}
+        reduced = {table: kept for table, kept in (self._reduced | {name: current}).items() if kept is not None}
         return Source(read, self._piled_up | {name}, reduced)
 
     def with_rows(self, name: str, rows: DataFrame) -> "Source":
@@ -140,3 +143,17 @@ def _reduce(name: str, rows: DataFrame) -> DataFrame:
     if name in VERSIONED:
         return latest_versions(rows, *source_key(name), "last_update")
     return rows.dropDuplicates(source_key(name))
+
+
+def _reduce_once(name: str, rows: DataFrame, keep: Keep) -> DataFrame:
+    """A row that is alone with its key is current as it lies, so only the others are shuffled and written."""
+    if is_small(rows):
+        return keep(_reduce(name, rows), name)
+    key = source_key(name)
+    repeated = KeySet(keep(rows.groupBy(*key).count().where("count > 1").select(*key), "repeated-keys"), keep)
+    if not repeated.fits_broadcast:
+        return keep(_reduce(name, rows), name)
+    identity = [*key, "last_update"] if name in VERSIONED else key
+    is_known = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in identity))
+    contested = repeated.among(rows.where(is_known)).unionByName(rows.where(~is_known))
+    return repeated.outside(rows.where(is_known)).unionByName(keep(_reduce(name, contested), name))

@@ -56,19 +56,19 @@ def rental_links(source: Source, star: Star, by_film: DataFrame | None = None) -
 
 def resolved_rentals(source: Source, links: Sequence[Link], rules: Rules) -> DataFrame:
     """The latest version of each rental that resolves, with the fact's columns beside the source's own."""
-    rentals = follow_links(source["rental"], links, spread_by="rental_id", origin=source.delivered("rental"))
     start, end = F.col("rental_date"), F.col("return_date")
-    timed = rentals.withColumns(
+    # Days take far less room in a shuffle than timestamps, so they are worked out before the joins.
+    timed = source["rental"].withColumns(
         {
             "date_key_rental": date_key(start),
             "date_key_return": F.coalesce(date_key(end), F.lit(NOT_RETURNED_KEY)),
             "actual_duration_days": rules.days_kept(start, end),
-            "expected_duration_days": F.col("rental_duration_days"),
             "is_returned": flag(end.isNotNull()),
-            "rental_count": F.lit(1),
         }
     )
-    return timed.withColumns(_lateness(rules))
+    rentals = follow_links(timed, links, spread_by="rental_id", origin=source.delivered("rental"))
+    rentals = rentals.withColumns({"expected_duration_days": F.col("rental_duration_days"), "rental_count": F.lit(1)})
+    return rentals.withColumns(_lateness(rules))
 
 
 def rental_facts(source: Source, links: Sequence[Link], rules: Rules) -> DataFrame:
@@ -108,14 +108,13 @@ def payment_facts(
     source: Source, links: Sequence[Link], rules: Rules, columns: Sequence[str] = PAYMENT_COLUMNS
 ) -> DataFrame:
     """The rows of the payment fact, or some of their columns."""
-    origin = source.delivered("payment")
-    payments = follow_links(source["payment"], links, columns, spread_by="payment_id", origin=origin)
+    dated = source["payment"].withColumn("date_key", date_key(F.col("payment_date")))
+    payments = follow_links(dated, links, columns, spread_by="payment_id", origin=source.delivered("payment"))
     store_key = F.col("home_store_key")
     if rules.payments_follow_copy:
         # The home store stands in only if the copy names no store; one that doesn't exist leaves the key null.
         store_key = F.when(F.col("store_id").isNull(), store_key).otherwise(F.col("store_key"))
     derived = {
-        "date_key": date_key(F.col("payment_date")),
         "store_key": store_key,
         "payment_amount": F.col("amount"),
         "payment_count": F.lit(1),

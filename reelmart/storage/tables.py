@@ -65,6 +65,15 @@ class Table:
         casts = (f"CAST({filled.get(name, f'`{name}`')} AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         return rows.selectExpr(*casts)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Conform rows and deal them so that each partition gets few, full files, and a large one many tasks."""
+        rows = self.conform(rows)
+        if not (level := self.partition_column):
+            return rows
+        # Dates, counts and flags repeat together, so a shuffle compresses them better side by side.
+        by_type = (f"`{column}`" for column in sorted(self.columns, key=self.columns.get))
+        return self.conform(rows.select(*by_type, self.partition()).hint("rebalance", level))
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows."""
         nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in self.columns.items())

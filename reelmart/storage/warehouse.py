@@ -30,6 +30,7 @@ from reelmart.storage.scratch import temporary_location
 from reelmart.storage.tables import RANGE_SETTING, Table
 
 MOST_FOLDERS_PER_PARTITION = 32
+COMPRESSION = "zstd"
 
 _RELEASE_LOCK = threading.Lock()
 
@@ -181,10 +182,9 @@ class Warehouse(Mapping[str, DataFrame]):
         path = f"{self.location}/{table.name}/{load}"
         rows = table.conform(rows)
         if not (level := table.partition_column):
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=COMPRESSION)
             return [load]
-        # Rebalancing gathers each partition into few, full files and still splits a large one over many tasks.
-        rows.select("*", table.partition()).hint("rebalance", level).write.partitionBy(level).parquet(path)
+        rows.select("*", table.partition()).write.partitionBy(level).parquet(path, compression=COMPRESSION)
         return [f"{load}/{folder}" for folder in files.subfolders(self.spark, path) if folder.startswith(level)]
 
     def _release_path(self, number: int) -> str:
@@ -291,7 +291,7 @@ class Change:
     def insert(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to an existing table by column name, and return them as they were written."""
         entry = self._entry(name)
-        written = self._warehouse.write(entry.table, rows)
+        written = self._warehouse.write(entry.table, entry.table.gather(rows))
         self.after[name] = replace(entry, folders=entry.folders + written)
         return self._warehouse._read(entry.table, written)
 
@@ -338,7 +338,7 @@ class Change:
 
     def _rewrite(self, name: str, folders: list[str], rows: DataFrame) -> None:
         entry = self._entry(name)
-        written = self._warehouse.write(entry.table, rows)
+        written = self._warehouse.write(entry.table, entry.table.gather(rows))
         self.after[name] = replace(entry, folders=sorted(set(entry.folders).difference(folders)) + written)
 
     def _folders_holding(self, entry: _Entry, keys: DataFrame) -> list[str]:
