@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from reelmart.concurrency import map_concurrently, run_concurrently
 from reelmart.operators.frames import drill_across, stack
+from reelmart.operators.key_sets import KeySet
 from reelmart.operators.lookup import follow_links, presence
 from reelmart.operators.profiling import row_counts
-from reelmart.operators.versions import latest_versions
 from reelmart.plans.incremental import REPLAY_CUTOFF, overwrite_dimension, unstored_payments
 from reelmart.plans.ledgers import COPY_LEDGER, RENTAL_LEDGER, merge_rentals, start_ledgers, unapplied_rentals
 from reelmart.plans.provenance import note_provenance, require_rules
@@ -75,18 +75,24 @@ def _merge_facts(
         sides = stack([old[key], new[key]])
         return scratch.keep(sides.groupBy(*sides.columns).count().where("count = 1").select(key).distinct(), key)
 
+    def ids_of(rows: DataFrame, key: str) -> KeySet:
+        return KeySet(rows.select(key), scratch.keep)
+
     changed = dict(zip(new, map_concurrently(changed_ids, new)))
     ledger = warehouse[RENTAL_LEDGER.name]
     stale = _mark_reached(ledger, "rental_id", changed).where("is_reached OR NOT is_settled")
-    fresh = unapplied_rentals(delivery.delivered("rental"), warehouse)
-    rentals = scratch.keep(latest_versions(stack([fresh, stale.select(fresh.columns)]), "rental_id", "last_update"))
+    fresh = scratch.keep(unapplied_rentals(delivery.delivered("rental"), warehouse))
+    rentals = stack([fresh, scratch.keep(ids_of(fresh, "rental_id").outside(stale).select(fresh.columns))])
     merge_rentals(change, rentals, source, facts.rental_links(source, star), settled=True)
 
-    reaching = {"staff_id": changed["staff_id"], "customer_id": changed["customer_id"], "rental_id": rentals}
-    stale = _mark_reached(source.delivered("payment"), "payment_id", reaching).where("is_reached")
-    fresh = unstored_payments(delivery, warehouse, FACT_PAYMENT.name)["payment"]
-    payments = scratch.keep(stack([fresh, stale.select(fresh.columns)]).distinct())
-    paid_for = scratch.keep(change.read(RENTAL_LEDGER.name).join(payments, "rental_id", "left_semi"))
+    delivered, reaching = source.delivered("payment"), {key: changed[key] for key in ("staff_id", "customer_id")}
+    by_member = _mark_reached(delivered, "payment_id", reaching).where("is_reached")
+    by_rental = ids_of(rentals, "rental_id").among(delivered, spread_by="payment_id")
+    fresh = scratch.keep(unstored_payments(delivery, warehouse, FACT_PAYMENT.name)["payment"])
+    stale = ids_of(fresh, "payment_id").outside(stack([by_member, by_rental]).select(fresh.columns))
+    payments = stack([fresh, scratch.keep(stale.distinct())])
+    copies = change.read(RENTAL_LEDGER.name).select("rental_id", "inventory_id")
+    paid_for = scratch.keep(ids_of(payments, "rental_id").among(copies))
     due = StarBuilder(source.with_rows("payment", payments).with_rows("rental", paid_for), stored=star.stored)
     run_concurrently(
         lambda: change.merge(FACT_PAYMENT.name, due[FACT_PAYMENT.name], superseded=payments.select("payment_id")),

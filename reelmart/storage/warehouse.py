@@ -24,12 +24,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.concurrency import map_concurrently
+from reelmart.operators.key_sets import KeySet
+from reelmart.operators.sizes import is_small
 from reelmart.storage import files
 from reelmart.storage.catalog import LOAD_COLUMN, Database, partition_columns, stored_ddl
-from reelmart.storage.scratch import temporary_location
+from reelmart.storage.scratch import Scratch, temporary_location
 from reelmart.storage.tables import RANGE_SETTING, Table
 
 MOST_FOLDERS_PER_PARTITION = 32
+MOST_FILES_PER_FOLDER = 8
 COMPRESSION = "zstd"
 
 _RELEASE_LOCK = threading.Lock()
@@ -304,13 +307,21 @@ class Change:
         """Delete the stored rows that match a row of ``superseded`` in all its columns, and add ``rows``.
 
         Only the folders that hold such a row are written again. To find them the key is read, and of a table that is
-        ranged by it, only in the ranges concerned.
+        ranged by it, only in the ranges concerned. The rows that stay lie by partition already. While the superseded
+        keys fit a broadcast they are copied without a shuffle, until merges have left too many files.
         """
         entry = self._entry(name)
-        table, keys = entry.table, superseded.columns
-        touched = self._folders_holding(entry, superseded)
-        survivors = self._warehouse._read(table, touched).join(superseded, keys, "left_anti")
-        self._rewrite(name, touched, survivors.unionByName(table.conform(rows)))
+        table = entry.table
+        with Scratch(self._warehouse.spark) as scratch:
+            keys = KeySet(superseded, scratch.keep)
+            touched = self._folders_holding(entry, keys)
+            stored = self._warehouse._read(table, touched)
+            is_tidy = len(stored.inputFiles()) <= MOST_FILES_PER_FOLDER * len(touched)
+            if keys.fits_broadcast and is_tidy and not is_small(stored):
+                merged = keys.outside(stored).unionByName(table.gather(rows))
+            else:
+                merged = table.gather(keys.outside(stored).unionByName(table.conform(rows)))
+            self._rewrite(name, touched, merged)
 
     def compact(self, name: str, most_folders: int = MOST_FOLDERS_PER_PARTITION) -> None:
         """Gather into one folder each partition, or an unpartitioned table, that appends have spread over more."""
@@ -318,7 +329,7 @@ class Change:
         partitions = {folder: folder.partition("/")[2] for folder in entry.folders}
         spread = Counter(partitions.values())
         if scattered := [folder for folder, partition in partitions.items() if spread[partition] > most_folders]:
-            self._rewrite(name, scattered, self._warehouse._read(entry.table, scattered))
+            self._rewrite(name, scattered, entry.table.gather(self._warehouse._read(entry.table, scattered)))
 
     def read(self, name: str) -> DataFrame:
         """A table as this change would publish it now."""
@@ -338,14 +349,15 @@ class Change:
 
     def _rewrite(self, name: str, folders: list[str], rows: DataFrame) -> None:
         entry = self._entry(name)
-        written = self._warehouse.write(entry.table, entry.table.gather(rows))
+        written = self._warehouse.write(entry.table, rows)
         self.after[name] = replace(entry, folders=sorted(set(entry.folders).difference(folders)) + written)
 
-    def _folders_holding(self, entry: _Entry, keys: DataFrame) -> list[str]:
+    def _folders_holding(self, entry: _Entry, wanted: KeySet) -> list[str]:
+        keys = wanted.keys
         candidates = entry.folders_beside(keys) if entry.table.ranged_by in keys.columns else entry.folders
         if not candidates:
             return []
         levels = list(partition_columns(entry.table))
-        matches = self._warehouse._scan(entry.table, candidates).join(keys, keys.columns, "left_semi")
+        matches = wanted.among(self._warehouse._scan(entry.table, candidates))
         partitions = matches.select(*levels).distinct().collect()
         return sorted("/".join(f"{level}={partition[level]}" for level in levels) for partition in partitions)

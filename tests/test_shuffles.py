@@ -10,6 +10,8 @@ from reelmart.quality.constraints import rows_breaking_constraints
 from reelmart.sources.source import Source
 from reelmart.star.model import Star
 from reelmart.storage.scratch import materialize
+from reelmart.storage.tables import Table
+from reelmart.storage.warehouse import Warehouse
 from tests.helpers import plan_of, settings, tuples
 
 ROWS = 8_000
@@ -63,3 +65,22 @@ def test_broken_keys_are_found_without_shuffling_whole_rows(spark):
         (None, "film_key,actor_key:unique_key"): 1,
         (-1, "film_key:foreign_key"): 1,
     }
+
+
+def test_a_large_merge_shuffles_only_its_new_rows(spark, warehouse, monkeypatch):
+    loans = Table("loans", {"id": "bigint", "units": "int"}, ranged_by="id", ids_per_range=ROWS)
+    with warehouse.change() as change:
+        change.replace(loans, spark.range(2 * ROWS).withColumn("units", F.lit(1)))
+    ids, plans, write = stored_ids(spark, range(0, 2 * ROWS, 2)), [], Warehouse.write
+
+    def note_and_write(target, table, rows):
+        plans.append(plan_of(rows))
+        return write(target, table, rows)
+
+    monkeypatch.setattr(Warehouse, "write", note_and_write)
+    with warehouse.change() as change:
+        change.merge("loans", ids.where("id > 0").withColumn("units", F.lit(0)), superseded=ids)
+    assert sorted(tuples(warehouse["loans"])) == [(number, number % 2) for number in range(1, 2 * ROWS)]
+    [plan] = plans
+    assert plan.count(SHUFFLE) == 1
+    assert plan.index("Union") < plan.index("Exchange")
