@@ -15,7 +15,6 @@ from reelmart.sources.source import Source
 from reelmart.star.model import Star
 from reelmart.star.rules import STRICT
 from reelmart.star.schema import FACT_DIMENSIONS, FACTS, TABLES
-from reelmart.storage.scratch import materialize
 
 
 def reconciliation_summary(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
@@ -47,4 +46,4 @@ def warehouse_drift_audit(
     source = Source.from_extracts(spark, source_dir)
     warehouse = loaded_warehouse(spark, source.known_before(cutoff), location, TABLES)
     current = Corrections(spark, source_dir, source).corrected_source()
-    return drifted_rows(current.reduced_once(materialize, "rental"), Star(warehouse.pinned()))
+    return drifted_rows(current, Star(warehouse.pinned()))

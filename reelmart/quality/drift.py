@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from reelmart.concurrency import map_concurrently
 from reelmart.operators.frames import stack
+from reelmart.operators.key_sets import KeySet
 from reelmart.operators.lookup import lookup
 from reelmart.sources.source import Source
+from reelmart.star import facts
 from reelmart.star.build import StarBuilder
 from reelmart.star.model import Star
 from reelmart.star.rules import DEFAULT, Rules
-from reelmart.star.schema import DIM_DATE, DIMENSIONS, TABLES, natural_id, primary_key, surrogate_key
+from reelmart.star.schema import DIM_DATE, DIMENSIONS, FACTS, TABLES, natural_id, primary_key, subject, surrogate_key
+from reelmart.storage.scratch import materialize
 
 MISSING, OBSOLETE, CHANGED = "missing", "obsolete", "changed"
 
@@ -24,8 +27,28 @@ def drifted_rows(source: Source, stored: Star, rules: Rules = DEFAULT) -> DataFr
     Its ``difference`` is missing, obsolete or changed, with the ``changed_columns`` by name. A surrogate key counts
     as the natural id that it stands for, so renumbering is no difference.
     """
-    fresh = StarBuilder(source, rules, numbered=False)
-    return stack(map_concurrently(lambda name: _differences(name, _in_natural_ids(stored, name), fresh[name]), TABLES))
+    fresh = StarBuilder(source.reduced_once(materialize, *map(subject, FACTS)), rules, numbered=False)
+    customers = KeySet(materialize(fresh.select("dim_customer", "customer_id"), "customer-ids"), materialize)
+
+    def compare(name: str) -> DataFrame:
+        rows = _fresh_facts(fresh, name, customers) if name in FACTS else fresh[name]
+        return _differences(name, _in_natural_ids(stored, name), rows)
+
+    return stack(map_concurrently(compare, TABLES))
+
+
+def _fresh_facts(star: StarBuilder, name: str, customers: KeySet) -> DataFrame:
+    """A fact in natural ids. It takes nothing from a customer, so a filter does for the join to that large table."""
+    table, source, rules = subject(name), star.source, star.rules
+    if not customers.fits_broadcast:
+        return star[name]
+    rows = customers.among(source[table]).withColumn("customer_key", F.col("customer_id"))
+    if name == "fact_rental":
+        build, links = facts.rental_facts, facts.rental_links(source, star)
+    else:
+        build, links = facts.payment_facts, facts.payment_links(source, star, rules)
+    others = [link for link in links if link.key != "customer_id"]
+    return build(source.with_delivery(table, source.delivered(table), rows), others, rules)
 
 
 def _in_natural_ids(star: Star, name: str) -> DataFrame:
@@ -41,19 +64,22 @@ def _in_natural_ids(star: Star, name: str) -> DataFrame:
 
 
 def _differences(name: str, stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    columns, (row_id, member_id, *_) = sorted(TABLES[name].columns), (*primary_key(name), "0")
+    kinds, (row_id, member_id, *_) = TABLES[name].columns, (*primary_key(name), "0")
+    columns = sorted((column for column in kinds if column not in (row_id, member_id)), key=kinds.get)
 
+    # Plain columns with like types side by side, and the ids only once, take the least room in the shuffle.
     def side(rows: DataFrame, label: str) -> DataFrame:
         identity = f"bigint({row_id}) AS row_id", f"bigint({member_id}) AS member_id"
-        return rows.selectExpr(*identity, f"struct({', '.join(columns)}) AS {label}")
+        return rows.selectExpr(*identity, f"true AS {label}", *(f"{column} AS {label}_{column}" for column in columns))
 
     difference = F.when(F.isnull("stored"), MISSING).when(F.isnull("fresh"), OBSOLETE).otherwise(CHANGED)
-    differing = ", ".join(f"if(stored.{column} <=> fresh.{column}, NULL, '{column}')" for column in columns)
+    agree = {column: f"stored_{column} <=> fresh_{column}" for column in sorted(columns)}
+    differing = (F.when(~F.expr(is_same), column) for column, is_same in agree.items())
     paired = side(stored, "stored").join(side(fresh, "fresh"), ["row_id", "member_id"], "full")
-    return paired.where("NOT stored <=> fresh").select(
+    return paired.where(~F.expr(" AND ".join(["stored <=> fresh", *agree.values()]))).select(
         F.lit(name).alias("table_name"),
         "row_id",
         "member_id",
         difference.alias("difference"),
-        F.when(difference == CHANGED, F.expr(f"concat_ws(',', {differing})")).alias("changed_columns"),
+        F.when(difference == CHANGED, F.concat_ws(",", *differing)).alias("changed_columns"),
     )

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.operators.key_sets import KeySet
+from reelmart.plans.audits import warehouse_drift_audit
 from reelmart.quality.constraints import rows_breaking_constraints
 from reelmart.sources.source import Source
 from reelmart.star.model import Star
 from reelmart.storage.scratch import materialize
 from reelmart.storage.tables import Table
 from reelmart.storage.warehouse import Warehouse
-from tests.helpers import plan_of, settings, tuples
+from tests import shop
+from tests.helpers import assert_matches, plan_of, settings, tuples
 
 ROWS = 8_000
 SHUFFLE = "hashpartitioning"
@@ -84,3 +86,20 @@ def test_a_large_merge_shuffles_only_its_new_rows(spark, warehouse, monkeypatch)
     [plan] = plans
     assert plan.count(SHUFFLE) == 1
     assert plan.index("Union") < plan.index("Exchange")
+
+
+def test_the_drift_audit_shuffles_no_fact_to_drop_repeats_or_unknown_customers(spark, tmp_path):
+    payments = [shop.payment(number, rental=number, customer=number) for number in range(ROWS)]
+    folder = shop.write(
+        tmp_path,
+        rentals=[shop.rental(number, customer=number) for number in range(ROWS)],
+        payments=payments + payments[:3],
+        rental_customers=[shop.customer(number) for number in range(1, ROWS)],
+        member_changes=[shop.member_change(1, "deleted_customer", customer_id=2)],
+        delayed_rentals=[shop.rental(3, copy=2, seen="2024-12-01")],
+    )
+    drift = warehouse_drift_audit(spark, folder)
+    shuffles = [step for step in plan_of(drift).split("\n\n") if SHUFFLE in step and "rental_id" in step]
+    assert shuffles
+    assert not [step for step in shuffles if f"{SHUFFLE}(customer_id" in step or f"{SHUFFLE}(payment_id" in step]
+    assert_matches(drift, "warehouse_drift_audit", folder)
