@@ -35,8 +35,14 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Run a step of this library over each partition's batches."""
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        # The worker stays for later tasks, and Arrow would hold on to all the memory that this one needed.
+        pa.default_memory_pool().release_unused()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -4,10 +4,10 @@ import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,7 +17,12 @@ from reelmart.llm.tasks import Batches, map_batches, text_chunks
 
 ID_TYPE = np.dtype("<u4")
 CHUNK_BYTES = 4 * 2**20
-REMEMBERED_WORDS = 600_000
+# A worker outlives its tasks, and so does what it remembers. A word can be as long as a text, so bytes are counted.
+REMEMBERED_BYTES = 20 * 2**20
+
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.large_binary()})
+_OFFSET_BYTES = 4 + 8
+_TEXTS_AT_ONCE = 1_000
 
 
 @dataclass(frozen=True)
@@ -69,34 +74,46 @@ class _Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._vocabulary = vocabulary
         self._tokenizer = Tokenizer.from_file(vocabulary.path)
-        self._known: dict[str, bytes] = {}
+        self._known = pa.RecordBatch.from_pylist([], _KNOWN)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by the end id, and how many each text has with it."""
         if self._vocabulary.word_by_word:
             words, counts = split_words(texts)
-            encoded = pa.array(self._recall(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-            parts = encoded.take(words.indices)
+            parts = self._recall(words.dictionary.cast(pa.string())).take(words.indices)
         else:
-            parts = pa.array(self._encode(texts.fill_null("").to_pylist()), pa.large_binary())
+            parts = self._encode(texts.fill_null(""))
             counts = np.ones(len(texts), np.int64)
         _, bounds, content = parts.buffers()
         ends = np.frombuffer(bounds, np.int64, len(parts) + 1)[offsets(counts)] // ID_TYPE.itemsize
         ids = np.frombuffer(content or b"", ID_TYPE, ends[-1])
         return np.insert(ids, ends[1:], self._vocabulary.end_id), np.diff(ends) + 1
 
-    def _recall(self, words: np.ndarray) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            # Words met early are the frequent ones, so it is the newest that are forgotten.
-            while len(self._known) > REMEMBERED_WORDS * 3 // 4:
-                self._known.popitem()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._encode(new)))
-        return list(map(self._known.__getitem__, words))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        groups = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 1_000))
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for group in groups for encoding in group]
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. To remember these, the words that were not met for longest are forgotten."""
+        places = pc.index_in(self._known["word"], words)
+        met, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[met] = False
+        ids = pa.concat_arrays([self._known["ids"].filter(places.is_valid()), self._encode(words.filter(is_new))])
+        ids = ids.take(np.argsort(np.append(met, np.flatnonzero(is_new))))
+
+        recent = _first_words(pa.record_batch([words, ids], _KNOWN), REMEMBERED_BYTES)
+        self._known = _first_words(self._known.filter(places.is_null()), REMEMBERED_BYTES - recent.nbytes)
+        self._known = pa.concat_batches([recent, self._known])
+        return ids
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        encoded = []
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = texts.slice(start, _TEXTS_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            encoded.append(pa.array([np.array(one.ids, ID_TYPE).tobytes() for one in encodings], pa.large_binary()))
+        return pa.chunked_array(encoded, pa.large_binary()).combine_chunks()
+
+
+def _first_words(known: pa.RecordBatch, most_bytes: int) -> pa.RecordBatch:
+    sizes = pc.binary_length(known["word"]).to_numpy() + pc.binary_length(known["ids"]).to_numpy() + _OFFSET_BYTES
+    return known.slice(0, sizes.cumsum(out=sizes).searchsorted(most_bytes, "right"))
 
 
 @lru_cache(maxsize=1)
