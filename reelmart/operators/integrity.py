@@ -26,21 +26,43 @@ def key_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def broken_keys(tables: Mapping[str, DataFrame], keys: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+def broken_keys(
+    tables: Mapping[str, DataFrame], keys: Sequence[tuple[str, Sequence[str]]], with_ranges: bool = False
+) -> DataFrame:
     """Per unique key, given as a table and its integer columns, the ``violations``: rows that repeat it or lack it.
 
-    All keys of all tables share one shuffle.
+    Each table is read once, and all keys of all tables share one shuffle. ``with_ranges`` adds the ``rows_checked``
+    and the ``lowest`` and ``highest`` value of the key's first column, which are 0 if it has no values.
     """
+    width = max(len(columns) for _, columns in keys)
 
-    def values(place: int, table: str, columns: Sequence[str]) -> DataFrame:
-        parts = (f"bigint({identifier(column)}) AS part_{part}" for part, column in enumerate(columns))
+    def cell(columns: Sequence[str]) -> dict[str, str]:
+        parts = [*map(identifier, columns), *["NULL"] * (width - len(columns))]
         is_partial = " OR ".join(f"{identifier(column)} IS NULL" for column in columns)
-        return tables[table].selectExpr(f"{place} AS place", f"{is_partial} AS is_partial", *parts)
-
-    held = stack(values(place, *key) for place, key in enumerate(keys))
-    words = held.groupBy(F.expr(word("part_0")), *held.drop("part_0").columns)
-    surplus = words.agg(F.expr(f"count(*) - if(is_partial, 0, {distinct_in_word('part_0')}) AS violations"))
-    counted = surplus.groupBy("place").agg(F.sum("violations").alias("violations"))
+        return {"is_partial": is_partial} | {f"part_{number}": f"bigint({part})" for number, part in enumerate(parts)}
+
+    def values(name: str) -> DataFrame:
+        places = {place: cell(columns) for place, (table, columns) in enumerate(keys) if table == name}
+        if len(places) > 1:
+            return cells(tables[name], places)
+        [(place, only)] = places.items()
+        return tables[name].selectExpr(f"{place} AS place", *(f"{value} AS {column}" for column, value in only.items()))
+
+    held = stack(map(values, sorted({table for table, _ in keys})))
+    words = held.groupBy(F.expr(word("part_0")), *held.drop("part_0").columns).agg(
+        F.expr(f"count(*) - if(is_partial, 0, {distinct_in_word('part_0')}) AS violations"),
+        F.expr("count(*) AS rows_checked"),
+        F.expr("min(part_0) AS lowest"),
+        F.expr("max(part_0) AS highest"),
+    )
+    counted = words.groupBy("place").agg(
+        F.expr("sum(violations) AS violations"),
+        F.expr("sum(rows_checked) AS rows_checked"),
+        F.expr("min(lowest) AS lowest"),
+        F.expr("max(highest) AS highest"),
+    )
+    if not with_ranges:
+        counted = counted.select("place", "violations")
     return _listed(counted, [(table, ",".join(columns)) for table, columns in keys], "table_name", "column_name")
 
 

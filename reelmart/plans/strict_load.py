@@ -10,7 +10,12 @@ from reelmart.operators.frames import drill_across, literal_rows, stack
 from reelmart.operators.profiling import row_counts
 from reelmart.plans.provenance import note_provenance, require_rules
 from reelmart.plans.steps import build_tables, load_order, store_tables, stored_row_counts, verified_source
-from reelmart.quality.constraints import bad_row_condition, constraint_violations, rows_breaking_constraints
+from reelmart.quality.constraints import (
+    bad_row_condition,
+    constraint_violations,
+    key_findings,
+    rows_breaking_constraints,
+)
 from reelmart.quality.reconciliation import control_totals, source_totals
 from reelmart.quality.source_rules import audit_source
 from reelmart.quality.warehouse_rules import audit_warehouse
@@ -92,7 +97,8 @@ def gated_strict_load(source: Source, warehouse: Warehouse) -> DataFrame:
     with Staging(warehouse) as staging:
         store_tables(source, staging, TABLES, STRICT)
         built = staging.pinned()
-        offenders = map_concurrently(lambda name: rows_breaking_constraints(Star(built), name), TABLES)
+        findings = key_findings(Star(built))
+        offenders = map_concurrently(lambda name: rows_breaking_constraints(Star(built), name, findings), TABLES)
         audit.replace(dict(zip(refused, offenders)) | {"built_rows": row_counts(built, "built_rows")})
         published = stack(audit[name].select("broken") for name in refused).isEmpty()
         if published:
