@@ -6,7 +6,7 @@ The answer is exact for any keys. Where neither form fits, the rows are shuffled
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.distinct import INTEGER_TYPES, bit, word
@@ -34,20 +34,26 @@ class KeySet:
             if is_small(words):
                 self._words, self.fits_broadcast = words, True
 
-    def among(self, rows: DataFrame, spread_by: str | None = None) -> DataFrame:
-        """The rows whose key is in the set. Give ``spread_by``, as for a ``lookup``, if one key may crowd them."""
-        if spread_by and not self.fits_broadcast:
+    def among(self, rows: DataFrame, spread_by: str | None = None, or_where: Column | None = None) -> DataFrame:
+        """The rows whose key is in the set and, from the same scan, any others that meet ``or_where``.
+
+        Without such a condition, give ``spread_by``, as for a ``lookup``, if one key may crowd the rows.
+        """
+        if spread_by and or_where is None and not self.fits_broadcast:
             return lookup(rows, self.keys, *self.keys.columns, "left_semi", spread_by=spread_by, origin=rows)
-        return self._filter(rows, is_held=True)
+        return self._filter(rows, is_held=True, or_where=or_where)
 
     def outside(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
         return self._filter(rows, is_held=False)
 
-    def _filter(self, rows: DataFrame, is_held: bool) -> DataFrame:
+    def _filter(self, rows: DataFrame, is_held: bool, or_where: Column | None = None) -> DataFrame:
         if self._words is None:
             keys = F.broadcast(self.keys) if self.fits_broadcast else self.keys
-            return rows.join(keys, keys.columns, "left_semi" if is_held else "left_anti")
+            if or_where is None:
+                return rows.join(keys, keys.columns, "left_semi" if is_held else "left_anti")
+            return rows.where(F.struct(*keys.columns).isin(keys) | or_where)
         (column,) = self.keys.columns
         marked = rows.withColumn("_word", F.expr(word(column))).join(F.broadcast(self._words), "_word", "left")
-        return marked.where(F.expr(f"coalesce(_bits & {bit(column)}, 0) != 0") == is_held).drop("_word", "_bits")
+        wanted = F.expr(f"coalesce(_bits & {bit(column)}, 0) != 0") == is_held
+        return marked.where(wanted if or_where is None else wanted | or_where).drop("_word", "_bits")

@@ -36,6 +36,12 @@ def start_ledgers(change: Change, source: Source) -> None:
     )
 
 
+def with_ledgers(change: Change, source: Source) -> Source:
+    """Start the ledgers, and return the source with its rentals read from there, so that they are picked only once."""
+    start_ledgers(change, source)
+    return source.with_rows("rental", change.read(RENTAL_LEDGER.name).drop("is_settled"))
+
+
 def unapplied_rentals(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The latest delivered version of each rental, if it is newer than the ledger's. Only their id ranges are read."""
     applied = warehouse.beside(RENTAL_LEDGER.name, delivered).select("rental_id", "last_update")

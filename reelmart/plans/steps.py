@@ -5,10 +5,10 @@ from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.concurrency import map_concurrently, run_concurrently
+from reelmart.concurrency import map_concurrently
 from reelmart.operators.frames import literal_rows
 from reelmart.operators.profiling import row_counts
-from reelmart.plans.ledgers import start_ledgers
+from reelmart.plans.ledgers import with_ledgers
 from reelmart.plans.provenance import needs_ledgers, note_provenance, require_rules
 from reelmart.sources.extracts import verify_extracts
 from reelmart.sources.source import Source
@@ -64,10 +64,9 @@ def store_tables(source: Source, warehouse: Warehouse, names: Collection[str], r
     """Build the given tables straight into the warehouse, unchecked, and publish them together."""
     with Scratch(warehouse.spark) as scratch, warehouse.change() as change:
         source = source.reduced_once(scratch.keep, *(subject(name) for name in FACTS if name in names))
-        run_concurrently(
-            lambda: build_tables(source, rules, names, lambda rows, name: change.replace(TABLES[name], rows)),
-            lambda: needs_ledgers(names, rules) and start_ledgers(change, source),
-        )
+        if needs_ledgers(names, rules):
+            source = with_ledgers(change, source)
+        build_tables(source, rules, names, lambda rows, name: change.replace(TABLES[name], rows))
         note_provenance(change, source, rules)
 
 

@@ -155,5 +155,5 @@ def _reduce_once(name: str, rows: DataFrame, keep: Keep) -> DataFrame:
         return keep(_reduce(name, rows), name)
     identity = [*key, "last_update"] if name in VERSIONED else key
     is_known = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in identity))
-    contested = repeated.among(rows.where(is_known)).unionByName(rows.where(~is_known))
+    contested = repeated.among(rows, or_where=~is_known)
     return repeated.outside(rows.where(is_known)).unionByName(keep(_reduce(name, contested), name))

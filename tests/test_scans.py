@@ -1,20 +1,39 @@
 """Loads and audits read a table no more often than they must, and treat imperfect rows alike at any size."""
 
 from collections import Counter
+from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
 
 from reelmart.operators.integrity import broken_keys
+from reelmart.plans.audits import warehouse_drift_audit
+from reelmart.plans.ledgers import RENTAL_LEDGER
 from reelmart.plans.strict_load import warehouse_gated_load_strict
 from reelmart.quality import constraints
+from reelmart.sources.source import Source
 from reelmart.star.model import Star
 from reelmart.storage.scratch import materialize
+from reelmart.storage.warehouse import Warehouse
 from tests import shop
-from tests.helpers import plan_of, settings, tuples
+from tests.helpers import assert_matches, plan_of, settings, tuples
 
 # The details of a plan name the location of every scan once.
 SCAN = "Location: "
+WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": "1000"}
+
+
+@contextmanager
+def plans_written(spark):
+    """Collects, by table, the plan of what any warehouse writes during a block."""
+    plans, write = {}, Warehouse.write
+
+    def note_and_write(warehouse, table, rows):
+        plans[table.name] = plan_of(rows)
+        return write(warehouse, table, rows)
+
+    with patch.object(Warehouse, "write", note_and_write), settings(spark, WHOLE_PATHS):
+        yield plans
 
 
 def stored_keys(spark, rows, *columns):
@@ -79,3 +98,38 @@ def test_the_strict_gate_checks_all_keys_together(spark, warehouse, tmp_path):
     assert Counter((rental, *broken) for rental, broken in rentals) == {
         (rental, "rental_id:unique_key"): 2 for rental in (1, 2, 3)
     }
+
+
+@pytest.mark.parametrize("repeats", [0, 3, 6_000], ids=["none", "few", "too many to list"])
+def test_repeated_and_unstamped_rentals_are_picked_in_one_scan(spark, repeats):
+    rows = [(number, number, 1) for number in range(8_000)] + [(number, None, 2) for number in range(repeats)]
+    # Damaged on purpose: rows without a stamp or an id, alone and beside others of their key.
+    rows += [(-1, 0, None), (None, 1, 1), *([(1, 0, None), (2, None, 2), (None, 2, 2)] if repeats else [])]
+    source = Source({"rental": stored_keys(spark, rows, "rental_id", "inventory_id", "last_update")}.get, ["rental"])
+    plans = {}
+
+    def keep(rows, label):
+        plans[label] = plan_of(rows)
+        return materialize(rows, label)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        current = source.reduced_once(keep, "rental")["rental"]
+    assert plans["rental"].count("ReadSchema: struct<rental_id:bigint,inventory_id") == 1
+    assert "BroadcastHashJoin" in plans["rental"]
+    assert Counter(tuples(current)) == Counter(tuples(source["rental"]))
+
+
+def test_repeated_pairs_with_a_null_in_them_are_reduced_too(spark):
+    rows = [(number, 1) for number in range(8_000)] + [(5, 1), (5, 2), (5, None), (5, None), (None, 1)]
+    source = Source({"film_actor": stored_keys(spark, rows, "film_id", "actor_id")}.get, ["film_actor"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        assert Counter(tuples(source.reduced_once(materialize, "film_actor")["film_actor"])) == Counter(set(rows))
+
+
+@pytest.mark.parametrize("tables", [shop.ODD, shop.EMPTY], ids=["odd", "empty"])
+def test_a_first_load_takes_its_rentals_from_the_ledger(spark, tmp_path, tables):
+    folder = shop.write(tmp_path, **tables)
+    with plans_written(spark) as plans:
+        drift = warehouse_drift_audit(spark, folder)
+    assert [name for name, plan in plans.items() if "/rental-" in plan] == [RENTAL_LEDGER.name]
+    assert_matches(drift, "warehouse_drift_audit", folder)
