warehouse_quarantine_load: write each fact only once

Symptom: Each fact went to scratch and was read back whole for the quarantine, the validation and a second write, and the ledger then reduced the rental versions all over again.
Evidence: On 0.11 GB of extracts the load read 37,912,381 rows in 127 scans and 197 stages, shuffled 631 MB, wrote 155 MB and took 948 JVM CPU seconds a GB.
Fix: Build into staging, ledger first, with one write per fact that puts the rows set aside in folders of their own. Only those are copied to the quarantine; the rest is validated where it lies and promoted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1257 -> 911 s, shuffle 5.40 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 4.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 300 -> 300 MB; at 6 GB of input CPU 5073 -> 3468 s, shuffle 39.93 -> 34.05 GB, spill 0.00 -> 0.00 GB, read 41.74 -> 26.17 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1298 -> 1180 s, shuffle 5.29 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 4.29 GB, longest task 7 -> 15 s, peak JVM execution memory of a task 300 -> 300 MB.

@@ -3,21 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.concurrency import map_concurrently
 from reelmart.operators.frames import drill_across, stack
 from reelmart.operators.lookup import follow_links, presence
+from reelmart.plans.ledgers import LEDGERS, with_ledgers
 from reelmart.plans.provenance import note_provenance
 from reelmart.plans.steps import build_tables, stored_row_counts, verified_source
 from reelmart.quality.contracts import CONTRACTS, enforce_contracts
 from reelmart.sources.source import Source
 from reelmart.star.model import Star
 from reelmart.star.rules import DEFAULT
-from reelmart.star.schema import FOREIGN_KEYS, TABLES, ForeignKey, primary_key, surrogate_key
+from reelmart.star.schema import FACTS, FOREIGN_KEYS, TABLES, ForeignKey, primary_key, surrogate_key
 from reelmart.storage.scratch import Scratch
 from reelmart.storage.tables import Table
-from reelmart.storage.warehouse import Warehouse
+from reelmart.storage.warehouse import Change, Staging, Warehouse
 
 INVALID, DEPENDENT = "invalid", "dependent"
+PARENT_SET_ASIDE = ":set_aside"
 
 # A payment's film is no declared foreign key, but it must not dangle either.
 DEPENDENCIES = (*FOREIGN_KEYS, ForeignKey("fact_payment", "film_key", "dim_film"))
@@ -36,21 +37,10 @@ def quarantine_load(source: Source, warehouse: Warehouse) -> DataFrame:
     rows of each table.
     """
     quarantine = warehouse.area("quarantine")
-    set_aside: dict[str, DataFrame] = {}
-    with Scratch(warehouse.spark) as scratch, quarantine.change() as change:
-
-        def sort_out(rows: DataFrame, name: str) -> DataFrame:
-            judged = scratch.keep(_judge(rows, name, set_aside), name)
-            rejected = judged.dropna(subset="set_aside_as").withColumn("reasons", F.split("reasons", ","))
-            set_aside[name] = change.replace(Table.like(name, rejected), rejected)
-            return judged
-
-        judged = build_tables(source.reduced_once(scratch.keep, "rental"), DEFAULT, TABLES, sort_out)
-        remaining = {name: rows.where(F.col("set_aside_as").isNull()) for name, rows in judged.items()}
-        enforce_contracts(Star(remaining))
-        with warehouse.change() as load:
-            map_concurrently(lambda name: load.replace(TABLES[name], remaining[name]), TABLES)
-            note_provenance(load, source)
+    with Staging(warehouse) as staging, quarantine.change() as change:
+        _stage_remaining(source, staging, change)
+        enforce_contracts(Star(staging))
+        staging.promote([*TABLES, *LEDGERS])
     warehouse.register()
 
     causes = stack(quarantine[name].select(F.lit(name).alias("table_name"), "set_aside_as") for name in TABLES)
@@ -60,19 +50,47 @@ def quarantine_load(source: Source, warehouse: Warehouse) -> DataFrame:
     return drill_across([stored_row_counts(warehouse, "loaded_rows"), counts], "table_name").fillna(0)
 
 
+def _stage_remaining(source: Source, staging: Staging, quarantine: Change) -> None:
+    """Build the star, and write the rows that may stay to ``staging`` and the others to the ``quarantine``."""
+    set_aside: dict[str, DataFrame] = {}
+    with Scratch(staging.spark) as scratch, staging.change() as load:
+
+        def sort_out(rows: DataFrame, name: str) -> DataFrame:
+            judged = _judge(rows, name, set_aside)
+            if name in FACTS:
+                rejected = _with_cause(staging.sort_out(load, TABLES[name], judged, "reasons"))
+                kept = load.read(name)
+            else:
+                # Later tables take their keys from all members, also from those that are set aside.
+                kept = scratch.keep(judged, name)
+                rejected = _with_cause(kept.dropna(subset="reasons"))
+                load.replace(TABLES[name], kept.where(F.isnull("reasons")))
+            set_aside[name] = quarantine.replace(Table.like(name, rejected), rejected)
+            return kept
+
+        current = with_ledgers(load, source.reduced_once(scratch.keep, "rental"))
+        build_tables(current, DEFAULT, TABLES, sort_out)
+        note_provenance(load, current)
+
+
 def _judge(rows: DataFrame, name: str, set_aside: dict[str, DataFrame]) -> DataFrame:
-    """Add ``set_aside_as``, which is null for a row that may stay, and the ``reasons``. Being invalid comes first."""
+    """Add the ``reasons`` to set a row aside as one text, null if it may stay. Its own failures come first."""
     lost_parents = []
     for _, column, parent in (dependency for dependency in DEPENDENCIES if dependency.table == name):
         lost = set_aside[parent].select(F.col(surrogate_key(parent)).alias(column))
         other_key = next(key for key in primary_key(name) if key != column)
         rows = follow_links(rows, [presence(lost, column, f"lost_{column}")], spread_by=other_key)
-        lost_parents.append(F.when(F.col(f"lost_{column}"), f"{column}:set_aside"))
+        lost_parents.append(F.when(F.col(f"lost_{column}"), column + PARENT_SET_ASIDE))
+
+    reasons = F.concat_ws(",", *_contract_failures(name), *lost_parents)
+    return rows.select(*TABLES[name].columns, F.when(reasons != "", reasons).alias("reasons"))
+
 
-    failures = _contract_failures(name)
-    reasons = F.concat_ws(",", *failures, *lost_parents)
-    cause = F.when(F.concat_ws(",", *failures) != "", INVALID).when(reasons != "", DEPENDENT)
-    return rows.select(*TABLES[name].columns, cause.alias("set_aside_as"), reasons.alias("reasons"))
+def _with_cause(rejected: DataFrame) -> DataFrame:
+    """Rows with what they are ``set_aside_as``, and their ``reasons`` as a list. Being invalid comes first."""
+    reasons = F.split("reasons", ",")
+    cause = F.when(reasons[0].endswith(PARENT_SET_ASIDE), DEPENDENT).otherwise(INVALID)
+    return rejected.select(*rejected.drop("reasons").columns, cause.alias("set_aside_as"), reasons.alias("reasons"))
 
 
 def _contract_failures(name: str) -> list[Column]:

@@ -22,6 +22,7 @@ from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.concurrency import map_concurrently
 from reelmart.operators.key_sets import KeySet
@@ -35,6 +36,7 @@ MOST_FOLDERS_PER_PARTITION = 32
 MOST_FILES_PER_FOLDER = 8
 COMPRESSION = "zstd"
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _RELEASE_LOCK = threading.Lock()
 
 logger = logging.getLogger(__name__)
@@ -264,6 +266,27 @@ class Staging(Warehouse):
     def __exit__(self, *_) -> None:
         self._folder.remove()
 
+    def sort_out(self, change: "Change", table: Table, rows: DataFrame, label: str) -> DataFrame:
+        """Make the rows whose ``label`` is null the new content of a partitioned table, and return the others.
+
+        One write puts each label's rows in a folder of their own, so neither kind is read to get at the other.
+        Labels must therefore be few, and short enough to name a folder.
+        """
+        change.create(table)
+        entry, level = change.after[table.name], table.partition_column
+        folder, load = f"{table.name}/sorted-{uuid4().hex}", f"{LOAD_COLUMN}={uuid4().hex}"
+        path, unlabelled = f"{self.location}/{folder}", f"{label}={_NULL_PARTITION}"
+        # Labelled rows get no partition, or every label would leave a small file in every partition.
+        partition = F.when(F.isnull(label), entry.table.partition()).alias(level)
+        dealt = rows.select(*sorted(table.columns, key=table.columns.get), partition, label).hint("rebalance", level)
+        writer = dealt.select(*table.columns, label, level).write.partitionBy(label, level)
+        writer.parquet(path, compression=COMPRESSION)
+        if files.exists(self.spark, f"{path}/{unlabelled}"):
+            written = [f"{load}/{name}" for name in files.subfolders(self.spark, f"{path}/{unlabelled}")]
+            self._folder.hand_over(f"{folder}/{unlabelled}", f"{self.location}/{table.name}/{load}")
+            change.after[table.name] = replace(entry, folders=written)
+        return self.spark.read.schema(f"{table.ddl}, {label} string, {level} int").parquet(path).drop(level)
+
     def promote(self, names: Iterable[str]) -> None:
         """Move tables into the other warehouse in the given order, and publish them together. No row is rewritten."""
         entries = self._entries()

@@ -3,20 +3,25 @@
 from collections import Counter
 from contextlib import contextmanager
 from unittest.mock import patch
+from urllib.parse import quote, unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelmart.operators.integrity import broken_keys
 from reelmart.plans.audits import warehouse_drift_audit
 from reelmart.plans.ledgers import RENTAL_LEDGER
+from reelmart.plans.quarantine_load import PARENT_SET_ASIDE, warehouse_quarantine_load
 from reelmart.plans.strict_load import warehouse_gated_load_strict
 from reelmart.quality import constraints
+from reelmart.quality.contracts import CONTRACTS, ContractError
 from reelmart.sources.source import Source
 from reelmart.star.model import Star
+from reelmart.star.schema import FACTS, TABLES
 from reelmart.storage.scratch import materialize
 from reelmart.storage.warehouse import Warehouse
 from tests import shop
-from tests.helpers import assert_matches, plan_of, settings, tuples
+from tests.helpers import assert_matches, by_key, plan_of, settings, tuples
 
 # The details of a plan name the location of every scan once.
 SCAN = "Location: "
@@ -36,6 +41,10 @@ def plans_written(spark):
         yield plans
 
 
+def footers(rows):
+    return [pq.read_metadata(unquote(urlparse(path).path)) for path in rows.inputFiles()]
+
+
 def stored_keys(spark, rows, *columns):
     return materialize(spark.createDataFrame(rows, ", ".join(f"{column} bigint" for column in columns)).coalesce(1))
 
@@ -133,3 +142,43 @@ def test_a_first_load_takes_its_rentals_from_the_ledger(spark, tmp_path, tables)
         drift = warehouse_drift_audit(spark, folder)
     assert [name for name, plan in plans.items() if "/rental-" in plan] == [RENTAL_LEDGER.name]
     assert_matches(drift, "warehouse_drift_audit", folder)
+
+
+@pytest.mark.parametrize(
+    "tables",
+    [shop.ODD, shop.EMPTY, {"rental_customers": [shop.customer(1, active=None)]}],
+    ids=["odd", "empty", "all facts set aside"],
+)
+def test_of_a_fact_only_the_rows_set_aside_are_copied(spark, warehouse, tmp_path, tables):
+    folder, copied, write = shop.write(tmp_path, **tables), Counter(), Warehouse.write
+
+    def note_and_write(target, table, rows):
+        copied[table.name] += sum(footer.num_rows for footer in footers(rows))
+        assert table.name != RENTAL_LEDGER.name or "max_by" not in plan_of(rows), "versions are reduced only once"
+        return write(target, table, rows)
+
+    with patch.object(Warehouse, "write", note_and_write):
+        summary = warehouse_quarantine_load(spark, folder, warehouse.location)
+    assert_matches(summary, "warehouse_quarantine_load", folder)
+    assert_matches(warehouse[RENTAL_LEDGER.name].drop("is_settled"), "current_rentals", folder)
+    set_aside = by_key(summary, "table_name", "invalid_rows", "dependent_rows")
+    for name in FACTS:
+        columns = list(TABLES[name].columns)
+        assert copied[name] == sum(set_aside[name])
+        assert all(footer.schema.names == columns for footer in footers(warehouse[name]))
+        assert warehouse.area("quarantine")[name].columns == [*columns, "set_aside_as", "reasons"]
+        assert warehouse.marks(name) == {"rules": "default"}
+    assert warehouse.unused_folders() == []
+
+
+def test_a_repeated_id_stops_the_quarantine_load_and_changes_nothing(spark, warehouse, tmp_path):
+    folder = shop.write(tmp_path, films=[*shop.CLEAN["films"], shop.film(1)])
+    with pytest.raises(ContractError, match="fact_rental.rental_id unique"):
+        warehouse_quarantine_load(spark, folder, warehouse.location)
+    assert not warehouse and not warehouse.area("quarantine")
+
+
+@pytest.mark.parametrize("name", FACTS)
+def test_a_reason_for_every_column_of_a_fact_still_names_a_folder(name):
+    checked = {column for column, _, _ in CONTRACTS[name].row_checks()}
+    assert len("reasons=" + ",".join(quote(column + PARENT_SET_ASIDE) for column in checked)) <= 255
